@@ -41,10 +41,14 @@ def components(links: str) -> str:
     """(node, component) from (a, b) links that hold both directions and a loop for every node."""
     return f"""
     WITH RECURSIVE links AS MATERIALIZED ({links}),
-    reach (node, other) AS (
-        SELECT a, b FROM links UNION SELECT node, b FROM reach JOIN links ON a = other
+    labels (node, component) USING KEY (node) AS (
+        SELECT a, min(b) FROM links GROUP BY a
+        UNION ALL
+        SELECT b, min(changed.component)
+        FROM labels AS changed JOIN links ON a = changed.node JOIN recurring.labels AS known ON known.node = b
+        WHERE changed.component < known.component GROUP BY b
     )
-    SELECT node, min(other) AS component FROM reach GROUP BY node
+    SELECT * FROM labels
     """
 
 
