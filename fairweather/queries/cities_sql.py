@@ -58,10 +58,12 @@ FROM city_catalogue WHERE city IS NOT NULL AND slug NOT IN (SELECT {slug("name")
 """
 
 FALLBACK_MATCHES_SQL = f"""
-WITH near AS MATERIALIZED (
+WITH unresolved AS MATERIALIZED (
+    SELECT * FROM ({LOCATED_CITIES_SQL}) WHERE city IN (SELECT city FROM ({UNRESOLVED_NAMES_SQL}))
+),
+near AS MATERIALIZED (
     SELECT city_id, city, place_id, name, {metres("lat", "lng", "latitude", "longitude")} AS dist
-    FROM ({LOCATED_CITIES_SQL}), gazetteer
-    WHERE city IN (SELECT city FROM ({UNRESOLVED_NAMES_SQL})) AND dist <= 10000
+    FROM unresolved JOIN gazetteer ON latitude BETWEEN lat - 0.1 AND lat + 0.1 WHERE dist <= 10000
 ),
 -- levenshtein counts bytes, so each pair's letters are first mapped to one byte apiece.
 lettered AS (

@@ -41,14 +41,12 @@ def components(links: str) -> str:
     """(node, component) from (a, b) links that hold both directions and a loop for every node."""
     return f"""
     WITH RECURSIVE links AS MATERIALIZED ({links}),
-    labels (node, component) USING KEY (node) AS (
-        SELECT a, min(b) FROM links GROUP BY a
-        UNION ALL
-        SELECT b, min(changed.component)
-        FROM labels AS changed JOIN links ON a = changed.node JOIN recurring.labels AS known ON known.node = b
-        WHERE changed.component < known.component GROUP BY b
+    reached (node, origin) AS (
+        SELECT a, a FROM links GROUP BY a HAVING a = min(b)
+        UNION
+        SELECT b, origin FROM reached JOIN links ON a = node WHERE origin < b
     )
-    SELECT * FROM labels
+    SELECT node, min(origin) AS component FROM reached GROUP BY node
     """
 
 

@@ -61,15 +61,17 @@ _PLACES_IN_BUSY_CELLS = f"""
 SELECT xid, rate, {rounded("lat", 2)} AS cell_lat, {rounded("lon", 2)} AS cell_lon, cell_lat || ' ' || cell_lon AS cell
 FROM ({LOCATED_PLACES_SQL}) QUALIFY count(*) OVER (PARTITION BY cell) >= 3
 """
-_CELL_LINKS = f"""
-WITH cells AS (SELECT DISTINCT cell, cell_lat, cell_lon FROM ({_PLACES_IN_BUSY_CELLS}))
+_CELL_LINKS = """
 SELECT x.cell AS a, y.cell AS b FROM cells AS x, cells AS y
 WHERE abs(x.cell_lat - y.cell_lat) <= 0.01 AND abs(x.cell_lon - y.cell_lon) <= 0.01
 """
 
 SIGHTSEEING_DISTRICTS_SQL = f"""
+WITH busy AS MATERIALIZED ({_PLACES_IN_BUSY_CELLS}),
+cells AS MATERIALIZED (SELECT DISTINCT cell, cell_lat, cell_lon FROM busy),
+districts AS MATERIALIZED ({components(_CELL_LINKS)})
 SELECT min(xid) AS district_id, count(DISTINCT cell) AS cell_count, count(*) AS poi_count, avg(rate) AS avg_rate
-FROM ({_PLACES_IN_BUSY_CELLS}) JOIN ({components(_CELL_LINKS)}) ON node = cell GROUP BY component
+FROM busy JOIN districts ON node = cell GROUP BY component
 """
 
 _NAME_LINKS = f"""
