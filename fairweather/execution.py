@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any, TypeVar
 
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _checkpoint_lock = threading.Lock()
 
@@ -75,12 +77,33 @@ def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(expression)))
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition a scan that is too small to occupy every core; leave a larger one unshuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    """Repartition a scan that would leave most cores idle during costly work. A larger one is not shuffled."""
+    available = cores(rows.sparkSession)
+    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > available:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(available, *keys)
+
+
+@contextmanager
+def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, list folders with one task per core, unless the session has chosen a number.
+
+    Spark's default is a task per folder, and starting one takes longer than listing a folder.
+    """
+    if spark.conf.get(_LISTING_TASKS_SETTING, None):
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS_SETTING, cores(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS_SETTING)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

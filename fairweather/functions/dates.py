@@ -16,7 +16,7 @@ def date_of(ts: ColumnOrName) -> Column:
 
 def month_year(day: ColumnOrName) -> Column:
     """The label of a month on the timeline, such as ``03_2024``."""
-    return F.date_format(day, "MM_yyyy")
+    return F.concat(F.lpad(F.month(day), 2, "0"), F.lit("_"), F.lpad(F.year(day), 4, "0"))
 
 
 def calendar_parts(day: ColumnOrName) -> dict[str, Column]:
@@ -40,8 +40,9 @@ def hour_number(ts: ColumnOrName) -> Column:
     return F.unix_date(date_of(ts)).cast("bigint") * 24 + F.hour(ts)
 
 
-def plus_hours(ts: ColumnOrName, hours: Column) -> Column:
-    return as_column(ts) + F.make_dt_interval(hours=hours)
+def at_hour(day: ColumnOrName, hours: ColumnOrName) -> Column:
+    """The moment ``hours`` after the start of a date."""
+    return as_column(day).cast("timestamp_ntz") + F.make_dt_interval(hours=hours)
 
 
 def parse_date(text: ColumnOrName) -> Column:

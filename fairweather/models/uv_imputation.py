@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.execution import materialize, materialize_measuring
+from fairweather.functions.dates import at_hour
 from fairweather.functions.numbers import seconds_to_hours
 from fairweather.functions.weather import PLAUSIBLE_RANGES, plausible
-from fairweather.operators.weather_days import winning_hours
+from fairweather.operators.weather_days import day_courses
 
 HELD_OUT_DAYS = (10, 20, 30)
 
@@ -33,33 +34,34 @@ _SLOPE_PENALTY = 0.05
 
 
 def impute_uv(hourly: DataFrame, held_out_days: Sequence[int] = HELD_OUT_DAYS) -> DataFrame:
-    """``predicted_uv`` for each hour without a plausible reading, and for the days of the month held out to test it."""
-    hours = (
-        winning_hours(hourly)
-        .groupBy("city", "ts")
-        .agg(
-            F.avg(plausible("uv_index")).alias("actual_uv"),
-            seconds_to_hours(F.avg(plausible("sunshine_duration"))).alias("sunshine"),
-        )
-    )
-    hours = materialize(hours).withColumns(
-        {"month": F.month("ts"), "hour": F.hour("ts"), "held_out": F.dayofmonth("ts").isin(list(held_out_days))}
-    )
-    is_wanted = F.col("held_out") | F.col("actual_uv").isNull()
+    """``predicted_uv`` for each hour without a plausible reading, and for the days of the month held out as a test."""
+    days = day_courses(
+        hourly, actual_uv=plausible("uv_index"), sunshine=seconds_to_hours(plausible("sunshine_duration"))
+    ).withColumns({"month": F.month("date"), "held_out": F.dayofmonth("date").isin(list(held_out_days))})
+    # With a city's month in one task, its hours are added up where they are unpacked.
+    days = materialize(days.repartition("city", "month"))
 
-    added_up = F.struct(*[F.sum(f"by_month.{name}").alias(name) for name in _SUMS])
     sums = F.struct(*[F.expr(total).cast("double").alias(name) for name, total in _SUMS.items()])
+    added_up = F.struct(*[F.sum(f"by_month.{name}").alias(name) for name in _SUMS])
+    training = _hours(days.filter(~F.col("held_out"))).filter(F.col("actual_uv").isNotNull())
     by_month, overall = materialize_measuring(
-        hours.filter(~is_wanted).groupBy("city", "hour", "month").agg(sums.alias("by_month")), added_up
+        training.groupBy("city", "hour", "month").agg(sums.alias("by_month")), added_up
     )
     by_hour = by_month.groupBy("city", "hour").agg(added_up.alias("by_hour"))
     everywhere = F.struct(*[F.lit(total).cast("double").alias(name) for name, total in zip(_SUMS, overall)])
 
-    wanted = hours.filter(is_wanted).join(by_month, ["city", "hour", "month"], "left").join(by_hour, ["city", "hour"], "left")
+    wanted = _hours(days).filter(F.col("held_out") | F.col("actual_uv").isNull())
+    with_lines = wanted.join(by_month, ["city", "hour", "month"], "left").join(by_hour, ["city", "hour"], "left")
     lowest, highest = (F.lit(float(bound)) for bound in PLAUSIBLE_RANGES["uv_index"])
     estimate = F.coalesce(_on_line(F.col("by_month")), _on_line(F.col("by_hour")), _on_line(everywhere), lowest)
-    predicted = F.least(F.greatest(estimate, lowest), highest)
-    return wanted.select("city", "ts", "held_out", "actual_uv", predicted.alias("predicted_uv"))
+    predicted = F.least(F.greatest(estimate, lowest), highest).alias("predicted_uv")
+    return with_lines.select("city", at_hour("date", "hour").alias("ts"), "held_out", "actual_uv", predicted)
+
+
+def _hours(days: DataFrame) -> DataFrame:
+    """One row per hour that has rows, from rows of ``day_courses``."""
+    hours = days.select(*days.drop("actual_uv").columns, F.posexplode("actual_uv").alias("hour", "actual_uv"))
+    return hours.filter("bit_get(hours_present, hour) = 1").withColumn("sunshine", F.get("sunshine", "hour"))
 
 
 def _on_line(sums: Column) -> Column:

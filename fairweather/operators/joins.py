@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows, and that broadcast only what was measured."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,7 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairweather.execution import materialize_measuring
+
 MAX_FILTER_VALUES = 1000
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# What a value takes up in a broadcast table, apart from its text.
+BYTES_PER_VALUE = 16
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,6 +27,18 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute a table of plain columns and measure it. Joins broadcast it if it is small, and else shuffle it.
+
+    Adaptive execution learns a size only after it has begun to shuffle the other side as well. Measuring
+    first spares a very large other side that shuffle.
+    """
+    text_bytes = [F.zeroifnull(F.octet_length(name)) for name, data_type in lookup.dtypes if data_type == "string"]
+    row_bytes = sum(text_bytes, F.lit(BYTES_PER_VALUE * len(lookup.columns)))
+    stored, size = materialize_measuring(lookup, F.sum(row_bytes))
+    return stored.hint("broadcast" if (size or 0) <= MAX_BROADCAST_BYTES else "merge")
+
+
 def narrow_to(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """Drop at the scan the rows that a later join with the one-column table ``wanted`` would drop anyway.
 

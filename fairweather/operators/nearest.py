@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairweather.execution import materialize, materialize_counting
+from fairweather.execution import materialize, materialize_counting, spread
 from fairweather.functions import geo
 from fairweather.operators.joins import lookup_join, narrow_to, union_all
 from fairweather.operators.ranking import top_per_group
@@ -57,6 +57,7 @@ def nearest(
         if len(candidates) == 1:
             # No division separates targets on the same spot, but only the first k of them can be chosen.
             points = top_per_group(points, [*on, "lat", "lon"], [target_key], k).drop("position")
+            probes = spread(probes, *origin_key)
         side_m /= _DIVISIONS
         parts = materialize(points.withColumn("_part", geo.cube_of(side_m)))
         probes = materialize(_promising_parts(probes, parts, cube, origin_key, k, reach_m))
@@ -96,13 +97,14 @@ def _promising_parts(
 ) -> DataFrame:
     """Move each probe to the parts that begin no farther away than the origin's k-th target can be."""
     summaries = parts.groupBy(*cube, "_part").agg(F.count("*").alias("_targets"), geo.bounding_box().alias("_box"))
-    options = probes.join(summaries, cube).withColumns({"_near": geo.box_near_m("_box"), "_far": geo.box_far_m("_box")})
-
-    origin = Window.partitionBy(*origin_key)
-    enough = F.sum("_targets").over(origin.orderBy("_far")) >= k
-    bounded = options.filter(F.col("_near") <= reach_m).withColumn("_bound", F.when(enough, F.col("_far")))
-    bounded = bounded.withColumn("_bound", F.coalesce(F.min("_bound").over(origin), F.lit(reach_m)))
-    promising = bounded.filter(F.col("_near") <= F.col("_bound") + geo.SLACK_M)
+    options = lookup_join(probes, summaries, cube).select(*origin_key, "_targets", geo.box_far_m("_box").alias("_far"))
+    if k > 1:
+        targets_within = F.sum("_targets").over(Window.partitionBy(*origin_key).orderBy("_far"))
+        options = options.withColumn("_far", F.when(targets_within >= k, F.col("_far")))
+    bounds = options.groupBy(*origin_key).agg(F.least(F.min("_far") + geo.SLACK_M, F.lit(reach_m)).alias("_bound"))
+
+    bounded = probes.join(bounds, list(origin_key))
+    promising = lookup_join(bounded, summaries, cube).filter(geo.box_near_m("_box") <= F.col("_bound"))
     return promising.withColumn("_cube", F.col("_part")).select(*probes.columns)
 
 

@@ -102,25 +102,30 @@ def distinct_values(table: DataFrame, column: str) -> DataFrame:
     return table.select(F.col(column).alias("value")).distinct()
 
 
-def _total_rows() -> Column:
-    return F.coalesce(F.sum("_rows"), F.lit(0))
+def _total(column: str) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0))
 
 
 def repeated_values(table: DataFrame, column: str) -> DataFrame:
     """The numbers of rows, of distinct non-null values, and of rows beyond the first of each value or of null."""
-    values = table.groupBy(column).agg(F.count("*").alias("_rows"))
+    values = table.groupBy(F.col(column).alias("value")).count()
     return values.agg(
-        _total_rows().alias("row_count"),
-        F.count(column).alias("distinct_count"),
-        (_total_rows() - F.count("*")).alias("duplicate_count"),
+        _total("count").alias("row_count"),
+        F.count("value").alias("distinct_count"),
+        (_total("count") - F.count("*")).alias("duplicate_count"),
     )
 
 
 def key_uniqueness(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The numbers of rows and of distinct keys, where null equals null, and whether they agree."""
     groups = table.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    counts = groups.agg(_total_rows().alias("row_count"), F.count("*").alias("distinct_keys"))
-    return counts.withColumn("is_unique", F.col("row_count") == F.col("distinct_keys"))
+    return total_uniqueness(groups.select(F.col("_rows").alias("row_count"), F.lit(1).alias("distinct_keys")))
+
+
+def total_uniqueness(parts: DataFrame) -> DataFrame:
+    """``key_uniqueness`` of a table, from the (row_count, distinct_keys) of parts that have no key in common."""
+    totals = parts.agg(_total("row_count").alias("row_count"), _total("distinct_keys").alias("distinct_keys"))
+    return totals.withColumn("is_unique", F.col("row_count") == F.col("distinct_keys"))
 
 
 def require_unique(table: DataFrame, keys: Sequence[str]) -> None:

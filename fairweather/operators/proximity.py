@@ -18,7 +18,7 @@ from fairweather.operators.joins import lookup_join
 from fairweather.operators.nearest import nearest
 
 # Points look for nodes in blocks of this many cubes a side. A power of two keeps both grids aligned.
-_CUBES_PER_BLOCK = 8
+_CUBES_PER_BLOCK = 16
 
 
 def _own_label(points: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def _links(
     probes = related_labels(points).withColumn("block", F.explode(geo.cubes_within(reach_m, block_m)))
     # Nodes with one label find each other from both sides, and one side is enough.
     once = (F.col("label") != F.col("related")) | (F.col("node") < F.col("dst"))
-    approaches = probes.join(nodes, ["related", "block"]).filter(once & (geo.box_near_m("box") <= reach_m))
+    approaches = lookup_join(probes, nodes, ["related", "block"]).filter(once & (geo.box_near_m("box") <= reach_m))
     proven = geo.great_circle_m("lat", "lon", "sample_lat", "sample_lon") <= radius_m
     approaches, doubts = materialize_measuring(
         approaches.select(F.col("node").alias("src"), "dst", "lat", "lon", proven.alias("proven")),

@@ -1,8 +1,12 @@
 """Exact join of nearby names that are a few edits apart.
 
 A name is cut into two more pieces than the edits allowed, so any close spelling contains two of the pieces
-intact and almost in place. Names meet on such a pair of pieces and on their surroundings, and only those
-that meet are compared in full (after Li, Deng, Wang and Feng, "Pass-Join", 2011).
+intact and almost in place. Names meet in a bucket for such a pair of pieces and their surroundings, and only
+those that meet are compared in full (after Li, Deng, Wang and Feng, "Pass-Join", 2011).
+
+Names that share a long stem, such as "Parish Church of ...", crowd into one bucket. What remains of them
+without the two pieces is no more edits apart than they are, so a crowded bucket is divided by cutting up
+that rest in the same way.
 """
 
 import itertools
@@ -11,33 +15,73 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairweather.execution import materialize, materialize_counting
 from fairweather.functions import geo
+from fairweather.operators.joins import lookup_join, union_all
+
+NAMES_PER_BUCKET = 200
 
 _BLOCK_WIDTH_IN_RADII = 16
 
 
-def similar_names(left: DataFrame, right: DataFrame, max_edits: int, radius_m: float) -> DataFrame:
+def similar_names(
+    left: DataFrame, right: DataFrame, max_edits: int, radius_m: float, names_per_bucket: int = NAMES_PER_BUCKET
+) -> DataFrame:
     """Distinct (name, similar_name, edits) for two tables of ``name`` with valid ``lat`` and ``lon``.
 
     Every pair of different names with at most ``max_edits`` edits and rows within ``radius_m`` is returned.
     The distance is only used to save work: the rows of some pairs are farther apart.
     """
     pieces = max_edits + 2
+    edited = _literal_table(_edited_alignments(max_edits, pieces))
+    as_written = _literal_table([_alignment(pair, [0] * pieces) for pair in itertools.combinations(range(pieces), 2)])
+
     reach_m = geo.chord_m(radius_m) + geo.SLACK_M
     block_m = reach_m * _BLOCK_WIDTH_IN_RADII
+    sought = _in_blocks(left, F.explode(geo.cubes_within(reach_m, block_m)))
+    offered = materialize(_in_blocks(right, geo.cube_of(block_m)))
+
+    meetings = []
+    while True:
+        sought, offered = _cut(sought, edited, pieces), _cut(offered, as_written, pieces)
+        # A rest with fewer letters than pieces has too few spellings to crowd a bucket at any size of input.
+        sizes = offered.filter(F.length("rest") >= pieces).groupBy("bucket").count()
+        crowded, count = materialize_counting(sizes.filter(F.col("count") > names_per_bucket).select("bucket"))
+        if not count:
+            break
+        meetings.append(_meet(sought, lookup_join(offered, crowded, ["bucket"], "left_anti")))
+        sought, offered = (
+            materialize(lookup_join(side, crowded, ["bucket"], "left_semi").distinct()) for side in (sought, offered)
+        )
+    meetings.append(_meet(sought, offered))
+
+    compared = union_all(meetings).withColumn("edits", F.levenshtein("name", "similar_name", max_edits))
+    return compared.filter(F.col("edits") > 0).distinct()
+
+
+def _in_blocks(names: DataFrame, block: Column) -> DataFrame:
+    local = names.withColumns(geo.position()).select("name", block.alias("bucket")).distinct()
+    return local.withColumn("rest", F.col("name"))
 
-    def with_signatures(names: DataFrame, block: Column, alignments: list[dict[str, int]]) -> DataFrame:
-        local = names.withColumns(geo.position()).select("name", block.alias("block")).distinct()
-        aligned = local.select("*", F.inline(_literal_table(alignments)))
-        return aligned.select("name", _signature(pieces).alias("signature"))
 
-    as_written = [_alignment(pair, [0] * pieces) for pair in itertools.combinations(range(pieces), 2)]
-    sought = with_signatures(left, F.explode(geo.cubes_within(reach_m, block_m)), _edited_alignments(max_edits, pieces))
-    offered = with_signatures(right, geo.cube_of(block_m), as_written).withColumnRenamed("name", "similar_name")
+def _cut(names: DataFrame, alignments: Column, pieces: int) -> DataFrame:
+    """Repeat each name per alignment, and move that alignment's two pieces from its ``rest`` into its ``bucket``."""
+    unedited_length = F.length("rest") - F.col("growth")
 
-    met = sought.join(offered, "signature").filter(F.col("name") != F.col("similar_name"))
-    compared = met.select("name", "similar_name", F.levenshtein("name", "similar_name", max_edits).alias("edits"))
-    return compared.filter(F.col("edits") >= 0).distinct()
+    def bound(piece: str, step: int) -> Column:
+        return F.floor(unedited_length * (F.col(piece) + step) / pieces).cast("int") + F.col(f"{piece}_shift")
+
+    bounds = [F.lit(0), *[bound(piece, step) for piece in ("first", "second") for step in (0, 1)], F.length("rest")]
+    head, first, middle, second, tail = (F.substr("rest", a + 1, b - a) for a, b in itertools.pairwise(bounds))
+    bucket = F.xxhash64("bucket", unedited_length, "first", first, "second", second)
+    aligned = names.select("*", F.inline(alignments))
+    return aligned.select("name", bucket.alias("bucket"), F.concat(head, middle, tail).alias("rest"))
+
+
+def _meet(sought: DataFrame, offered: DataFrame) -> DataFrame:
+    # Spark's estimates overlook that each name has many buckets, and would have it broadcast a large side.
+    others = offered.select("bucket", F.col("name").alias("similar_name")).hint("merge")
+    return sought.join(others, "bucket").filter("name != similar_name").select("name", "similar_name")
 
 
 def _alignment(pair: tuple[int, ...], growth: list[int]) -> dict[str, int]:
@@ -67,14 +111,3 @@ def _edited_alignments(max_edits: int, pieces: int) -> list[dict[str, int]]:
 def _literal_table(rows: list[dict[str, int]]) -> Column:
     fields = ", ".join(f"{name}: int" for name in rows[0])
     return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
-
-
-def _signature(pieces: int) -> Column:
-    """A join key of the block, the length of the unedited name and the two pieces of an alignment."""
-    length = F.length("name") - F.col("growth")
-
-    def text_of(piece: str) -> Column:
-        start, end = (F.floor(length * (F.col(piece) + step) / pieces).cast("int") for step in (0, 1))
-        return F.substr("name", start + F.col(f"{piece}_shift") + 1, end - start)
-
-    return F.xxhash64("block", length, "first", text_of("first"), "second", text_of("second"))

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from fairweather.functions.dates import calendar_parts, date_of
 from fairweather.functions.numbers import seconds_to_hours, weighted_mean
-from fairweather.operators.joins import lookup_join
+from fairweather.operators.joins import broadcast_if_small
 from fairweather.operators.ranking import best_per_group
 from fairweather.schemas import DAILY_MEASURES, MEASURES
 
 DAY = ("city", "date")
+HOURS_PER_DAY = 24
 
 
 def daily_per_load(hourly: DataFrame, *extra: Column, carry: Sequence[str] = ()) -> DataFrame:
@@ -80,8 +81,17 @@ def winning_loads(hourly: DataFrame) -> DataFrame:
 
 
 def hours_of(hourly: DataFrame, load_days: DataFrame) -> DataFrame:
-    """The hourly rows, with ``date``, of each (city, date, source_file, ...) row of ``load_days``."""
-    return lookup_join(hourly.withColumn("date", date_of("ts")), load_days, [*DAY, "source_file"])
+    """The hourly rows of each distinct (city, date, source_file, ...) row of ``load_days``, with its other columns.
+
+    The days of a month travel as the bits of one number. That shrinks the lookup up to 31 times, so that the
+    hours need no shuffle until it is very large.
+    """
+    load_months = load_days.groupBy(*load_days.drop("date").columns, F.trunc("date", "month").alias("_month")).agg(
+        F.expr("bit_or(shiftleft(1L, day(date)))").alias("_days")
+    )
+    in_months = hourly.withColumn("_month", F.trunc(date_of("ts"), "month"))
+    candidates = in_months.join(broadcast_if_small(load_months), ["city", "source_file", "_month"])
+    return candidates.filter("bit_get(_days, day(ts)) = 1").drop("_month", "_days")
 
 
 def winning_hours(hourly: DataFrame) -> DataFrame:
@@ -89,6 +99,26 @@ def winning_hours(hourly: DataFrame) -> DataFrame:
     return hours_of(hourly, winning_loads(hourly))
 
 
+def hours_present() -> Column:
+    """Aggregate: the hours of the day that have a row, as the bits of one number."""
+    return F.expr("bit_or(shiftleft(1, hour(ts)))").alias("hours_present")
+
+
+def day_courses(hourly: DataFrame, **readings: Column) -> DataFrame:
+    """Per city and date, the winning load's ``hours_present`` and each reading as an array of 24 hourly means.
+
+    Whole days are put together before the shuffle, so it moves one row per day instead of one per hour.
+    """
+    hours = hourly.withColumns({"date": date_of("ts"), "hour": F.hour("ts"), **readings})
+
+    def course(name: str) -> Column:
+        means = ", ".join(f"avg({name}) FILTER (WHERE hour = {hour})" for hour in range(HOURS_PER_DAY))
+        return F.expr(f"array({means})").alias(name)
+
+    days = hours.groupBy(*DAY, "source_file").agg(hours_present(), *map(course, readings))
+    return last_load_wins(days).drop("source_file")
+
+
 def timed_days_per_load(hourly: DataFrame) -> DataFrame:
     """``daily_per_load`` with ``load_time``, the moment at which the last row of the whole load arrived."""
     days = daily_per_load(hourly, F.max("loaded_at").alias("load_time"))
@@ -101,14 +131,16 @@ def newest_load_wins(timed_days: DataFrame) -> DataFrame:
 
 
 def merge_newest_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge two results of ``newest_load_wins``. ``change`` says which held the day: kept, inserted or both, updated."""
-    both = stored.withColumn("change", F.lit("kept")).unionByName(
-        incoming.select(*stored.columns, F.lit("inserted").alias("change"))
-    )
+    """Merge two results of ``newest_load_wins``.
+
+    ``change`` is kept for a day that was only stored, inserted for one that only came in, and else updated.
+    """
+    kept = stored.withColumn("change", F.lit("kept"))
+    both = kept.union(incoming.withColumn("change", F.lit("inserted")).select(*kept.columns))
     contested = F.count("*").over(Window.partitionBy(*DAY)) > 1
     return newest_load_wins(both.withColumn("change", F.when(contested, "updated").otherwise(F.col("change"))))
 
 
 def latest_hours(hourly: DataFrame) -> DataFrame:
     """The revision of each city and hour that arrived last, kept whole."""
-    return best_per_group(hourly, ["ts", "city"], ["-loaded_at", "-source_file", *[f"-{name}" for name in MEASURES]])
+    return best_per_group(hourly, ["city", "ts"], ["-loaded_at", "-source_file", *[f"-{name}" for name in MEASURES]])

@@ -105,25 +105,29 @@ def summarise(documents: DataFrame) -> DataFrame:
 def assemble(hours: DataFrame, places: DataFrame) -> DataFrame:
     """One document per object_key of ``hours``, at its (object_key, latitude, longitude) in ``places``.
 
-    Besides ``body``, a row has the document's ``hours``, ``first_ts`` and ``last_ts``. A group is one
-    document, that is one load's rows of one city, so it is as large as its output and no larger.
+    Besides ``body``, a row has the document's ``hours``, ``first_ts`` and ``last_ts``. The hours are sorted
+    and turned into arrays month by month, on many tasks. A document is one value, so its own task has to
+    join these pieces, but it holds no more than it writes.
     """
-    series = hours.groupBy("object_key").agg(
+    fields = ("time", *MEASURES)
+    months = hours.groupBy("object_key", F.trunc(date_of("ts"), "month").alias("month")).agg(
         F.sort_array(F.collect_list(F.struct("ts", *MEASURES))).alias("series"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    times = F.transform("series.ts", lambda ts: format_minute(ts)).alias("time")
+    piece = F.struct("month", times, *[F.col(f"series.{name}").alias(name) for name in MEASURES])
+    documents = months.groupBy("object_key").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces"),
+        F.sum(F.size("series")).alias("hours"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
     )
     body = F.struct(
         "latitude",
         "longitude",
-        F.struct(*[F.lit(unit).alias(field) for field, unit in HOURLY_UNITS.items()]).alias("hourly_units"),
-        F.struct(
-            F.transform("series.ts", lambda ts: format_minute(ts)).alias("time"),
-            *[F.col(f"series.{name}").alias(name) for name in MEASURES],
-        ).alias("hourly"),
-    )
-    return series.join(places.select("object_key", "latitude", "longitude"), "object_key").select(
-        "object_key",
-        json_text(body).alias("body"),
-        F.size("series").cast("bigint").alias("hours"),
-        F.array_min("series.ts").alias("first_ts"),
-        F.array_max("series.ts").alias("last_ts"),
+        F.struct(*[F.lit(HOURLY_UNITS[name]).alias(name) for name in fields]).alias("hourly_units"),
+        F.struct(*[F.flatten(f"pieces.{name}").alias(name) for name in fields]).alias("hourly"),
     )
+    located = documents.join(places.select("object_key", "latitude", "longitude"), "object_key", "left")
+    return located.select("object_key", json_text(body).alias("body"), "hours", "first_ts", "last_ts")

@@ -1,5 +1,6 @@
 """Checks on the hourly deliveries: holes, impossible values, disagreements and lateness."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,8 @@ from fairweather.functions.dates import date_of, hour_number
 from fairweather.functions.keys import backfill_label
 from fairweather.functions.numbers import without_noise
 from fairweather.functions.weather import PLAUSIBLE_RANGES
-from fairweather.operators.weather_days import DAY, daily_per_load
+from fairweather.operators.profiling import total_uniqueness
+from fairweather.operators.weather_days import DAY, daily_per_load, hours_present
 
 # The monthly run takes place on this day and expects the previous month to have arrived.
 RUN_DAY_OF_MONTH = 5
@@ -27,12 +29,12 @@ def time_coverage(hourly: DataFrame) -> DataFrame:
     # A day's hours fit into the bits of one number, so counting distinct hours shuffles only days.
     days = hourly.groupBy("city", "source_file", date_of("ts")).agg(
         F.count("*").alias("row_count"),
-        F.expr("bit_count(bit_or(shiftleft(1, hour(ts))))").alias("distinct_hours"),
+        hours_present(),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         *[F.count_if(F.col(measure).isNull()).alias(name) for measure, name in _NULL_COUNTS.items()],
     )
-    first, last, distinct_hours = F.min("first_ts"), F.max("last_ts"), F.sum("distinct_hours")
+    first, last, distinct_hours = F.min("first_ts"), F.max("last_ts"), F.sum(F.bit_count("hours_present"))
     return days.groupBy("city", "source_file").agg(
         F.sum("row_count").alias("row_count"),
         distinct_hours.alias("distinct_hours"),
@@ -43,6 +45,20 @@ def time_coverage(hourly: DataFrame) -> DataFrame:
     )
 
 
+def hours_per_load_day(hourly: DataFrame) -> DataFrame:
+    """The ``row_count`` and ``hours_present`` of each city, source_file and date. Times must be whole hours."""
+    days = hourly.groupBy("city", "source_file", date_of("ts").alias("date"))
+    return days.agg(F.count("*").alias("row_count"), hours_present())
+
+
+def hour_uniqueness(load_days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``key_uniqueness`` of the hourly rows by ``keys`` and ``ts``, from their ``hours_per_load_day``."""
+    days = load_days.groupBy(*keys, "date").agg(
+        F.sum("row_count").alias("row_count"), F.bit_count(F.bit_or("hours_present")).alias("distinct_keys")
+    )
+    return total_uniqueness(days)
+
+
 def impossible_values(hourly: DataFrame) -> DataFrame:
     """One row per reading outside its plausible range, in any load."""
     outside = {measure: f"{measure} < {low} OR {measure} > {high}" for measure, (low, high) in PLAUSIBLE_RANGES.items()}
@@ -100,7 +116,7 @@ def arrivals_per_load(hourly: DataFrame) -> DataFrame:
     )
 
 
-def add_arrivals(arrivals: DataFrame, keys: list[str], *extra: Column) -> DataFrame:
+def add_arrivals(arrivals: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Total rows of ``arrivals_per_load`` by ``keys``."""
     return arrivals.groupBy(*keys).agg(
         F.sum("row_count").alias("row_count"),

@@ -1,7 +1,7 @@
 """Weather along the time axis.
 
-Every window here runs over rows that are already one per day or one per hour, so the calendar limits its
-size, however many readings a city has.
+Every window here runs over rows that are already one per day, so the calendar limits its size, however many
+readings a city has.
 """
 
 from datetime import date
@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fairweather.functions.dates import hour_number, plus_hours
+from fairweather.functions.dates import at_hour, date_of, years_before
 from fairweather.functions.numbers import without_noise
 from fairweather.functions.weather import is_dry, plausible
-from fairweather.operators.weather_days import daily_per_load, last_load_wins, winning_hours
-from fairweather.operators.weather_facts import trailing_years
+from fairweather.operators.weather_days import HOURS_PER_DAY, daily_per_load, day_courses, last_load_wins, winning_hours
+from fairweather.operators.weather_facts import TRAILING_YEARS
 
 
 def rolling_periods(days: DataFrame) -> DataFrame:
@@ -51,10 +51,10 @@ def dry_spells(hourly: DataFrame, min_days: int = 3) -> DataFrame:
     return runs.filter(F.col("day_count") >= min_days).drop("run")
 
 
-def hour_of_day_profile(hourly: DataFrame, as_of: date) -> DataFrame:
+def hour_of_day_profile(hourly: DataFrame, as_of: date, years: int = TRAILING_YEARS) -> DataFrame:
     """The mean course of a day per city and calendar month, over the trailing years."""
-    hours = trailing_years(winning_hours(hourly), as_of)
-    return hours.groupBy("city", F.month("date").alias("month"), F.hour("ts").alias("hour")).agg(
+    hours = winning_hours(hourly.filter(date_of("ts") >= years_before(as_of, years)))
+    return hours.groupBy("city", F.month("ts").alias("month"), F.hour("ts").alias("hour")).agg(
         F.count("*").alias("row_count"),
         F.avg("temperature_2m").alias("avg_temperature"),
         F.avg("uv_index").alias("avg_uv_index"),
@@ -64,25 +64,29 @@ def hour_of_day_profile(hourly: DataFrame, as_of: date) -> DataFrame:
 
 
 def fill_short_gaps(hourly: DataFrame, max_hours: int = 6) -> DataFrame:
-    """A linearly interpolated temperature for every hour of each hole of at most ``max_hours``."""
-    readings = winning_hours(hourly).filter(plausible("temperature_2m").isNotNull())
-    known = readings.groupBy("city", "ts").agg(F.avg("temperature_2m").alias("before"))
+    """A linearly interpolated temperature for every hour of each hole of at most ``max_hours``, less than a day."""
+    if not 0 < max_hours < HOURS_PER_DAY:
+        raise ValueError("A straight line can only stand in for part of a day: max_hours must be from 1 to 23.")
+
+    # A hole belongs to the day of its last known hour, and may end on the next day.
+    timeline = Window.partitionBy("city").orderBy("date")
+    next_day = F.when(F.lead("date").over(timeline) == F.date_add("date", 1), F.lead("course").over(timeline))
+    days = day_courses(hourly, course=plausible("temperature_2m")).withColumn(
+        "course", F.concat("course", F.coalesce(next_day, F.array()))
+    )
 
-    def following(value: Column) -> Column:
-        return F.lead(value).over(Window.partitionBy("city", "year").orderBy("ts"))
+    def at(hour: Column) -> Column:
+        return F.get("course", hour)
 
-    # Each year of a city is searched alone. It borrows the next year's first hours to close its last hole.
-    years = F.sequence(F.year(plus_hours("ts", F.lit(-max_hours - 1))), F.year("ts"))
-    spans = known.withColumns({"year": F.explode(years), "hour": hour_number("ts")}).withColumns(
-        {"gap_hours": following(F.col("hour")) - F.col("hour") - 1, "after": following(F.col("before"))}
-    )
-    holes = spans.filter(F.col("gap_hours").between(1, max_hours) & (F.col("year") == F.year("ts")))
+    start, gap, step = F.col("start"), F.col("gap_hours"), F.col("step")
+    starts = F.filter(F.lit(list(range(HOURS_PER_DAY))), lambda hour: at(hour).isNotNull() & at(hour + 1).isNull())
+    length = F.coalesce(*[F.when(at(start + hours + 1).isNotNull(), hours) for hours in range(1, max_hours + 1)])
+    holes = days.withColumn("start", F.explode(starts)).withColumn("gap_hours", length)
 
-    gap, step = F.col("gap_hours").cast("int"), F.col("step")
-    temperature = F.col("before") + (F.col("after") - F.col("before")) * step / (gap + 1)
+    before, after = at(start), at(start + gap + 1)
     return holes.withColumn("step", F.explode(F.sequence(F.lit(1), gap))).select(
         "city",
-        plus_hours("ts", step).alias("ts"),
-        without_noise(temperature).alias("temperature_2m"),
-        gap.alias("gap_hours"),
+        at_hour("date", start + step).alias("ts"),
+        without_noise(before + (after - before) * step / (gap + 1)).alias("temperature_2m"),
+        "gap_hours",
     )

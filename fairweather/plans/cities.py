@@ -1,14 +1,13 @@
 """The city jobs: from delivered catalogue records to the selected cities and the dimension."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.execution import materialize
 from fairweather.operators.catalogue import SELECTED_CITIES, apply_revisions, city_dimension, latest_records, top_cities
 from fairweather.sources import tables
-from fairweather.sources.warehouse import Merge, Report, Warehouse
+from fairweather.sources.upserts import Upsert, upsert
+from fairweather.sources.warehouse import Report, Warehouse
 
 
 def load_bronze(warehouse: Warehouse, records: DataFrame) -> Report:
@@ -27,12 +26,12 @@ def publish_dimension(warehouse: Warehouse) -> Report:
 
 def store_catalogue(warehouse: Warehouse, catalogue: DataFrame) -> Report:
     """Store the whole catalogue as the table that later deliveries revise."""
-    return warehouse.replace(tables.CATALOGUE, catalogue)
+    return warehouse.replace(tables.CATALOGUE, catalogue.withColumn("change", F.lit("inserted")))
 
 
-def revise_catalogue(warehouse: Warehouse, records: DataFrame) -> Merge:
+def revise_catalogue(warehouse: Warehouse, records: DataFrame) -> Upsert:
     """Upsert the records of delivered files by city_id, and set those without an id aside."""
     records = materialize(records)
     set_aside = warehouse.replace(tables.CITIES_WITHOUT_ID, records.filter(F.col("city_id").isNull()))
-    merge = warehouse.merge(tables.CATALOGUE, latest_records(records), apply_revisions)
-    return replace(merge, report=set_aside | merge.report)
+    revised = upsert(warehouse, tables.CATALOGUE, latest_records(records), apply_revisions, scope=["city_id"])
+    return Upsert(revised.touched, set_aside | revised.report)

@@ -15,12 +15,16 @@ from fairweather.operators.joins import lookup_join
 from fairweather.plans.reporting import side_by_side, store_outcomes
 from fairweather.sources import tables
 from fairweather.sources.tables import Table
-from fairweather.sources.warehouse import Merge, Report, Warehouse
+from fairweather.sources.upserts import Upsert, upsert
+from fairweather.sources.warehouse import Report, Warehouse
 
 LOAD_STATUSES = ("already_landed", "unresolved", "no_data", "landed")
 WEATHER_FACTS = (tables.MONTHLY_FACT, tables.SEASONAL_FACT)
 
-_FACT_BUILDERS = {tables.MONTHLY_FACT.path: weather_facts.monthly_fact, tables.SEASONAL_FACT.path: weather_facts.seasonal_fact}
+_FACT_BUILDERS = {
+    tables.MONTHLY_FACT.path: weather_facts.monthly_fact,
+    tables.SEASONAL_FACT.path: weather_facts.seasonal_fact,
+}
 
 
 def land(warehouse: Warehouse, loads: DataFrame, gazetteer: DataFrame, hourly: DataFrame, outcomes: Table) -> Report:
@@ -117,9 +121,11 @@ def monthly_run(warehouse: Warehouse, gazetteer: DataFrame, hourly: DataFrame, r
 
 def store_latest_days(warehouse: Warehouse, timed_days: DataFrame) -> Report:
     """Replace the table in which the newest load wins each day, from rows of ``timed_days_per_load``."""
-    return warehouse.replace(tables.LATEST_DAYS, weather_days.newest_load_wins(timed_days))
+    days = weather_days.newest_load_wins(timed_days)
+    return warehouse.replace(tables.LATEST_DAYS, days.withColumn("change", F.lit("inserted")))
 
 
-def upsert_latest_days(warehouse: Warehouse, timed_days: DataFrame) -> Merge:
+def upsert_latest_days(warehouse: Warehouse, timed_days: DataFrame) -> Upsert:
     """Merge further loads into that table. Only the months that they touch are rewritten, however old."""
-    return warehouse.merge(tables.LATEST_DAYS, weather_days.newest_load_wins(timed_days), weather_days.merge_newest_days)
+    days = weather_days.newest_load_wins(timed_days)
+    return upsert(warehouse, tables.LATEST_DAYS, days, weather_days.merge_newest_days, scope=["city"])

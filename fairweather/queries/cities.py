@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.operators import catalogue, geocoding
 from fairweather.plans import cities
-from fairweather.plans.reporting import table_with_changes
 from fairweather.queries.common import empty_warehouse, warehouse_with_cities
 from fairweather.sources import tables
 from fairweather.sources.inputs import read_input, read_inputs
+from fairweather.sources.upserts import read_changes
 
 
 def cities_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = empty_warehouse(spark)
     cities.store_catalogue(warehouse, read_input(spark, data_dir, "city_catalogue"))
     records = catalogue.parse_catalogue_files(read_input(spark, data_dir, "catalogue_files"))
-    return table_with_changes(warehouse, tables.CATALOGUE, cities.revise_catalogue(warehouse, records))
+    return read_changes(warehouse, tables.CATALOGUE, cities.revise_catalogue(warehouse, records))
 
 
 def geocode_cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from fairweather.operators import activity_documents, bronze, profiling, star, w
 from fairweather.operators.attractions import deduplicate
 from fairweather.operators.joins import union_all
 from fairweather.operators.profiling import labelled
+from fairweather.operators.weather_days import last_load_wins
 from fairweather.operators.weather_loads import HISTORY_START
-from fairweather.queries.common import LAST_COMPLETE_DAY, read_days, read_features
+from fairweather.queries.common import LAST_COMPLETE_DAY, read_features
 from fairweather.schemas import MEASURES
 from fairweather.sources.inputs import read_input, read_inputs
 
@@ -62,15 +63,15 @@ def distinct_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the intended keys identify the rows of activities and weather, before and after deduplication."""
     features = materialize(read_features(spark, data_dir))
-    hourly = read_input(spark, data_dir, "weather_hourly")
+    load_days = materialize(weather_quality.hours_per_load_day(read_input(spark, data_dir, "weather_hourly")))
     checks = {
-        "silver_activities": (features, ["city", "name"]),
-        "gold_attractions": (deduplicate(features), ["city", "name"]),
-        "hourly_by_city": (hourly, ["city", "ts"]),
-        "hourly_by_load": (hourly, ["city", "source_file", "ts"]),
-        "daily_by_city": (read_days(spark, data_dir), ["city", "date"]),
+        "silver_activities": profiling.key_uniqueness(features, ["city", "name"]),
+        "gold_attractions": profiling.key_uniqueness(deduplicate(features), ["city", "name"]),
+        "hourly_by_city": weather_quality.hour_uniqueness(load_days, ["city"]),
+        "hourly_by_load": weather_quality.hour_uniqueness(load_days, ["city", "source_file"]),
+        "daily_by_city": profiling.key_uniqueness(last_load_wins(load_days), ["city", "date"]),
     }
-    return union_all(labelled(profiling.key_uniqueness(*check), check_name=name) for name, check in checks.items())
+    return union_all(labelled(result, check_name=name) for name, result in checks.items())
 
 
 def bronze_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from fairweather.execution import materialize, spread
 from fairweather.functions.dates import date_of
 from fairweather.operators import weather_days, weather_documents, weather_facts
 from fairweather.plans import cities, weather
-from fairweather.plans.reporting import table_with_changes
 from fairweather.queries.common import (
     FIRST_DAY_AFTER_BACKFILL,
     RUN_DATE,
@@ -19,6 +18,7 @@ from fairweather.queries.common import (
 from fairweather.sources import tables
 from fairweather.sources.inputs import read_input, read_inputs
 from fairweather.sources.tables import Table
+from fairweather.sources.upserts import read_changes
 
 
 def weather_units_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +64,8 @@ def daily_weather_upsert(spark: SparkSession, data_dir: str, new_from: date = FI
     days = materialize(weather_days.timed_days_per_load(read_input(spark, data_dir, "weather_hourly")))
     is_new = date_of("load_time") >= new_from
     weather.store_latest_days(warehouse, days.filter(~is_new))
-    merge = weather.upsert_latest_days(warehouse, days.filter(is_new))
-    return table_with_changes(warehouse, tables.LATEST_DAYS, merge).drop("load_time")
+    merged = weather.upsert_latest_days(warehouse, days.filter(is_new))
+    return read_changes(warehouse, tables.LATEST_DAYS, merged).drop("load_time")
 
 
 def _published_from_hours(spark: SparkSession, data_dir: str, fact: Table, as_of: date) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fairweather import schemas
-from fairweather.execution import materialize, materialize_measuring, no_rows
+from fairweather.execution import cores, listing_in_few_tasks, materialize, materialize_measuring, no_rows
 from fairweather.sources import filesystem
 from fairweather.sources.inputs import file_stream
 
@@ -20,6 +20,9 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 _PLAIN_NAME = r"(?![_.])[^/\\:\p{Cntrl}]+(?<!\._COPYING_)"
 _LONGEST_PLAIN_KEY = 240
 
+# Spark gives a task at most 32 files, which for documents is too little work and makes for tiny output files.
+_SPLITS_PER_TASK = 32
+
 
 class DocumentStore:
     """The raw documents of one source, read as rows of (object_key, landed_at, body).
@@ -46,7 +49,7 @@ class DocumentStore:
         packs = self._archives + ([self._packs] if filesystem.exists(self._spark, self._packs) else [])
         parts = [self._spark.read.schema(schemas.DOCUMENT).parquet(pack) for pack in packs]
         if filesystem.exists(self._spark, self._files):
-            parts.append(self._scan_files(self._spark.read))
+            parts.append(_in_larger_tasks(self._scan_files(self._spark.read)))
         return reduce(DataFrame.unionByName, parts) if parts else no_rows(self._spark, schemas.DOCUMENT)
 
     def stream(self, files_per_batch: int) -> DataFrame:
@@ -77,7 +80,8 @@ class DocumentStore:
         return planned.join(receipts, "object_key", "left")
 
     def _scan_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = reader.format("binaryFile").option("recursiveFileLookup", True).load(self._files)
+        with listing_in_few_tasks(self._spark):
+            files = reader.format("binaryFile").option("recursiveFileLookup", True).load(self._files)
         return files.select(
             F.substr("path", F.lit(len(self._root) + 2)).alias("object_key"),
             _in_utc(F.col("modificationTime")).alias("landed_at"),
@@ -106,6 +110,10 @@ class DocumentStore:
         return receipts.drop("body")
 
 
+def _in_larger_tasks(files: DataFrame) -> DataFrame:
+    return files.coalesce(max(cores(files.sparkSession), files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+
+
 def _in_utc(instant: Column) -> Column:
     return F.convert_timezone(None, F.lit("UTC"), instant)
 

@@ -1,5 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark is configured for."""
 
+from contextlib import closing
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
 
@@ -30,22 +33,26 @@ def holds_unicode_names(spark: SparkSession, path: str) -> bool:
     return not is_local or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
 
 
-def read_marker(spark: SparkSession, path: str) -> str:
-    """The text of a small state file; empty if there is none."""
-    filesystem, location = _locate(spark, path)
-    if not filesystem.exists(location):
-        return ""
-    stream = filesystem.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+@dataclass(frozen=True)
+class Marker:
+    """A file that holds a word or two about the state of a job."""
 
+    spark: SparkSession
+    path: str
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    filesystem, location = _locate(spark, path)
-    stream = filesystem.create(location, True)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+    def read(self) -> str:
+        """The text; empty if there is no such file."""
+        filesystem, location = _locate(self.spark, self.path)
+        if not filesystem.exists(location):
+            return ""
+        with closing(filesystem.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write(self, text: str) -> None:
+        filesystem, location = _locate(self.spark, self.path)
+        with closing(filesystem.create(location, True)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def clear(self) -> None:
+        if self.read():
+            self.write("")

@@ -37,6 +37,8 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Table:
+    """``order`` holds across the files of a table without ``partitioning``, and else within each file."""
+
     path: str
     schema: StructType
     csv: bool = False
@@ -52,6 +54,10 @@ class Table:
         return self.schema.fieldNames()
 
 
+def _by_year(column: str) -> Partitioning:
+    return Partitioning("year", f"year({column})")
+
+
 def _by_month(column: str) -> Partitioning:
     return Partitioning("year_month", f"year({column}) * 100 + month({column})")
 
@@ -60,13 +66,12 @@ def _by_bucket(column: str) -> Partitioning:
     return Partitioning("bucket", f"pmod(xxhash64({column}), {KEY_BUCKETS})")
 
 
-_BY_YEAR = Partitioning("year", "year(date)")
 _BY_BATCH = Partitioning("batch", "batch_id")
 
 # Cities
 
 BRONZE_CITIES = Table("bronze/cities", struct_of(object_key=STRING, **CITY_COLUMNS))
-CATALOGUE = Table("silver/catalogue", CITY, partitioning=_by_bucket("city_id"))
+CATALOGUE = Table("silver/catalogue", struct_of(**CITY_COLUMNS, change=STRING), partitioning=_by_bucket("city_id"))
 SILVER_CITIES = Table("silver/cities", CITY)
 DIM_CITY = Table(
     "gold/dim_city",
@@ -88,11 +93,13 @@ SILVER_WEATHER = Table(
         daily_sunshine_hours=DOUBLE,
         source_file=STRING,
     ),
-    partitioning=_BY_YEAR,
+    order=("city", "date"),
+    partitioning=_by_year("date"),
 )
 LATEST_DAYS = Table(
     "silver/weather_latest_days",
-    struct_of(city=STRING, date=DATE, source_file=STRING, **DAILY_MEASURES, load_time=TIMESTAMP),
+    struct_of(city=STRING, date=DATE, source_file=STRING, **DAILY_MEASURES, load_time=TIMESTAMP, change=STRING),
+    order=("city", "date"),
     partitioning=_by_month("date"),
 )
 RUNNING_DAYS = Table(
@@ -106,9 +113,10 @@ RUNNING_DAYS = Table(
         temperature_count=BIGINT,
         batch_id=BIGINT,
     ),
+    order=("city", "date"),
     partitioning=_by_month("date"),
 )
-LATEST_HOURS = Table("silver/weather_latest_hours", HOURLY, partitioning=_by_month("ts"))
+LATEST_HOURS = Table("silver/weather_latest_hours", HOURLY, order=("city", "ts"), partitioning=_by_month("ts"))
 MONTHLY_FACT = Table(
     "gold/fact_weather_monthly_by_year", struct_of(city=STRING, month_year=STRING, **FACT_MEASURES), csv=True
 )
@@ -198,10 +206,10 @@ QUARANTINED_WEATHER = Table("reports/quarantined_weather", struct_of(**_REJECTED
 LOAD_ARRIVALS = Table(
     "reports/load_arrivals",
     struct_of(load_date=DATE, city=STRING, source_file=STRING, row_count=BIGINT, **_ARRIVAL_COLUMNS, batch_id=BIGINT),
-    partitioning=_by_month("load_date"),
+    partitioning=_by_year("load_date"),
 )
 DAILY_ARRIVALS = Table(
     "reports/daily_arrivals",
     struct_of(load_date=DATE, row_count=BIGINT, load_count=BIGINT, **_ARRIVAL_COLUMNS),
-    partitioning=_by_month("load_date"),
+    partitioning=_by_year("load_date"),
 )

@@ -1,7 +1,7 @@
 """A warehouse: one root folder that holds the raw documents and the tables built from them."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairweather.execution import materialize_measuring, no_rows
+from fairweather.execution import listing_in_few_tasks, no_rows
 from fairweather.functions.keys import ACTIVITIES, WEATHER
 from fairweather.operators.ranking import sort_order
 from fairweather.schemas import BIGINT
@@ -23,21 +23,13 @@ log = logging.getLogger(__name__)
 # What a job did: rows written by table path, and loads by outcome.
 Report = dict[str, int]
 
-_MERGE_PENDING = "pending"
-
-
-@dataclass(frozen=True)
-class Merge:
-    """The outcome of ``Warehouse.merge``, valid until the table's next merge."""
-
-    touched: Column
-    rows: DataFrame
-    report: Report
-
 
 @dataclass
 class Warehouse:
-    """``root`` is any path that Spark can write to. See ``DocumentStore`` for archives and packs."""
+    """``root`` is any path that Spark can write to. See ``DocumentStore`` for archives and packs.
+
+    One job at a time may write to a table.
+    """
 
     spark: SparkSession
     root: str
@@ -60,6 +52,13 @@ class Warehouse:
         """Where a job keeps what it needs in order to resume."""
         return f"{self.root}/state/{name}"
 
+    def marker(self, name: str) -> filesystem.Marker:
+        return filesystem.Marker(self.spark, self.state_path(name))
+
+    def upsert_marker(self, table: Table) -> filesystem.Marker:
+        """Holds text from the start of an upsert's write to its end, and so shows one that was interrupted."""
+        return self.marker(f"upserts/{table.path}/status")
+
     def has(self, table: Table) -> bool:
         return filesystem.exists(self.spark, self.path(table))
 
@@ -70,7 +69,8 @@ class Warehouse:
         if not table.partitioning:
             return self.spark.read.schema(table.schema).parquet(self.path(table))
         schema = StructType(list(table.schema)).add(table.partitioning.column, BIGINT)
-        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        with listing_in_few_tasks(self.spark):
+            rows = self.spark.read.schema(schema).parquet(self.path(table))
         return (rows if partitions is None else rows.filter(partitions)).drop(table.partitioning.column)
 
     def read_or_empty(self, table: Table, partitions: Column | None = None) -> DataFrame:
@@ -79,61 +79,39 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> Report:
         """Replace the whole table. The write counts its own rows."""
-        if table.partitioning and self._merge_is_pending(table):
-            self._mark_merge(table, "")
-        return self._write(table, rows, "static")
-
-    def replace_partitions(self, table: Table, rows: DataFrame) -> Report:
-        """Replace the partitions that ``rows`` fall into, and keep the others."""
-        return self._write(table, rows, "dynamic")
+        self.upsert_marker(table).clear()
+        return self._write(table, _arranged(table, rows), "static")
 
-    def merge(self, table: Table, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Merge:
-        """Upsert: replace the partitions that ``incoming`` touches with ``combine(stored rows, incoming)``.
+    def replace_partitions(self, table: Table, rows: DataFrame, carried_over: DataFrame | None = None) -> Report:
+        """Replace the partitions that the rows fall into, and keep the others.
 
-        Swapping partitions is not atomic, so their new content is staged first. A merge that stopped
-        during the swap is completed from that copy by the next one. ``combine`` must give the same rows
-        when it meets the same input a second time.
+        ``carried_over`` are further rows that come straight from these partitions. They are grouped by
+        partition already, so they are written without a shuffle.
         """
-        staging = self.state_path(f"merges/{table.path}/rows")
-        if self._merge_is_pending(table):
-            self._swap_in(table, self.spark.read.parquet(staging))
-
-        incoming, partitions = materialize_measuring(incoming, F.collect_set(F.expr(table.partitioning.expression)))
-        touched = F.col(table.partitioning.column).isin(list(partitions))
-        merged = combine(self.read_or_empty(table, touched), incoming)
-        merged.write.mode("overwrite").parquet(staging)
-        self._mark_merge(table, _MERGE_PENDING)
-        staged = self.spark.read.schema(merged.schema).parquet(staging)
-        return Merge(touched, staged, self._swap_in(table, staged))
-
-    def _swap_in(self, table: Table, staged: DataFrame) -> Report:
-        report = self.replace_partitions(table, staged)
-        self._mark_merge(table, "")
-        return report
-
-    def _merge_is_pending(self, table: Table) -> bool:
-        return filesystem.read_marker(self.spark, self.state_path(f"merges/{table.path}/status")) == _MERGE_PENDING
-
-    def _mark_merge(self, table: Table, status: str) -> None:
-        filesystem.write_marker(self.spark, self.state_path(f"merges/{table.path}/status"), status)
+        return self._write(table, _arranged(table, rows, carried_over), "dynamic")
 
     def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> Report:
-        rows = rows.to(table.schema)
-        folders = []
-        if table.partitioning:
-            folders = [table.partitioning.column]
-            # Rebalancing gives a small partition one file and splits a large one among many writers.
-            rows = rows.withColumn(*folders, F.expr(table.partitioning.expression)).hint("rebalance", *folders)
-        if table.order:
-            rows = rows.orderBy(*sort_order(table.order))
-
         observation = Observation()
         rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
         if table.csv:
             write_csv(rows, self.path(table))
         else:
             writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-            writer.partitionBy(*folders).parquet(self.path(table))
+            writer.parquet(self.path(table), partitionBy=table.partitioning and table.partitioning.column)
         written = observation.get["rows"]
         log.info("%s: %d rows written", table.path, written)
         return {table.path: written}
+
+
+def _arranged(table: Table, rows: DataFrame, carried_over: DataFrame | None = None) -> DataFrame:
+    """The rows with the table's columns, distributed and sorted as its files should be."""
+    rows, order = rows.to(table.schema), sort_order(table.order)
+    if not table.partitioning:
+        return rows.orderBy(*order) if order else rows
+
+    folder, value = table.partitioning.column, F.expr(table.partitioning.expression)
+    # Rebalancing gives a small partition one file and splits a large one among many writers.
+    rows = rows.withColumn(folder, value).hint("rebalance", folder)
+    if carried_over is not None:
+        rows = rows.unionByName(carried_over.withColumn(folder, value))
+    return rows.sortWithinPartitions(folder, *order)

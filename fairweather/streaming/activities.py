@@ -10,29 +10,29 @@ from fairweather.operators.activity_documents import flatten_features
 from fairweather.operators.attractions import best_per_location, best_per_name
 from fairweather.plans.reporting import side_by_side
 from fairweather.sources import tables
+from fairweather.sources.upserts import keep_best, upsert
 from fairweather.sources.warehouse import Report, Warehouse
-from fairweather.streaming.batches import drain
+from fairweather.streaming.batches import FILES_PER_BATCH, drain
 
 
-def refresh_attractions(warehouse: Warehouse, files_per_batch: int = 10_000) -> Report:
+def refresh_attractions(warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> Report:
     """Append the features of new documents to silver and update the attractions of their cities' buckets.
 
     A row that loses its location has lost for good, so the winners by location can be merged batch by batch.
     A row that loses by name may return, when its rival loses a location, so that pass is computed anew.
     """
 
-    def by_location(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return best_per_location(stored.unionByName(incoming))
-
     def update_attractions(features: DataFrame) -> Report:
-        merge = warehouse.merge(tables.LOCATION_WINNERS, features, by_location)
-        return merge.report | warehouse.replace_partitions(tables.LIVE_ATTRACTIONS, best_per_name(merge.rows))
+        merged = upsert(warehouse, tables.LOCATION_WINNERS, features, keep_best(best_per_location), scope=["city"])
+        attractions = best_per_name(warehouse.read(tables.LOCATION_WINNERS, merged.touched))
+        return merged.report | warehouse.replace_partitions(tables.LIVE_ATTRACTIONS, attractions)
 
     def fold(documents: DataFrame, batch_id: int) -> Report:
         features = materialize(flatten_features(documents))
+        of_batch = features.withColumn("batch_id", F.lit(batch_id))
         return side_by_side(
             warehouse,
-            partial(warehouse.replace_partitions, tables.STREAMED_ACTIVITIES, features.withColumn("batch_id", F.lit(batch_id))),
+            partial(warehouse.replace_partitions, tables.STREAMED_ACTIVITIES, of_batch),
             partial(update_attractions, features),
         )
 

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairweather.execution import listing_in_few_tasks
 from fairweather.sources.warehouse import Report, Warehouse
 
+FILES_PER_BATCH = 10_000
+
 
 def drain(warehouse: Warehouse, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], Report]) -> Report:
     """Hand every batch that has arrived to ``on_batch``, and add up its reports.
@@ -19,15 +22,21 @@ def drain(warehouse: Warehouse, name: str, stream: DataFrame, on_batch: Callable
         for item, count in (on_batch(batch, batch_id) | {"batches": 1}).items():
             totals[item] = totals.get(item, 0) + count
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", warehouse.state_path(f"streams/{name}"))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+    with listing_in_few_tasks(warehouse.spark):
+        query = writer.start(checkpointLocation=warehouse.state_path(f"streams/{name}"))
+    query.awaitTermination()
     return totals
 
 
 def with_uncounted(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
     """The stored running totals together with those parts of a batch that they do not include yet.
 
-    A total carries the ``batch_id`` that last changed it, which tells a repeated batch from a new one.
+    Each side has at most one row per key. A total carries the ``batch_id`` that last changed it, which tells
+    a repeated batch from a new one.
     """
-    counted = stored.filter(F.col("batch_id") == batch_id).select(*keys)
-    return stored.unionByName(incoming.join(counted, list(keys), "left_anti").withColumn("batch_id", F.lit(batch_id)))
+    parts = stored.withColumn("_is_stored", F.lit(True)).unionByName(
+        incoming.withColumns({"batch_id": F.lit(batch_id), "_is_stored": F.lit(False)})
+    )
+    is_counted = F.bool_or(F.col("_is_stored") & (F.col("batch_id") == batch_id)).over(Window.partitionBy(*keys))
+    return parts.withColumn("_counts", F.col("_is_stored") | ~is_counted).filter("_counts").select(*stored.columns)

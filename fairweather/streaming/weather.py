@@ -3,48 +3,49 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.execution import materialize
 from fairweather.operators import weather_days, weather_documents, weather_quality
 from fairweather.plans.reporting import side_by_side
 from fairweather.plans.weather import publish_facts
-from fairweather.sources import filesystem, tables
+from fairweather.sources import tables
+from fairweather.sources.upserts import keep_best, upsert
 from fairweather.sources.warehouse import Report, Warehouse
-from fairweather.streaming.batches import drain, with_uncounted
+from fairweather.streaming.batches import FILES_PER_BATCH, drain, with_uncounted
 
 
-def refresh_from_documents(warehouse: Warehouse, as_of: date, files_per_batch: int = 10_000) -> Report:
+def refresh_from_documents(warehouse: Warehouse, as_of: date, files_per_batch: int = FILES_PER_BATCH) -> Report:
     """Fold the documents that landed since the last run into silver, then republish both facts.
 
     The facts are left alone if neither silver nor ``as_of`` has changed since this job published them.
     """
-    spark, published_as_of = warehouse.spark, warehouse.state_path("weather_facts_as_of")
+    published_as_of = warehouse.marker("weather_facts_as_of")
 
-    def last_load_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return weather_days.last_load_wins(stored.unionByName(incoming))
+    def merge_days(days: DataFrame) -> Report:
+        last_load_wins = keep_best(weather_days.last_load_wins)
+        return upsert(warehouse, tables.SILVER_WEATHER, days, last_load_wins, scope=["city", "month"]).report
 
     def fold(documents: DataFrame, batch_id: int) -> Report:
-        filesystem.write_marker(spark, published_as_of, "")
+        published_as_of.clear()
         digested = materialize(weather_documents.digest(documents))
         rejections = weather_documents.rejections(digested).withColumn("batch_id", F.lit(batch_id))
-        days = weather_days.silver_days(weather_documents.accepted_days(digested))
         return side_by_side(
             warehouse,
             partial(warehouse.replace_partitions, tables.STREAM_REJECTED_WEATHER, rejections),
-            lambda: warehouse.merge(tables.SILVER_WEATHER, days, last_load_wins).report,
+            partial(merge_days, weather_days.silver_days(weather_documents.accepted_days(digested))),
         )
 
     report = drain(warehouse, "weather_documents", warehouse.weather_documents.stream(files_per_batch), fold)
-    if warehouse.has(tables.SILVER_WEATHER) and filesystem.read_marker(spark, published_as_of) != as_of.isoformat():
+    if warehouse.has(tables.SILVER_WEATHER) and published_as_of.read() != as_of.isoformat():
         report |= publish_facts(warehouse, as_of)
-        filesystem.write_marker(spark, published_as_of, as_of.isoformat())
+        published_as_of.write(as_of.isoformat())
     return report
 
 
 def maintain_days(warehouse: Warehouse, hourly: DataFrame) -> Report:
-    """Keep one row per city and date from hours that arrive in pieces.
+    """Keep one row per city and date from a stream of hours that arrive in pieces.
 
     Only the totals of the winning load are stored, since a load that has lost a day can never win it back.
     """
@@ -52,20 +53,22 @@ def maintain_days(warehouse: Warehouse, hourly: DataFrame) -> Report:
     def fold(hours: DataFrame, batch_id: int) -> Report:
         def add(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             parts = with_uncounted(stored, incoming, weather_days.DAY, batch_id)
-            return weather_days.last_load_wins(weather_days.add_partial_days(parts, F.max("batch_id").alias("batch_id")))
+            return weather_days.last_load_wins(weather_days.add_partial_days(parts, _last_batch()))
 
-        return warehouse.merge(tables.RUNNING_DAYS, weather_days.partial_days(hours), add).report
+        days = weather_days.last_load_wins(weather_days.partial_days(hours))
+        return upsert(warehouse, tables.RUNNING_DAYS, days, add, scope=["city"]).report
 
-    return drain(warehouse, "running_days", hourly, fold)
+    return drain(warehouse, "running_days", hourly.drop("loaded_at"), fold)
 
 
 def maintain_latest_hours(warehouse: Warehouse, hourly: DataFrame) -> Report:
-    """Keep the latest revision of each city and hour."""
+    """Keep the latest revision of each city and hour from a stream of hours."""
 
-    def latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return weather_days.latest_hours(stored.unionByName(incoming))
+    def fold(hours: DataFrame, _batch_id: int) -> Report:
+        latest = keep_best(weather_days.latest_hours)
+        return upsert(warehouse, tables.LATEST_HOURS, hours, latest, scope=["city"]).report
 
-    return drain(warehouse, "latest_hours", hourly, lambda hours, _: warehouse.merge(tables.LATEST_HOURS, hours, latest).report)
+    return drain(warehouse, "latest_hours", hourly, fold)
 
 
 def monitor_loads(warehouse: Warehouse, hourly: DataFrame) -> Report:
@@ -75,9 +78,14 @@ def monitor_loads(warehouse: Warehouse, hourly: DataFrame) -> Report:
     def fold(hours: DataFrame, batch_id: int) -> Report:
         def add(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             parts = with_uncounted(stored, incoming, load_day, batch_id)
-            return weather_quality.add_arrivals(parts, load_day, F.max("batch_id").alias("batch_id"))
+            return weather_quality.add_arrivals(parts, load_day, _last_batch())
 
-        merge = warehouse.merge(tables.LOAD_ARRIVALS, weather_quality.arrivals_per_load(hours), add)
-        return merge.report | warehouse.replace_partitions(tables.DAILY_ARRIVALS, weather_quality.arrivals_per_day(merge.rows))
+        merged = upsert(warehouse, tables.LOAD_ARRIVALS, weather_quality.arrivals_per_load(hours), add, ["load_date"])
+        per_day = weather_quality.arrivals_per_day(warehouse.read(tables.LOAD_ARRIVALS, merged.touched))
+        return merged.report | warehouse.replace_partitions(tables.DAILY_ARRIVALS, per_day)
 
     return drain(warehouse, "load_monitor", hourly.select("city", "source_file", "ts", "loaded_at"), fold)
+
+
+def _last_batch() -> Column:
+    return F.max("batch_id").alias("batch_id")
