@@ -5,7 +5,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fairweather.functions import ColumnOrName
+from fairweather.functions import ColumnOrName, as_column
 
 # Lower-case Latin letters that decompose into a plain letter and accents.
 _ACCENTED = [
@@ -24,9 +24,24 @@ def without_accents(text: ColumnOrName) -> Column:
     return F.translate(F.lower(text), "".join(_ACCENTED), plain)
 
 
-def name_words(name: ColumnOrName) -> Column:
-    """The words of a name in any script, without case, accents, punctuation or filler words."""
-    words = F.regexp_extract_all(without_accents(name), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+def all_words(name: ColumnOrName) -> Column:
+    """The words of a name in any script, without case, accents or punctuation."""
+    return F.regexp_extract_all(without_accents(name), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def without_fillers(words: ColumnOrName) -> Column:
+    words = as_column(words)
     for filler in FILLER_WORDS:
         words = F.array_remove(words, filler)
     return words
+
+
+def name_words(name: ColumnOrName) -> Column:
+    """The words that carry the meaning of a name."""
+    return without_fillers(all_words(name))
+
+
+def leading_words(text: ColumnOrName) -> Column:
+    """The text cut before each of its spaces, and whole."""
+    counts = F.sequence(F.lit(1), F.size(F.split(text, " ")))
+    return F.transform(counts, lambda count: F.call_function("substring_index", as_column(text), F.lit(" "), count))

@@ -6,7 +6,7 @@ may be of any size.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.execution import materialize_measuring
@@ -40,30 +40,46 @@ def categorise_by_name(
     A categorised place is held out if its xid has one of the endings; ``is_correct`` is set for these.
     """
     named = places.filter(F.col("name") != "").select("xid", "name", "kinds").distinct()
+    described = named.select(
+        "xid",
+        "name",
+        F.array_distinct(name_words("name")).alias("words"),
+        categories_of("kinds", categories).alias("categories"),
+    )
     is_categorised = F.size("categories") > 0
-    points = named.select(
-        "xid", "name", F.array_distinct(name_words("name")).alias("words"), categories_of("kinds", categories).alias("categories")
-    ).withColumn("held_out", is_categorised & F.right("xid", F.lit(1)).isin(list(held_out_endings)))
-    is_training = is_categorised & ~F.col("held_out")
+    is_held_out = is_categorised & F.right("xid", F.lit(1)).isin(list(held_out_endings))
+    is_training = is_categorised & ~is_held_out
 
-    counts = F.array(*[F.count_if(is_training & F.array_contains("categories", kind)) for kind in categories])
-    points, totals = materialize_measuring(points, counts)
+    per_category = F.array(*[F.count_if(is_training & F.array_contains("categories", kind)) for kind in categories])
+    points, totals = materialize_measuring(described, per_category)
     priors = [(total + 1) / (sum(totals) + len(categories)) for total in totals]
+    model = _word_weights(points.filter(is_training), per_category, priors)
 
-    words = points.filter(is_training).withColumn("word", F.explode("words")).groupBy("word").agg(counts.alias("counts"))
-    weights = F.zip_with("counts", F.lit(priors), lambda count, prior: F.floor(_WEIGHT_SCALE * F.log1p(count / (_SMOOTHING * prior))))
-    model = words.select("word", weights.alias("weights"))
-
-    evidence = lookup_join(points.filter(~is_training).withColumn("word", F.explode_outer("words")), model, ["word"], "left")
-    scores = F.array(
-        *[F.zeroifnull(F.sum(F.get("weights", index))) + round(_WEIGHT_SCALE * math.log(prior)) for index, prior in enumerate(priors)]
-    )
-    scored = evidence.groupBy("xid", "name", "held_out", "categories").agg(scores.alias("scores"))
     guess = F.element_at(F.lit(list(categories)), F.array_position("scores", F.array_max("scores")).cast("int"))
-    return scored.select(
+    return _with_scores(points.filter(~is_training), model, priors).select(
         "xid",
         "name",
-        "held_out",
+        is_held_out.alias("held_out"),
         guess.alias("predicted_kind"),
-        F.when(F.col("held_out"), F.array_contains("categories", guess)).alias("is_correct"),
+        F.when(is_held_out, F.array_contains("categories", guess)).alias("is_correct"),
     )
+
+
+def _word_weights(training: DataFrame, per_category: Column, priors: list[float]) -> DataFrame:
+    """Each ``word`` with its ``weights``: per category, how much more likely the word makes it, as a logarithm."""
+
+    def weight(count: Column, prior: Column) -> Column:
+        return F.floor(_WEIGHT_SCALE * F.log1p(count / (_SMOOTHING * prior)))
+
+    counts = training.withColumn("word", F.explode("words")).groupBy("word").agg(per_category.alias("counts"))
+    return counts.select("word", F.zip_with("counts", F.lit(priors), weight).alias("weights"))
+
+
+def _with_scores(points: DataFrame, model: DataFrame, priors: list[float]) -> DataFrame:
+    """The points with one score per category. A name without a known word scores by the priors alone."""
+    evidence = lookup_join(points.withColumn("word", F.explode_outer("words")), model, ["word"], "left")
+    scores = [
+        F.zeroifnull(F.sum(F.get("weights", index))) + round(_WEIGHT_SCALE * math.log(prior))
+        for index, prior in enumerate(priors)
+    ]
+    return evidence.groupBy("xid", "name", "categories").agg(F.array(*scores).alias("scores"))

@@ -23,7 +23,9 @@ _BLOCKS_PER_TASK = 16
 TaskFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def similar_profiles(profiles: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS, tolerance: float = 0.005) -> DataFrame:
+def similar_profiles(
+    profiles: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS, tolerance: float = 0.005
+) -> DataFrame:
     """For each (city, profile), ``k`` other cities by true Euclidean ``distance``, with ``position`` from 1.
 
     The search ends when a new rotation improves at most ``tolerance`` of the rows. It is exact for up to
@@ -45,7 +47,8 @@ def similar_profiles(profiles: DataFrame, k: int = 5, block_rows: int = BLOCK_RO
         both = best.select("city", "similar_city", "distance", F.lit(True).alias("known")).union(
             search(rotation).withColumn("known", F.lit(False))
         )
-        pooled = both.repartition("city").groupBy("city", "similar_city", "distance").agg(F.bool_or("known").alias("known"))
+        pairs = both.repartition("city").groupBy("city", "similar_city", "distance")
+        pooled = pairs.agg(F.bool_or("known").alias("known"))
         worst_known = F.max(F.when(F.col("known"), F.col("distance"))).over(Window.partitionBy("city"))
         ranked = closest(pooled.withColumn("is_closer", ~F.col("known") & (F.col("distance") < worst_known)))
         best, improved = materialize_measuring(ranked, F.count_if("is_closer"))
@@ -89,6 +92,6 @@ def _block_search(k: int, block_rows: int) -> TaskFunction:
             own = np.repeat(block, wanted)
             other = block[np.argpartition(remoteness, wanted, axis=1)[:, :wanted].ravel()]
             distance = np.sqrt(((profiles[own] - profiles[other]) ** 2).sum(axis=1))
-            yield pa.record_batch([cities.take(own), cities.take(other), distance], ["city", "similar_city", "distance"])
+            yield pa.record_batch({"city": cities.take(own), "similar_city": cities.take(other), "distance": distance})
 
     return search

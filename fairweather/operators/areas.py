@@ -30,8 +30,9 @@ def sightseeing_districts(places: DataFrame, decimals: int = 2, min_points: int
     # Cells are numbered row by row. A row is wider than the globe, so that its ends touch nothing.
     row_width = 360 * steps_per_degree + 3
     row, column = (F.round(value * steps_per_degree).cast("bigint") for value in grid_cell(decimals=decimals).values())
+    cell = (row * row_width + column).alias("cell")
 
-    points = places.filter(valid_coordinates()).select("xid", "rate", (row * row_width + column).alias("cell")).distinct()
+    points = places.filter(valid_coordinates()).select("xid", "rate", cell).distinct()
     cells = points.groupBy("cell").agg(
         F.min("xid").alias("xid"),
         F.count("*").alias("points"),

@@ -7,7 +7,7 @@ from fairweather.execution import evaluate_once
 from fairweather.functions.keys import city_slug
 from fairweather.functions.numbers import plain_double, plain_integer
 from fairweather.functions.payloads import csv_fields, csv_records
-from fairweather.operators.ranking import best_per_group, sort_order
+from fairweather.operators.ranking import best_per_group, sort_order, top_rows
 from fairweather.schemas import CITY_COLUMNS
 
 SELECTED_CITIES = 50
@@ -77,8 +77,8 @@ def city_centres(catalogue: DataFrame) -> DataFrame:
 
 def latest_records(records: DataFrame) -> DataFrame:
     """Per city_id, the last record of the file that landed last."""
-    identified = records.filter(F.col("city_id").isNotNull())
-    return best_per_group(identified, ["city_id"], ["-landed_at", "-object_key", "-record_number"]).select(*CITY_COLUMNS)
+    last_first = ["-landed_at", "-object_key", "-record_number"]
+    return best_per_group(records.dropna(subset="city_id"), ["city_id"], last_first).select(*CITY_COLUMNS)
 
 
 def apply_revisions(catalogue: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -91,3 +91,22 @@ def apply_revisions(catalogue: DataFrame, revisions: DataFrame) -> DataFrame:
     change = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("kept")
     both = as_struct(catalogue, "old").join(as_struct(revisions, "new"), "city_id", "full")
     return both.select(F.coalesce(new, old).alias("row"), change.alias("change")).select("row.*", "change")
+
+
+def selection_changes(before: DataFrame, after: DataFrame, n: int = SELECTED_CITIES) -> DataFrame:
+    """Each city that is among the ``n`` most populous of either catalogue, with its position in both.
+
+    ``status`` is entered, left, renamed or stayed. A city that entered, or whose slug changed, has no documents yet.
+    """
+
+    def selected(catalogue: DataFrame, prefix: str) -> DataFrame:
+        ranked = top_rows(catalogue.select("city_id", "city", "population"), MOST_POPULOUS, n)
+        return ranked.select("city_id", *[F.col(name).alias(f"{prefix}_{name}") for name in ("city", "position")])
+
+    status = (
+        F.when(F.col("old_position").isNull(), "entered")
+        .when(F.col("new_position").isNull(), "left")
+        .when(city_slug("old_city").eqNullSafe(city_slug("new_city")), "stayed")
+        .otherwise("renamed")
+    )
+    return selected(before, "old").join(selected(after, "new"), "city_id", "full").withColumn("status", status)

@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     components = passes.pop()
     while passes:
-        components = with_component(passes.pop().withColumnRenamed("component", "root"), "root", components).drop("root")
+        components = with_component(passes.pop().toDF("node", "root"), "root", components).drop("root")
     return components
 
 

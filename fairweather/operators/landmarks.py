@@ -1,138 +1,37 @@
-"""The several map objects of one landmark, found by true distance and related names."""
+"""The several map objects of one landmark, found by true distance and by names that extend each other."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.execution import materialize, materialize_counting
-from fairweather.functions import geo
-from fairweather.functions.names import name_words
-from fairweather.functions.tags import CATEGORIES, tag_set
+from fairweather.functions.geo import valid_coordinates
+from fairweather.functions.names import leading_words
 from fairweather.operators.joins import lookup_join
-from fairweather.operators.nearest import nearest
 from fairweather.operators.proximity import linked_groups
-from fairweather.operators.ranking import best_per_group
-from fairweather.operators.spelling import similar_names
 
-# In a shorter name, one changed letter more often makes another name than a misspelling.
-_SHORTEST_MISSPELT = 8
 
-# A tag on more than this share of all places, and on more than this many, says too little about any of them.
-_GENERIC_TAG_SHARE = 0.05
-_GENERIC_TAG_PLACES = 25
-
-
-def _leading_words(label: Column, at_least: int = 1) -> Column:
-    """The label cut after each of its words from the ``at_least``-th on, and always the whole label."""
-    words = F.size(F.split(label, " "))
-    counts = F.sequence(F.least(F.lit(at_least), words), words)
-    return F.transform(counts, lambda count: F.call_function("substring_index", label, F.lit(" "), count))
-
-
-def _best_rated(value: Column | str) -> Column:
+def best_rated(value: Column | str) -> Column:
     """Aggregate: the value of the place with the highest rate, nulls last, then the least xid."""
     return F.min_by(value, F.struct(F.col("rate").isNull(), -F.col("rate").cast("bigint"), "xid"))
 
 
 def landmark_clusters(places: DataFrame, link_m: float = 100) -> DataFrame:
-    """Every distinct place with its cluster: places within ``link_m`` whose names are equal or extend each other."""
+    """Every distinct place with its cluster, the cluster's size, and whether the place is its best.
+
+    Places are linked if they are within ``link_m`` and one name is the other, or the other and more words.
+    A cluster is whatever such links chain together, and is named by its least xid.
+    """
     points = places.select("xid", "rate", "lat", "lon", F.lower(F.trim("name")).alias("label"))
-    linkable = geo.valid_coordinates() & (F.coalesce("label", F.lit("")) != "")
+    linkable = valid_coordinates() & (F.coalesce("label", F.lit("")) != "")
 
     def with_shorter_names(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("related", F.explode(_leading_words(F.col("label"))))
+        return rows.withColumn("related", F.explode(leading_words("label")))
 
     members = linked_groups(points.filter(linkable).distinct(), link_m, with_shorter_names)
     clusters = members.groupBy("component").agg(
-        F.min("xid").alias("cluster_id"), F.count("*").alias("cluster_size"), _best_rated("xid").alias("best")
+        F.min("xid").alias("cluster_id"), F.count("*").alias("cluster_size"), best_rated("xid").alias("best")
     )
     linked = lookup_join(members.select("component", "xid"), clusters, ["component"]).select(
         "xid", "cluster_id", "cluster_size", (F.col("xid") == F.col("best")).alias("is_best")
     )
     alone = points.filter(~linkable).select("xid").distinct()
     return linked.union(alone.select("xid", "xid", F.lit(1), F.lit(True)))
-
-
-def resolve_landmarks(places: DataFrame, link_m: float = 150, unnamed_link_m: float = 60) -> DataFrame:
-    """Every distinct place with the ``component`` of the landmark that it depicts.
-
-    Named places within ``link_m`` are one landmark if their names have the same words in any order, if one
-    extends the other, or if they differ in one letter. An unnamed place joins the nearest named one within
-    ``unnamed_link_m`` that shares a telling tag, and never ties two landmarks together. The unnamed places
-    left over are grouped among themselves by their tags.
-    """
-    label = F.array_join(name_words("name"), " ")
-    points, place_count = materialize_counting(places.distinct().withColumn("spelling", F.nullif(label, F.lit(""))))
-    located = points.filter(geo.valid_coordinates())
-
-    named = materialize(_group_by_name(located.filter(F.col("spelling").isNotNull()), link_m))
-    unnamed = located.filter(F.col("spelling").isNull())
-    hosts = _named_hosts(unnamed, named, _generic_tags(points, place_count), unnamed_link_m)
-    others = points.filter(~geo.valid_coordinates() | F.col("spelling").isNull()).join(hosts, "xid", "left")
-    return named.unionByName(others.withColumn("component", F.coalesce("component", F.concat(F.lit("alone:"), "xid"))))
-
-
-def _group_by_name(points: DataFrame, link_m: float) -> DataFrame:
-    def in_any_order(spelling: Column) -> Column:
-        return F.array_join(F.sort_array(F.split(spelling, " ")), " ")
-
-    def digits(name: str) -> Column:
-        return F.regexp_replace(name, r"\P{N}", "")
-
-    long_names = points.select(F.col("spelling").alias("name"), "lat", "lon").filter(F.length("name") >= _SHORTEST_MISSPELT)
-    # "Pier 12" and "Pier 13" differ in one character, but neither is misspelt.
-    misspellings = similar_names(long_names, long_names, 1, link_m).filter(digits("name") == digits("similar_name"))
-    extensions = points.select("spelling", F.explode(_leading_words(F.col("spelling"), at_least=2)))
-    variants = misspellings.drop("edits").union(extensions)
-    aliases = variants.select(in_any_order(F.col("name")).alias("label"), in_any_order(F.col("similar_name")).alias("related"))
-    aliases = aliases.filter("label != related").distinct()
-
-    def with_aliases(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("related", F.col("label")).unionByName(lookup_join(rows, aliases, ["label"]))
-
-    return linked_groups(points.withColumn("label", in_any_order(F.col("spelling"))), link_m, with_aliases).drop("label")
-
-
-def _generic_tags(points: DataFrame, place_count: int) -> DataFrame:
-    counts = points.select(F.explode(tag_set()).alias("tag")).groupBy("tag").count()
-    return counts.filter(F.col("count") > max(_GENERIC_TAG_SHARE * place_count, _GENERIC_TAG_PLACES)).select("tag")
-
-
-def _named_hosts(unnamed: DataFrame, named: DataFrame, generic_tags: DataFrame, radius_m: float) -> DataFrame:
-    """(xid, component) of the nearest named place with which an unnamed one shares a telling tag."""
-    tag = F.explode(F.array_except(tag_set(), F.lit(list(CATEGORIES)))).alias("tag")
-    guests = lookup_join(unnamed.select("xid", "lat", "lon", tag), generic_tags, ["tag"], "left_anti")
-    hosts = named.select(F.col("xid").alias("host"), "component", "lat", "lon", tag)
-    found = nearest(materialize(guests), hosts, origin_key=["xid"], target_key="host", radius_m=radius_m, on=["tag"])
-    return found.select("xid", "component")
-
-
-def merge_landmarks(members: DataFrame) -> DataFrame:
-    """One record per ``component`` of ``resolve_landmarks``, identified by its least xid.
-
-    The name is the one that most members use. The rate and tag list are those of the best-rated member,
-    the categories those of all, and the position their mean.
-    """
-    located = members.withColumns({name: F.when(geo.valid_coordinates(), F.col(name)) for name in ("lat", "lon")})
-    present = [F.when(F.bool_or(F.array_contains("tags", kind)), kind) for kind in CATEGORIES]
-    records = (
-        located.withColumns({**geo.position(), "tags": tag_set()})
-        .groupBy("component")
-        .agg(
-            F.min("xid").alias("landmark_id"),
-            F.max("rate").alias("rate"),
-            _best_rated("kinds").alias("kinds"),
-            F.nullif(F.concat_ws(",", *present), F.lit("")).alias("categories"),
-            *geo.centroid(),
-            F.count("*").alias("object_count"),
-        )
-    )
-    votes = (
-        members.filter(F.col("spelling").isNotNull())
-        .groupBy("component", F.trim("name").alias("name"))
-        .agg(F.count("*").alias("votes"))
-    )
-    # Among equally common names, prefer ordinary capitalisation, then the one without additions.
-    name = F.col("name")
-    preference = F.struct(-F.col("votes"), (name == F.lower(name)) | (name == F.upper(name)), F.size(F.split(name, " ")), -F.length(name), name)
-    names = votes.groupBy("component").agg(F.min_by("name", preference).alias("name"), F.count("*").alias("spelling_count"))
-    return records.join(names, "component", "left").fillna({"spelling_count": 0})

@@ -37,7 +37,11 @@ def nearest_city(places: DataFrame, cities: DataFrame, radius_m: float = SEARCH_
 
 
 def neighbours_of_sights(
-    places: DataFrame, radius_m: float = 500, limit: int = 5, sight_rate: int = TOP_RATE, min_rate: int = SEARCH_MIN_RATE
+    places: DataFrame,
+    radius_m: float = 500,
+    limit: int = 5,
+    sight_rate: int = TOP_RATE,
+    min_rate: int = SEARCH_MIN_RATE,
 ) -> DataFrame:
     """For each place rated ``sight_rate``, the nearest other rated places within a walk."""
     rate = F.col("rate")

@@ -45,14 +45,15 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 def describe_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact, interpolated quartiles of all columns of the named tables."""
-    columns = union_all(
-        labelled(table.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("column_name")), table_name=name)
-        for name, table in tables.items()
-    )
+    columns = union_all(labelled(_column_names(table), table_name=name) for name, table in tables.items())
     frequencies = union_all(labelled(_frequencies(table), table_name=name) for name, table in tables.items())
     return columns.join(_describe_frequencies(frequencies), _COLUMN, "left").fillna({"value_count": 0})
 
 
+def _column_names(table: DataFrame) -> DataFrame:
+    return table.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("column_name"))
+
+
 def _frequencies(table: DataFrame) -> DataFrame:
     numbers = table.select(*[table[name].cast("double") for name in table.columns])
     values = numbers.unpivot([], table.columns, "column_name", "value").dropna(subset="value")

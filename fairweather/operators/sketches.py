@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.functions.tags import tag_set
@@ -32,12 +32,14 @@ def weather_quartiles(hourly: DataFrame, rank_error: float = 0.005) -> DataFrame
 def distinct_per_tag(features: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Per tag, its features and HyperLogLog estimates of their distinct ids and names, by default to about 1%."""
 
-    def estimate(column: str):
+    def estimate(column: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(column, precision_bits))
 
     tagged = features.select("id", "name", F.explode(tag_set()).alias("kind"))
     return tagged.groupBy("kind").agg(
-        F.count("*").alias("feature_count"), estimate("id").alias("approx_places"), estimate("name").alias("approx_names")
+        F.count("*").alias("feature_count"),
+        estimate("id").alias("approx_places"),
+        estimate("name").alias("approx_names"),
     )
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from fairweather.execution import materialize
 from fairweather.functions.dates import date_of
 from fairweather.functions.geo import valid_coordinates
+from fairweather.functions.keys import city_slug
 from fairweather.functions.numbers import weighted_mean
 from fairweather.functions.weather import is_pleasant
 from fairweather.operators.catalogue import cities_by_slug, city_centres, named_cities
 from fairweather.operators.joins import lookup_join, union_all
 from fairweather.operators.nearest import nearest
+from fairweather.operators.profiling import labelled
 from fairweather.operators.ranking import top_per_group
 from fairweather.operators.weather_facts import trailing_years
 
@@ -27,12 +29,34 @@ def star_join(fact: DataFrame, cities: DataFrame, attributes: tuple[str, ...] =
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows and of distinct cities in each named table."""
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.count_distinct("city").alias("city_count"))
-        for name, rows in tables.items()
+    sizes = _rows_per_city(tables).groupBy("table_name")
+    return sizes.agg(F.sum("row_count").alias("row_count"), F.count("city").alias("city_count"))
+
+
+def join_coverage(dimension: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
+    """Per fact, its rows and cities, and how many of each have the slug of a city in the dimension."""
+    slugs = dimension.select(city_slug("city").alias("city"), F.lit(True).alias("joins")).distinct()
+    return (
+        _rows_per_city(facts)
+        .join(slugs, "city", "left")
+        .groupBy("table_name")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum(F.when(F.col("joins"), F.col("row_count")).otherwise(0)).alias("joined_rows"),
+            F.count("city").alias("city_count"),
+            F.count("joins").alias("joined_cities"),
+        )
     )
 
 
+def _rows_per_city(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, city, row_count). Every table has a row for the null city, so that an empty one is listed too."""
+    rows = union_all(labelled(table.select("city", F.lit(1)), table_name=name) for name, table in tables.items())
+    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(tables))), F.lit(None), F.lit(0))
+    weighted = rows.union(names).toDF("table_name", "city", "weight")
+    return weighted.groupBy("table_name", "city").agg(F.sum("weight").alias("row_count"))
+
+
 def slug_coverage(catalogue: DataFrame, hourly: DataFrame, activity_summaries: DataFrame) -> DataFrame:
     """What each slug has in the catalogue and in both subjects; its status is matched, ambiguous or orphan."""
     amounts = {
@@ -54,7 +78,8 @@ def climate_by_country(seasonal: DataFrame, catalogue: DataFrame) -> DataFrame:
     rolled = facts.groupingSets([["country", "month"], ["month"]], "country", "month").agg(
         F.count("*").alias("city_count"),
         F.sum("population").alias("population"),
-        *[weighted_mean(name, "population").alias(name) for name in ("avg_temperature_celsius", "avg_daily_rainfall_mm")],
+        weighted_mean("avg_temperature_celsius", "population").alias("avg_temperature_celsius"),
+        weighted_mean("avg_daily_rainfall_mm", "population").alias("avg_daily_rainfall_mm"),
     )
     return rolled.select(F.when(F.col("country").isNull(), "world").otherwise("country").alias("level"), "*")
 
@@ -79,7 +104,9 @@ def best_cities(
     # A city has at most twelve months and twelve categories.
     options = star_join(offers, catalogue, ("city_name", "country")).join(shares, "city")
     ranked = top_per_group(options, ["month", "kind"], ["-pleasant_share", "-attraction_count", "city"], n)
-    return ranked.select("month", "kind", "position", "city", "city_name", "country", "pleasant_share", "attraction_count")
+    return ranked.select(
+        "month", "kind", "position", "city", "city_name", "country", "pleasant_share", "attraction_count"
+    )
 
 
 def best_attractions_by_country(by_category: DataFrame, catalogue: DataFrame, n: int = 10) -> DataFrame:

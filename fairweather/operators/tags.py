@@ -21,7 +21,8 @@ SELECT kind, ancestor, steps, above IS NULL AS is_root FROM ancestry
 def explode_tags(places: DataFrame) -> DataFrame:
     """One row per distinct place and piece of its tag list, with the piece's ``position`` from 1."""
     pieces = places.select("xid", "kinds").distinct().select("xid", F.posexplode(tag_array()).alias("index", "kind"))
-    return pieces.select("xid", (F.col("index") + 1).alias("position"), "kind", is_category("kind").alias("is_category"))
+    position = (F.col("index") + 1).alias("position")
+    return pieces.select("xid", position, "kind", is_category("kind").alias("is_category"))
 
 
 def _distinct_tag_sets(places: DataFrame) -> DataFrame:
@@ -36,10 +37,8 @@ def tag_pairs(places: DataFrame) -> DataFrame:
         _distinct_tag_sets(places), F.sum(F.when(F.size("tags") > 0, F.col("points")))
     )
     firsts = sets.select("*", F.posexplode("tags").alias("index", "tag_a"))
-    later_tags = F.slice("tags", F.col("index") + 2, F.size("tags"))
-    pairs = (
-        firsts.withColumn("tag_b", F.explode(later_tags)).groupBy("tag_a", "tag_b").agg(F.sum("points").alias("poi_count"))
-    )
+    with_later = firsts.withColumn("tag_b", F.explode(F.slice("tags", F.col("index") + 2, F.size("tags"))))
+    pairs = with_later.groupBy("tag_a", "tag_b").agg(F.sum("points").alias("poi_count"))
 
     totals = firsts.groupBy("tag_a").agg(F.sum("points").cast("double"))
     for side in ("a", "b"):
@@ -66,5 +65,5 @@ def hierarchy_counts(places: DataFrame, kinds: DataFrame) -> DataFrame:
     counts = reached.groupBy(F.col("ancestor").alias("kind")).agg(
         F.sum(F.when(F.col("is_direct"), F.col("points"))).alias("direct_count"), F.sum("points").alias("total_count")
     )
-    roots = lineage.filter("is_root").select("kind", F.col("ancestor").alias("root_kind"), F.col("steps").alias("depth"))
+    roots = lineage.filter("is_root").select("kind", "ancestor", "steps").toDF("kind", "root_kind", "depth")
     return roots.join(counts, "kind", "left").fillna(0, ["direct_count", "total_count"])

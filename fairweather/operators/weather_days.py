@@ -62,11 +62,16 @@ def last_load_wins(days: DataFrame) -> DataFrame:
     return best_per_group(days, DAY, ["-source_file"])
 
 
-def silver_days(days_per_load: DataFrame) -> DataFrame:
-    """The winning load of each city and date, with calendar columns and sunshine in hours."""
-    days = last_load_wins(days_per_load).withColumns(calendar_parts("date"))
+def as_silver(days: DataFrame) -> DataFrame:
+    """Days in the columns of the silver table, which add calendar parts and sunshine in hours."""
     sunshine_hours = seconds_to_hours("daily_sunshine_seconds").alias("daily_sunshine_hours")
-    return days.select(*DAY, "month", "month_year", *DAILY_MEASURES, sunshine_hours, "source_file")
+    dated = days.withColumns(calendar_parts("date"))
+    return dated.select(*DAY, "month", "month_year", *DAILY_MEASURES, sunshine_hours, "source_file")
+
+
+def silver_days(days_per_load: DataFrame) -> DataFrame:
+    """The silver row of each city and date, from its winning load."""
+    return as_silver(last_load_wins(days_per_load))
 
 
 def daily_weather(hourly: DataFrame) -> DataFrame:

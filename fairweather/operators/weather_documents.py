@@ -8,7 +8,7 @@ from fairweather.functions.dates import calendar_parts, date_of, format_minute,
 from fairweather.functions.keys import key_file_name
 from fairweather.functions.payloads import json_object, json_text, member_names
 from fairweather.operators.bronze import json_documents
-from fairweather.operators.weather_days import daily_per_load
+from fairweather.operators.weather_days import daily_per_load, last_load_wins
 from fairweather.schemas import MEASURES, WEATHER_BODY, struct_of
 
 # The units in which the weather source reports each hourly field.
@@ -72,18 +72,36 @@ def digest(documents: DataFrame) -> DataFrame:
 
 
 def accepted_days(digested: DataFrame) -> DataFrame:
+    """The rows of ``daily_per_load`` in a digest."""
     return digested.filter(F.col("date").isNotNull()).drop("reason")
 
 
 def rejections(digested: DataFrame) -> DataFrame:
-    return digested.filter(F.col("reason").isNotNull()).select(F.col("source_file").alias("object_key"), "city", "reason")
+    """The (object_key, city, reason) of each rejected document in a digest."""
+    return digested.dropna(subset="reason").select(F.col("source_file").alias("object_key"), "city", "reason")
+
+
+def _declared_units(documents: DataFrame) -> DataFrame:
+    content = json_object("body", struct_of(hourly_units=WEATHER_BODY["hourly_units"].dataType))
+    entry = F.explode(content["hourly_units"]).alias("field", "unit")
+    return json_documents(documents).select("object_key", "city", entry)
 
 
 def units(documents: DataFrame) -> DataFrame:
     """Every distinct (field, unit) that a well-formed document declares. An empty unit is null."""
-    content = json_object("body", struct_of(hourly_units=WEATHER_BODY["hourly_units"].dataType))
-    entries = json_documents(documents).select(F.explode(content["hourly_units"]).alias("field", "unit"))
-    return entries.withColumn("unit", F.nullif("unit", F.lit(""))).distinct()
+    return _declared_units(documents).select("field", F.nullif("unit", F.lit("")).alias("unit")).distinct()
+
+
+def unit_conflicts(documents: DataFrame) -> DataFrame:
+    """Each field that a document reports in an unexpected unit, with the ``silver_days`` that the document supplies.
+
+    Silver converts nothing, so such days put degrees Fahrenheit, say, into facts that are named Celsius.
+    """
+    expected = F.create_map(*[F.lit(text) for entry in HOURLY_UNITS.items() for text in entry])
+    declared = _declared_units(documents).withColumn("expected_unit", expected[F.col("field")])
+    winners = last_load_wins(accepted_days(digest(documents)))
+    supplied = winners.groupBy(F.col("source_file").alias("object_key")).agg(F.count("*").alias("silver_days"))
+    return declared.filter("unit != expected_unit").join(supplied, "object_key", "left").fillna({"silver_days": 0})
 
 
 def summarise(documents: DataFrame) -> DataFrame:

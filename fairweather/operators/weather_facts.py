@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from fairweather.functions.dates import date_of, years_before
 from fairweather.functions.numbers import weighted_mean, without_noise
+from fairweather.functions.weather import plausible
 from fairweather.operators.geocoding import best_places
 from fairweather.operators.ranking import best_per_group
-from fairweather.operators.weather_days import DAY, add_partial_days, partial_days
-from fairweather.schemas import FACT_MEASURES
+from fairweather.operators.weather_days import DAY, add_partial_days, daily_weather, partial_days
+from fairweather.schemas import FACT_MEASURES, MEASURES
 
 TRAILING_YEARS = 3
 
@@ -101,6 +102,19 @@ def monthly_anomalies(days: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def impossible_value_impact(hourly: DataFrame, as_of: date) -> DataFrame:
+    """Each value of the monthly fact that would be different without the impossible readings, in both versions."""
+
+    def values(hours: DataFrame, name: str) -> DataFrame:
+        fact = monthly_fact(daily_weather(hours), as_of)
+        return fact.unpivot(["city", "month_year"], list(FACT_MEASURES), "measure", name)
+
+    possible = hourly.withColumns({measure: plausible(measure) for measure in MEASURES})
+    both = values(hourly, "published_value").join(values(possible, "cleaned_value"), ["city", "month_year", "measure"])
+    published, cleaned = F.col("published_value"), F.col("cleaned_value")
+    return both.filter(F.coalesce(without_noise(published - cleaned) != 0, published.isNotNull()))
+
+
 def seasonal_history(hourly: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """The seasonal temperature and rain that a run on each date would have published from the rows loaded by then.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fairweather.execution import materialize
 from fairweather.functions.geo import valid_coordinates
 from fairweather.functions.keys import ACTIVITIES, city_slug, object_key
-from fairweather.operators import activity_documents, attractions, landmarks
+from fairweather.operators import activity_documents, attractions, entity_resolution
 from fairweather.operators.bronze import skipped_files
 from fairweather.operators.catalogue import MOST_POPULOUS, named_cities
 from fairweather.operators.joins import lookup_join
@@ -70,10 +70,12 @@ def publish_attractions(warehouse: Warehouse, features: DataFrame) -> Report:
 
 
 def publish_by_category(warehouse: Warehouse) -> Report:
+    """List the stored attractions under each of their categories, for filtering."""
     return warehouse.replace(tables.ACTIVITIES_BY_CATEGORY, attractions.by_category(warehouse.read(tables.ATTRACTIONS)))
 
 
 def publish_counts(warehouse: Warehouse) -> Report:
+    """Count the stored attractions per city and category."""
     return warehouse.replace(tables.ACTIVITY_COUNTS, attractions.category_counts(warehouse.read(tables.ATTRACTIONS)))
 
 
@@ -85,12 +87,12 @@ def publish_facts(warehouse: Warehouse, features: DataFrame) -> Report:
 
 
 def rebuild(warehouse: Warehouse) -> Report:
-    """Reprocess all of bronze into silver and the three facts."""
+    """Reprocess all feature collections into silver and the three facts."""
     return build_silver(warehouse) | publish_facts(warehouse, warehouse.read(tables.SILVER_ACTIVITIES))
 
 
 def publish_for_catalogue(warehouse: Warehouse, catalogue: DataFrame, places: DataFrame) -> Report:
-    """The same three facts for every city of the catalogue, by city_id, without the detour through documents."""
+    """Publish the three activity facts for every city of the catalogue, by city_id, without landing documents."""
     found = attractions.without_empty_text(search_around_cities(catalogue, places).withColumnRenamed("xid", "id"))
     report = warehouse.replace(tables.CATALOGUE_ATTRACTIONS, attractions.deduplicate(found, "city_id"))
     stored = warehouse.read(tables.CATALOGUE_ATTRACTIONS)
@@ -103,10 +105,10 @@ def publish_for_catalogue(warehouse: Warehouse, catalogue: DataFrame, places: Da
 
 def publish_landmarks(warehouse: Warehouse, places: DataFrame) -> Report:
     """Replace the merged landmark records, and the table that leads from each map object to its landmark."""
-    members = materialize(landmarks.resolve_landmarks(places))
+    members = materialize(entity_resolution.resolve_landmarks(places))
     ids = members.groupBy("component").agg(F.min("xid").alias("landmark_id"))
     return side_by_side(
         warehouse,
-        partial(warehouse.replace, tables.LANDMARKS, landmarks.merge_landmarks(members)),
+        partial(warehouse.replace, tables.LANDMARKS, entity_resolution.merge_landmarks(members)),
         partial(warehouse.replace, tables.LANDMARK_OBJECTS, lookup_join(members, ids, ["component"])),
     )

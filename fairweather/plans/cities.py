@@ -10,17 +10,18 @@ from fairweather.sources.upserts import Upsert, upsert
 from fairweather.sources.warehouse import Report, Warehouse
 
 
-def load_bronze(warehouse: Warehouse, records: DataFrame) -> Report:
-    """Store typed catalogue records as delivered, repeats included."""
-    return warehouse.replace(tables.BRONZE_CITIES, records)
+def load_bronze(warehouse: Warehouse, deliveries: DataFrame) -> Report:
+    """Store the typed records of delivered catalogue files as they are, repeats included."""
+    return warehouse.replace(tables.BRONZE_CITIES, deliveries)
 
 
-def select_cities(warehouse: Warehouse, catalogue: DataFrame, n: int = SELECTED_CITIES) -> Report:
-    """Store the ``n`` most populous cities as the silver list, for which weather and activities are loaded."""
-    return warehouse.replace(tables.SILVER_CITIES, top_cities(catalogue, n))
+def select_cities(warehouse: Warehouse, catalogue: DataFrame, city_count: int = SELECTED_CITIES) -> Report:
+    """Store the most populous cities as the silver list, for which weather and activities are loaded."""
+    return warehouse.replace(tables.SILVER_CITIES, top_cities(catalogue, city_count))
 
 
 def publish_dimension(warehouse: Warehouse) -> Report:
+    """Publish the selected cities as the dimension of the star schema."""
     return warehouse.replace(tables.DIM_CITY, city_dimension(warehouse.read(tables.SILVER_CITIES)))
 
 
@@ -29,9 +30,10 @@ def store_catalogue(warehouse: Warehouse, catalogue: DataFrame) -> Report:
     return warehouse.replace(tables.CATALOGUE, catalogue.withColumn("change", F.lit("inserted")))
 
 
-def revise_catalogue(warehouse: Warehouse, records: DataFrame) -> Upsert:
+def revise_catalogue(warehouse: Warehouse, deliveries: DataFrame) -> Upsert:
     """Upsert the records of delivered files by city_id, and set those without an id aside."""
-    records = materialize(records)
+    records = materialize(deliveries)
     set_aside = warehouse.replace(tables.CITIES_WITHOUT_ID, records.filter(F.col("city_id").isNull()))
-    revised = upsert(warehouse, tables.CATALOGUE, latest_records(records), apply_revisions, scope=["city_id"])
+    revisions = materialize(latest_records(records))
+    revised = upsert(warehouse, tables.CATALOGUE, revisions, apply_revisions, scope=["city_id"])
     return Upsert(revised.touched, set_aside | revised.report)

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from fairweather.operators.catalogue import SELECTED_CITIES
-from fairweather.operators.star import table_sizes
 from fairweather.operators.weather_loads import HISTORY_START, plan_backfill, plan_previous_month
 from fairweather.plans import activities, cities, weather
 from fairweather.plans.reporting import side_by_side
@@ -32,14 +31,16 @@ def first_run(
 
     def weather_chain() -> Report:
         # The backfill and the first month are landed together, which reads the hours half as often.
-        loads = plan_backfill(selected, backfill_start, backfill_end).unionByName(plan_previous_month(selected, run_date))
+        history = plan_backfill(selected, backfill_start, backfill_end)
+        loads = history.unionByName(plan_previous_month(selected, run_date))
         landed = weather.land(warehouse, loads, gazetteer, hourly, tables.BACKFILL_OUTCOMES)
         return landed | weather.rebuild(warehouse, run_date)
 
     def activities_chain() -> Report:
         return activities.land(warehouse, places) | activities.rebuild(warehouse)
 
-    return report | side_by_side(warehouse, partial(cities.publish_dimension, warehouse), weather_chain, activities_chain)
+    dimension = partial(cities.publish_dimension, warehouse)
+    return report | side_by_side(warehouse, dimension, weather_chain, activities_chain)
 
 
 def rebuild(warehouse: Warehouse, catalogue: DataFrame, as_of: date, city_count: int = SELECTED_CITIES) -> Report:
@@ -53,12 +54,12 @@ def rebuild(warehouse: Warehouse, catalogue: DataFrame, as_of: date, city_count:
     )
 
 
-def published_sizes(warehouse: Warehouse) -> DataFrame:
-    """The rows and distinct cities of each published table, as read back."""
-    return table_sizes({table.name: warehouse.read(table) for table in tables.STAR_SCHEMA})
+def published(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The six published tables by name, as read back."""
+    return {table.name: warehouse.read(table) for table in tables.STAR_SCHEMA}
 
 
 def register_views(warehouse: Warehouse) -> None:
     """Make the published tables available to ``spark.sql`` under their names."""
-    for table in tables.STAR_SCHEMA:
-        warehouse.read(table).createOrReplaceTempView(table.name)
+    for name, rows in published(warehouse).items():
+        rows.createOrReplaceTempView(name)

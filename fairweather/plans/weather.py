@@ -110,7 +110,7 @@ def publish_facts(
 
 
 def rebuild(warehouse: Warehouse, as_of: date) -> Report:
-    """Reprocess all of bronze into silver and both facts."""
+    """Reprocess all weather documents into silver and both facts."""
     return build_silver(warehouse) | publish_facts(warehouse, as_of)
 
 
@@ -127,5 +127,10 @@ def store_latest_days(warehouse: Warehouse, timed_days: DataFrame) -> Report:
 
 def upsert_latest_days(warehouse: Warehouse, timed_days: DataFrame) -> Upsert:
     """Merge further loads into that table. Only the months that they touch are rewritten, however old."""
-    days = weather_days.newest_load_wins(timed_days)
+    days = materialize(weather_days.newest_load_wins(timed_days))
     return upsert(warehouse, tables.LATEST_DAYS, days, weather_days.merge_newest_days, scope=["city"])
+
+
+def merge_loads(warehouse: Warehouse, hourly: DataFrame) -> Upsert:
+    """Merge the hours of some complete loads into the daily table in which the newest load wins each day."""
+    return upsert_latest_days(warehouse, weather_days.timed_days_per_load(hourly))

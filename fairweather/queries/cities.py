@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairweather.execution import scratch_folder
 from fairweather.operators import catalogue, geocoding
+from fairweather.operators.profiling import value_counts
 from fairweather.plans import cities
 from fairweather.queries.common import empty_warehouse, warehouse_with_cities
 from fairweather.sources import tables
-from fairweather.sources.inputs import read_input, read_inputs
+from fairweather.sources.csv_files import write_csv
+from fairweather.sources.inputs import read_catalogue, read_input, read_inputs
 from fairweather.sources.upserts import read_changes
 
 
@@ -36,6 +39,18 @@ def cities_in_country(spark: SparkSession, data_dir: str, country: str = "Veldru
     return catalogue.in_country(read_input(spark, data_dir, "city_catalogue"), country)
 
 
+def cities_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many catalogue rows each country has, largest first."""
+    return value_counts(read_input(spark, data_dir, "city_catalogue"), "country")
+
+
+def catalogue_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the whole catalogue as CSV, and read it back the way that the jobs read a catalogue given as CSV."""
+    path = f"{scratch_folder(spark, 'export')}/cities.csv"
+    write_csv(read_input(spark, data_dir, "city_catalogue"), path)
+    return read_catalogue(spark, path)
+
+
 def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalogue, merge the later deliveries into it, and show what happened to each city."""
     warehouse = empty_warehouse(spark)
@@ -44,6 +59,13 @@ def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_changes(warehouse, tables.CATALOGUE, cities.revise_catalogue(warehouse, records))
 
 
+def city_selection_changes(spark: SparkSession, data_dir: str, n: int = catalogue.SELECTED_CITIES) -> DataFrame:
+    """Which cities the later deliveries bring into the selection or push out of it, and so which need a backfill."""
+    before, files = read_inputs(spark, data_dir, "city_catalogue", "catalogue_files")
+    after = catalogue.apply_revisions(before, catalogue.latest_records(catalogue.parse_catalogue_files(files)))
+    return catalogue.selection_changes(before, after, n)
+
+
 def geocode_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gazetteer place that each city's name resolves to."""
     return geocoding.geocode(*read_inputs(spark, data_dir, "city_catalogue", "gazetteer"))

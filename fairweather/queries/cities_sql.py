@@ -36,6 +36,12 @@ CITY_DIMENSION_SQL = f"SELECT city, lat, lng AS lon, country, iso2 AS country_co
 
 CITIES_IN_COUNTRY_SQL = "SELECT * FROM city_catalogue WHERE country = 'Veldrunia'"
 
+CITIES_PER_COUNTRY_SQL = """
+SELECT country, count(*) AS row_count FROM city_catalogue WHERE country IS NOT NULL GROUP BY country
+"""
+
+WHOLE_CATALOGUE_SQL = "SELECT * FROM city_catalogue"
+
 REVISED_CATALOGUE_SQL = f"""
 WITH revisions AS (
     SELECT city_id, {_CITY_VALUES} FROM ({CATALOGUE_RECORDS_SQL}) WHERE city_id IS NOT NULL
@@ -47,6 +53,22 @@ UNION ALL
 SELECT *, 'kept' FROM city_catalogue WHERE city_id NOT IN (SELECT city_id FROM changed)
 """
 
+_POSITION = "(row_number() OVER (ORDER BY population DESC NULLS LAST, city_id))::INTEGER"
+
+SELECTION_CHANGES_SQL = f"""
+WITH earlier AS (
+    SELECT city_id, city AS old_city, {_POSITION} AS old_position FROM city_catalogue QUALIFY old_position <= 50
+),
+later AS (
+    SELECT city_id, city AS new_city, {_POSITION} AS new_position FROM ({REVISED_CATALOGUE_SQL})
+    QUALIFY new_position <= 50
+)
+SELECT *,
+    CASE WHEN old_position IS NULL THEN 'entered' WHEN new_position IS NULL THEN 'left'
+        WHEN {slug("old_city")} IS DISTINCT FROM {slug("new_city")} THEN 'renamed' ELSE 'stayed' END AS status
+FROM earlier FULL JOIN later USING (city_id)
+"""
+
 GEOCODED_CITIES_SQL = f"""
 SELECT city_id, city, slug, place_id, name, latitude, longitude, p.country, country_code
 FROM city_catalogue JOIN ({BEST_PLACES_SQL}) AS p ON slug = {slug("city")}

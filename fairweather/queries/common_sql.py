@@ -1,5 +1,7 @@
 """DuckDB fragments that the SQL definitions of several queries share. They favour plainness over speed."""
 
+from pyspark.sql.types import StructType
+
 from fairweather.functions.tags import CATEGORIES
 
 CATEGORY_LIST = "({})".format(", ".join(f"'{kind}'" for kind in CATEGORIES))
@@ -37,6 +39,19 @@ def zero_if_noise(value: str) -> str:
     return f"CASE WHEN abs({value}) <= 1e-9 THEN 0 ELSE {value} END"
 
 
+def profile_of(table: str, schema: StructType) -> str:
+    """One row per column of the table, with its numbers of filled and missing values."""
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{table}' AS table_name, '{field.name}' AS column_name, {position} AS position,
+            '{field.dataType.simpleString()}' AS data_type, count(*) AS row_count,
+            count({field.name}) AS non_null_count, count(*) FILTER ({field.name} IS NULL) AS null_count
+        FROM {table}
+        """
+        for position, field in enumerate(schema, 1)
+    )
+
+
 def components(links: str) -> str:
     """(node, component) from (a, b) links that hold both directions and a loop for every node."""
     return f"""

@@ -1,17 +1,26 @@
 """Queries that inspect the inputs and check what the jobs assume about them."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.execution import materialize
-from fairweather.operators import activity_documents, bronze, profiling, star, weather_documents, weather_quality
+from fairweather.operators import (
+    activity_documents,
+    bronze,
+    profiling,
+    star,
+    weather_documents,
+    weather_facts,
+    weather_quality,
+)
 from fairweather.operators.attractions import deduplicate
 from fairweather.operators.joins import union_all
 from fairweather.operators.profiling import labelled
 from fairweather.operators.weather_days import last_load_wins
 from fairweather.operators.weather_loads import HISTORY_START
-from fairweather.queries.common import LAST_COMPLETE_DAY, read_features
+from fairweather.queries.common import LAST_COMPLETE_DAY, RUN_DATE, read_features
 from fairweather.schemas import MEASURES
 from fairweather.sources.inputs import read_input, read_inputs
 
@@ -30,6 +39,18 @@ IDENTIFYING_COLUMNS = (
 LISTED_COLUMNS = (("city_catalogue", "country"), ("city_catalogue", "city"), ("weather_hourly", "city"))
 
 
+def _per_column(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[tuple[str, str]],
+    profile: Callable[[DataFrame, str], DataFrame],
+) -> DataFrame:
+    return union_all(
+        labelled(profile(read_input(spark, data_dir, table), column), table_name=table, column_name=column)
+        for table, column in columns
+    )
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and the filled and missing values of every column of the main inputs."""
     return union_all(
@@ -46,18 +67,12 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct and repeated values the name and id columns have."""
-    return union_all(
-        labelled(profiling.repeated_values(read_input(spark, data_dir, table), column), table_name=table, column_name=column)
-        for table, column in IDENTIFYING_COLUMNS
-    )
+    return _per_column(spark, data_dir, IDENTIFYING_COLUMNS, profiling.repeated_values)
 
 
 def distinct_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries and cities that occur in the catalogue and in the weather."""
-    return union_all(
-        labelled(profiling.distinct_values(read_input(spark, data_dir, table), column), table_name=table, column_name=column)
-        for table, column in LISTED_COLUMNS
-    )
+    return _per_column(spark, data_dir, LISTED_COLUMNS, profiling.distinct_values)
 
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +114,16 @@ def hourly_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_quality.impossible_values(read_input(spark, data_dir, "weather_hourly"))
 
 
+def impossible_value_impact(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """The values of the monthly fact that impossible readings distort, next to what they would be without them."""
+    return weather_facts.impossible_value_impact(read_input(spark, data_dir, "weather_hourly"), as_of)
+
+
+def weather_unit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that use another unit than the facts assume, and how many silver days come from each."""
+    return weather_documents.unit_conflicts(read_input(spark, data_dir, "weather_files"))
+
+
 def weather_gap_ranges(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, end: date = LAST_COMPLETE_DAY
 ) -> DataFrame:

@@ -3,9 +3,18 @@
 from collections.abc import Iterable
 
 from fairweather.queries.activities_sql import ATTRACTIONS_SQL, SILVER_FEATURES_SQL
-from fairweather.queries.common_sql import MEASURE_LIST, slug, zero_if_noise
+from fairweather.queries.common_sql import MEASURE_LIST, profile_of, slug, zero_if_noise
 from fairweather.queries.quality import IDENTIFYING_COLUMNS, LISTED_COLUMNS, NUMERIC_COLUMNS
-from fairweather.queries.weather_sql import DAILY_WEATHER_SQL, WEATHER_OBJECTS_SQL
+from fairweather.queries.weather_sql import (
+    DAILY_WEATHER_SQL,
+    DECLARED_UNITS_SQL,
+    DOCUMENT_DAYS_SQL,
+    MONTHLY_FACT_SQL,
+    WEATHER_OBJECTS_SQL,
+    days_of,
+    fact_of,
+)
+from fairweather.schemas import FACT_MEASURES
 from fairweather.sources.inputs import INPUT_SCHEMAS
 
 
@@ -13,16 +22,7 @@ def _union(parts: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(f"({part})" for part in parts)
 
 
-COLUMN_PROFILE_SQL = _union(
-    f"""
-    SELECT '{table}' AS table_name, '{field.name}' AS column_name, {position} AS position,
-        '{field.dataType.simpleString()}' AS data_type, count(*) AS row_count, count({field.name}) AS non_null_count,
-        count(*) FILTER ({field.name} IS NULL) AS null_count
-    FROM {table}
-    """
-    for table in NUMERIC_COLUMNS
-    for position, field in enumerate(INPUT_SCHEMAS[table], 1)
-)
+COLUMN_PROFILE_SQL = _union(profile_of(table, INPUT_SCHEMAS[table]) for table in NUMERIC_COLUMNS)
 
 NUMERIC_SUMMARY_SQL = _union(
     f"""
@@ -149,3 +149,36 @@ FULL JOIN (
     SELECT city, sum(feature_count) AS features FROM ({ACTIVITY_DOCUMENT_SUMMARY_SQL}) GROUP BY city
 ) USING (city)
 """
+
+UNIT_CONFLICTS_SQL = f"""
+WITH standard (field, expected_unit) AS (
+    VALUES ('time', 'iso8601'), ('temperature_2m', '°C'), ('rain', 'mm'), ('uv_index', ''), ('sunshine_duration', 's')
+),
+supplied AS (SELECT source_file AS object_key, count(*) AS days FROM ({DOCUMENT_DAYS_SQL}) GROUP BY ALL)
+SELECT object_key, city, field, unit, expected_unit, coalesce(days, 0) AS silver_days
+FROM ({DECLARED_UNITS_SQL}) JOIN standard USING (field) LEFT JOIN supplied USING (object_key)
+WHERE unit != expected_unit
+"""
+
+_POSSIBLE_HOURS = """
+SELECT * REPLACE (
+    if(temperature_2m BETWEEN -90 AND 60, temperature_2m, NULL) AS temperature_2m,
+    if(rain BETWEEN 0 AND 400, rain, NULL) AS rain,
+    if(uv_index BETWEEN 0 AND 25, uv_index, NULL) AS uv_index,
+    if(sunshine_duration BETWEEN 0 AND 3600, sunshine_duration, NULL) AS sunshine_duration
+) FROM weather_hourly
+"""
+_MEASURE_PAIRS = _union(
+    f"""
+    SELECT city, month_year, '{name}' AS measure, p.{name} AS published_value, c.{name} AS cleaned_value
+    FROM published AS p JOIN cleaned AS c USING (city, month_year)
+    """
+    for name in FACT_MEASURES
+)
+
+IMPOSSIBLE_VALUE_IMPACT_SQL = f"""
+WITH published AS MATERIALIZED ({MONTHLY_FACT_SQL}),
+cleaned AS MATERIALIZED ({fact_of(days_of(_POSSIBLE_HOURS), "month_year")})
+SELECT * FROM ({_MEASURE_PAIRS})
+WHERE abs(published_value - cleaned_value) > 1e-9 OR (published_value IS NOT NULL AND cleaned_value IS NULL)
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fairweather.operators import attractions, star
 from fairweather.operators.catalogue import named_cities, top_cities
-from fairweather.operators.joins import narrow_to
+from fairweather.operators.joins import narrow_to, union_all
+from fairweather.operators.profiling import column_profile, labelled
 from fairweather.operators.weather_facts import seasonal_fact
 from fairweather.plans import star_schema
 from fairweather.queries.common import (
@@ -20,6 +21,7 @@ from fairweather.queries.common import (
 )
 from fairweather.schemas import FACT_MEASURES
 from fairweather.sources.inputs import read_input, read_inputs
+from fairweather.sources.tables import DIM_CITY
 
 
 def star_schema_first_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -27,21 +29,38 @@ def star_schema_first_run(spark: SparkSession, data_dir: str, run_date: date = R
     warehouse = empty_warehouse(spark)
     sources = read_inputs(spark, data_dir, "city_catalogue", "gazetteer", "weather_hourly", "poi_places")
     star_schema.first_run(warehouse, *sources, run_date=run_date, backfill_end=BACKFILL_END)
-    return star_schema.published_sizes(warehouse)
+    return star.table_sizes(star_schema.published(warehouse))
 
 
-def star_schema_rebuild(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Rebuild silver and gold from the stored raw data, and return the size of each published table."""
+def _rebuilt(spark: SparkSession, data_dir: str, as_of: date) -> dict[str, DataFrame]:
     warehouse = warehouse_with_documents(spark, data_dir)
     star_schema.rebuild(warehouse, read_input(spark, data_dir, "city_catalogue"), as_of)
-    return star_schema.published_sizes(warehouse)
+    return star_schema.published(warehouse)
+
+
+def star_schema_rebuild(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Rebuild silver and gold from the stored raw data, and return the size of each published table."""
+    return star.table_sizes(_rebuilt(spark, data_dir, as_of))
+
+
+def star_schema_column_profile(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Rebuild the star schema, and count the filled and missing values of every published column."""
+    published = _rebuilt(spark, data_dir, as_of)
+    return union_all(labelled(column_profile(rows), table_name=name) for name, rows in published.items())
+
+
+def star_schema_join_coverage(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Rebuild the star schema, and show how much of each fact a report reaches through the dimension."""
+    facts = _rebuilt(spark, data_dir, as_of)
+    return star.join_coverage(facts.pop(DIM_CITY.name), facts)
 
 
 def city_seasonal_profile(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """The typical weather of every month in each selected city, with the city's attributes."""
     selected = top_cities(read_input(spark, data_dir, "city_catalogue"))
     days = narrow_to(read_days(spark, data_dir), F.col("city"), named_cities(selected).select("slug"))
-    return star.star_join(seasonal_fact(days, as_of), selected).select("city", "month", *star.CITY_ATTRIBUTES, *FACT_MEASURES)
+    profile = star.star_join(seasonal_fact(days, as_of), selected)
+    return profile.select("city", "month", *star.CITY_ATTRIBUTES, *FACT_MEASURES)
 
 
 def country_climate_rollup(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

@@ -1,5 +1,7 @@
 """The results of the star schema queries in DuckDB's SQL."""
 
+from collections.abc import Iterable
+
 from fairweather.queries.activities_sql import (
     ACTIVITY_COUNTS_SQL,
     ATTRACTIONS_BY_CATEGORY_SQL,
@@ -7,40 +9,68 @@ from fairweather.queries.activities_sql import (
     attractions_of,
     categorised,
 )
+from fairweather.queries.cities_sql import CITY_DIMENSION_SQL
 from fairweather.queries.common_sql import (
     CITIES_BY_SLUG_SQL,
     LOCATED_CITIES_SQL,
     TOP_CITIES_SQL,
     is_located,
     metres,
+    profile_of,
     rounded,
+    slug,
 )
 from fairweather.queries.loads_sql import BACKFILLED_HOURS_SQL, LANDED_FEATURES_SQL, LAST_MONTH_HOURS_SQL
 from fairweather.queries.weather_sql import DAILY_WEATHER_SQL, SEASONAL_FACT_SQL, SILVER_DAYS_SQL, days_of, fact_of
+from fairweather.sources.tables import DIM_CITY, STAR_SCHEMA
 
 
-def _published_sizes(days: str, features: str) -> str:
-    published = {
-        "dim_city": TOP_CITIES_SQL,
-        "fact_weather_monthly_by_year": fact_of("FROM days", "month_year"),
-        "fact_weather_l3y_avg": fact_of("FROM days", "month"),
-        "fact_city_attractions": "FROM attractions",
-        "fact_city_activities_by_category": categorised("FROM attractions"),
-        "fact_activity_counts": f"SELECT DISTINCT city, kind FROM ({categorised('FROM attractions')})",
-    }
-    sizes = " UNION ALL ".join(
-        f"SELECT '{name}' AS table_name, count(*) AS row_count, count(DISTINCT city) AS city_count FROM ({rows})"
-        for name, rows in published.items()
+def _over_published(days: str, features: str, parts: Iterable[str]) -> str:
+    """The union of queries over the six tables that silver days and features give."""
+    return f"""
+    WITH days AS MATERIALIZED ({days}),
+    dim_city AS ({CITY_DIMENSION_SQL}),
+    fact_weather_monthly_by_year AS ({fact_of("FROM days", "month_year")}),
+    fact_weather_l3y_avg AS ({fact_of("FROM days", "month")}),
+    fact_city_attractions AS MATERIALIZED ({attractions_of(features)}),
+    fact_city_activities_by_category AS ({categorised("FROM fact_city_attractions")}),
+    fact_activity_counts AS (
+        SELECT city, kind, count(DISTINCT id) AS attraction_count FROM fact_city_activities_by_category GROUP BY ALL
     )
-    return f"WITH days AS MATERIALIZED ({days}), attractions AS MATERIALIZED ({attractions_of(features)}) {sizes}"
+    {" UNION ALL ".join(parts)}
+    """
+
 
+_SIZES = [
+    f"SELECT '{table.name}' AS table_name, count(*) AS row_count, count(DISTINCT city) AS city_count FROM {table.name}"
+    for table in STAR_SCHEMA
+]
 
-SIZES_AFTER_FIRST_RUN_SQL = _published_sizes(
+SIZES_AFTER_FIRST_RUN_SQL = _over_published(
     days_of(f"SELECT *, file_name AS source_file FROM (({BACKFILLED_HOURS_SQL}) UNION ALL ({LAST_MONTH_HOURS_SQL}))"),
     f"SELECT * REPLACE (nullif(name, '') AS name), 'Feature' AS feature FROM ({LANDED_FEATURES_SQL})",
+    _SIZES,
 )
 
-SIZES_AFTER_REBUILD_SQL = _published_sizes(SILVER_DAYS_SQL, SILVER_FEATURES_SQL)
+SIZES_AFTER_REBUILD_SQL = _over_published(SILVER_DAYS_SQL, SILVER_FEATURES_SQL, _SIZES)
+
+PUBLISHED_COLUMN_PROFILE_SQL = _over_published(
+    SILVER_DAYS_SQL, SILVER_FEATURES_SQL, (profile_of(table.name, table.schema) for table in STAR_SCHEMA)
+)
+
+JOIN_COVERAGE_SQL = _over_published(
+    SILVER_DAYS_SQL,
+    SILVER_FEATURES_SQL,
+    (
+        f"""
+        SELECT '{table.name}' AS table_name, count(*) AS row_count, count(*) FILTER (joins) AS joined_rows,
+            count(DISTINCT city) AS city_count, count(DISTINCT city) FILTER (joins) AS joined_cities
+        FROM (SELECT city, city IN (SELECT {slug("city")} FROM dim_city) AS joins FROM {table.name})
+        """
+        for table in STAR_SCHEMA
+        if table != DIM_CITY
+    ),
+)
 
 CITY_SEASONAL_PROFILE_SQL = f"""
 SELECT f.city, month, c.city AS city_name, lat, lng AS lon, country, iso2 AS country_code, population,

@@ -10,14 +10,15 @@ from fairweather.operators.weather_facts import stack_facts
 from fairweather.plans.weather import WEATHER_FACTS
 from fairweather.queries.common import RUN_DATE, empty_warehouse
 from fairweather.sources import tables
-from fairweather.sources.inputs import input_path
+from fairweather.sources.inputs import input_path, stream_hours
 from fairweather.sources.warehouse import Warehouse
 from fairweather.streaming import activities, weather
 from fairweather.streaming.replay import as_deliveries
 
 
 def _hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_deliveries(spark, input_path(data_dir, "weather_hourly"), schemas.HOURLY).stream(spark, schemas.HOURLY)
+    landing = as_deliveries(spark, input_path(data_dir, "weather_hourly"), schemas.HOURLY)
+    return stream_hours(spark, landing.folder, landing.files_per_batch)
 
 
 def stream_weather_refresh(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

@@ -47,14 +47,16 @@ SELECT object_key, city,
 FROM ({WEATHER_OBJECTS_SQL})
 """
 
-WEATHER_UNITS_SQL = f"""
-SELECT DISTINCT entry.key AS field, nullif(entry.value, '') AS unit
+DECLARED_UNITS_SQL = f"""
+SELECT object_key, city, entry.key AS field, entry.value AS unit
 FROM (
-    SELECT unnest(map_entries((content -> '$.hourly_units')::MAP(VARCHAR, VARCHAR))) AS entry
+    SELECT object_key, city, unnest(map_entries((content -> '$.hourly_units')::MAP(VARCHAR, VARCHAR))) AS entry
     FROM ({WEATHER_OBJECTS_SQL})
 )
 """
 
+WEATHER_UNITS_SQL = f"SELECT DISTINCT field, nullif(unit, '') AS unit FROM ({DECLARED_UNITS_SQL})"
+
 REJECTED_DOCUMENTS_SQL = f"SELECT object_key, city, reason FROM ({_VALIDATED_DOCUMENTS}) WHERE reason IS NOT NULL"
 
 DOCUMENT_HOURS_SQL = f"""
@@ -71,7 +73,9 @@ WHERE ts IS NOT NULL
 
 _HOURS_BY_KEY = f"SELECT city, object_key AS source_file, ts, {MEASURE_LIST} FROM ({DOCUMENT_HOURS_SQL})"
 
-SILVER_DAYS_SQL = f"SELECT * EXCLUDE (source_file) FROM ({days_of(_HOURS_BY_KEY)})"
+DOCUMENT_DAYS_SQL = days_of(_HOURS_BY_KEY)
+
+SILVER_DAYS_SQL = f"SELECT * EXCLUDE (source_file) FROM ({DOCUMENT_DAYS_SQL})"
 
 DAYS_PER_LOAD_SQL = f"""
 SELECT city, source_file, ts::DATE AS date, count(*) AS hour_count, {DAILY_MEASURE_LIST}

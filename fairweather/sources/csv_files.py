@@ -26,10 +26,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read delivered files as text columns named by their common header, plus each file's path as ``object_key``."""
-    records = spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
-    return records.select(F.col("_metadata.file_path").alias("object_key"), "*")
+def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+    """Read files from other tools as text columns, named by their common header. Only an empty field is null."""
+    return spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
 
 
 def number_records(records: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def number_records(records: DataFrame) -> DataFrame:
     A file is read in order by one task, so its records get consecutive ids. Only one row per file is
     sorted to find where each file starts.
     """
-    marked = records.select("*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_id"))
+    marked = records.withColumns({"_file": F.col("_metadata.file_name"), "_id": F.monotonically_increasing_id()})
     files = marked.groupBy("_file").agg(F.count("*").alias("records"), F.max("_id").alias("last_id"))
     # Part numbers outgrow their zero padding from the 100,000th file on.
     part_number = F.regexp_extract("_file", r"\Apart-(\d+)", 1).try_cast("bigint")

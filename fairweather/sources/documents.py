@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from fairweather import schemas
 from fairweather.execution import cores, listing_in_few_tasks, materialize, materialize_measuring, no_rows
+from fairweather.operators.joins import union_all
 from fairweather.sources import filesystem
 from fairweather.sources.inputs import file_stream
 
@@ -49,19 +49,19 @@ class DocumentStore:
         packs = self._archives + ([self._packs] if filesystem.exists(self._spark, self._packs) else [])
         parts = [self._spark.read.schema(schemas.DOCUMENT).parquet(pack) for pack in packs]
         if filesystem.exists(self._spark, self._files):
-            parts.append(_in_larger_tasks(self._scan_files(self._spark.read)))
-        return reduce(DataFrame.unionByName, parts) if parts else no_rows(self._spark, schemas.DOCUMENT)
+            parts.append(self._with_relative_keys(read_files(self._spark, self._files)))
+        return union_all(parts) if parts else no_rows(self._spark, schemas.DOCUMENT)
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """The documents as a stream that delivers each file or pack once. Archives must be folders."""
         filesystem.make_folder(self._spark, self._files)
         filesystem.make_folder(self._spark, self._packs)
-        files = self._scan_files(file_stream(self._spark, _BINARY_FILE, files_per_batch))
+        files = _scan_files(self._spark, file_stream(self._spark, _BINARY_FILE, files_per_batch), self._files)
         packs = [
             file_stream(self._spark, schemas.DOCUMENT, files_per_batch).parquet(pack)
             for pack in (self._packs, *self._archives)
         ]
-        return reduce(DataFrame.unionByName, packs, files)
+        return union_all([self._with_relative_keys(files), *packs])
 
     def add(self, documents: DataFrame) -> DataFrame:
         """Store those of the (object_key, body) rows whose key is new, and return their keys."""
@@ -79,14 +79,8 @@ class DocumentStore:
         receipts = self._store(fetch(planned.filter(~F.col("already_landed"))))
         return planned.join(receipts, "object_key", "left")
 
-    def _scan_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        with listing_in_few_tasks(self._spark):
-            files = reader.format("binaryFile").option("recursiveFileLookup", True).load(self._files)
-        return files.select(
-            F.substr("path", F.lit(len(self._root) + 2)).alias("object_key"),
-            _in_utc(F.col("modificationTime")).alias("landed_at"),
-            F.col("content").cast("string").alias("body"),
-        )
+    def _with_relative_keys(self, files: DataFrame) -> DataFrame:
+        return files.withColumn("object_key", F.substr("object_key", F.lit(len(self._root) + 2)))
 
     def _becomes_file(self) -> Column:
         if self._pack:
@@ -110,8 +104,20 @@ class DocumentStore:
         return receipts.drop("body")
 
 
-def _in_larger_tasks(files: DataFrame) -> DataFrame:
-    return files.coalesce(max(cores(files.sparkSession), files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below a folder as (object_key, landed_at, body), where the key is the whole path."""
+    files = _scan_files(spark, spark.read, folder)
+    return files.coalesce(max(cores(spark), files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+
+
+def _scan_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    with listing_in_few_tasks(spark):
+        files = reader.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select(
+        F.col("path").alias("object_key"),
+        _in_utc(F.col("modificationTime")).alias("landed_at"),
+        F.col("content").cast("string").alias("body"),
+    )
 
 
 def _in_utc(instant: Column) -> Column:

@@ -1,10 +1,14 @@
-"""The input tables, each read from ``{folder}/{name}.parquet`` by its declared schema."""
+"""The input tables, each read by its declared schema. A folder of inputs holds them as ``{name}.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from fairweather import schemas
+from fairweather.operators.catalogue import typed_cities
+from fairweather.sources.csv_files import read_text_columns
+
+FILES_PER_BATCH = 10_000
 
 INPUT_SCHEMAS = {
     "city_catalogue": schemas.CITY,
@@ -23,14 +27,38 @@ def input_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def read_as(name: str, spark: SparkSession, path: str) -> DataFrame:
+    """Parquet at any path, by the schema of the named input."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(folder, name))
+    return read_as(name, spark, input_path(folder, name))
 
 
 def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_input(spark, folder, name) for name in names]
 
 
+def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    """The city catalogue from Parquet or, if the path ends in ``.csv``, from one CSV file or a folder of them.
+
+    CSV columns are found by their names, so their order is free and others are ignored. ``id`` may stand for
+    ``city_id``.
+    """
+    if not path.endswith(".csv"):
+        return read_as("city_catalogue", spark, path).select(*schemas.CITY_COLUMNS)
+    text = read_text_columns(spark, path)
+    if "city_id" not in text.columns:
+        text = text.withColumnRenamed("id", "city_id")
+    return typed_cities(text.select(*schemas.CITY_COLUMNS))
+
+
 def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int) -> DataStreamReader:
     """A reader of arriving files. A file is new however old its time stamp is, as after a copy that kept it."""
     return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def stream_hours(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files of hourly weather that arrive in a folder, as a stream."""
+    return file_stream(spark, schemas.HOURLY, files_per_batch).parquet(folder)

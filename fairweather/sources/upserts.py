@@ -31,14 +31,17 @@ def upsert(warehouse: Warehouse, table: Table, incoming: DataFrame, combine: Com
     """Replace the stored rows that ``incoming`` can affect with ``combine(those rows, incoming)``.
 
     A row can affect those that share its partition and its ``scope`` columns. ``combine`` must leave other
-    rows as they are, and must change nothing when it meets the same incoming rows again.
+    rows as they are, and must change nothing when it meets the same incoming rows again. ``incoming`` is read
+    twice, so a costly one should be materialized.
     """
     _undo_unfinished(warehouse, table)
 
     partition = F.expr(table.partitioning.expression)
     scope_hash = F.xxhash64(partition, *scope)
-    extent = F.struct(F.collect_set(partition), F.approx_count_distinct(scope_hash))
-    incoming, (partitions, scope_count) = materialize_measuring(incoming, extent)
+    scopes, (partitions, scope_count) = materialize_measuring(
+        incoming.select(partition.alias("_partition"), scope_hash.alias("_scope")).distinct(),
+        F.struct(F.collect_set("_partition"), F.count("*")),
+    )
     touched = F.col(table.partitioning.column).isin(list(partitions))
 
     if not (partitions and warehouse.has(table)):
@@ -48,9 +51,9 @@ def upsert(warehouse: Warehouse, table: Table, incoming: DataFrame, combine: Com
     affected, unaffected = _set_aside(warehouse, table, touched), None
     if scope_count * joins.BYTES_PER_VALUE <= joins.MAX_BROADCAST_BYTES:
         # A small batch then shuffles only the stored rows that it competes with, however large the table is.
-        scopes = F.broadcast(incoming.select(scope_hash.alias("_scope")).distinct())
-        unaffected = _as_kept(affected.join(scopes, scope_hash == F.col("_scope"), "left_anti"))
-        affected = affected.join(scopes, scope_hash == F.col("_scope"), "left_semi")
+        scopes, in_scope = F.broadcast(scopes.select("_scope")), scope_hash == F.col("_scope")
+        unaffected = _as_kept(affected.join(scopes, in_scope, "left_anti"))
+        affected = affected.join(scopes, in_scope, "left_semi")
 
     warehouse.upsert_marker(table).write("writing")
     report = warehouse.replace_partitions(table, combine(affected, incoming), unaffected)

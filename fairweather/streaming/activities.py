@@ -10,9 +10,10 @@ from fairweather.operators.activity_documents import flatten_features
 from fairweather.operators.attractions import best_per_location, best_per_name
 from fairweather.plans.reporting import side_by_side
 from fairweather.sources import tables
+from fairweather.sources.inputs import FILES_PER_BATCH
 from fairweather.sources.upserts import keep_best, upsert
 from fairweather.sources.warehouse import Report, Warehouse
-from fairweather.streaming.batches import FILES_PER_BATCH, drain
+from fairweather.streaming.batches import drain
 
 
 def refresh_attractions(warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> Report:

@@ -11,9 +11,10 @@ from fairweather.operators import weather_days, weather_documents, weather_quali
 from fairweather.plans.reporting import side_by_side
 from fairweather.plans.weather import publish_facts
 from fairweather.sources import tables
+from fairweather.sources.inputs import FILES_PER_BATCH
 from fairweather.sources.upserts import keep_best, upsert
 from fairweather.sources.warehouse import Report, Warehouse
-from fairweather.streaming.batches import FILES_PER_BATCH, drain, with_uncounted
+from fairweather.streaming.batches import drain, with_uncounted
 
 
 def refresh_from_documents(warehouse: Warehouse, as_of: date, files_per_batch: int = FILES_PER_BATCH) -> Report:
@@ -34,7 +35,7 @@ def refresh_from_documents(warehouse: Warehouse, as_of: date, files_per_batch: i
         return side_by_side(
             warehouse,
             partial(warehouse.replace_partitions, tables.STREAM_REJECTED_WEATHER, rejections),
-            partial(merge_days, weather_days.silver_days(weather_documents.accepted_days(digested))),
+            partial(merge_days, weather_days.as_silver(weather_documents.accepted_days(digested))),
         )
 
     report = drain(warehouse, "weather_documents", warehouse.weather_documents.stream(files_per_batch), fold)
@@ -44,7 +45,7 @@ def refresh_from_documents(warehouse: Warehouse, as_of: date, files_per_batch: i
     return report
 
 
-def maintain_days(warehouse: Warehouse, hourly: DataFrame) -> Report:
+def maintain_days(warehouse: Warehouse, arriving_hours: DataFrame) -> Report:
     """Keep one row per city and date from a stream of hours that arrive in pieces.
 
     Only the totals of the winning load are stored, since a load that has lost a day can never win it back.
@@ -55,23 +56,23 @@ def maintain_days(warehouse: Warehouse, hourly: DataFrame) -> Report:
             parts = with_uncounted(stored, incoming, weather_days.DAY, batch_id)
             return weather_days.last_load_wins(weather_days.add_partial_days(parts, _last_batch()))
 
-        days = weather_days.last_load_wins(weather_days.partial_days(hours))
+        days = materialize(weather_days.partial_days(hours))
         return upsert(warehouse, tables.RUNNING_DAYS, days, add, scope=["city"]).report
 
-    return drain(warehouse, "running_days", hourly.drop("loaded_at"), fold)
+    return drain(warehouse, "running_days", arriving_hours.drop("loaded_at"), fold)
 
 
-def maintain_latest_hours(warehouse: Warehouse, hourly: DataFrame) -> Report:
+def maintain_latest_hours(warehouse: Warehouse, arriving_hours: DataFrame) -> Report:
     """Keep the latest revision of each city and hour from a stream of hours."""
 
     def fold(hours: DataFrame, _batch_id: int) -> Report:
         latest = keep_best(weather_days.latest_hours)
         return upsert(warehouse, tables.LATEST_HOURS, hours, latest, scope=["city"]).report
 
-    return drain(warehouse, "latest_hours", hourly, fold)
+    return drain(warehouse, "latest_hours", arriving_hours, fold)
 
 
-def monitor_loads(warehouse: Warehouse, hourly: DataFrame) -> Report:
+def monitor_loads(warehouse: Warehouse, arriving_hours: DataFrame) -> Report:
     """Keep each day's figures of arriving rows. Totals per load are stored too, so that loads are counted exactly."""
     load_day = ["load_date", "city", "source_file"]
 
@@ -80,11 +81,12 @@ def monitor_loads(warehouse: Warehouse, hourly: DataFrame) -> Report:
             parts = with_uncounted(stored, incoming, load_day, batch_id)
             return weather_quality.add_arrivals(parts, load_day, _last_batch())
 
-        merged = upsert(warehouse, tables.LOAD_ARRIVALS, weather_quality.arrivals_per_load(hours), add, ["load_date"])
+        arrivals = materialize(weather_quality.arrivals_per_load(hours))
+        merged = upsert(warehouse, tables.LOAD_ARRIVALS, arrivals, add, scope=["load_date"])
         per_day = weather_quality.arrivals_per_day(warehouse.read(tables.LOAD_ARRIVALS, merged.touched))
         return merged.report | warehouse.replace_partitions(tables.DAILY_ARRIVALS, per_day)
 
-    return drain(warehouse, "load_monitor", hourly.select("city", "source_file", "ts", "loaded_at"), fold)
+    return drain(warehouse, "load_monitor", arriving_hours.select("city", "source_file", "ts", "loaded_at"), fold)
 
 
 def _last_batch() -> Column:
