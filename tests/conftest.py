@@ -4,6 +4,8 @@ import pytest
 
 from fairweather.session import local_session
 from fairweather.sources.warehouse import Warehouse
+from tests.made_up import write_inputs
+from tests.odd_inputs import odd_inputs
 
 
 @pytest.fixture(scope="session")
@@ -31,11 +33,39 @@ def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(params=["medium_tables"])
-def any_tables(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("odd"), odd_inputs())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

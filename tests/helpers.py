@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Hashable, Iterable
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -12,12 +13,23 @@ from pyspark.sql import DataFrame
 from fairweather.sources.inputs import INPUT_SCHEMAS, input_path
 
 
-def run_sql(sql: str, data_dir: str, **extra_tables: pa.Table) -> pa.Table:
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_) -> None:
+    raise Stopped
+
+
+def file_contents(folder: str) -> dict[Path, tuple[int, bytes]]:
+    """Every file below the folder, with the time when it was written and its bytes."""
+    return {path: (path.stat().st_mtime_ns, path.read_bytes()) for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
             connection.read_parquet(input_path(data_dir, name)).create_view(name)
-        for name, table in extra_tables.items():
-            connection.register(name, table)
         return pa.table(connection.sql(sql))
 
 

@@ -1,5 +1,7 @@
 """Every query with an exact result against its definition in SQL, which DuckDB evaluates."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fairweather.queries import (
@@ -11,7 +13,6 @@ from fairweather.queries import (
     climate_sql,
     loads,
     loads_sql,
-    models,
     places,
     places_sql,
     quality,
@@ -30,6 +31,9 @@ DEFINITIONS = {
     cities.cities_silver_top50: cities_sql.SELECTED_CITIES_SQL,
     cities.dim_city: cities_sql.CITY_DIMENSION_SQL,
     cities.cities_in_country: cities_sql.CITIES_IN_COUNTRY_SQL,
+    cities.cities_per_country: cities_sql.CITIES_PER_COUNTRY_SQL,
+    cities.catalogue_csv_export: cities_sql.WHOLE_CATALOGUE_SQL,
+    cities.city_selection_changes: cities_sql.SELECTION_CHANGES_SQL,
     cities.catalogue_upsert: cities_sql.REVISED_CATALOGUE_SQL,
     cities.geocode_cities: cities_sql.GEOCODED_CITIES_SQL,
     cities.unresolved_city_names: cities_sql.UNRESOLVED_NAMES_SQL,
@@ -81,6 +85,8 @@ DEFINITIONS = {
     places.tag_hierarchy_counts: places_sql.HIERARCHY_COUNTS_SQL,
     star.star_schema_first_run: star_sql.SIZES_AFTER_FIRST_RUN_SQL,
     star.star_schema_rebuild: star_sql.SIZES_AFTER_REBUILD_SQL,
+    star.star_schema_column_profile: star_sql.PUBLISHED_COLUMN_PROFILE_SQL,
+    star.star_schema_join_coverage: star_sql.JOIN_COVERAGE_SQL,
     star.city_seasonal_profile: star_sql.CITY_SEASONAL_PROFILE_SQL,
     star.country_climate_rollup: star_sql.COUNTRY_CLIMATE_SQL,
     star.best_travel_months: star_sql.BEST_MONTHS_SQL,
@@ -97,6 +103,8 @@ DEFINITIONS = {
     quality.activity_document_summary: quality_sql.ACTIVITY_DOCUMENT_SUMMARY_SQL,
     quality.load_time_coverage: quality_sql.TIME_COVERAGE_SQL,
     quality.hourly_range_check: quality_sql.IMPOSSIBLE_VALUES_SQL,
+    quality.impossible_value_impact: quality_sql.IMPOSSIBLE_VALUE_IMPACT_SQL,
+    quality.weather_unit_conflicts: quality_sql.UNIT_CONFLICTS_SQL,
     quality.weather_gap_ranges: quality_sql.MISSING_RANGES_SQL,
     quality.load_overlap_conflicts: quality_sql.OVERLAP_CONFLICTS_SQL,
     quality.city_slug_coverage: quality_sql.SLUG_COVERAGE_SQL,
@@ -108,6 +116,21 @@ DEFINITIONS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The running comparison for each selected test. Small queries mostly wait, so several run at a time."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), DEFINITIONS[query], data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["query"], params["tables"]) for params in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(query, tables): pool.submit(compare, query, request.getfixturevalue(tables)) for query, tables in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["medium_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, any_tables, query):
-    assert_matches_sql(query(spark, any_tables), DEFINITIONS[query], any_tables)
+def test_query_matches_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
