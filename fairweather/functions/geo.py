@@ -6,6 +6,7 @@ its arc, so the cubes around a point hold all its neighbours, at the poles and t
 
 import itertools
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,20 +81,20 @@ def cubes_within(reach_m: float, side_m: float) -> Column:
     return F.array_distinct(F.array(*[F.xxhash64(*corner) for corner in itertools.product(*ends)]))
 
 
-def bounding_box() -> Column:
-    """Aggregate: a struct of the least and greatest value on each axis."""
-    return F.expr("struct({})".format(", ".join(f"min({a}) AS low{a}, max({a}) AS high{a}" for a in AXES)))
+def bounding_box() -> list[Column]:
+    """Aggregates: the least and greatest value on each axis, which the two functions below read."""
+    return [extreme(axis).alias(axis + end) for axis in AXES for end, extreme in (("_low", F.min), ("_high", F.max))]
 
 
-def _norm(component: str) -> Column:
-    return F.expr("sqrt({})".format(" + ".join(f"pow({component.format(a=axis)}, 2)" for axis in AXES)))
+def box_near_m() -> Column:
+    """No point in the row's bounding box is closer than this to its position."""
+    return _length(f"greatest({axis}_low - {axis}, {axis} - {axis}_high, 0d)" for axis in AXES)
 
 
-def box_near_m(box: str) -> Column:
-    """No point in the named bounding box is closer than this to the position."""
-    return _norm(f"greatest({box}.low{{a}} - {{a}}, {{a}} - {box}.high{{a}}, 0d)")
+def box_far_m() -> Column:
+    """No point in the row's bounding box is farther than this from its position."""
+    return _length(f"greatest({axis} - {axis}_low, {axis}_high - {axis})" for axis in AXES)
 
 
-def box_far_m(box: str) -> Column:
-    """No point in the named bounding box is farther than this from the position."""
-    return _norm(f"greatest({{a}} - {box}.low{{a}}, {box}.high{{a}} - {{a}})")
+def _length(components: Iterable[str]) -> Column:
+    return F.sqrt(F.expr(" + ".join(f"pow({component}, 2)" for component in components)))

@@ -45,3 +45,10 @@ def leading_words(text: ColumnOrName) -> Column:
     """The text cut before each of its spaces, and whole."""
     counts = F.sequence(F.lit(1), F.size(F.split(text, " ")))
     return F.transform(counts, lambda count: F.call_function("substring_index", as_column(text), F.lit(" "), count))
+
+
+def letter_pairs(text: ColumnOrName) -> Column:
+    """The distinct pairs of adjacent characters, with a space counted before and after the text."""
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    starts = F.sequence(F.lit(1), F.length(text) + 1)
+    return F.array_distinct(F.transform(starts, lambda start: F.substr(padded, start, F.lit(2))))

@@ -127,10 +127,10 @@ def _named_hosts(unnamed: DataFrame, named: DataFrame, generic_tags: DataFrame,
 
     def by_telling_tag(points: DataFrame, *columns: Column | str) -> DataFrame:
         tag = F.explode(F.array_except(tag_set(), F.lit(list(CATEGORIES)))).alias("tag")
-        return materialize(points.select(*columns, "lat", "lon", tag).join(generic_tags, "tag", "left_anti"))
+        return points.select(*columns, "lat", "lon", tag).join(generic_tags, "tag", "left_anti")
 
     guests, hosts = by_telling_tag(unnamed, "xid"), by_telling_tag(named, F.col("xid").alias("host"), "component")
-    found = nearest(guests, hosts, origin_key=["xid"], target_key="host", radius_m=radius_m, on=["tag"])
+    found = nearest(materialize(guests), hosts, origin_key=["xid"], target_key="host", radius_m=radius_m, on=["tag"])
     return found.select("xid", "component")
 
 

@@ -27,16 +27,22 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def materialize_for_join(lookup: DataFrame) -> tuple[DataFrame, str]:
+    """Materialize a table of plain columns, and choose the join hint that its measured size allows."""
+    text_bytes = [F.zeroifnull(F.octet_length(name)) for name, data_type in lookup.dtypes if data_type == "string"]
+    row_bytes = sum(text_bytes, F.lit(BYTES_PER_VALUE * len(lookup.columns)))
+    stored, size = materialize_measuring(lookup, F.sum(row_bytes))
+    return stored, "broadcast" if (size or 0) <= MAX_BROADCAST_BYTES else "merge"
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a table of plain columns and measure it. Joins broadcast it if it is small, and else shuffle it.
+    """The table, marked so that joins broadcast it if it measures small and else shuffle it.
 
     Adaptive execution learns a size only after it has begun to shuffle the other side as well. Measuring
     first spares a very large other side that shuffle.
     """
-    text_bytes = [F.zeroifnull(F.octet_length(name)) for name, data_type in lookup.dtypes if data_type == "string"]
-    row_bytes = sum(text_bytes, F.lit(BYTES_PER_VALUE * len(lookup.columns)))
-    stored, size = materialize_measuring(lookup, F.sum(row_bytes))
-    return stored.hint("broadcast" if (size or 0) <= MAX_BROADCAST_BYTES else "merge")
+    stored, strategy = materialize_for_join(lookup)
+    return stored.hint(strategy)
 
 
 def narrow_to(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.functions.geo import valid_coordinates
+from fairweather.execution import materialize
 from fairweather.functions.names import leading_words
 from fairweather.operators.joins import lookup_join
-from fairweather.operators.proximity import linked_groups
+from fairweather.operators.proximity import linked_groups, mark_isolated
 
 
 def best_rated(value: Column | str) -> Column:
@@ -20,18 +20,19 @@ def landmark_clusters(places: DataFrame, link_m: float = 100) -> DataFrame:
     Places are linked if they are within ``link_m`` and one name is the other, or the other and more words.
     A cluster is whatever such links chain together, and is named by its least xid.
     """
-    points = places.select("xid", "rate", "lat", "lon", F.lower(F.trim("name")).alias("label"))
-    linkable = valid_coordinates() & (F.coalesce("label", F.lit("")) != "")
+    label = F.nullif(F.lower(F.trim("name")), F.lit("")).alias("label")
+    distinct = materialize(places.select("xid", "rate", "lat", "lon", label).distinct())
+    # Linked names always begin with the same word.
+    points = materialize(mark_isolated(distinct, link_m, F.substring_index("label", " ", 1), width_in_radii=16))
 
     def with_shorter_names(rows: DataFrame) -> DataFrame:
         return rows.withColumn("related", F.explode(leading_words("label")))
 
-    members = linked_groups(points.filter(linkable).distinct(), link_m, with_shorter_names)
+    members = linked_groups(points.filter("NOT isolated"), link_m, with_shorter_names)
     clusters = members.groupBy("component").agg(
         F.min("xid").alias("cluster_id"), F.count("*").alias("cluster_size"), best_rated("xid").alias("best")
     )
     linked = lookup_join(members.select("component", "xid"), clusters, ["component"]).select(
         "xid", "cluster_id", "cluster_size", (F.col("xid") == F.col("best")).alias("is_best")
     )
-    alone = points.filter(~linkable).select("xid").distinct()
-    return linked.union(alone.select("xid", "xid", F.lit(1), F.lit(True)))
+    return linked.union(points.filter("isolated").select("xid", "xid", F.lit(1), F.lit(True)))

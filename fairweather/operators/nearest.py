@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fairweather.execution import materialize, materialize_counting, spread
 from fairweather.functions import geo
-from fairweather.operators.joins import lookup_join, narrow_to, union_all
+from fairweather.operators.joins import broadcast_if_small, lookup_join, materialize_for_join, narrow_to, union_all
 from fairweather.operators.ranking import top_per_group
 
 PAIRS_PER_CUBE = 200_000
@@ -39,33 +39,34 @@ def nearest(
 
     Both sides have ``lat`` and ``lon``; rows without valid ones take no part. Ties go to the least
     ``target_key``. The result has the origin's other columns, all of the target's, ``dist`` in metres and
-    ``position`` from 1. Both sides are read more than once, so costly ones should be materialized.
+    ``position`` from 1. The origins are read more than once, so costly ones should be materialized.
     """
     reach_m, side_m = _grid_for(radius_m)
     cube = [*on, "_cube"]
     probes = _placed(origins).withColumn("_cube", F.explode(geo.cubes_within(reach_m, side_m)))
     probes = probes.withColumnsRenamed({"lat": "_origin_lat", "lon": "_origin_lon"})
+    targets, strategy = materialize_for_join(targets)
     points = _placed(targets).withColumn("_cube", geo.cube_of(side_m))
 
-    candidates = []
+    settled = []
     while side_m > _FINEST_SIDE_M:
         crowded, count = materialize_counting(_crowded_cubes(probes, points, cube, k, pairs_per_cube))
+        probes = spread(probes, *origin_key)
         if not count:
             break
-        candidates.append(_pairs(probes, lookup_join(points, crowded, cube, "left_anti"), cube))
+        settled.append((probes, lookup_join(points, crowded, cube, "left_anti")))
         points = lookup_join(points, crowded, cube, "left_semi")
-        if len(candidates) == 1:
+        if len(settled) == 1:
             # No division separates targets on the same spot, but only the first k of them can be chosen.
             points = top_per_group(points, [*on, "lat", "lon"], [target_key], k).drop("position")
-            probes = spread(probes, *origin_key)
         side_m /= _DIVISIONS
         parts = materialize(points.withColumn("_part", geo.cube_of(side_m)))
         probes = materialize(_promising_parts(probes, parts, cube, origin_key, k, reach_m))
         points = parts.drop("_cube").withColumnRenamed("_part", "_cube")
-    candidates.append(_pairs(probes, points, cube))
+    settled.append((probes, points))
 
-    in_reach = union_all(candidates).filter(F.col("dist") <= radius_m)
-    return top_per_group(in_reach, origin_key, ["dist", target_key], k)
+    pairs = union_all(_pairs(seekers, sought.hint(strategy), cube) for seekers, sought in settled)
+    return top_per_group(pairs.filter(F.col("dist") <= radius_m), origin_key, ["dist", target_key], k)
 
 
 def near_any(targets: DataFrame, origins: DataFrame, radius_m: float) -> DataFrame:
@@ -96,15 +97,16 @@ def _promising_parts(
     probes: DataFrame, parts: DataFrame, cube: list[str], origin_key: Sequence[str], k: int, reach_m: float
 ) -> DataFrame:
     """Move each probe to the parts that begin no farther away than the origin's k-th target can be."""
-    summaries = parts.groupBy(*cube, "_part").agg(F.count("*").alias("_targets"), geo.bounding_box().alias("_box"))
-    options = lookup_join(probes, summaries, cube).select(*origin_key, "_targets", geo.box_far_m("_box").alias("_far"))
+    summaries = parts.groupBy(*cube, "_part").agg(F.count("*").alias("_targets"), *geo.bounding_box())
+    summaries = broadcast_if_small(summaries)
+    options = probes.join(summaries, cube).select(*origin_key, "_targets", geo.box_far_m().alias("_far"))
     if k > 1:
         targets_within = F.sum("_targets").over(Window.partitionBy(*origin_key).orderBy("_far"))
         options = options.withColumn("_far", F.when(targets_within >= k, F.col("_far")))
     bounds = options.groupBy(*origin_key).agg(F.least(F.min("_far") + geo.SLACK_M, F.lit(reach_m)).alias("_bound"))
 
-    bounded = probes.join(bounds, list(origin_key))
-    promising = lookup_join(bounded, summaries, cube).filter(geo.box_near_m("_box") <= F.col("_bound"))
+    bounded = probes.join(bounds.hint("merge"), list(origin_key))
+    promising = bounded.join(summaries, cube).filter(geo.box_near_m() <= F.col("_bound"))
     return promising.withColumn("_cube", F.col("_part")).select(*probes.columns)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.execution import materialize
-from fairweather.operators.joins import lookup_join
+from fairweather.operators.joins import broadcast_if_small, lookup_join
 
 CITIES_PER_SLICE = 256
 
@@ -16,14 +16,14 @@ def shared_points(features: DataFrame, cities_per_slice: int = CITIES_PER_SLICE)
     many times. Points listed by exactly the same cities are paired once, with their number as a weight.
     """
     listings = materialize(features.select("id", "city").dropna().distinct())
-    members = materialize(lookup_join(listings, _distinct_city_sets(listings, cities_per_slice), ["id"]))
+    members = listings.join(broadcast_if_small(_distinct_city_sets(listings, cities_per_slice)), "id")
 
     # A large set is cut into slices, so that its pairs come from many tasks.
     left = members.select("id", F.pmod(F.xxhash64("city"), "slices").alias("slice"), F.col("city").alias("city_a"))
     right = members.select(
         "id", F.expr("explode(sequence(0, slices - 1))").alias("slice"), F.col("city").alias("city_b"), "points"
     )
-    pairs = left.join(right, ["id", "slice"]).filter(F.col("city_a") < F.col("city_b"))
+    pairs = left.join(right.hint("merge"), ["id", "slice"]).filter(F.col("city_a") < F.col("city_b"))
     shared = pairs.groupBy("city_a", "city_b").agg(F.sum("points").alias("shared_count"))
 
     sizes = listings.groupBy("city").count()

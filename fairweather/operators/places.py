@@ -24,7 +24,7 @@ def search_around_cities(
 ) -> DataFrame:
     """The ``limit`` nearest rated places within ``radius_m`` of each city's centre. A place may serve several."""
     centres = city_centres(cities)
-    rated = materialize(near_any(places.filter(F.col("rate") >= min_rate), centres, radius_m).distinct())
+    rated = near_any(places.filter(F.col("rate") >= min_rate), centres, radius_m).distinct()
     found = nearest(centres, rated, origin_key=["city_id"], target_key="xid", k=limit, radius_m=radius_m)
     return found.select("city_id", "xid", "position", "dist", "name", "rate", "kinds", "lat", "lon")
 

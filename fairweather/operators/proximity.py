@@ -8,7 +8,7 @@ points within the radius (Gan and Tao, "DBSCAN revisited", 2015).
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.execution import materialize, materialize_measuring
@@ -41,6 +41,22 @@ def linked_groups(
     return with_component(placed.drop(*geo.AXES), "node", connected_components(links)).drop("node")
 
 
+def mark_isolated(points: DataFrame, radius_m: float, kind: Column, width_in_radii: int) -> DataFrame:
+    """Add ``isolated``, which is true only if no other point of the same ``kind`` lies within ``radius_m``.
+
+    This takes just a count per grid cube, and lets most points of a sparse map skip the search for links.
+    Wider cubes make it cheaper but less sharp. A point without a kind or valid coordinates is isolated.
+    """
+    reach_m = geo.chord_m(radius_m) + geo.SLACK_M
+    side_m, takes_part = reach_m * width_in_radii, geo.valid_coordinates() & kind.isNotNull()
+    placed = points.withColumns(geo.position())
+
+    visits = placed.filter(takes_part).withColumn("_cube", F.explode(geo.cubes_within(reach_m, side_m)))
+    shared = visits.groupBy(F.xxhash64("_cube", kind).alias("_site")).count().filter("count > 1")
+    marked = lookup_join(placed.withColumn("_site", F.xxhash64(geo.cube_of(side_m), kind)), shared, ["_site"], "left")
+    return marked.select(*points.columns, (~takes_part | F.col("count").isNull()).alias("isolated"))
+
+
 def _links(
     points: DataFrame, radius_m: float, side_m: float, related_labels: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -48,12 +64,13 @@ def _links(
     reach_m, block_m = geo.chord_m(radius_m) + geo.SLACK_M, side_m * _CUBES_PER_BLOCK
     nodes = points.groupBy(
         F.col("node").alias("dst"), F.col("label").alias("related"), geo.cube_of(block_m).alias("block")
-    ).agg(geo.bounding_box().alias("box"), F.first("lat").alias("sample_lat"), F.first("lon").alias("sample_lon"))
+    ).agg(*geo.bounding_box(), F.first("lat").alias("sample_lat"), F.first("lon").alias("sample_lon"))
 
     probes = related_labels(points).withColumn("block", F.explode(geo.cubes_within(reach_m, block_m)))
     # Nodes with one label find each other from both sides, and one side is enough.
     once = (F.col("label") != F.col("related")) | (F.col("node") < F.col("dst"))
-    approaches = lookup_join(probes, nodes, ["related", "block"]).filter(once & (geo.box_near_m("box") <= reach_m))
+    meetings = lookup_join(probes, nodes.hint("merge"), ["related", "block"])
+    approaches = meetings.filter(once & (geo.box_near_m() <= reach_m))
     proven = geo.great_circle_m("lat", "lon", "sample_lat", "sample_lon") <= radius_m
     approaches, doubts = materialize_measuring(
         approaches.select(F.col("node").alias("src"), "dst", "lat", "lon", proven.alias("proven")),

@@ -1,113 +1,87 @@
 """Exact join of nearby names that are a few edits apart.
 
-A name is cut into two more pieces than the edits allowed, so any close spelling contains two of the pieces
-intact and almost in place. Names meet in a bucket for such a pair of pieces and their surroundings, and only
-those that meet are compared in full (after Li, Deng, Wang and Feng, "Pass-Join", 2011).
-
-Names that share a long stem, such as "Parish Church of ...", crowd into one bucket. What remains of them
-without the two pieces is no more edits apart than they are, so a crowded bucket is divided by cutting up
-that rest in the same way.
+Names meet in the blocks of a grid, and most blocks hold only a few. In a crowded block, names meet only if
+they share several of their rarest pairs of adjacent letters. An edit destroys at most two such pairs, so close
+spellings always do, while a stem that many names share, such as "Parish Church of", is too common to bring
+any together (after Xiao, Wang and Lin, "Ed-Join", 2008).
 """
 
 import itertools
 import json
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.execution import materialize, materialize_counting
+from fairweather.execution import materialize, materialize_counting, spread
 from fairweather.functions import geo
-from fairweather.operators.joins import lookup_join, union_all
+from fairweather.functions.names import letter_pairs
+from fairweather.operators.joins import lookup_join
+
+NAMES_PER_BLOCK = 100
 
-NAMES_PER_BUCKET = 200
+_BLOCK_WIDTH_IN_RADII = 8
 
-_BLOCK_WIDTH_IN_RADII = 16
+# Asking for more shared pairs brings fewer names together, but gives each name more ways to share them.
+_MOST_SHARED_PAIRS = 6
+_MOST_SIGNATURES = 100
 
 
 def similar_names(
-    left: DataFrame, right: DataFrame, max_edits: int, radius_m: float, names_per_bucket: int = NAMES_PER_BUCKET
+    left: DataFrame, right: DataFrame, max_edits: int, radius_m: float, names_per_block: int = NAMES_PER_BLOCK
 ) -> DataFrame:
     """Distinct (name, similar_name, edits) for two tables of ``name`` with valid ``lat`` and ``lon``.
 
     Every pair of different names with at most ``max_edits`` edits and rows within ``radius_m`` is returned.
     The distance is only used to save work: the rows of some pairs are farther apart.
     """
-    pieces = max_edits + 2
-    edited = _literal_table(_edited_alignments(max_edits, pieces))
-    as_written = _literal_table([_alignment(pair, [0] * pieces) for pair in itertools.combinations(range(pieces), 2)])
-
     reach_m = geo.chord_m(radius_m) + geo.SLACK_M
     block_m = reach_m * _BLOCK_WIDTH_IN_RADII
     sought = _in_blocks(left, F.explode(geo.cubes_within(reach_m, block_m)))
     offered = materialize(_in_blocks(right, geo.cube_of(block_m)))
 
-    meetings = []
-    while True:
-        sought, offered = _cut(sought, edited, pieces), _cut(offered, as_written, pieces)
-        # A rest with fewer letters than pieces has too few spellings to crowd a bucket at any size of input.
-        sizes = offered.filter(F.length("rest") >= pieces).groupBy("bucket").count()
-        crowded, count = materialize_counting(sizes.filter(F.col("count") > names_per_bucket).select("bucket"))
-        if not count:
-            break
-        meetings.append(_meet(sought, lookup_join(offered, crowded, ["bucket"], "left_anti")))
-        sought, offered = (
-            materialize(lookup_join(side, crowded, ["bucket"], "left_semi").distinct()) for side in (sought, offered)
-        )
-    meetings.append(_meet(sought, offered))
-
-    compared = union_all(meetings).withColumn("edits", F.levenshtein("name", "similar_name", max_edits))
+    sizes = offered.groupBy("block").count()
+    crowded, crowded_count = materialize_counting(sizes.filter(F.col("count") > names_per_block).select("block"))
+    if crowded_count:
+        both = sought.withColumn("is_sought", F.lit(True)).union(offered.withColumn("is_sought", F.lit(False)))
+        signed = _with_signatures(materialize(lookup_join(both, crowded, ["block"], "left_semi")), max_edits)
+        in_crowded = _meet(signed.filter("is_sought"), signed.filter("NOT is_sought"), "signature")
+        meetings = _meet(sought, lookup_join(offered, crowded, ["block"], "left_anti"), "block").union(in_crowded)
+    else:
+        meetings = _meet(sought, offered, "block")
+
+    compared = meetings.withColumn("edits", F.levenshtein("name", "similar_name", max_edits))
     return compared.filter(F.col("edits") > 0).distinct()
 
 
 def _in_blocks(names: DataFrame, block: Column) -> DataFrame:
-    local = names.withColumns(geo.position()).select("name", block.alias("bucket")).distinct()
-    return local.withColumn("rest", F.col("name"))
-
+    return names.withColumns(geo.position()).select("name", block.alias("block")).distinct()
 
-def _cut(names: DataFrame, alignments: Column, pieces: int) -> DataFrame:
-    """Repeat each name per alignment, and move that alignment's two pieces from its ``rest`` into its ``bucket``."""
-    unedited_length = F.length("rest") - F.col("growth")
 
-    def bound(piece: str, step: int) -> Column:
-        return F.floor(unedited_length * (F.col(piece) + step) / pieces).cast("int") + F.col(f"{piece}_shift")
+def _meet(sought: DataFrame, offered: DataFrame, key: str) -> DataFrame:
+    # Spark's estimates overlook that each name has many keys, and would have it broadcast a large side.
+    others = offered.select(key, F.col("name").alias("similar_name")).hint("merge")
+    return sought.join(others, key).filter("name != similar_name").select("name", "similar_name")
 
-    bounds = [F.lit(0), *[bound(piece, step) for piece in ("first", "second") for step in (0, 1)], F.length("rest")]
-    head, first, middle, second, tail = (F.substr("rest", a + 1, b - a) for a, b in itertools.pairwise(bounds))
-    bucket = F.xxhash64("bucket", unedited_length, "first", first, "second", second)
-    aligned = names.select("*", F.inline(alignments))
-    return aligned.select("name", bucket.alias("bucket"), F.concat(head, middle, tail).alias("rest"))
 
+def _with_signatures(names: DataFrame, max_edits: int) -> DataFrame:
+    """Repeat each row per ``signature``. Two names of a block within ``max_edits`` have one in common.
 
-def _meet(sought: DataFrame, offered: DataFrame) -> DataFrame:
-    # Spark's estimates overlook that each name has many buckets, and would have it broadcast a large side.
-    others = offered.select("bucket", F.col("name").alias("similar_name")).hint("merge")
-    return sought.join(others, "bucket").filter("name != similar_name").select("name", "similar_name")
-
-
-def _alignment(pair: tuple[int, ...], growth: list[int]) -> dict[str, int]:
-    """Where two intact pieces lie after every piece has grown or shrunk by the given amount."""
-    first, second = pair
-    return {
-        "first": first,
-        "first_shift": sum(growth[:first]),
-        "second": second,
-        "second_shift": sum(growth[:second]),
-        "growth": sum(growth),
-    }
-
+    With the pairs of both in the same order, the first ``shared`` that they have in common are preceded on
+    either side by at most ``lost`` others.
+    """
+    lost = 2 * max_edits
+    affordable = [n for n in range(1, _MOST_SHARED_PAIRS + 1) if math.comb(lost + n, n) <= _MOST_SIGNATURES]
+    shared = max(affordable, default=1)
 
-def _edited_alignments(max_edits: int, pieces: int) -> list[dict[str, int]]:
-    """One alignment for every way to share the edits among the pieces, without repeats."""
-    single_edits = list(itertools.product(range(pieces), (-1, 0, 1)))
-    found = {}
-    for edits in itertools.combinations_with_replacement(single_edits, max_edits):
-        growth = [sum(change for hit, change in edits if hit == piece) for piece in range(pieces)]
-        intact = sorted(set(range(pieces)) - {hit for hit, _ in edits})
-        alignment = _alignment(tuple(intact[:2]), growth)
-        found[tuple(alignment.values())] = alignment
-    return list(found.values())
+    pairs = names.withColumn("pair", F.explode(letter_pairs("name")))
+    counted = lookup_join(pairs, pairs.groupBy("block", "pair").count().hint("merge"), ["block", "pair"])
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "pair")))["pair"]
+    rarest = materialize(counted.groupBy(*names.columns).agg(F.slice(by_rarity, 1, lost + shared).alias("rarest")))
 
+    def signature(choice: Column) -> Column:
+        return F.xxhash64("block", *[F.get("rarest", choice[i]) for i in range(shared)])
 
-def _literal_table(rows: list[dict[str, int]]) -> Column:
-    fields = ", ".join(f"{name}: int" for name in rows[0])
-    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+    choices = json.dumps(list(itertools.combinations(range(lost + shared), shared)))
+    signatures = F.transform(F.from_json(F.lit(choices), "array<array<int>>"), signature)
+    return spread(rarest).withColumn("signature", F.explode(F.array_distinct(signatures)))

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.execution import materialize
 from fairweather.functions.dates import date_of
 from fairweather.functions.geo import valid_coordinates
 from fairweather.functions.keys import city_slug
@@ -119,8 +118,8 @@ def best_attractions_by_country(by_category: DataFrame, catalogue: DataFrame, n:
 
 def nearest_with_weather(catalogue: DataFrame, hourly: DataFrame) -> DataFrame:
     """Every located city with the nearest city that has weather data, however far away."""
-    donors = star_join(hourly.select("city").distinct(), catalogue, ("lat", "lon"))
-    donors = materialize(donors.withColumnRenamed("city", "weather_city"))
+    located = star_join(hourly.select("city").distinct(), catalogue, ("lat", "lon"))
+    donors = located.withColumnRenamed("city", "weather_city")
     centres = city_centres(catalogue).filter(valid_coordinates())
     found = nearest(centres, donors, origin_key=["city_id"], target_key="weather_city")
     return centres.select("city_id").join(found.select("city_id", "weather_city", "dist"), "city_id", "left")

@@ -121,17 +121,23 @@ def seasonal_history(hourly: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     The hours are read once. They are reduced to partial days by the first run that sees them, and only
     these are repeated for the later runs.
     """
-    runs = F.array(*[F.lit(run_date) for run_date in sorted(set(run_dates))])
-    first_run = F.coalesce(*[F.when(date_of("loaded_at") <= run_date, run_date) for run_date in sorted(run_dates)])
+    runs = sorted(set(run_dates))
+    first_run = F.coalesce(*[F.when(date_of("loaded_at") <= run, run) for run in runs])
     seen = hourly.withColumn("first_run", first_run).filter(
-        (date_of("loaded_at") <= max(run_dates)) & (date_of("ts") >= years_before(min(run_dates), TRAILING_YEARS))
+        (date_of("loaded_at") <= runs[-1]) & (date_of("ts") >= years_before(runs[0], TRAILING_YEARS))
     )
+    # A part that is beaten by one arriving for the same run never counts. That leaves a day at most one part per
+    # run, so a city's month is small, and all the remaining steps work on it without another shuffle.
+    contenders = best_per_group(partial_days(seen, carry=["first_run"]), [*DAY, "first_run"], ["-source_file"])
+    parts = contenders.withColumn("month", F.month("date")).repartition("city", "month")
 
     run_date = F.col("run_date")
-    parts = partial_days(seen, carry=["first_run"]).withColumn("run_date", F.explode(runs))
-    visible = parts.filter((run_date >= F.col("first_run")) & (F.col("date") >= years_before(run_date, TRAILING_YEARS)))
-    days = best_per_group(add_partial_days(visible, carry=["run_date"]), [*DAY, "run_date"], ["-source_file"])
-    return days.groupBy("run_date", "city", F.month("date").alias("month")).agg(
+    visible = parts.withColumn("run_date", F.explode(F.lit(runs))).filter(
+        (run_date >= F.col("first_run")) & (F.col("date") >= years_before(run_date, TRAILING_YEARS))
+    )
+    per_load = add_partial_days(visible, carry=["month", "run_date"])
+    days = best_per_group(per_load, [*DAY, "month", "run_date"], ["-source_file"])
+    return days.groupBy("run_date", "city", "month").agg(
         F.count("*").alias("day_count"),
         F.avg("daily_avg_temperature").alias("avg_temperature_celsius"),
         F.avg("daily_rain").alias("avg_daily_rainfall_mm"),

@@ -126,7 +126,7 @@ def store_latest_days(warehouse: Warehouse, timed_days: DataFrame) -> Report:
 
 
 def upsert_latest_days(warehouse: Warehouse, timed_days: DataFrame) -> Upsert:
-    """Merge further loads into that table. Only the months that they touch are rewritten, however old."""
+    """Merge further loads into that table. Only the quarters that they touch are rewritten, however old."""
     days = materialize(weather_days.newest_load_wins(timed_days))
     return upsert(warehouse, tables.LATEST_DAYS, days, weather_days.merge_newest_days, scope=["city"])
 

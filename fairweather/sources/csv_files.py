@@ -14,9 +14,9 @@ _UNUSED_NULL_WORD = "\ufdd0\uffff"
 _ROWS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder with part files. Sorted rows stay sorted across the files in name order."""
-    rows.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path, lineSep="\n", **_DIALECT)
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of part files. Sorted rows stay sorted across the files in name order."""
+    rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path, mode, lineSep="\n", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,9 +1,12 @@
 """The bronze layer: an append-only store of raw documents."""
 
+import logging
 import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -14,6 +17,8 @@ from fairweather.operators.joins import union_all
 from fairweather.sources import filesystem
 from fairweather.sources.inputs import file_stream
 
+log = logging.getLogger(__name__)
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A file or folder name that every file system accepts and that Spark's listing does not hide.
@@ -83,7 +88,7 @@ class DocumentStore:
         return files.withColumn("object_key", F.substr("object_key", F.lit(len(self._root) + 2)))
 
     def _becomes_file(self) -> Column:
-        if self._pack:
+        if self._pack or not _arrow_can_open(self._root):
             return F.lit(False)
         key = F.col("object_key")
         usable = key.rlike(rf"\A{self._prefix}(/{_PLAIN_NAME}){{2}}\z") & (F.octet_length(key) <= _LONGEST_PLAIN_KEY)
@@ -124,18 +129,29 @@ def _in_utc(instant: Column) -> Column:
     return F.convert_timezone(None, F.lit("UTC"), instant)
 
 
+def _arrow_uri(root: str) -> str:
+    return re.sub(r"\As3[an]:", "s3:", root).removeprefix("file:")
+
+
+def _arrow_can_open(root: str) -> bool:
+    """Tasks write files through Arrow, which lacks some of the file systems and credentials that Spark has."""
+    try:
+        storage, path = fs.FileSystem.from_uri(_arrow_uri(root))
+        storage.get_file_info(path)
+    except (pa.ArrowException, OSError) as error:
+        log.warning("Documents are packed, because files cannot be written to %s: %s", root, error)
+        return False
+    return True
+
+
 def _file_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task function that writes each ``file_body`` under its key, since Spark's writers choose their own names.
 
     A file appears whole or not at all, and an existing one is left alone, so a task can be retried.
     """
-    uri = re.sub(r"\As3[an]:", "s3:", root).removeprefix("file:")
+    uri = _arrow_uri(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import uuid
-
-        from pyarrow import fs
-
         storage, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for key, body in zip(batch["object_key"].to_pylist(), batch["file_body"]):

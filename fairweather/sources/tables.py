@@ -58,6 +58,10 @@ def _by_year(column: str) -> Partitioning:
     return Partitioning("year", f"year({column})")
 
 
+def _by_quarter(column: str) -> Partitioning:
+    return Partitioning("year_quarter", f"year({column}) * 10 + quarter({column})")
+
+
 def _by_month(column: str) -> Partitioning:
     return Partitioning("year_month", f"year({column}) * 100 + month({column})")
 
@@ -100,7 +104,7 @@ LATEST_DAYS = Table(
     "silver/weather_latest_days",
     struct_of(city=STRING, date=DATE, source_file=STRING, **DAILY_MEASURES, load_time=TIMESTAMP, change=STRING),
     order=("city", "date"),
-    partitioning=_by_month("date"),
+    partitioning=_by_quarter("date"),
 )
 RUNNING_DAYS = Table(
     "silver/weather_running_days",
@@ -114,7 +118,7 @@ RUNNING_DAYS = Table(
         batch_id=BIGINT,
     ),
     order=("city", "date"),
-    partitioning=_by_month("date"),
+    partitioning=_by_quarter("date"),
 )
 LATEST_HOURS = Table("silver/weather_latest_hours", HOURLY, order=("city", "ts"), partitioning=_by_month("ts"))
 MONTHLY_FACT = Table(
@@ -130,7 +134,6 @@ SILVER_ACTIVITIES = Table("silver/activities", ACTIVITY)
 STREAMED_ACTIVITIES = Table(
     "silver/activities_by_batch", struct_of(**ACTIVITY_COLUMNS, batch_id=BIGINT), partitioning=_BY_BATCH
 )
-LOCATION_WINNERS = Table("silver/activities_by_location", ACTIVITY, partitioning=_by_bucket("city"))
 LIVE_ATTRACTIONS = Table("gold/live_city_attractions", ACTIVITY, partitioning=_by_bucket("city"))
 ATTRACTIONS = Table("gold/fact_city_attractions", ACTIVITY, csv=True, order=("city", "-rate", "name"))
 ACTIVITIES_BY_CATEGORY = Table(

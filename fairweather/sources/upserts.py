@@ -18,6 +18,8 @@ from fairweather.sources.warehouse import Report, Warehouse
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+_UPSERT = "upsert"
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -55,9 +57,10 @@ def upsert(warehouse: Warehouse, table: Table, incoming: DataFrame, combine: Com
         unaffected = _as_kept(affected.join(scopes, in_scope, "left_anti"))
         affected = affected.join(scopes, in_scope, "left_semi")
 
-    warehouse.upsert_marker(table).write("writing")
-    report = warehouse.replace_partitions(table, combine(affected, incoming), unaffected)
-    warehouse.upsert_marker(table).clear()
+    combined = combine(affected, incoming)
+    warehouse.unfinished_write(table).write(_UPSERT)
+    report = warehouse.replace_partitions(table, combined, unaffected)
+    warehouse.unfinished_write(table).clear()
     return Upsert(touched, report)
 
 
@@ -89,6 +92,6 @@ def _set_aside(warehouse: Warehouse, table: Table, partitions: Column) -> DataFr
 
 
 def _undo_unfinished(warehouse: Warehouse, table: Table) -> None:
-    if warehouse.upsert_marker(table).read():
+    if warehouse.unfinished_write(table).read() == _UPSERT:
         warehouse.replace_partitions(table, _read_copy(warehouse, table))
-        warehouse.upsert_marker(table).clear()
+        warehouse.unfinished_write(table).clear()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairweather.execution import listing_in_few_tasks, no_rows
+from fairweather.execution import listing_in_few_tasks
 from fairweather.functions.keys import ACTIVITIES, WEATHER
 from fairweather.operators.ranking import sort_order
 from fairweather.schemas import BIGINT
@@ -24,6 +24,10 @@ log = logging.getLogger(__name__)
 Report = dict[str, int]
 
 
+class IncompleteTableError(RuntimeError):
+    """A table may lack rows, so anything built from it would silently lack them too."""
+
+
 @dataclass
 class Warehouse:
     """``root`` is any path that Spark can write to. See ``DocumentStore`` for archives and packs.
@@ -55,15 +59,18 @@ class Warehouse:
     def marker(self, name: str) -> filesystem.Marker:
         return filesystem.Marker(self.spark, self.state_path(name))
 
-    def upsert_marker(self, table: Table) -> filesystem.Marker:
-        """Holds text from the start of an upsert's write to its end, and so shows one that was interrupted."""
-        return self.marker(f"upserts/{table.path}/status")
+    def unfinished_write(self, table: Table) -> filesystem.Marker:
+        """Names the kind of write from its start to its end, and so shows one that was interrupted."""
+        return self.marker(f"writes/{table.path.replace('/', '.')}")
 
     def has(self, table: Table) -> bool:
-        return filesystem.exists(self.spark, self.path(table))
+        """Whether a job has ever begun to write the table."""
+        return filesystem.exists(self.spark, self.path(table)) or bool(self.unfinished_write(table).read())
 
     def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
         """The table by its declared schema, or only the partitions that meet a condition."""
+        if self.unfinished_write(table).read():
+            raise IncompleteTableError(f"The job that writes {table.path} has not finished. Wait or run it again.")
         if table.csv:
             return read_csv(self.spark, self.path(table), table.schema)
         if not table.partitioning:
@@ -73,14 +80,13 @@ class Warehouse:
             rows = self.spark.read.schema(schema).parquet(self.path(table))
         return (rows if partitions is None else rows.filter(partitions)).drop(table.partitioning.column)
 
-    def read_or_empty(self, table: Table, partitions: Column | None = None) -> DataFrame:
-        """Like ``read``, for a table that comes into being with its first rows."""
-        return self.read(table, partitions) if self.has(table) else no_rows(self.spark, table.schema)
-
     def replace(self, table: Table, rows: DataFrame) -> Report:
         """Replace the whole table. The write counts its own rows."""
-        self.upsert_marker(table).clear()
-        return self._write(table, _arranged(table, rows), "static")
+        arranged = _arranged(table, rows)
+        self.unfinished_write(table).write("replace")
+        report = self._write(table, arranged, "static")
+        self.unfinished_write(table).clear()
+        return report
 
     def replace_partitions(self, table: Table, rows: DataFrame, carried_over: DataFrame | None = None) -> Report:
         """Replace the partitions that the rows fall into, and keep the others.
@@ -94,7 +100,7 @@ class Warehouse:
         observation = Observation()
         rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
         if table.csv:
-            write_csv(rows, self.path(table))
+            write_csv(rows, self.path(table), mode="overwrite")
         else:
             writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
             writer.parquet(self.path(table), partitionBy=table.partitioning and table.partitioning.column)

@@ -1,40 +1,34 @@
 """The streaming job that keeps attractions current as feature collections land."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.execution import materialize
 from fairweather.operators.activity_documents import flatten_features
-from fairweather.operators.attractions import best_per_location, best_per_name
-from fairweather.plans.reporting import side_by_side
+from fairweather.operators.attractions import deduplicate
+from fairweather.operators.joins import broadcast_if_small
 from fairweather.sources import tables
 from fairweather.sources.inputs import FILES_PER_BATCH
-from fairweather.sources.upserts import keep_best, upsert
+from fairweather.sources.upserts import upsert
 from fairweather.sources.warehouse import Report, Warehouse
 from fairweather.streaming.batches import drain
 
 
 def refresh_attractions(warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> Report:
-    """Append the features of new documents to silver and update the attractions of their cities' buckets.
+    """Append the features of new documents to silver and update the attractions of their cities.
 
-    A row that loses its location has lost for good, so the winners by location can be merged batch by batch.
-    A row that loses by name may return, when its rival loses a location, so that pass is computed anew.
+    A row that lost by name may return when its rival loses a location. The cities of a batch are therefore
+    deduplicated anew from all their silver features, not from their stored attractions.
     """
 
-    def update_attractions(features: DataFrame) -> Report:
-        merged = upsert(warehouse, tables.LOCATION_WINNERS, features, keep_best(best_per_location), scope=["city"])
-        attractions = best_per_name(warehouse.read(tables.LOCATION_WINNERS, merged.touched))
-        return merged.report | warehouse.replace_partitions(tables.LIVE_ATTRACTIONS, attractions)
+    def renew_cities(stored: DataFrame, new_features: DataFrame) -> DataFrame:
+        cities = broadcast_if_small(new_features.select("city").distinct())
+        features = warehouse.read(tables.STREAMED_ACTIVITIES).drop("batch_id").join(cities, "city", "left_semi")
+        return stored.join(cities, "city", "left_anti").unionByName(deduplicate(features))
 
     def fold(documents: DataFrame, batch_id: int) -> Report:
-        features = materialize(flatten_features(documents))
-        of_batch = features.withColumn("batch_id", F.lit(batch_id))
-        return side_by_side(
-            warehouse,
-            partial(warehouse.replace_partitions, tables.STREAMED_ACTIVITIES, of_batch),
-            partial(update_attractions, features),
-        )
+        features = flatten_features(documents).withColumn("batch_id", F.lit(batch_id))
+        report = warehouse.replace_partitions(tables.STREAMED_ACTIVITIES, features)
+        appended = warehouse.read(tables.STREAMED_ACTIVITIES, F.col("batch") == batch_id)
+        return report | upsert(warehouse, tables.LIVE_ATTRACTIONS, appended, renew_cities, scope=["city"]).report
 
     return drain(warehouse, "activity_documents", warehouse.activity_documents.stream(files_per_batch), fold)

@@ -3,10 +3,12 @@
 import itertools
 import math
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
 
+from fairweather.operators import joins
 from fairweather.operators.components import connected_components
 from fairweather.operators.nearest import nearest
 from fairweather.operators.proximity import linked_groups
@@ -28,8 +30,10 @@ def scattered(rng: random.Random, count: int) -> list[tuple[float, float]]:
     return points
 
 
+@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_BYTES, 0])
 @pytest.mark.parametrize(("k", "radius_m", "on"), [(1, math.inf, []), (7, 3000, []), (2, 400_000, ["side"])])
-def test_nearest_equals_brute_force(spark, k, radius_m, on):
+def test_nearest_equals_brute_force(spark, monkeypatch, broadcast_limit, k, radius_m, on):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     rng = random.Random(k)
     origins, targets = ([(i, i % 2, *point) for i, point in enumerate(scattered(rng, n))] for n in (300, 900))
     unlocated = [(-1, 0, None, 0.0), (-2, 0, 91.0, 0.0)]
@@ -74,18 +78,25 @@ def test_components_of_a_long_chain_and_a_hub_spread_over_many_tasks(spark):
     assert groups_of(rows_of(components)) == linked_sets(itertools.chain(*edges), edges)
 
 
-@pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_similar_names_equal_brute_force_in_crowded_buckets(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "names_per_block"), [(1, 12), (2, 12), (3, 12), (3, 1000)])
+def test_similar_names_equal_brute_force(spark, max_edits, names_per_block):
     rng = random.Random(max_edits)
 
-    def letters() -> str:
-        return "".join(rng.choices("aé🏰 ", k=rng.randrange(7)))
+    def letters(alphabet: str, most: int) -> str:
+        return "".join(rng.choices(alphabet, k=rng.randint(0, most)))
 
-    stems = ["{}", "church of {}", "{}hall{}"] * 60
-    spellings = {stem.format(letters(), letters()[:2]) for stem in stems}
+    def misspelt(name: str) -> str:
+        for _ in range(max_edits):
+            at = rng.randint(0, len(name))
+            name = name[:at] + letters(string.ascii_uppercase, 1) + name[at + rng.randint(0, 1) :]
+        return name
+
+    stems = ["{}", "church of {}", "{} hall"] * 40
+    spellings = [stem.format(letters(*kind)) for stem in stems for kind in [("aé🏰 ", 5), (string.ascii_lowercase, 20)]]
+    spellings = {*spellings, *map(misspelt, spellings * 2)}
     names = frame(spark, "name string, lat double, lon double", [(name, 0.0, 180.0) for name in spellings])
 
     all_pairs = names.select("name").crossJoin(names.select(F.col("name").alias("similar_name")))
     expected = all_pairs.withColumn("edits", F.levenshtein("name", "similar_name"))
-    found = similar_names(names, names.withColumn("lon", F.lit(-179.9999)), max_edits, 50, names_per_bucket=12)
+    found = similar_names(names, names.withColumn("lon", F.lit(-179.9999)), max_edits, 50, names_per_block)
     assert rows_of(found) == rows_of(expected.filter(F.col("edits").between(1, max_edits)))

@@ -14,7 +14,7 @@ from fairweather.sources.documents import DocumentStore
 from fairweather.sources.inputs import read_catalogue
 from fairweather.sources.tables import Partitioning, Table
 from fairweather.sources.upserts import keep_best, upsert
-from fairweather.sources.warehouse import Warehouse
+from fairweather.sources.warehouse import IncompleteTableError, Warehouse
 from tests.helpers import Stopped, file_contents, rows_of
 from tests.made_up import document, frame
 
@@ -85,7 +85,21 @@ def test_upsert_that_lost_a_partition_midway_is_repaired_by_the_next(spark, ware
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Warehouse, "replace_partitions", lose_rows_and_stop)
         upsert(warehouse, VERSIONS, incoming, NEWEST, ["id"])
-    assert (12, 1) not in rows_of(warehouse.read(VERSIONS))
+    assert (12,) not in rows_of(spark.read.parquet(warehouse.path(VERSIONS)), "id")
+    with pytest.raises(IncompleteTableError):
+        warehouse.read(VERSIONS)
 
     upsert(warehouse, VERSIONS, incoming, NEWEST, ["id"])
     assert rows_of(warehouse.read(VERSIONS)) == [(1, 2), (2, 1), (11, 2), (12, 1), (21, 2)]
+
+
+def test_nothing_builds_on_a_table_whose_replacement_failed(spark, warehouse):
+    rows = frame(spark, VERSIONS.schema, [(1, 1)])
+    warehouse.replace(VERSIONS, rows)
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.replace(VERSIONS, spark.range(1).selectExpr("id", "int(raise_error('stopped')) AS version"))
+
+    with pytest.raises(IncompleteTableError):
+        upsert(warehouse, VERSIONS, rows, NEWEST, ["id"])
+    warehouse.replace(VERSIONS, rows)
+    assert rows_of(warehouse.read(VERSIONS)) == [(1, 1)]

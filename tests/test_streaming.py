@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fairweather.operators.activity_documents import flatten_features
+from fairweather.operators.attractions import deduplicate
 from fairweather.plans import weather as batch_weather
 from fairweather.queries import streams_sql
 from fairweather.schemas import DOCUMENT, HOURLY
@@ -15,7 +17,8 @@ from fairweather.sources import tables
 from fairweather.sources.inputs import stream_hours
 from fairweather.sources.warehouse import Warehouse
 from fairweather.streaming import activities, weather
-from tests.helpers import Stopped, assert_matches_sql, file_contents, rows_of
+from fairweather.streaming.replay import as_deliveries
+from tests.helpers import Stopped, assert_matches_sql, assert_same_frames, file_contents, rows_of
 from tests.made_up import activity_file, as_arrow, feature, frame, weather_body, weather_file
 from tests.odd_inputs import odd_inputs
 
@@ -30,7 +33,7 @@ def stopping_after_writing(table):
     def write_and_stop(self, target, *rows):
         report = write(self, target, *rows)
         if target == table:
-            self.upsert_marker(table).clear()
+            self.unfinished_write(table).clear()
             raise Stopped
         return report
 
@@ -98,7 +101,19 @@ def test_attraction_returns_when_its_rival_by_name_loses_its_location(spark, war
 
     forts = feature("best_fort", "Fort", 5, 1, 10, 10), feature("other_fort", "Fort", 3, 1, 20, 20)
     assert land_and_refresh("", *forts) == [("best_fort",)]
-    with stopping_after_writing(tables.LOCATION_WINNERS):
+    with stopping_after_writing(tables.STREAMED_ACTIVITIES):
         land_and_refresh("_2", feature("tower", "Tower", 7, 1, 10, 10))
     assert land_and_refresh("_3") == [("other_fort",), ("tower",)]
     assert warehouse.read(tables.STREAMED_ACTIVITIES).count() == 3
+
+
+@pytest.mark.parametrize("files", [1, 7])
+def test_replay_takes_several_batches_and_copies_only_a_table_of_too_few_files(spark, warehouse, tmp_path, files):
+    documents, path = frame(spark, DOCUMENT, odd_inputs()["activity_files"]), str(tmp_path / "table")
+    documents.repartition(files).write.parquet(path)
+
+    landing = as_deliveries(spark, path, DOCUMENT)
+    warehouse.activity_archives = [landing.folder]
+    assert activities.refresh_attractions(warehouse, landing.files_per_batch)["batches"] == 3
+    assert (landing.folder == path) == (files > 1)
+    assert_same_frames(warehouse.read(tables.LIVE_ATTRACTIONS), deduplicate(flatten_features(documents)))
