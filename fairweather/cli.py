@@ -76,6 +76,7 @@ _SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fairweather").setLevel(logging.INFO)
@@ -83,6 +84,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job, and one below ``query`` per query."""
     parser = argparse.ArgumentParser(prog="fairweather", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 

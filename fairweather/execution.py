@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SMALL_FILE_COST = {"spark.sql.files.openCostInBytes": "256k"}
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _checkpoint_lock = threading.Lock()
@@ -53,7 +54,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with small_file_defaults(rows.sparkSession):
+        return rows.checkpoint()
 
 
 def materialize_measuring(rows: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
@@ -91,19 +93,21 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 @contextmanager
-def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
-    """Within the block, list folders with one task per core, unless the session has chosen a number.
+def small_file_defaults(spark: SparkSession) -> Iterator[None]:
+    """Within the block, settings that the session leaves open suit folders of many small files.
 
-    Spark's default is a task per folder, and starting one takes longer than listing a folder.
+    By default Spark starts a task for every folder that it lists, and shares files out among tasks as if each
+    held 4 MB more than it does.
     """
-    if spark.conf.get(_LISTING_TASKS_SETTING, None):
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS_SETTING, cores(spark))
+    suited = {_LISTING_TASKS_SETTING: str(cores(spark)), **SMALL_FILE_COST}
+    unset = [name for name in suited if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, suited[name])
     try:
         yield
     finally:
-        spark.conf.unset(_LISTING_TASKS_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -11,6 +11,7 @@ _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
 
 def date_of(ts: ColumnOrName) -> Column:
+    """The calendar date of a time, without any zone shift."""
     return as_column(ts).cast("date")
 
 
@@ -35,6 +36,11 @@ def years_before(as_of: date | Column, years: int) -> Column:
     return F.add_months(F.lit(as_of), -12 * years)
 
 
+def month_number(day: ColumnOrName) -> Column:
+    """A number that grows by one from each month of the timeline to the next."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def hour_number(ts: ColumnOrName) -> Column:
     """Whole hours since 1970, so that times subtract without daylight saving."""
     return F.unix_date(date_of(ts)).cast("bigint") * 24 + F.hour(ts)

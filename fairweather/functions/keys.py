@@ -16,10 +16,12 @@ def city_slug(name: ColumnOrName) -> Column:
 
 
 def monthly_label(day: ColumnOrName) -> Column:
+    """The label of a month's load, such as ``2026-12``."""
     return F.date_format(day, "yyyy-MM")
 
 
 def backfill_label(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The label of a backfill, such as ``backfill_2023-06-01_to_2026-06-30``."""
     return F.concat(F.lit("backfill_"), as_column(start).cast("string"), F.lit("_to_"), as_column(end).cast("string"))
 
 
@@ -37,6 +39,7 @@ def label_period(label: ColumnOrName) -> Column:
 
 
 def object_key(source: str, slug: ColumnOrName, label: ColumnOrName) -> Column:
+    """Where the document of a city and label is stored, relative to the root of a warehouse."""
     return F.concat(F.lit(f"bronze/{source}/"), slug, F.lit("/"), slug, F.lit("_"), label, F.lit(".json"))
 
 
@@ -45,6 +48,7 @@ def _segment(key: ColumnOrName, number: int) -> Column:
 
 
 def key_source(key: ColumnOrName = "object_key") -> Column:
+    """Whether a key belongs to weather or to activities."""
     return _segment(key, 2)
 
 
@@ -54,6 +58,7 @@ def key_city(key: ColumnOrName = "object_key") -> Column:
 
 
 def key_file_name(key: ColumnOrName = "object_key") -> Column:
+    """The name of the file, with its suffix."""
     return _segment(key, 4)
 
 

@@ -30,6 +30,7 @@ def all_words(name: ColumnOrName) -> Column:
 
 
 def without_fillers(words: ColumnOrName) -> Column:
+    """An array of words without the ``FILLER_WORDS``."""
     words = as_column(words)
     for filler in FILLER_WORDS:
         words = F.array_remove(words, filler)

@@ -33,6 +33,7 @@ def tag_set(kinds: ColumnOrName = "kinds") -> Column:
 
 
 def is_category(tag: ColumnOrName) -> Column:
+    """Whether the tag is exactly one of the top-level ``CATEGORIES``."""
     return as_column(tag).isin(*CATEGORIES)
 
 

@@ -26,6 +26,7 @@ def _best_first(features: DataFrame) -> list[str]:
 
 
 def without_empty_text(features: DataFrame) -> DataFrame:
+    """Null in place of an empty name or tag list, which is how the source says that it has none."""
     return features.withColumns({name: F.nullif(name, F.lit("")) for name in ("name", "kinds")})
 
 
@@ -41,6 +42,7 @@ def best_per_name(features: DataFrame, city: str = "city") -> DataFrame:
 
 
 def deduplicate(features: DataFrame, city: str = "city") -> DataFrame:
+    """The attractions: what both passes leave. Swapping the passes would give other rows."""
     return best_per_name(best_per_location(features, city), city)
 
 
@@ -54,10 +56,10 @@ def audit_deduplication(features: DataFrame) -> DataFrame:
     survivors = best_per_group(rows, ["city", "cell_lat", "cell_lon"], _BEST_FIRST)
     by_location = survivors.select("location", winner.alias("at_location"))
     by_name = best_per_name(survivors).select("naming", winner.alias("of_name"))
-    judged = lookup_join(lookup_join(rows, by_location, ["location"]), by_name, ["naming"], "left")
+    with_winners = lookup_join(lookup_join(rows, by_location, ["location"]), by_name, ["naming"], "left")
 
     lost_location, lost_name = (F.col("row_id") != F.col(f"{best}.row_id") for best in ("at_location", "of_name"))
-    return judged.select(
+    return with_winners.select(
         "city",
         "id",
         "name",

@@ -39,12 +39,14 @@ def top_cities(catalogue: DataFrame, n: int = SELECTED_CITIES) -> DataFrame:
 
 
 def city_dimension(cities: DataFrame) -> DataFrame:
+    """Catalogue rows in the columns of the published dimension. Equal rows are not merged."""
     return cities.select(
         "city", "lat", F.col("lng").alias("lon"), "country", F.col("iso2").alias("country_code"), "population"
     )
 
 
 def in_country(catalogue: DataFrame, country: str) -> DataFrame:
+    """The rows whose country is spelt exactly like this."""
     return catalogue.filter(F.col("country") == country)
 
 
@@ -72,6 +74,7 @@ def cities_by_slug(catalogue: DataFrame) -> DataFrame:
 
 
 def city_centres(catalogue: DataFrame) -> DataFrame:
+    """Catalogue rows as the (city_id, lat, lon) points that the spatial operators take."""
     return catalogue.select("city_id", "lat", F.col("lng").alias("lon"))
 
 

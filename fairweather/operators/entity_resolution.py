@@ -33,13 +33,13 @@ _GENERIC_TAG_PLACES = 25
 
 def resolve_landmarks(places: DataFrame, link_m: float = 150, unnamed_link_m: float = 60) -> DataFrame:
     """Every distinct place with the ``component`` of the landmark that it depicts."""
-    worded = places.distinct().withColumn("words", all_words("name"))
-    points, place_count = materialize_counting(worded.withColumn("spelling", _spelling(F.col("words"))))
+    spelt = places.distinct().withColumn("words", all_words("name")).withColumn("spelling", _joined(F.col("words")))
+    points, place_count = materialize_counting(spelt.withColumn("label", _label(F.col("words"))))
     is_located, is_named = geo.valid_coordinates(), F.col("spelling").isNotNull()
 
     named = materialize(_group_by_name(points.filter(is_located & is_named), link_m))
     hosts = _named_hosts(points.filter(~is_named), named, _generic_tags(points, place_count), unnamed_link_m)
-    others = points.filter(~(is_located & is_named)).drop("words").join(hosts, "xid", "left")
+    others = points.filter(~(is_located & is_named)).drop("words", "label").join(hosts, "xid", "left")
     return named.unionByName(others.withColumn("component", F.coalesce("component", F.concat(F.lit("alone:"), "xid"))))
 
 
@@ -66,28 +66,26 @@ def merge_landmarks(members: DataFrame) -> DataFrame:
     return records.join(_elected_names(members), "component", "left").fillna({"spelling_count": 0})
 
 
-def _spelling(words: Column) -> Column:
+def _joined(words: Column) -> Column:
     return F.nullif(F.array_join(without_fillers(words), " "), F.lit(""))
 
 
-def _in_any_order(spelling: str) -> Column:
-    return F.array_join(F.sort_array(F.split(spelling, " ")), " ")
+def _label(words: Column) -> Column:
+    """The same text for the same words in any order."""
+    return F.array_join(F.sort_array(without_fillers(words)), " ")
 
 
 def _group_by_name(points: DataFrame, link_m: float) -> DataFrame:
-    variants = _misspellings(points, link_m).union(_shortenings(points))
-    aliases = variants.select(_in_any_order("spelling").alias("label"), _in_any_order("variant").alias("related"))
-    aliases = aliases.filter("label != related").distinct()
+    aliases = _misspellings(points, link_m).union(_shortenings(points)).distinct()
 
     def with_aliases(rows: DataFrame) -> DataFrame:
         return rows.withColumn("related", F.col("label")).unionByName(lookup_join(rows, aliases, ["label"]))
 
-    labelled = points.drop("words").withColumn("label", _in_any_order("spelling"))
-    return linked_groups(labelled, link_m, with_aliases).drop("label")
+    return linked_groups(points.drop("words"), link_m, with_aliases).drop("label")
 
 
 def _misspellings(points: DataFrame, link_m: float) -> DataFrame:
-    """(spelling, variant) for nearby spellings one letter apart, from the rarer to the commoner.
+    """(label, related) for nearby spellings one letter apart, from the rarer to the commoner.
 
     A common name has misspellings all over the world. This way round, only their few bearers search for it.
     """
@@ -102,18 +100,19 @@ def _misspellings(points: DataFrame, link_m: float) -> DataFrame:
     usage = names.groupBy("name").agg(F.struct(F.count("*"), "name"))
     for side in ("name", "similar_name"):
         pairs = lookup_join(pairs, usage.toDF(side, f"{side}_usage"), [side])
-    return pairs.filter("name_usage < similar_name_usage").select("name", "similar_name").toDF("spelling", "variant")
+    labels = [_label(F.split(side, " ")) for side in ("name", "similar_name")]
+    return pairs.filter("name_usage < similar_name_usage").select(*labels).toDF("label", "related")
 
 
 def _shortenings(points: DataFrame) -> DataFrame:
-    """(spelling, variant) for every way to drop a name's last words.
+    """(label, related) for every way to drop a name's last words.
 
     No name is cut at a filler word, or a plain "Church" would tie every "Church of ..." around it together.
     """
-    cuts = points.select("spelling", "words", F.posexplode("words").alias("kept", "first_dropped"))
+    cuts = points.select("label", "words", F.posexplode("words").alias("kept", "first_dropped"))
     last_kept = F.get("words", F.col("kept") - 1)
     allowed = cuts.filter(~last_kept.isin(*FILLER_WORDS) & ~F.col("first_dropped").isin(*FILLER_WORDS))
-    return allowed.select("spelling", _spelling(F.slice("words", 1, F.col("kept"))).alias("variant"))
+    return allowed.select("label", _label(F.slice("words", 1, F.col("kept"))).alias("related"))
 
 
 def _generic_tags(points: DataFrame, place_count: int) -> DataFrame:

@@ -6,13 +6,14 @@ origin which parts can still hold one of its nearest, and it follows only those.
 thus depends on how many neighbours it wants, not on how dense its surroundings are.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairweather.execution import materialize, materialize_counting, spread
+from fairweather.execution import materialize, materialize_measuring, spread
 from fairweather.functions import geo
 from fairweather.operators.joins import broadcast_if_small, lookup_join, materialize_for_join, narrow_to, union_all
 from fairweather.operators.ranking import top_per_group
@@ -48,25 +49,30 @@ def nearest(
     targets, strategy = materialize_for_join(targets)
     points = _placed(targets).withColumn("_cube", geo.cube_of(side_m))
 
-    settled = []
-    while side_m > _FINEST_SIDE_M:
-        crowded, count = materialize_counting(_crowded_cubes(probes, points, cube, k, pairs_per_cube))
+    pairs = []
+    for level in itertools.count():
+        crowded, (dividing, sharing) = _crowded_cubes(probes, points, cube, k, side_m, pairs_per_cube)
         probes = spread(probes, *origin_key)
-        if not count:
+        uncrowded = lookup_join(points, crowded, cube, "left_anti") if dividing or sharing else points
+        pairs.append(_pairs(probes, uncrowded.hint(strategy), cube))
+        if sharing:
+            # These cubes are crowded with origins only. Their few targets go to wherever the origins are.
+            few = lookup_join(points, crowded.filter("NOT divisible"), cube, "left_semi")
+            pairs.append(_pairs(probes, broadcast_if_small(few), cube))
+        if not dividing:
             break
-        settled.append((probes, lookup_join(points, crowded, cube, "left_anti")))
-        points = lookup_join(points, crowded, cube, "left_semi")
-        if len(settled) == 1:
+
+        points = lookup_join(points, crowded.filter("divisible"), cube, "left_semi")
+        if level == 0:
             # No division separates targets on the same spot, but only the first k of them can be chosen.
             points = top_per_group(points, [*on, "lat", "lon"], [target_key], k).drop("position")
         side_m /= _DIVISIONS
-        parts = materialize(points.withColumn("_part", geo.cube_of(side_m)))
+        parts, strategy = materialize_for_join(points.withColumn("_part", geo.cube_of(side_m)))
         probes = materialize(_promising_parts(probes, parts, cube, origin_key, k, reach_m))
         points = parts.drop("_cube").withColumnRenamed("_part", "_cube")
-    settled.append((probes, points))
 
-    pairs = union_all(_pairs(seekers, sought.hint(strategy), cube) for seekers, sought in settled)
-    return top_per_group(pairs.filter(F.col("dist") <= radius_m), origin_key, ["dist", target_key], k)
+    in_reach = union_all(pairs).filter(F.col("dist") <= radius_m)
+    return top_per_group(in_reach, origin_key, ["dist", target_key], k)
 
 
 def near_any(targets: DataFrame, origins: DataFrame, radius_m: float) -> DataFrame:
@@ -85,12 +91,20 @@ def _placed(rows: DataFrame) -> DataFrame:
     return rows.filter(geo.valid_coordinates()).withColumns(geo.position())
 
 
-def _crowded_cubes(probes: DataFrame, points: DataFrame, cube: list[str], k: int, pairs_per_cube: int) -> DataFrame:
+def _crowded_cubes(
+    probes: DataFrame, points: DataFrame, cube: list[str], k: int, side_m: float, pairs_per_cube: int
+) -> tuple[DataFrame, tuple[int, int]]:
+    """The cubes with too many pairs, and how many of them are and are not ``divisible``, that is worth dividing."""
     both = probes.select(*cube, F.lit(False).alias("is_target")).union(points.select(*cube, F.lit(True)))
     counts = both.groupBy(*cube).agg(
         F.count_if("is_target").alias("targets"), F.count_if(~F.col("is_target")).cast("double").alias("origins")
     )
-    return counts.filter(f"targets > {max(_FEW_TARGETS, 2 * k)} AND targets * origins > {pairs_per_cube}").select(*cube)
+    divisible = (F.col("targets") > max(_FEW_TARGETS, 2 * k)) & F.lit(side_m > _FINEST_SIDE_M)
+    crowded = counts.filter(F.col("targets") * F.col("origins") > pairs_per_cube)
+    return materialize_measuring(
+        crowded.select(*cube, divisible.alias("divisible")),
+        F.struct(F.count_if("divisible"), F.count_if(~F.col("divisible"))),
+    )
 
 
 def _promising_parts(

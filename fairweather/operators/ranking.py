@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 
 def sort_order(order: Sequence[str]) -> list[Column]:
+    """An order as the sort expressions that ``orderBy`` takes."""
     return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in order]
 
 

@@ -59,6 +59,7 @@ def add_partial_days(parts: DataFrame, *extra: Column, carry: Sequence[str] = ()
 
 
 def last_load_wins(days: DataFrame) -> DataFrame:
+    """The row of each city and date whose source_file sorts last."""
     return best_per_group(days, DAY, ["-source_file"])
 
 

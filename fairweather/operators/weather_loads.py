@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.functions.dates import date_of, previous_month
+from fairweather.functions.dates import date_of, month_number, previous_month
 from fairweather.functions.keys import WEATHER, backfill_label, city_slug, monthly_label, object_key
 from fairweather.operators.joins import lookup_join, narrow_to
 from fairweather.operators.weather_days import hours_of, winning_loads
@@ -53,11 +53,11 @@ def extract_periods(hourly: DataFrame, loads: DataFrame, key: str) -> DataFrame:
     Periods meet days month by month, so a much requested city does not compare each of its requests
     with its whole history. The hours join last, by equality alone.
     """
-    months = F.expr("sequence(trunc(start_date, 'month'), end_date, INTERVAL 1 MONTH)")
+    months = F.sequence(month_number("start_date"), month_number("end_date"))
     wanted = loads.filter("start_date <= end_date").select(
         key, "city", "start_date", "end_date", F.explode(months).alias("month")
     )
-    available = winning_loads(hourly).withColumn("month", F.trunc("date", "month"))
+    available = winning_loads(hourly).withColumn("month", month_number("date"))
     days = wanted.join(available, ["city", "month"]).filter("date BETWEEN start_date AND end_date")
     return hours_of(hourly, days.select(key, "city", "date", "source_file")).select(key, "city", "ts", *MEASURES)
 

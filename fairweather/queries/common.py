@@ -18,6 +18,7 @@ LAST_COMPLETE_DAY = date(2026, 12, 31)
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
+    """A new warehouse inside the shared folder."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 

@@ -2,13 +2,17 @@
 
 from pyspark.sql import SparkSession
 
+from fairweather.execution import SMALL_FILE_COST
+
 RECOMMENDED_SETTINGS = {
     # Joins are sized, broadcast and split around hot keys from what the shuffles really hold.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Raw documents are a few kilobytes each, so a task should take many more than the default allows.
-    "spark.sql.files.openCostInBytes": "256k",
+    **SMALL_FILE_COST,
+    # Streams and iterative operators run the same plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
@@ -24,11 +28,11 @@ def build_session(name: str = "fairweather", settings: dict[str, str] | None = N
 
 
 def local_session(cores: int, memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session on this machine, with shuffles and file listings sized for its cores."""
+    """A session on this machine, with shuffles sized for its cores."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     return build_session(settings=local | (settings or {}))

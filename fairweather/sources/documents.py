@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fairweather import schemas
-from fairweather.execution import cores, listing_in_few_tasks, materialize, materialize_measuring, no_rows
+from fairweather.execution import materialize, materialize_measuring, no_rows, small_file_defaults
 from fairweather.operators.joins import union_all
 from fairweather.sources import filesystem
 from fairweather.sources.inputs import file_stream
@@ -25,9 +25,6 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 _PLAIN_NAME = r"(?![_.])[^/\\:\p{Cntrl}]+(?<!\._COPYING_)"
 _LONGEST_PLAIN_KEY = 240
 
-# Spark gives a task at most 32 files, which for documents is too little work and makes for tiny output files.
-_SPLITS_PER_TASK = 32
-
 
 class DocumentStore:
     """The raw documents of one source, read as rows of (object_key, landed_at, body).
@@ -87,36 +84,33 @@ class DocumentStore:
     def _with_relative_keys(self, files: DataFrame) -> DataFrame:
         return files.withColumn("object_key", F.substr("object_key", F.lit(len(self._root) + 2)))
 
-    def _becomes_file(self) -> Column:
-        if self._pack or not _arrow_can_open(self._root):
-            return F.lit(False)
-        key = F.col("object_key")
-        usable = key.rlike(rf"\A{self._prefix}(/{_PLAIN_NAME}){{2}}\z") & (F.octet_length(key) <= _LONGEST_PLAIN_KEY)
-        if not filesystem.holds_unicode_names(self._spark, self._root):
-            usable &= F.length(key) == F.octet_length(key)
-        return usable & (F.col("body") != "")
-
     def _store(self, documents: DataFrame) -> DataFrame:
-        becomes_file = self._becomes_file()
-        routed = documents.withColumns(
-            {"file_body": F.when(becomes_file, F.col("body")), "body": F.when(~becomes_file, F.col("body"))}
-        )
-        written = routed.mapInArrow(_file_writer(self._root), routed.drop("file_body").schema)
-        receipts, left_to_pack = materialize_measuring(written, F.count("body"))
+        if not self._pack and _arrow_can_open(self._root):
+            documents = self._write_files(documents)
+        receipts, left_to_pack = materialize_measuring(documents, F.count("body"))
         if left_to_pack:
             rows = receipts.filter(F.col("body").isNotNull()).withColumn("landed_at", _in_utc(F.current_timestamp()))
             rows.to(schemas.DOCUMENT).sortWithinPartitions("object_key").write.mode("append").parquet(self._packs)
         return receipts.drop("body")
 
+    def _write_files(self, documents: DataFrame) -> DataFrame:
+        """The same rows. Computing them writes each document that can be a file, and leaves its ``body`` null."""
+        key, body = F.col("object_key"), F.col("body")
+        fits = key.rlike(rf"\A{self._prefix}(/{_PLAIN_NAME}){{2}}\z") & (F.octet_length(key) <= _LONGEST_PLAIN_KEY)
+        if not filesystem.holds_unicode_names(self._spark, self._root):
+            fits &= F.length(key) == F.octet_length(key)
+        becomes_file = fits & (body != "")
+        routed = documents.withColumns({"file_body": F.when(becomes_file, body), "body": F.when(~becomes_file, body)})
+        return routed.mapInArrow(_file_writer(self._root), routed.drop("file_body").schema)
+
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder as (object_key, landed_at, body), where the key is the whole path."""
-    files = _scan_files(spark, spark.read, folder)
-    return files.coalesce(max(cores(spark), files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+    return _scan_files(spark, spark.read, folder)
 
 
 def _scan_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    with listing_in_few_tasks(spark):
+    with small_file_defaults(spark):
         files = reader.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.select(
         F.col("path").alias("object_key"),

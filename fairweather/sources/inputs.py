@@ -33,10 +33,12 @@ def read_as(name: str, spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of a folder of inputs."""
     return read_as(name, spark, input_path(folder, name))
 
 
 def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several tables of a folder of inputs, in the order of their names as given."""
     return [read_input(spark, folder, name) for name in names]
 
 

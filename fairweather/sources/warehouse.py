@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairweather.execution import listing_in_few_tasks
+from fairweather.execution import small_file_defaults
 from fairweather.functions.keys import ACTIVITIES, WEATHER
 from fairweather.operators.ranking import sort_order
 from fairweather.schemas import BIGINT
@@ -76,7 +76,7 @@ class Warehouse:
         if not table.partitioning:
             return self.spark.read.schema(table.schema).parquet(self.path(table))
         schema = StructType(list(table.schema)).add(table.partitioning.column, BIGINT)
-        with listing_in_few_tasks(self.spark):
+        with small_file_defaults(self.spark):
             rows = self.spark.read.schema(schema).parquet(self.path(table))
         return (rows if partitions is None else rows.filter(partitions)).drop(table.partitioning.column)
 
@@ -99,11 +99,12 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> Report:
         observation = Observation()
         rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
-        if table.csv:
-            write_csv(rows, self.path(table), mode="overwrite")
-        else:
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-            writer.parquet(self.path(table), partitionBy=table.partitioning and table.partitioning.column)
+        with small_file_defaults(rows.sparkSession):
+            if table.csv:
+                write_csv(rows, self.path(table), mode="overwrite")
+            else:
+                writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+                writer.parquet(self.path(table), partitionBy=table.partitioning and table.partitioning.column)
         written = observation.get["rows"]
         log.info("%s: %d rows written", table.path, written)
         return {table.path: written}

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairweather.execution import listing_in_few_tasks
+from fairweather.execution import small_file_defaults
 from fairweather.sources.warehouse import Report, Warehouse
 
 
@@ -21,9 +21,8 @@ def drain(warehouse: Warehouse, name: str, stream: DataFrame, on_batch: Callable
             totals[item] = totals.get(item, 0) + count
 
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
-    with listing_in_few_tasks(warehouse.spark):
-        query = writer.start(checkpointLocation=warehouse.state_path(f"streams/{name}"))
-    query.awaitTermination()
+    with small_file_defaults(warehouse.spark):
+        writer.start(checkpointLocation=warehouse.state_path(f"streams/{name}")).awaitTermination()
     return totals
 
 

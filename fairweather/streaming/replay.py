@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from fairweather.execution import scratch_folder
+from fairweather.execution import scratch_folder, small_file_defaults
 
 REPLAY_BATCHES = 3
 _PIECES_PER_BATCH = 4
@@ -29,6 +29,7 @@ def as_deliveries(spark: SparkSession, path: str, schema: StructType, batches: i
     if len(table.inputFiles()) < max(batches, 2):
         path = scratch_folder(spark, "deliveries")
         rows_per_piece = math.ceil(table.count() / (batches * _PIECES_PER_BATCH))
-        table.write.option("maxRecordsPerFile", rows_per_piece).parquet(path)
+        with small_file_defaults(spark):
+            table.write.option("maxRecordsPerFile", rows_per_piece).parquet(path)
         table = spark.read.schema(schema).parquet(path)
     return Deliveries(path, math.ceil(len(table.inputFiles()) / batches))

@@ -87,3 +87,9 @@ def test_narrowing_drops_nothing_when_too_many_values_are_wanted(spark):
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     named = spark.conf.get(execution.CHECKPOINT_SETTING, None) or execution.shared_folder(spark)
     assert execution.scratch_folder(spark, "test").startswith(named)
+
+
+def test_jobs_leave_the_settings_of_a_session_as_they_found_them(spark, warehouse, small_tables):
+    before = spark.conf.getAll
+    warehouse.replace(tables.SILVER_CITIES, execution.materialize(read_input(spark, small_tables, "city_catalogue")))
+    assert spark.conf.getAll == before
