@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from fairweather.functions import ColumnOrName
 from fairweather.schemas import STRING, struct_of
@@ -13,19 +13,26 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "flaw",
 }
 
+_END_MARK = "_end_of_envelope"
+
+# Quotes inside a field are doubled. Spark's parser has a second escape character, which by default swallows
+# NUL; here it is a code point that Unicode bars from text.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": "\uffff"}
+
 # A CSV record is a run of quoted stretches and of characters other than line breaks.
 _CSV_RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++'
 
 
 def _only_object(text: ColumnOrName, schema: StructType) -> Column:
     # from_json stops after the first value and ignores any text behind it. Inside an envelope, the
-    # closing null is reached in second place only if the text is exactly one value.
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(envelope, struct_of(items=ArrayType(schema), flaw=STRING), _STANDARD_JSON)
+    # end mark is reached in second place only if the text is exactly one value.
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"' + _END_MARK + '":1}]}'))
+    item = StructType([*schema, StructField(_END_MARK, STRING)])
+    parsed = F.from_json(envelope, struct_of(items=ArrayType(item), flaw=STRING), _STANDARD_JSON)
 
     def unwrap(result: Column) -> Column:
-        items = result["items"]
-        return F.when(result["flaw"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+        first, second = (F.get(result["items"], index) for index in (0, 1))
+        return F.when(result["flaw"].isNull() & second[_END_MARK].isNotNull(), first.dropFields(_END_MARK))
 
     return F.get(F.transform(F.array(parsed), unwrap), 0)
 
@@ -59,4 +66,4 @@ def csv_records(text: ColumnOrName) -> Column:
 
 def csv_fields(record: ColumnOrName, names: list[str]) -> Column:
     """One record as a struct of untrimmed text. Quotes are doubled, and only an empty field is null."""
-    return F.from_csv(record, ", ".join(f"`{name}` string" for name in names), {"escape": '"', "lineSep": "\n"})
+    return F.from_csv(record, ", ".join(f"`{name}` string" for name in names), CSV_QUOTING | {"lineSep": "\n"})

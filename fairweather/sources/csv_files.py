@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+from fairweather.functions.payloads import CSV_QUOTING
+
+_DIALECT = CSV_QUOTING | {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Null is written as an empty field and empty text as "". The reader keeps the two apart only if its
 # word for null is something else; this one is made of code points that Unicode bars from text.

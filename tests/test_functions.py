@@ -97,6 +97,7 @@ def test_distance_across_the_antimeridian_and_between_antipodes(spark):
 
 def test_json_must_be_one_whole_standard_object(check):
     malformed = ["", "null", "[]", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', "{'a': 1}", '{"b": NaN}']
+    malformed += ['{"a": 1},null]}', '{"a": 1},null],"b":[1']
     well_formed = {'\n{"a": 1, "b": [2]}\n': (1,), "{}": (None,), '{"a": "text"}': (None,)}
     check(lambda text: payloads.json_object(text, struct_of(a=INT)), well_formed | dict.fromkeys(malformed))
 
@@ -105,6 +106,11 @@ def test_line_breaks_inside_quotes_do_not_end_a_csv_record(check):
     check(payloads.csv_records, {'a,b\r\n"x\r\n""y""",\\\n,\n': ["a,b", '"x\r\n""y""",\\', ","]})
 
 
+def test_csv_fields_are_unchanged_text(check):
+    cases = {'"""\0\\", NA ': ('"\0\\', " NA "), '"",': (None, None), '#,"\r\n"': ("#", "\r\n")}
+    check(lambda record: payloads.csv_fields(record, ["a", "b"]), cases)
+
+
 def test_tag_lists(check):
     check(tags.tag_array, {" a , b c,,a": ["a", "b c", "", "a"], "": [""], "\ta": ["\ta"], None: None})
     check(tags.tag_set, {"b, a,,b,A": ["A", "a", "b"]})

@@ -26,7 +26,7 @@ NEWEST = keep_best(lambda rows: best_per_group(rows, ["id"], ["-version"]))
 def test_csv_keeps_every_value_and_the_order_across_files(spark, warehouse, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(9)
-    pieces = [*'",\\ \t\n\r#é🏰', "\r\n", '""', "NA", "null", "text"]
+    pieces = [*'",\\ \t\n\r\0#é🏰', "\r\n", '""', "NA", "null", "text"]
     texts = [None, ""] + ["".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(3000)] + ["long" * 10_000]
     rows = [(text, -i, rng.choice([None, 0.1 + 0.2, -1e-300])) for i, text in enumerate(texts)]
 
