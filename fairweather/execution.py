@@ -92,6 +92,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(available, *keys)
 
 
+def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    """Apply those SQL settings that the session leaves open, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
 @contextmanager
 def small_file_defaults(spark: SparkSession) -> Iterator[None]:
     """Within the block, settings that the session leaves open suit folders of many small files.
@@ -99,14 +107,11 @@ def small_file_defaults(spark: SparkSession) -> Iterator[None]:
     By default Spark starts a task for every folder that it lists, and shares files out among tasks as if each
     held 4 MB more than it does.
     """
-    suited = {_LISTING_TASKS_SETTING: str(cores(spark)), **SMALL_FILE_COST}
-    unset = [name for name in suited if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, suited[name])
+    applied = set_defaults(spark, {_LISTING_TASKS_SETTING: str(cores(spark)), **SMALL_FILE_COST})
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 

@@ -2,37 +2,46 @@
 
 from pyspark.sql import SparkSession
 
-from fairweather.execution import SMALL_FILE_COST
+from fairweather.execution import SMALL_FILE_COST, set_defaults
 
-RECOMMENDED_SETTINGS = {
-    # Joins are sized, broadcast and split around hot keys from what the shuffles really hold.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Raw documents are a few kilobytes each, so a task should take many more than the default allows.
-    **SMALL_FILE_COST,
-    # Streams and iterative operators run the same plans again and again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+# Settings that cannot change once Spark has started.
+STARTUP_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and iterative operators run the same plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Settings that apply unless ``spark-submit``, the cluster or the caller has chosen a value.
+SQL_DEFAULTS = {
+    # Shuffles start out fine enough for terabytes, and adaptive execution merges the partitions of small ones.
+    "spark.sql.shuffle.partitions": "8000",
+    # Splitting a hot key is worth a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Raw documents are a few kilobytes each, so a task should take many more than the default allows.
+    **SMALL_FILE_COST,
+}
+
 
 def build_session(name: str = "fairweather", settings: dict[str, str] | None = None) -> SparkSession:
     """The session for a job. The master and the resources come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    defaults = dict(SQL_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    set_defaults(spark, defaults)
+    return spark
 
 
 def local_session(cores: int, memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session on this machine, with shuffles sized for its cores."""
+    """A session on this machine."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-        "spark.sql.shuffle.partitions": str(cores),
     }
     return build_session(settings=local | (settings or {}))

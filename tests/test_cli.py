@@ -1,9 +1,12 @@
+import inspect
 import json
+import shutil
 
 import pytest
 
 from fairweather import cli
 from fairweather.queries.registry import all_queries
+from fairweather.sources.inputs import input_path
 from tests.odd_inputs import CSV_HEADER
 
 
@@ -34,6 +37,27 @@ def test_first_run_then_sql_over_the_star_schema(run, small_tables, tmp_path):
     assert "17|" in run("sql", "--warehouse", tmp_path, "SELECT count(*) FROM dim_city")
 
 
+def test_all_jobs_can_follow_each_other_in_one_warehouse(run, odd_tables, tmp_path):
+    (tmp_path / "hours").mkdir()
+    (tmp_path / "cities.csv").write_text(f"{CSV_HEADER}\n1,Arden,48.2,16.37,,,,5\n")
+    values = {
+        "catalogue": tmp_path / "cities.csv",
+        "deliveries": tmp_path / "cities.csv",
+        "gazetteer": input_path(odd_tables, "gazetteer"),
+        "hourly": shutil.copy(input_path(odd_tables, "weather_hourly"), tmp_path / "hours"),
+        "arriving_hours": tmp_path / "hours",
+        "places": input_path(odd_tables, "poi_places"),
+        "requests": input_path(odd_tables, "load_requests"),
+        "start": "2024-01-01",
+        **dict.fromkeys(["end", "backfill_end", "run_date", "as_of"], "2027-01-05"),
+    }
+    for name, job in cli.JOBS.items():
+        wanted = values.keys() & inspect.signature(job).parameters
+        options = [f"--{option.replace('_', '-')}={values[option]}" for option in wanted]
+        report = json.loads(run(name, "--warehouse", tmp_path / "warehouse", *options))
+        assert any(report.values()) or name == "quarantine"
+
+
 def test_delivered_csv_files_revise_the_catalogue(run, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.csv").write_text(f"{CSV_HEADER}\n1,Arden,,,,,,5\n1,Arden,,,,,,6\n,Bede,,,,,,\n")

@@ -93,3 +93,9 @@ def test_jobs_leave_the_settings_of_a_session_as_they_found_them(spark, warehous
     before = spark.conf.getAll
     warehouse.replace(tables.SILVER_CITIES, execution.materialize(read_input(spark, small_tables, "city_catalogue")))
     assert spark.conf.getAll == before
+
+
+def test_chosen_settings_win_over_the_defaults(spark, settings):
+    settings({"spark.sql.files.openCostInBytes": "1m"})
+    assert execution.set_defaults(spark, execution.SMALL_FILE_COST) == []
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "1m"
