@@ -2,7 +2,7 @@
 
 ``functions`` holds column expressions, ``operators`` and ``models`` turn DataFrames into DataFrames,
 ``sources`` reads and writes storage, ``plans`` and ``streaming`` are the jobs that maintain a warehouse,
-and ``queries`` runs all of these over a folder of input tables.
+and ``queries`` runs all of these over a folder of input tables. ``cli`` offers the jobs and queries as commands.
 """
 
 __version__ = "0.1.0"

@@ -27,12 +27,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def join_strategy(size_bytes: int) -> str:
+    """The join hint for a table of a measured size."""
+    return "broadcast" if size_bytes <= MAX_BROADCAST_BYTES else "merge"
+
+
 def materialize_for_join(lookup: DataFrame) -> tuple[DataFrame, str]:
     """Materialize a table of plain columns, and choose the join hint that its measured size allows."""
     text_bytes = [F.zeroifnull(F.octet_length(name)) for name, data_type in lookup.dtypes if data_type == "string"]
     row_bytes = sum(text_bytes, F.lit(BYTES_PER_VALUE * len(lookup.columns)))
     stored, size = materialize_measuring(lookup, F.sum(row_bytes))
-    return stored, "broadcast" if (size or 0) <= MAX_BROADCAST_BYTES else "merge"
+    return stored, join_strategy(size or 0)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

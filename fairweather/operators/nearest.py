@@ -15,11 +15,22 @@ from pyspark.sql import functions as F
 
 from fairweather.execution import materialize, materialize_measuring, spread
 from fairweather.functions import geo
-from fairweather.operators.joins import broadcast_if_small, lookup_join, materialize_for_join, narrow_to, union_all
+from fairweather.operators.joins import (
+    BYTES_PER_VALUE,
+    broadcast_if_small,
+    join_strategy,
+    materialize_for_join,
+    narrow_to,
+    union_all,
+)
 from fairweather.operators.ranking import top_per_group
 
+# A cube with more pairs than this is crowded.
 PAIRS_PER_CUBE = 200_000
 
+# Dividing takes several Spark jobs, so it stops when all crowded cubes together have no more pairs than this.
+PAIRS_PER_LEVEL = 10_000_000
+
 _FEW_TARGETS = 32
 _DIVISIONS = 4
 _FINEST_SIDE_M = 1e-4
@@ -35,6 +46,7 @@ def nearest(
     radius_m: float = math.inf,
     on: Sequence[str] = (),
     pairs_per_cube: int = PAIRS_PER_CUBE,
+    pairs_per_level: int = PAIRS_PER_LEVEL,
 ) -> DataFrame:
     """For each origin, the ``k`` nearest targets within ``radius_m`` that agree with it in the ``on`` columns.
 
@@ -49,20 +61,22 @@ def nearest(
     targets, strategy = materialize_for_join(targets)
     points = _placed(targets).withColumn("_cube", geo.cube_of(side_m))
 
-    pairs = []
+    pairs, in_listed_cube = [], F.xxhash64(*cube) == F.col("_site")
     for level in itertools.count():
-        crowded, (dividing, sharing) = _crowded_cubes(probes, points, cube, k, side_m, pairs_per_cube)
+        crowded, divisible_pairs, other_pairs = _crowded_cubes(probes, points, cube, k, pairs_per_cube)
+        divide = divisible_pairs > pairs_per_level and side_m > _FINEST_SIDE_M
         probes = spread(probes, *origin_key)
-        uncrowded = lookup_join(points, crowded, cube, "left_anti") if dividing or sharing else points
-        pairs.append(_pairs(probes, uncrowded.hint(strategy), cube))
-        if sharing:
-            # These cubes are crowded with origins only. Their few targets go to wherever the origins are.
-            few = lookup_join(points, crowded.filter("NOT divisible"), cube, "left_semi")
-            pairs.append(_pairs(probes, broadcast_if_small(few), cube))
-        if not dividing:
+
+        settled = points.join(crowded.filter("divisible"), in_listed_cube, "left_anti") if divide else points
+        if strategy != "broadcast" and (other_pairs or (divisible_pairs and not divide)):
+            # A shuffle would send all origins of a crowded cube to one task, so its targets go to them instead.
+            pairs.append(_pairs(probes, broadcast_if_small(settled.join(crowded, in_listed_cube, "left_semi")), cube))
+            settled = points.join(crowded, in_listed_cube, "left_anti")
+        pairs.append(_pairs(probes, settled.hint(strategy), cube))
+        if not divide:
             break
 
-        points = lookup_join(points, crowded.filter("divisible"), cube, "left_semi")
+        points = points.join(crowded.filter("divisible"), in_listed_cube, "left_semi")
         if level == 0:
             # No division separates targets on the same spot, but only the first k of them can be chosen.
             points = top_per_group(points, [*on, "lat", "lon"], [target_key], k).drop("position")
@@ -92,19 +106,23 @@ def _placed(rows: DataFrame) -> DataFrame:
 
 
 def _crowded_cubes(
-    probes: DataFrame, points: DataFrame, cube: list[str], k: int, side_m: float, pairs_per_cube: int
-) -> tuple[DataFrame, tuple[int, int]]:
-    """The cubes with too many pairs, and how many of them are and are not ``divisible``, that is worth dividing."""
-    both = probes.select(*cube, F.lit(False).alias("is_target")).union(points.select(*cube, F.lit(True)))
-    counts = both.groupBy(*cube).agg(
-        F.count_if("is_target").alias("targets"), F.count_if(~F.col("is_target")).cast("double").alias("origins")
+    probes: DataFrame, points: DataFrame, cube: list[str], k: int, pairs_per_cube: int
+) -> tuple[DataFrame, float, float]:
+    """The cubes with too many pairs, and the pairs in all that are ``divisible`` and in all others.
+
+    A cube is listed by the hash ``_site`` of its key. One with only a few targets gains nothing from a division.
+    """
+    site = F.xxhash64(*cube).alias("_site")
+    both = probes.select(site, F.lit(False).alias("is_target")).union(points.select(site, F.lit(True)))
+    targets, origins = F.count_if("is_target"), F.count_if(~F.col("is_target"))
+    cubes = both.groupBy("_site").agg(
+        (targets.cast("double") * origins).alias("pairs"), (targets > max(_FEW_TARGETS, 2 * k)).alias("divisible")
     )
-    divisible = (F.col("targets") > max(_FEW_TARGETS, 2 * k)) & F.lit(side_m > _FINEST_SIDE_M)
-    crowded = counts.filter(F.col("targets") * F.col("origins") > pairs_per_cube)
-    return materialize_measuring(
-        crowded.select(*cube, divisible.alias("divisible")),
-        F.struct(F.count_if("divisible"), F.count_if(~F.col("divisible"))),
+    crowded, (count, divisible_pairs, other_pairs) = materialize_measuring(
+        cubes.filter(F.col("pairs") > pairs_per_cube),
+        F.expr("struct(count(*), sum(if(divisible, pairs, 0)), sum(if(divisible, 0, pairs)))"),
     )
+    return crowded.hint(join_strategy(count * BYTES_PER_VALUE)), divisible_pairs or 0, other_pairs or 0
 
 
 def _promising_parts(

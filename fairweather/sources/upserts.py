@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.execution import materialize_measuring, no_rows
-from fairweather.operators import joins
+from fairweather.operators.joins import BYTES_PER_VALUE, join_strategy
 from fairweather.sources.tables import Table
 from fairweather.sources.warehouse import Report, Warehouse
 
@@ -51,7 +51,7 @@ def upsert(warehouse: Warehouse, table: Table, incoming: DataFrame, combine: Com
         return Upsert(touched, warehouse.replace_partitions(table, rows))
 
     affected, unaffected = _set_aside(warehouse, table, touched), None
-    if scope_count * joins.BYTES_PER_VALUE <= joins.MAX_BROADCAST_BYTES:
+    if join_strategy(scope_count * BYTES_PER_VALUE) == "broadcast":
         # A small batch then shuffles only the stored rows that it competes with, however large the table is.
         scopes, in_scope = F.broadcast(scopes.select("_scope")), scope_hash == F.col("_scope")
         unaffected = _as_kept(affected.join(scopes, in_scope, "left_anti"))

@@ -30,9 +30,9 @@ def scattered(rng: random.Random, count: int) -> list[tuple[float, float]]:
     return points
 
 
-@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_BYTES, 0])
+@pytest.mark.parametrize(("broadcast_limit", "pairs_per_level"), [(joins.MAX_BROADCAST_BYTES, 0), (0, 0), (0, 100_000)])
 @pytest.mark.parametrize(("k", "radius_m", "on"), [(1, math.inf, []), (7, 3000, []), (2, 400_000, ["side"])])
-def test_nearest_equals_brute_force(spark, monkeypatch, broadcast_limit, k, radius_m, on):
+def test_nearest_equals_brute_force(spark, monkeypatch, broadcast_limit, pairs_per_level, k, radius_m, on):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     rng = random.Random(k)
     origins, targets = ([(i, i % 2, *point) for i, point in enumerate(scattered(rng, n))] for n in (300, 900))
@@ -47,6 +47,7 @@ def test_nearest_equals_brute_force(spark, monkeypatch, broadcast_limit, k, radi
         radius_m=radius_m,
         on=on,
         pairs_per_cube=1000,
+        pairs_per_level=pairs_per_level,
     )
 
     expected = []
