@@ -22,8 +22,14 @@ from fairweather.schemas import struct_of
 EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """(node, component) for every node of the undirected (src, dst) edges. A component is named by one of its nodes."""
+def connected_components(
+    edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, by_smallest: bool = False
+) -> DataFrame:
+    """(node, component) for every node of the undirected (src, dst) edges. A component is named by one of its nodes.
+
+    With ``by_smallest``, integer nodes are contracted to the smallest instead of a random one, which then names the
+    component. Stars around their smallest node take a single pass that way.
+    """
     node_type = edges.schema["src"].dataType
     edges, edge_count = materialize_counting(edges.select("src", "dst"))
     if not edge_count:
@@ -34,7 +40,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         both_ways = edges.union(edges.select("dst", "src"))
         slices = both_ways.repartitionByRange(math.ceil(edge_count / edges_per_task), "src", "dst")
         seed = F.lit(len(passes))
-        drawn = slices.withColumns({"src_draw": F.xxhash64(seed, "src"), "dst_draw": F.xxhash64(seed, "dst")})
+        draws = {f"{end}_draw": F.col(end) if by_smallest else F.xxhash64(seed, end) for end in ("src", "dst")}
+        drawn = slices.withColumns(draws)
         contracted = drawn.mapInArrow(_slice_contractor(), struct_of(node=node_type, root=node_type))
         # A node has at most one root per slice.
         roots, edge_count = materialize_measuring(
