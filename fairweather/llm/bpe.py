@@ -4,43 +4,34 @@ A sequence of tokens is the encoding of its text exactly if each token, and each
 theirs. So every prefix of a word has one possible last token: among the tokens that end there, which an automaton
 lists, it is the one that is compatible with the last token of the prefix before it. Following these tokens back from
 the end of the word gives the ids that applying the merges in order would give.
-
-Vocabularies come from a JSON file of the ``tokenizers`` library. That library also applies the file's rules for
-normalising text and cutting it into words, since these depend on its Unicode tables. It takes no part in merging.
 """
 
-import json
 import os
 import re
-from array import array
-from collections.abc import Callable
-from pathlib import Path
-from types import SimpleNamespace
+from collections.abc import Callable, Sequence
+from functools import lru_cache, partial
+from string import ascii_letters
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from fairweather.llm.bpe_vocabulary import Vocabulary, advance, byte_symbols, compatible, load_vocabulary, words_of
 from fairweather.llm.columns import text_or_empty
 from fairweather.llm.frames import spare_name
 from fairweather.llm.tasks import ArrayFunction, map_values
 
-CACHE_BYTES = 48 * 2**20
-_CACHE_ENTRY_BYTES = 150
-
-# Stands for the end-of-word suffix. No byte is spelled with it.
-_WORD_END = "\0"
+# Each distinct word is encoded once per this much text.
+BYTES_AT_ONCE = 10 * 2**20
+CACHED_ANSWERS = 2**17
 
-# Unicode's white space. No word runs on from another character into it, so a text can be encoded chunk by chunk.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Words up to this length are solved side by side, one position at a time. Longer ones are too few for that to pay.
+_SHORT_WORD = 64
 
-# The bytes that a byte-level vocabulary spells as themselves. The others follow in order from U+0100.
-_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# The bytes that come last but one in the UTF-8 of white space beyond ASCII.
+_BEFORE_END_OF_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -66,7 +57,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
 def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
     """``encode`` and then ``decode``, without the ids leaving the Python worker in between."""
 
-    def prepare(vocabulary: SimpleNamespace) -> ArrayFunction:
+    def prepare(vocabulary: Vocabulary) -> ArrayFunction:
         encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
 
         def both(texts: pa.Array) -> pa.Array:
@@ -82,158 +73,130 @@ def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def _apply(
-    rows: DataFrame, tokenizer: str, column: Column, prepare: Callable[[SimpleNamespace], ArrayFunction], returns: str
+    rows: DataFrame, tokenizer: str, column: Column, prepare: Callable[[Vocabulary], ArrayFunction], returns: str
 ) -> Column:
     """The vocabulary is broadcast, so a worker loads it once. Its size depends on the file alone."""
     vocabulary = rows.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer))
-    return map_values(column, lambda: prepare(vocabulary.value), returns)
-
-
-def load_vocabulary(path: str) -> SimpleNamespace:
-    """The tables for encoding and decoding, from a byte-level BPE file."""
-    source = Path(path).read_text(encoding="utf-8")
-    description, rules = json.loads(source), Tokenizer.from_str(source)
-    model, added = description["model"], description["added_tokens"]
-    vocabulary = SimpleNamespace(
-        normalizer=rules.normalizer,
-        pre_tokenizer=rules.pre_tokenizer,
-        word_end=_WORD_END if model.get("end_of_word_suffix") else "",
-        special={token["content"]: token["id"] for token in added},
-        joins_bytes=description["decoder"] is not None,
-    )
-    _refuse_unsupported(description, vocabulary)
-
-    ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
-    names = {number: name for name, number in (ids | vocabulary.special).items()}
-    vocabulary.names = [names.get(number) for number in range(max(names) + 1)]
-    spellings = {ids[symbol]: symbol for symbol in _byte_symbols()}
-    spellings |= {ids[symbol + suffix]: symbol + vocabulary.word_end for symbol in _byte_symbols()}
-
-    # For each token the rank of the merge that makes it and that merge's two parts; single bytes have rank -1.
-    vocabulary.origins = [(-1, -1, -1)] * len(vocabulary.names)
-    vocabulary.ranks = {}
-    awaited = set()
-    for rank, merge in enumerate(model["merges"]):
-        first, second = merge.split(" ") if isinstance(merge, str) else merge
-        left, right, token = ids[first], ids[second], ids[first + second]
-        if left not in spellings or right not in spellings:
-            awaited |= {left, right} - spellings.keys()
-        elif _compatible(vocabulary, left, right):
-            if token in awaited:
-                raise ValueError(f"The merges use {first + second!r} before they make it.")
-            vocabulary.ranks[left, right], vocabulary.origins[token] = rank, (rank, left, right)
-            spellings[token] = spellings[left] + spellings[right]
-
-    vocabulary.automaton = ahocorasick.Automaton()
-    for token, spelling in spellings.items():
-        vocabulary.automaton.add_word(spelling, (token, len(spelling)))
-    vocabulary.automaton.make_automaton()
-    return vocabulary
-
-
-def _refuse_unsupported(description: dict, vocabulary: SimpleNamespace) -> None:
-    model, probe = description["model"], "It's  ok.\n\n 12 \t é! "
-    options = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-    flags = ("single_word", "lstrip", "rstrip", "normalized")
-    if (
-        model["type"] != "BPE"
-        or any(model.get(option) for option in options)
-        or any(token[flag] for token in description["added_tokens"] for flag in flags)
-        or "ByteLevel" not in json.dumps(description["pre_tokenizer"])
-        or (vocabulary.joins_bytes and description["decoder"]["type"] != "ByteLevel")
-        or _words(vocabulary, probe) != [word for chunk in _CHUNK.findall(probe) for word in _words(vocabulary, chunk)]
-    ):
-        raise ValueError("Only plain byte-level BPE whose words end before white space is supported.")
-
-
-def _byte_symbols() -> dict[str, int]:
-    hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
-    return {chr(byte): byte for byte in _VISIBLE_BYTES} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
-
-
-def _words(vocabulary: SimpleNamespace, text: str) -> list[str]:
-    if vocabulary.normalizer is not None:
-        text = vocabulary.normalizer.normalize_str(text)
-    return [word for word, _ in vocabulary.pre_tokenizer.pre_tokenize_str(text)]
-
-
-def _compatible(vocabulary: SimpleNamespace, left: int, right: int) -> bool:
-    """Whether the text of two tokens is encoded as these two.
-
-    Their merges are undone from the latest to the earliest. At no point may the two pieces at the seam have a merge
-    that comes before the one just undone. Of equal merges, the one further left comes first.
+    return map_values(column, lambda: prepare(vocabulary.value), returns, BYTES_AT_ONCE)
+
+
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at places that no word crosses, and the number of each text's first chunk.
+
+    These are where white space follows something else, and where a comma or a full stop follows an ASCII letter.
     """
-    ranks, origins = vocabulary.ranks, vocabulary.origins
-    deadline = float("inf")
-    while ranks.get((left, right), deadline) >= deadline:
-        (left_rank, _, left_tail), (right_rank, right_head, _) = origins[left], origins[right]
-        if left_rank > right_rank:
-            deadline, left = left_rank, left_tail
-        elif right_rank >= 0:
-            deadline, right = right_rank + 1, right_head
-        else:
-            return True
-    return False
-
-
-class _Cache(dict):
-    """The packed ids of the texts seen so far. It starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[str], bytes]) -> None:
-        self.compute, self.size = compute, 0
-
-    def __missing__(self, text: str) -> bytes:
-        if self.size > CACHE_BYTES:
-            self.clear()
-            self.size = 0
-        packed = self[text] = self.compute(text)
-        self.size += len(text) + len(packed) + _CACHE_ENTRY_BYTES
-        return packed
-
-
-def _encode_word(vocabulary: SimpleNamespace, word: str) -> bytes:
-    # The last token of each prefix with its length, which points back to the prefix before it.
-    last = [None]
-    for end, match in vocabulary.automaton.iter(word + vocabulary.word_end):
-        if len(last) == end + 1:
-            before = last[-match[1]]
-            if before is None or _compatible(vocabulary, before[0], match[0]):
-                last.append(match)
-    tokens, end = array("i"), len(last) - 1
-    while end:
-        token, length = last[end]
-        tokens.append(token)
-        end -= length
-    tokens.reverse()
-    return tokens.tobytes()
+    _, offset_buffer, data_buffer = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int32, len(texts) + 1, 4 * texts.offset)
+    data = np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]]
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    spaces = np.flatnonzero(is_space[1:] > is_space[:-1]) + 1
+    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces[~np.isin(data[spaces - 2], _BEFORE_END_OF_SPACE)]] = True
+    is_cut[marks[np.isin(data[marks - 1], list(ascii_letters.encode()))]] = True
+    is_cut[offsets - offsets[0]] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return chunks, np.searchsorted(cuts, offsets - offsets[0])
+
+
+def _joined_ids(pieces: pa.Array, offsets: Sequence[int], encode_all: ArrayFunction) -> pa.Array:
+    """Encode each distinct piece once, and join the ids of the pieces between each two offsets."""
+    distinct = pieces.dictionary_encode()
+    ids = encode_all(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(ids.offsets.to_numpy()[offsets], ids.values)
+
+
+def _for_each_pair(function: Callable[[int, int], int], firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    pairs, places = np.unique(firsts.astype(np.int64) << 32 | seconds, return_inverse=True)
+    answers = map(function, (pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist())
+    return np.fromiter(answers, np.int32, len(pairs))[places]
 
 
 class _Encoder:
     """Turns an array of texts into an array of id lists."""
 
-    def __init__(self, vocabulary: SimpleNamespace) -> None:
-        by_word = _Cache(lambda word: _encode_word(vocabulary, word))
-        self.by_chunk = _Cache(lambda chunk: b"".join(map(by_word.__getitem__, _words(vocabulary, chunk))))
-        self.special = {name: array("i", [number]).tobytes() for name, number in vocabulary.special.items()}
-        longest_first = sorted(self.special, key=len, reverse=True)
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+        self.advance = lru_cache(CACHED_ANSWERS)(partial(advance, vocabulary))
+        self.compatible = lru_cache(CACHED_ANSWERS)(partial(compatible, vocabulary))
+        longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self.around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        packed = [self._encode(text) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-
-    def _encode(self, text: str) -> bytes:
-        parts = self.around_special.split(text)
-        parts[::2] = [b"".join(map(self.by_chunk.__getitem__, _CHUNK.findall(plain))) for plain in parts[::2]]
-        parts[1::2] = [self.special[name] for name in parts[1::2]]
-        return b"".join(parts)
+        return _joined_ids(*_chunks(texts.cast(pa.string())), self._encode_chunks)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Most chunks are one word of plain letters, and all of those are spelled in one go."""
+        vocabulary, is_plain = self.vocabulary, pc.match_substring_regex(chunks, self.vocabulary.plain_word)
+        plain = chunks.filter(is_plain)
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(plain)], plain), "\n")[0].as_py() + "\n"
+        spelled = pc.split_pattern(lines.translate(vocabulary.plain_spellings), "\n").values
+
+        others = [self._words(chunk) for chunk in chunks.filter(pc.invert(is_plain)).to_pylist()]
+        single = pa.ListArray.from_arrays(np.arange(len(plain) + 1), spelled)
+        place = np.argsort(np.argsort(is_plain.to_numpy(zero_copy_only=False), kind="stable"))
+        words = pa.concat_arrays([pa.array(others, single.type), single]).take(place)
+        return _joined_ids(words.values, words.offsets.to_numpy(), self._encode_words)
+
+    def _words(self, chunk: str) -> list[str]:
+        words, special = [], self.vocabulary.special
+        for part in self.around_special.split(chunk):
+            words += [special[part]] if part in special else words_of(self.vocabulary, part)
+        return words
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_py()
+        symbols = np.frombuffer(joined.encode("utf-32-le"), np.int32)
+        offsets = np.append(0, np.cumsum(pc.utf8_length(words)))
+        starts, ends = offsets[:-1], offsets[1:]
+
+        # The last token of the prefix that ends with each symbol. Its length points back to the prefix before it.
+        last = np.empty(len(symbols), np.int32)
+        is_short = ends - starts <= _SHORT_WORD
+        self._solve_together(symbols, starts[is_short], ends[is_short], last)
+        for start, end in zip(starts[~is_short], ends[~is_short]):
+            last[start:end] = self._solve_alone(symbols[start:end].tolist())
+
+        is_emitted = np.zeros(len(symbols), bool)
+        while len(ends):
+            is_emitted[ends - 1] = True
+            ends = ends - self.vocabulary.length[last[ends - 1]]
+            starts, ends = starts[starts < ends], ends[starts < ends]
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(is_emitted))[offsets], last[is_emitted])
+
+    def _solve_alone(self, symbols: list[int]) -> list[int]:
+        vocabulary, state, last = self.vocabulary, 0, []
+        for symbol in symbols:
+            state = self.advance(state, symbol)
+            token = vocabulary.longest.item(state)
+            while (length := vocabulary.length.item(token)) <= len(last) and not self.compatible(last[-length], token):
+                token = vocabulary.shorter.item(token)
+            last.append(token)
+        return last
+
+    def _solve_together(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, last: np.ndarray) -> None:
+        """``_solve_alone`` for many words at once. Words that begin alike share the work on their common prefixes."""
+        vocabulary, at, solved = self.vocabulary, starts, 0
+        prefix = state = np.zeros(len(starts), np.int64)
+        while len(at):
+            _, first, prefix = np.unique(prefix << 32 | symbols[at], return_index=True, return_inverse=True)
+            state = _for_each_pair(self.advance, state[first], symbols[at[first]])
+            token, doubtful = vocabulary.longest[state], np.arange(len(first))
+            while len(doubtful := doubtful[vocabulary.length[token[doubtful]] <= solved]):
+                before = last[at[first[doubtful]] - vocabulary.length[token[doubtful]]]
+                doubtful = doubtful[_for_each_pair(self.compatible, before, token[doubtful]) == 0]
+                token[doubtful] = vocabulary.shorter[token[doubtful]]
+            last[at] = token[prefix]
+            goes_on = at + 1 < ends
+            at, ends, prefix, solved = at[goes_on] + 1, ends[goes_on], prefix[goes_on], solved + 1
+            state = state[prefix]
 
 
 class _Decoder:
     """Turns an array of id lists into an array of texts. A file without a decoder puts spaces between token names."""
 
-    def __init__(self, vocabulary: SimpleNamespace) -> None:
+    def __init__(self, vocabulary: Vocabulary) -> None:
         self.joins_bytes = vocabulary.joins_bytes
         self.pieces = pa.array(vocabulary.names, pa.string())
         if self.joins_bytes:

@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code inside tasks, on pieces of bounded size."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
@@ -15,21 +16,24 @@ GROUPS_PER_BATCH = 500
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
 
-def _slices(values: pa.Array) -> Iterator[pa.Array]:
-    if len(values) <= 1 or values.nbytes <= SLICE_BYTES:
+def _slices(values: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
+    if len(values) <= 1 or values.nbytes <= max_bytes:
         yield values
     else:
-        yield from _slices(values[: len(values) // 2])
-        yield from _slices(values[len(values) // 2 :])
+        rows = math.ceil(len(values) / math.ceil(values.nbytes / max_bytes))
+        for start in range(0, len(values), rows):
+            yield from _slices(values[start : start + rows], max_bytes)
 
 
-def map_values(column: Column, prepare: Callable[[], ArrayFunction], returns: str) -> Column:
-    """One result per value. ``prepare`` runs once per task, and its function gets about 2 MB of values at a time."""
+def map_values(
+    column: Column, prepare: Callable[[], ArrayFunction], returns: str, max_bytes: int = SLICE_BYTES
+) -> Column:
+    """One result per value. ``prepare`` runs once per task, and its function gets ``max_bytes`` or one value."""
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
-            yield from map(function, _slices(batch))
+            yield from map(function, _slices(batch, max_bytes))
 
     return F.arrow_udf(compute, returns)(column)
 

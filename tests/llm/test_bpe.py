@@ -1,9 +1,9 @@
 import hashlib
 import json
 import random
-from array import array
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -42,12 +42,12 @@ def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_library(spark, name
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_the_last_tokens_of_prefixes_lead_to_what_merging_gives(name):
     vocabulary, library = bpe.load_vocabulary(bpe.tokenizer_file(name)), Tokenizer.from_file(bpe.tokenizer_file(name))
+    encoder = bpe._Encoder(vocabulary)
 
     @settings(max_examples=400, database=None, deadline=None)
-    @given(st.one_of(*[st.text(letters, min_size=1, max_size=40) for letters in ("ah", ".-=", "theingsor")]))
+    @given(st.one_of(*[st.text(letters, min_size=1, max_size=90) for letters in ("ah", ".-=", "theingsor")]))
     def agrees(word):
-        merged = [token.id for token in library.model.tokenize(word)]
-        assert list(array("i", bpe._encode_word(vocabulary, word))) == merged
+        assert encoder(pa.array([word])).to_pylist() == [[token.id for token in library.model.tokenize(word)]]
 
     agrees()
 
