@@ -24,6 +24,7 @@ from fairweather.llm.clause_grammar import (
     clause_transducer,
 )
 from fairweather.llm.columns import array_sum, text_or_empty, uniform
+from fairweather.llm.shingles import sketch
 from fairweather.llm.tasks import ArrayFunction, map_values
 
 THRESHOLD = 0.5
@@ -31,6 +32,7 @@ THRESHOLD = 0.5
 MIN_TOXIC_USES = 3
 MIN_LOG_LIKELIHOOD = 5.0
 MIN_CLAUSE_WEIGHT = 0.02
+NEW_TERM_PRICE = 1.0
 FIT_PASSES = 300
 
 _STRINGS = pa.list_(pa.string())
@@ -66,13 +68,15 @@ def fit_grammar(documents: DataFrame, labels: DataFrame, max_examples: int = 20_
     """Learn from at most ``max_examples`` documents whose ``toxic`` is 0 or 1 in ``labels``.
 
     Up to ``max_terms`` words and stems that toxic documents favour join the insults. All weights are then fitted
-    together, which drops the terms that merely keep bad company. Equal examples count once, and unless there are
-    examples of both kinds the grammar stays as it is built in.
+    together, which drops the terms that merely keep bad company. Copies and most near copies count once, or all their
+    words would look guilty. Unless there are examples of both kinds, the grammar stays as it is built in.
     """
     labels = labels.filter(F.col("toxic").cast("int").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
     likely = labels.filter(uniform("doc_id") * labels.count() < 2 * max_examples)
     chosen = likely.orderBy(uniform("doc_id"), "toxic").limit(max_examples)
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct()
+    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    likeness = F.slice(sketch(text_or_empty().cast("binary"), width=3)["signature"], 1, 2)
+    texts = labelled.withColumn("likeness", likeness).groupBy("likeness", "toxic").agg(F.min("text").alias("text"))
     examples, (total, toxic) = materialize_measuring(texts, F.struct(F.count("*"), F.count_if(F.col("toxic") == 1)))
     if toxic in (0, total):
         return Grammar()
@@ -114,14 +118,21 @@ def _suspect_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> l
     share = (toxic + toxic_share) / (F.col("uses") + 1)
     evidence = toxic * F.log(share / toxic_share) + clean * F.log((1 - share) / (1 - toxic_share))
     favoured = terms.filter((toxic >= MIN_TOXIC_USES) & (share > toxic_share) & (evidence > MIN_LOG_LIKELIHOOD))
-    return [row.term for row in favoured.orderBy(evidence.desc(), "term").take(max_terms)]
+    uses = dict(favoured.orderBy(evidence.desc(), "term").select("term", "uses").take(max_terms))
+
+    def needless_stems(term: str) -> list[str]:
+        """The shorter stems that cover nothing but the term. They would only risk matching innocent words."""
+        stems = [term[:size] + STEM_MARK for size in range(len(term.removesuffix(STEM_MARK)))]
+        return [stem for stem in stems if uses.get(stem) == uses[term]]
+
+    return sorted(set(uses).difference(*map(needless_stems, uses)))
 
 
 def _fit_weights(prior: Grammar, uses: pa.Table, examples: int, toxic_examples: int) -> Grammar:
     """Expectation-maximisation. A toxic label is credited to the example's matches in proportion to their weights.
 
-    Each weight becomes its credit per use, with its prior value counted as one more use. A term whose prior is 0 thus
-    fades unless it explains labels that nothing else does.
+    Each weight becomes its credit per use, with its prior value counted as one more use. A new term pays a price instead,
+    and so fades unless it explains labels that nothing else does.
     """
     terms = list(prior.strengths)
     numbers = {name: number for number, name in enumerate(terms)}
@@ -131,6 +142,7 @@ def _fit_weights(prior: Grammar, uses: pa.Table, examples: int, toxic_examples:
     has_tag = {tag: uses[tag].to_numpy() for tag in prior.tag_weights}
 
     prior_strength = np.array(list(prior.strengths.values()))
+    prior_credit = np.where(prior_strength > 0, prior_strength, -NEW_TERM_PRICE)
     strength, tag_weights, background = np.maximum(prior_strength, 0.1), dict(prior.tag_weights), prior.background
 
     def exposure(without: str | None = None) -> np.ndarray:
@@ -145,7 +157,7 @@ def _fit_weights(prior: Grammar, uses: pa.Table, examples: int, toxic_examples:
         unmatched = (toxic_examples - is_toxic.sum()) / -np.expm1(-background)
         background = (background * (per_weight.sum() + unmatched) + prior.background) / (examples + 1)
         term_credit, term_uses = (np.bincount(term, values, len(terms)) for values in (credit, exposed))
-        strength = (term_credit + prior_strength) / (term_uses + 1)
+        strength = np.maximum(term_credit + prior_credit, 0) / (term_uses + 1)
         for tag, tagged in has_tag.items():
             others = exposure(without=tag) * strength[term]
             tag_weights[tag] = float((credit[tagged].sum() + prior.tag_weights[tag]) / (others[tagged].sum() + 1))
