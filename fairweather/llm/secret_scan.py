@@ -93,7 +93,8 @@ def redact_secrets(documents: DataFrame, scan: Scan = Scan(), keep_examples: boo
     earlier = Window.partitionBy("key").orderBy("start", "detector").rowsBetween(Window.unboundedPreceding, -1)
     gaps = findings.withColumn("resume", F.coalesce(F.max("end").over(earlier), F.lit(0)))
     cut = F.when(F.col("start") >= F.col("resume"), F.struct("start", "resume", "verdict"))
-    edits = gaps.groupBy("key").agg(F.struct(F.sort_array(F.collect_list(cut)).alias("cuts"), F.max("end").alias("rest")))
+    cuts, rest = F.sort_array(F.collect_list(cut)).alias("cuts"), F.max("end").alias("rest")
+    edits = gaps.groupBy("key").agg(F.struct(cuts, rest))
 
     name = spare_name(documents, "edit")
     edit = F.col(name)
@@ -152,9 +153,11 @@ def _findings(documents: DataFrame, scan: Scan) -> DataFrame:
     """One row per key and reported span."""
     found = F.concat(*[_matches(text_or_empty(), number, detector) for number, detector in enumerate(scan.detectors)])
     holder = F.xxhash64(scan.owner).alias("owner"), F.xxhash64(scan.repository).alias("repository")
-    matches = materialize(documents.select(_key().alias("key"), *holder, "text").select("*", F.inline(found)).drop("text"))
+    keyed = documents.select(_key().alias("key"), *holder, "text")
+    matches = materialize(keyed.select("key", "owner", "repository", F.inline(found)))
 
-    by_owner = matches.dropna(subset="digest").groupBy("digest", "owner").agg(F.count_distinct("repository").alias("held"))
+    candidates = matches.dropna(subset="digest")
+    by_owner = candidates.groupBy("digest", "owner").agg(F.count_distinct("repository").alias("held"))
     ownership = by_owner.groupBy("digest").agg(F.count("*").alias("n_owners"), F.sum("held").alias("n_repositories"))
 
     end = F.sum("advance").over(Window.partitionBy("key", "detector").orderBy("position")).cast("int")
