@@ -4,43 +4,65 @@ Nearby objects are one landmark if their names
 
 - have the same words in any order ("Tower of Arden", "The Arden Tower"),
 - differ by added words ("Arden Tower", "Arden Tower East Wing"), or
-- differ in one letter ("Arden Tower", "Ardn Tower").
+- differ in one letter of many ("Arden Tower", "Ardn Tower").
 
-An unnamed object joins the nearest named one with which it shares a telling tag. It never ties two
-landmarks together.
+Weaker evidence counts between objects that are close and share a specific tag: one letter of a short name ("Old Dune",
+"OldDune"), or no name at all. An unnamed object joins the nearest such named one, or else the unnamed ones around it.
+It never ties two named landmarks together. Only the objects themselves decide, not what else the table holds.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.execution import materialize, materialize_counting
+from fairweather.execution import materialize
 from fairweather.functions import geo
 from fairweather.functions.names import FILLER_WORDS, all_words, without_fillers
 from fairweather.functions.tags import CATEGORIES, tag_set
-from fairweather.operators.joins import broadcast_if_small, lookup_join
+from fairweather.operators.components import connected_components, with_component
+from fairweather.operators.joins import lookup_join
 from fairweather.operators.landmarks import best_rated
 from fairweather.operators.nearest import nearest
 from fairweather.operators.proximity import linked_groups
 from fairweather.operators.spelling import similar_names
 
-# In a shorter name, one changed letter more often makes another name than a misspelling.
-_SHORTEST_MISSPELT = 8
 
-# A tag on more than this share of all places, and on more than this many, says too little about any of them.
-_GENERIC_TAG_SHARE = 0.05
-_GENERIC_TAG_PLACES = 25
+@dataclass(frozen=True)
+class Evidence:
+    """One edit may be ``edit_share`` of a name within ``link_m``, and ``close_edit_share`` of it within ``close_m``.
+
+    The ``vague_tags`` are on places of every sort, so sharing one says nothing.
+    """
+
+    link_m: float = 150
+    close_m: float = 60
+    edit_share: float = 1 / 8
+    close_edit_share: float = 1 / 3
+    vague_tags: tuple[str, ...] = (*CATEGORIES, "sights", "unsorted")
 
 
-def resolve_landmarks(places: DataFrame, link_m: float = 150, unnamed_link_m: float = 60) -> DataFrame:
+def resolve_landmarks(places: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """Every distinct place with the ``component`` of the landmark that it depicts."""
     spelt = places.distinct().withColumn("words", all_words("name")).withColumn("spelling", _joined(F.col("words")))
-    points, place_count = materialize_counting(spelt.withColumn("label", _label(F.col("words"))))
+    points = materialize(spelt.withColumn("label", F.coalesce(_label(F.col("words")), F.lit(""))))
     is_located, is_named = geo.valid_coordinates(), F.col("spelling").isNotNull()
+    named = points.filter(is_located & is_named)
+
+    misspellings = materialize(_misspellings(named, evidence.link_m))
+    is_slight = F.col("edit_share") <= evidence.edit_share
+    aliases = misspellings.filter(is_slight).drop("edit_share").union(_shortenings(named)).distinct()
+    named = materialize(linked_groups(named.drop("words"), evidence.link_m, _also_known_as(aliases)))
+
+    hosts = _named_hosts(points.filter(~is_named), named, evidence)
+    others = points.filter(~(is_located & is_named)).drop("words").join(hosts, "xid", "left")
+    group = F.coalesce("component", F.concat(F.lit("alone:"), "xid"))
+    grouped = materialize(named.unionByName(others).withColumn("group", group))
 
-    named = materialize(_group_by_name(points.filter(is_located & is_named), link_m))
-    hosts = _named_hosts(points.filter(~is_named), named, _generic_tags(points, place_count), unnamed_link_m)
-    others = points.filter(~(is_located & is_named)).drop("words", "label").join(hosts, "xid", "left")
-    return named.unionByName(others.withColumn("component", F.coalesce("component", F.concat(F.lit("alone:"), "xid"))))
+    short = misspellings.filter(~is_slight & (F.col("edit_share") <= evidence.close_edit_share))
+    merged = connected_components(_close_links(grouped.filter(is_located), short, evidence))
+    return with_component(grouped.drop("component", "label"), "group", merged).drop("group")
 
 
 def merge_landmarks(members: DataFrame) -> DataFrame:
@@ -75,17 +97,12 @@ def _label(words: Column) -> Column:
     return F.array_join(F.sort_array(without_fillers(words)), " ")
 
 
-def _group_by_name(points: DataFrame, link_m: float) -> DataFrame:
-    aliases = _misspellings(points, link_m).union(_shortenings(points)).distinct()
-
-    def with_aliases(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("related", F.col("label")).unionByName(lookup_join(rows, aliases, ["label"]))
-
-    return linked_groups(points.drop("words"), link_m, with_aliases).drop("label")
+def _also_known_as(aliases: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.withColumn("related", F.col("label")).unionByName(lookup_join(rows, aliases, ["label"]))
 
 
 def _misspellings(points: DataFrame, link_m: float) -> DataFrame:
-    """(label, related) for nearby spellings one letter apart, from the rarer to the commoner.
+    """(label, related, edit_share) for nearby spellings one letter apart, from the rarer to the commoner.
 
     A common name has misspellings all over the world. This way round, only their few bearers search for it.
     """
@@ -93,7 +110,7 @@ def _misspellings(points: DataFrame, link_m: float) -> DataFrame:
     def digits(name: str) -> Column:
         return F.regexp_replace(name, r"\P{N}", "")
 
-    names = points.select(F.col("spelling").alias("name"), "lat", "lon").filter(F.length("name") >= _SHORTEST_MISSPELT)
+    names = points.select(F.col("spelling").alias("name"), "lat", "lon")
     # "Pier 12" and "Pier 13" differ in one character, but neither is misspelt.
     pairs = materialize(similar_names(names, names, 1, link_m)).filter(digits("name") == digits("similar_name"))
 
@@ -101,7 +118,8 @@ def _misspellings(points: DataFrame, link_m: float) -> DataFrame:
     for side in ("name", "similar_name"):
         pairs = lookup_join(pairs, usage.toDF(side, f"{side}_usage"), [side])
     labels = [_label(F.split(side, " ")) for side in ("name", "similar_name")]
-    return pairs.filter("name_usage < similar_name_usage").select(*labels).toDF("label", "related")
+    share = F.col("edits") / F.least(F.length("name"), F.length("similar_name"))
+    return pairs.filter("name_usage < similar_name_usage").select(*labels, share).toDF("label", "related", "edit_share")
 
 
 def _shortenings(points: DataFrame) -> DataFrame:
@@ -115,22 +133,32 @@ def _shortenings(points: DataFrame) -> DataFrame:
     return allowed.select("label", _label(F.slice("words", 1, F.col("kept"))).alias("related"))
 
 
-def _generic_tags(points: DataFrame, place_count: int) -> DataFrame:
-    counts = points.select(F.explode(tag_set()).alias("tag")).groupBy("tag").count()
-    return counts.filter(F.col("count") > max(_GENERIC_TAG_SHARE * place_count, _GENERIC_TAG_PLACES)).select("tag")
+def _by_specific_tag(points: DataFrame, evidence: Evidence, *columns: Column | str) -> DataFrame:
+    tags = F.array_except(tag_set(F.lower("kinds")), F.lit(list(evidence.vague_tags)))
+    return points.select(*columns, "lat", "lon", F.explode(tags).alias("tag"))
+
 
+def _named_hosts(unnamed: DataFrame, named: DataFrame, evidence: Evidence) -> DataFrame:
+    """(xid, component) of the nearest close named place with which an unnamed one shares a specific tag."""
+    guests = materialize(_by_specific_tag(unnamed, evidence, "xid"))
+    hosts = _by_specific_tag(named, evidence, F.col("xid").alias("host"), "component")
+    found = nearest(guests, hosts, origin_key=["xid"], target_key="host", radius_m=evidence.close_m, on=["tag"])
+    return found.select("xid", "component")
 
-def _named_hosts(unnamed: DataFrame, named: DataFrame, generic_tags: DataFrame, radius_m: float) -> DataFrame:
-    """(xid, component) of the nearest named place with which an unnamed one shares a telling tag."""
-    generic_tags = broadcast_if_small(generic_tags)
 
-    def by_telling_tag(points: DataFrame, *columns: Column | str) -> DataFrame:
-        tag = F.explode(F.array_except(tag_set(), F.lit(list(CATEGORIES)))).alias("tag")
-        return points.select(*columns, "lat", "lon", tag).join(generic_tags, "tag", "left_anti")
+def _close_links(points: DataFrame, misspellings: DataFrame, evidence: Evidence) -> DataFrame:
+    """(src, dst) edges that join the groups of close points with a common tag and with misspelt names or none."""
 
-    guests, hosts = by_telling_tag(unnamed, "xid"), by_telling_tag(named, F.col("xid").alias("host"), "component")
-    found = nearest(materialize(guests), hosts, origin_key=["xid"], target_key="host", radius_m=radius_m, on=["tag"])
-    return found.select("xid", "component")
+    def under_tag(label: str) -> Column:
+        return F.concat_ws(",", "tag", label).alias(label)
+
+    misspelt = misspellings.select(F.explode(F.array("label", "related")).alias("label"))
+    doubtful = lookup_join(points, misspelt, ["label"], "left_semi").unionByName(points.filter("component IS NULL"))
+    tagged = materialize(_by_specific_tag(doubtful, evidence, "group", "label"))
+    spellings = lookup_join(tagged.select("label", "tag").distinct(), misspellings, ["label"])
+    aliases = _also_known_as(spellings.select(under_tag("label"), under_tag("related")))
+    linked = linked_groups(tagged.withColumn("label", under_tag("label")), evidence.close_m, aliases)
+    return linked.select(F.col("group").alias("src"), F.col("component").alias("dst"))
 
 
 def _elected_names(members: DataFrame) -> DataFrame:

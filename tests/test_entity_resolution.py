@@ -26,10 +26,15 @@ def test_variants_merge_and_neighbours_stay_apart(spark, warehouse):
         "church": ["Church"],
         "saint_ann": ["Church of Saint Ann"],
         "saint_bede": ["Church of the Venerable Bede"],
-        "unnamed": [None],
+        "bakery": [None, "", "?"],
+        "fountain": [None],
+        "dune": ["Old Dune", "OldDune"],
+        "arena": ["ヌトマテア", "ヌドマテア", "ヌドマテ"],
+        "mill": ["Mill"],
+        "hill": ["Hill"],
     }
     objects = [
-        place(f"{landmark}/{i}", i * TEN_METRES, 180.0 * (-1) ** i, name, rate=i, kinds=f"{landmark},historic")
+        place(f"{landmark}/{i}", i * TEN_METRES, 180.0 * (-1) ** i, name, rate=i, kinds=f"{landmark},historic,sights")
         for landmark, variants in names.items()
         for i, name in enumerate(variants)
     ]
@@ -52,8 +57,17 @@ def test_pairs_in_a_dense_town_are_found_with_high_precision_and_recall(spark):
         kind = rng.choice(["Abbey", "Bridge", "Gallery", "Tower"])
         variants = [f"{kind} of {stem}", f"{stem} {kind} Annex", f"{stem[:3]}{stem[4:]} {kind}", f"The {stem} {kind}"]
         lat, lon = 50 + rng.uniform(0, 0.01), 8 + rng.uniform(0, 0.01)
-        for name in [f"{stem} {kind}", *rng.sample(variants, rng.randrange(4))]:
-            objects.append(place(f"N{len(objects)}", lat + rng.uniform(0, 8 * TEN_METRES), lon, name))
+        short = "".join(rng.choices(rng.choice(["アケギヤヌフマドメズホテト", "бвгдежзиклмнопр"]), k=6))
+        names, reach = rng.choice(
+            [
+                *[([f"{stem} {kind}", *rng.sample(variants, rng.randrange(4))], 8)] * 3,
+                ([short, short[1:], None], 5),
+                ([None, ""], 5),
+            ]
+        )
+        tags = f"sights,historic,kind_{rng.randrange(1000)}"
+        for name in names:
+            objects.append(place(f"N{len(objects)}", lat + rng.uniform(0, reach * TEN_METRES), lon, name, kinds=tags))
             truth.append((objects[-1]["xid"], landmark))
 
     def pairs(labelled) -> set:
@@ -63,6 +77,13 @@ def test_pairs_in_a_dense_town_are_found_with_high_precision_and_recall(spark):
     assert len(found & true) >= 0.98 * max(len(found), len(true))
 
 
+def test_distant_places_do_not_decide_whether_two_objects_merge(spark):
+    pair = [place("a", 0, 0, "Arden Bakery", kinds="bakery"), place("b", 0, TEN_METRES, kinds="bakery")]
+    elsewhere = [place(f"far{i}", 10 + i / 10, 10, kinds="bakery") for i in range(100)]
+    groups = groups_of(rows_of(resolve_landmarks(frame(spark, PLACE, pair + elsewhere)), "xid", "component"))
+    assert {"a", "b"} in groups and len(groups) == 101
+
+
 @pytest.mark.parametrize("inputs", ["odd_tables", "empty_tables"])
 def test_every_object_is_in_exactly_one_landmark(spark, request, inputs):
     data_dir = request.getfixturevalue(inputs)
