@@ -15,7 +15,6 @@ from fairweather.functions.tags import categories_of
 from fairweather.operators.joins import lookup_join
 
 HELD_OUT_ENDINGS = ("0", "5")
-MAX_CATEGORIES = 200
 
 # A word counts as if it had also been seen this often with the overall mix of categories.
 _SMOOTHING = 2.0
@@ -25,10 +24,10 @@ _WEIGHT_SCALE = 1000
 
 
 def root_kinds(kinds: DataFrame) -> tuple[str, ...]:
-    """The kinds without a parent."""
-    roots = kinds.filter(F.col("parent_kind").isNull()).take(MAX_CATEGORIES + 1)
-    if not 0 < len(roots) <= MAX_CATEGORIES:
-        raise ValueError(f"The hierarchy must have from 1 to {MAX_CATEGORIES} top-level kinds.")
+    """The kinds without a parent. The hierarchy does not grow with the places."""
+    roots = kinds.filter(F.col("parent_kind").isNull()).collect()
+    if not roots:
+        raise ValueError("The hierarchy has no top-level kind.")
     return tuple(sorted(row.kind for row in roots))
 
 

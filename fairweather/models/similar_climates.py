@@ -43,7 +43,7 @@ def similar_profiles(
         return top_per_group(found, ["city"], ["distance", "similar_city"], k)
 
     best = closest(search(0))
-    for rotation in itertools.count(1) if cities > block_rows else ():
+    for rotation in itertools.count(1):
         both = best.select("city", "similar_city", "distance", F.lit(True).alias("known")).union(
             search(rotation).withColumn("known", F.lit(False))
         )
