@@ -15,14 +15,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.operators.catalogue import parse_catalogue_files
-from fairweather.plans import activities, cities, star_schema, weather
+from fairweather.plans import activities, audit, cities, star_schema, weather
 from fairweather.queries.registry import all_queries
 from fairweather.session import build_session
 from fairweather.sources import inputs
-from fairweather.sources.documents import read_files
+from fairweather.sources.files import read_files
 from fairweather.sources.upserts import Upsert
 from fairweather.sources.warehouse import Warehouse
 from fairweather.streaming import activities as activity_streams
+from fairweather.streaming import star_schema as star_streams
 from fairweather.streaming import weather as weather_streams
 
 # A job's options are the parameters of its function, and its help is the function's docstring.
@@ -34,10 +35,13 @@ JOBS = {
     "revise-catalogue": cities.revise_catalogue,
     "select-cities": cities.select_cities,
     "publish-dimension": cities.publish_dimension,
+    "refresh-dimension": cities.refresh_dimension,
+    "store-city-versions": cities.store_versions,
     "backfill-weather": weather.backfill,
     "load-last-month": weather.load_previous_month,
     "serve-requests": weather.serve_requests,
     "monthly-run": weather.monthly_run,
+    "catch-up": weather.catch_up,
     "rebuild-weather": weather.rebuild,
     "silver-from-hours": weather.build_silver_from_hours,
     "publish-weather": weather.publish_facts,
@@ -50,9 +54,12 @@ JOBS = {
     "publish-landmarks": activities.publish_landmarks,
     "refresh-weather": weather_streams.refresh_from_documents,
     "refresh-attractions": activity_streams.refresh_attractions,
+    "refresh": star_streams.refresh,
     "maintain-days": weather_streams.maintain_days,
     "maintain-latest-hours": weather_streams.maintain_latest_hours,
     "monitor-loads": weather_streams.monitor_loads,
+    "reconcile": audit.reconcile,
+    "profile": audit.profile,
 }
 
 
@@ -92,6 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = _add_command(commands, name, job, _run_job)
         command.add_argument("--warehouse", required=True, metavar="PATH", help="the root folder of the warehouse")
         command.add_argument("--pack-documents", action="store_true", help="land documents in Parquet, not as files")
+        command.add_argument("--key-buckets", type=int, help="how finely a new warehouse divides tables for upserts")
 
     query = commands.add_parser("query", help="Run a ready-made query over a folder of input tables.")
     names = query.add_subparsers(metavar="NAME", required=True)
@@ -139,7 +147,8 @@ def _arguments(function: Callable, spark: SparkSession, options: argparse.Namesp
 
 
 def _run_job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse, pack_documents=options.pack_documents)
+    layout = {"pack_documents": options.pack_documents, "key_buckets": options.key_buckets}
+    warehouse = Warehouse(spark, options.warehouse, **layout)
     outcome = job(warehouse, **_arguments(job, spark, options))
     print(json.dumps(outcome.report if isinstance(outcome, Upsert) else outcome))
 

@@ -21,6 +21,10 @@ SMALL_FILE_COST = {"spark.sql.files.openCostInBytes": "256k"}
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _checkpoint_lock = threading.Lock()
+_defaults_lock = threading.Lock()
+
+# For each session, how many blocks are using the small-file defaults, and which settings the first one applied.
+_defaults_in_use: dict[SparkSession, tuple[int, list[str]]] = {}
 
 
 @cache
@@ -105,14 +109,23 @@ def small_file_defaults(spark: SparkSession) -> Iterator[None]:
     """Within the block, settings that the session leaves open suit folders of many small files.
 
     By default Spark starts a task for every folder that it lists, and shares files out among tasks as if each
-    held 4 MB more than it does.
+    held 4 MB more than it does. Blocks in several threads share the settings until the last of them ends.
     """
-    applied = set_defaults(spark, {_LISTING_TASKS_SETTING: str(cores(spark)), **SMALL_FILE_COST})
+    with _defaults_lock:
+        users, applied = _defaults_in_use.get(spark, (0, []))
+        if not users:
+            applied = set_defaults(spark, {_LISTING_TASKS_SETTING: str(cores(spark)), **SMALL_FILE_COST})
+        _defaults_in_use[spark] = users + 1, applied
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            users, applied = _defaults_in_use.pop(spark)
+            if users > 1:
+                _defaults_in_use[spark] = users - 1, applied
+            else:
+                for name in applied:
+                    spark.conf.unset(name)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

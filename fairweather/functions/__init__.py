@@ -8,3 +8,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> Column:
+    """The column with exactly this name, even if it holds a dot."""
+    return F.col("`{}`".format(name.replace("`", "``")))

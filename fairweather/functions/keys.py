@@ -39,8 +39,13 @@ def label_period(label: ColumnOrName) -> Column:
 
 
 def object_key(source: str, slug: ColumnOrName, label: ColumnOrName) -> Column:
-    """Where the document of a city and label is stored, relative to the root of a warehouse."""
-    return F.concat(F.lit(f"bronze/{source}/"), slug, F.lit("/"), slug, F.lit("_"), label, F.lit(".json"))
+    """Where the document of a city and label is stored, relative to the root of a warehouse.
+
+    A slash, and a name of one or two dots, would lead to another folder and are escaped. Slugs have no capitals, so
+    none can be mistaken for an escape.
+    """
+    name = F.regexp_replace(F.replace(slug, F.lit("/"), F.lit("%2F")), r"\A\.(?=\.?\z)", "%2E")
+    return F.concat(F.lit(f"bronze/{source}/"), name, F.lit("/"), name, F.lit("_"), label, F.lit(".json"))
 
 
 def _segment(key: ColumnOrName, number: int) -> Column:
@@ -54,7 +59,7 @@ def key_source(key: ColumnOrName = "object_key") -> Column:
 
 def key_city(key: ColumnOrName = "object_key") -> Column:
     """A document belongs to the city of its folder, whatever its body says."""
-    return _segment(key, 3)
+    return F.replace(F.regexp_replace(_segment(key, 3), r"\A%2E(?=\.?\z)", "."), F.lit("%2F"), F.lit("/"))
 
 
 def key_file_name(key: ColumnOrName = "object_key") -> Column:
@@ -64,7 +69,7 @@ def key_file_name(key: ColumnOrName = "object_key") -> Column:
 
 def key_label(key: ColumnOrName = "object_key") -> Column:
     """The label of a file named ``{city}_{label}.json``, else null."""
-    file_name, stem = key_file_name(key), F.concat(key_city(key), F.lit("_"))
+    file_name, stem = key_file_name(key), F.concat(_segment(key, 3), F.lit("_"))
     label = F.regexp_replace(F.substr(file_name, F.length(stem) + 1), r"\.json\z", "")
     return F.when(file_name.startswith(stem) & is_json_key(key), label)
 

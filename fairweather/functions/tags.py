@@ -32,9 +32,9 @@ def tag_set(kinds: ColumnOrName = "kinds") -> Column:
     return F.sort_array(F.array_distinct(F.array_remove(tag_array(kinds), "")))
 
 
-def is_category(tag: ColumnOrName) -> Column:
-    """Whether the tag is exactly one of the top-level ``CATEGORIES``."""
-    return as_column(tag).isin(*CATEGORIES)
+def is_category(tag: ColumnOrName, categories: tuple[str, ...] = CATEGORIES) -> Column:
+    """Whether the tag is exactly one of the categories."""
+    return as_column(tag).isin(list(categories))
 
 
 def categories_of(kinds: ColumnOrName = "kinds", categories: tuple[str, ...] = CATEGORIES) -> Column:

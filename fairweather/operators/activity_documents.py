@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fairweather.execution import evaluate_once
 from fairweather.functions.payloads import json_object, json_text, member_names
 from fairweather.operators.attractions import without_empty_text
-from fairweather.operators.bronze import json_documents
+from fairweather.operators.bronze import file_outcomes, json_documents
 from fairweather.operators.places import SEARCH_LIMIT
 from fairweather.schemas import ACTIVITIES_BODY, ACTIVITY_COLUMNS
 
@@ -20,8 +20,9 @@ def _with_features(documents: DataFrame) -> DataFrame:
 
 def raw_features(documents: DataFrame) -> DataFrame:
     """One row per feature of each ``.json`` document, with its ``position`` from 1. What is missing is null."""
-    items = _with_features(documents).select("city", F.posexplode("features").alias("index", "item"))
+    items = _with_features(documents).select("object_key", "city", F.posexplode("features").alias("index", "item"))
     return items.select(
+        F.col("object_key").alias("source_file"),
         "city",
         (F.col("index") + 1).alias("position"),
         F.col("item.properties.xid").alias("id"),
@@ -35,9 +36,21 @@ def raw_features(documents: DataFrame) -> DataFrame:
     )
 
 
+def sourced_features(documents: DataFrame) -> DataFrame:
+    """The silver rows: every feature with its ``source_file``, repeats included, an empty name or tag list as null."""
+    return without_empty_text(raw_features(documents).select(*ACTIVITY_COLUMNS, "source_file"))
+
+
 def flatten_features(documents: DataFrame) -> DataFrame:
-    """The silver rows: every feature, repeats included, with an empty name or tag list as null."""
-    return without_empty_text(raw_features(documents).select(*ACTIVITY_COLUMNS))
+    """The silver rows without their source."""
+    return sourced_features(documents).drop("source_file")
+
+
+def supplies(documents: DataFrame) -> DataFrame:
+    """``file_outcomes`` with the features that each file holds. All of them reach silver."""
+    features = F.size("features").cast("bigint")
+    counts = _with_features(documents).select("object_key", features.alias("input_rows"), features.alias("silver_rows"))
+    return file_outcomes(documents).join(counts, "object_key", "left").withColumn("superseded_rows", F.lit(0))
 
 
 def summarise(documents: DataFrame, limit: int = SEARCH_LIMIT) -> DataFrame:

@@ -78,18 +78,19 @@ def coverage(features: DataFrame) -> DataFrame:
     return before.join(deduplicate(features).groupBy("city").agg(F.count("*").alias("attraction_count")), "city")
 
 
-def _with_category(attractions: DataFrame) -> DataFrame:
-    return attractions.withColumn("kind", F.explode(tag_array())).filter(is_category("kind"))
+def _with_category(attractions: DataFrame, categories: tuple[str, ...]) -> DataFrame:
+    return attractions.withColumn("kind", F.explode(tag_array())).filter(is_category("kind", categories))
 
 
-def by_category(attractions: DataFrame, city: str = "city") -> DataFrame:
-    """One row per attraction and occurrence of a top-level tag."""
-    return _with_category(attractions).select(city, "name", "kind", "rate", "dist", "lat", "lon")
+def by_category(attractions: DataFrame, city: str = "city", categories: tuple[str, ...] = CATEGORIES) -> DataFrame:
+    """One row per attraction and occurrence of one of the categories."""
+    return _with_category(attractions, categories).select(city, "name", "kind", "rate", "dist", "lat", "lon")
 
 
-def category_counts(attractions: DataFrame, city: str = "city") -> DataFrame:
-    """The exact number of distinct ids per city and top-level tag."""
-    return _with_category(attractions).groupBy(city, "kind").agg(F.count_distinct("id").alias("attraction_count"))
+def category_counts(attractions: DataFrame, city: str = "city", categories: tuple[str, ...] = CATEGORIES) -> DataFrame:
+    """The exact number of distinct ids per city and category."""
+    by_kind = _with_category(attractions, categories).groupBy(city, "kind")
+    return by_kind.agg(F.count_distinct("id").alias("attraction_count"))
 
 
 def category_matrix(attractions: DataFrame) -> DataFrame:

@@ -13,9 +13,26 @@ def json_documents(documents: DataFrame) -> DataFrame:
     return readable.select("object_key", key_city().alias("city"), "body")
 
 
-def skipped_files(documents: DataFrame) -> DataFrame:
-    """The keys that the silver jobs pass over."""
-    return documents.filter(~is_json_key()).select("object_key")
+def file_outcomes(documents: DataFrame, rejections: DataFrame | None = None) -> DataFrame:
+    """Each file's city and ``status``: skipped, read, or rejected with the ``reason`` that ``rejections`` has."""
+    files = documents.select("object_key", key_city().alias("city"))
+    if rejections is None:
+        files = files.withColumn("reason", F.lit(None).cast("string"))
+    else:
+        files = files.join(rejections.select("object_key", "reason"), "object_key", "left")
+    status = F.when(~is_json_key(), "skipped").when(F.col("reason").isNull(), "read").otherwise("rejected")
+    return files.withColumn("status", status)
+
+
+def reconciled(supplies: DataFrame, silver: DataFrame) -> DataFrame:
+    """Compare the ``silver_rows`` that each file should supply with the ``stored_rows`` that name it as their source.
+
+    The file's own status becomes its ``outcome``, which is null for a source that bronze does not have.
+    """
+    stored = silver.groupBy(F.col("source_file").alias("object_key")).agg(F.count("*").alias("stored_rows"))
+    both = supplies.withColumnRenamed("status", "outcome").join(stored, "object_key", "full").fillna(0)
+    status = F.when(F.col("silver_rows") == F.col("stored_rows"), "agrees").otherwise("differs")
+    return both.withColumns({"source": key_source(), "status": status})
 
 
 def inventory(documents: DataFrame) -> DataFrame:

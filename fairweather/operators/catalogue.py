@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.execution import evaluate_once
+from fairweather.functions import quoted
 from fairweather.functions.keys import city_slug
 from fairweather.functions.numbers import plain_double, plain_integer
 from fairweather.functions.payloads import csv_fields, csv_records
@@ -23,14 +24,26 @@ def parse_catalogue_files(files: DataFrame) -> DataFrame:
 
 def typed_cities(text: DataFrame) -> DataFrame:
     """Give catalogue text its types. A value that is no plain number becomes null and its row stays."""
-    return text.withColumns(
-        {
-            "city_id": plain_integer("city_id"),
-            "lat": plain_double("lat"),
-            "lng": plain_double("lng"),
-            "population": plain_integer("population", zero_fraction=True),
-        }
-    )
+    numbers = {
+        "city_id": plain_integer("city_id"),
+        "lat": plain_double("lat"),
+        "lng": plain_double("lng"),
+        "population": plain_integer("population", zero_fraction=True),
+    }
+    return text.withColumns({name: number for name, number in numbers.items() if name in text.columns})
+
+
+def complete_cities(rows: DataFrame) -> DataFrame:
+    """The catalogue's own columns in their order and types, followed by any others.
+
+    A missing ``admin_name`` is null. A row without a ``city_id`` gets a hash of its values, so that ties are always
+    broken the same way.
+    """
+    optional = {name: F.lit(None).cast(CITY_COLUMNS[name]) for name in ("city_id", "admin_name")}
+    filled = rows.withColumns({name: null for name, null in optional.items() if name not in rows.columns})
+    own = [F.col(name).cast(data_type) for name, data_type in CITY_COLUMNS.items()]
+    typed = filled.select(*own, *map(quoted, rows.drop(*CITY_COLUMNS).columns))
+    return typed.withColumn("city_id", F.coalesce("city_id", F.xxhash64(*CITY_COLUMNS)))
 
 
 def top_cities(catalogue: DataFrame, n: int = SELECTED_CITIES) -> DataFrame:
@@ -85,15 +98,18 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 
 def apply_revisions(catalogue: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Replace or add whole rows by city_id. ``change`` is inserted, updated or kept."""
-
-    def as_struct(cities: DataFrame, name: str) -> DataFrame:
-        return cities.select("city_id", F.struct(*CITY_COLUMNS).alias(name))
+    """Replace or add whole rows by city_id. ``change`` is inserted, updated or kept.
 
-    old, new = F.col("old"), F.col("new")
+    Revisions say nothing about any further columns of the catalogue, so those keep their values.
+    """
+    further = list(map(quoted, catalogue.drop(*CITY_COLUMNS, "change").columns))
+    old, new = F.col("_old"), F.col("_new")
     change = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("kept")
-    both = as_struct(catalogue, "old").join(as_struct(revisions, "new"), "city_id", "full")
-    return both.select(F.coalesce(new, old).alias("row"), change.alias("change")).select("row.*", "change")
+    both = catalogue.select("city_id", F.struct(*CITY_COLUMNS).alias("_old"), *further).join(
+        revisions.select("city_id", F.struct(*CITY_COLUMNS).alias("_new")), "city_id", "full"
+    )
+    values = [F.coalesce(new, old)[name].alias(name) for name in CITY_COLUMNS]
+    return both.select(*values, change.alias("change"), *further)
 
 
 def selection_changes(before: DataFrame, after: DataFrame, n: int = SELECTED_CITIES) -> DataFrame:

@@ -10,6 +10,7 @@ from fairweather.execution import materialize_measuring
 
 MAX_FILTER_VALUES = 1000
 MAX_BROADCAST_BYTES = 32 * 2**20
+ROWS_PER_SALT = 500_000
 
 # What a value takes up in a broadcast table, apart from its text.
 BYTES_PER_VALUE = 16
@@ -50,6 +51,19 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return stored.hint(strategy)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], matches: str, row_id: str) -> DataFrame:
+    """Inner join with a materialized lookup that says in column ``matches`` how many rows each of its own will meet.
+
+    Adaptive execution sees how much goes into a join, but not how much comes out. So the rows of a key with a large
+    result are dealt out by their ``row_id`` beforehand, and its lookup rows are repeated for each share.
+    """
+    shares = lookup.groupBy(*keys).agg(F.ceil(F.sum(matches) / ROWS_PER_SALT).alias("_salts"))
+    hot, salts = broadcast_if_small(shares.filter("_salts > 1")), F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(row_id, salts))
+    repeated = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated.hint("merge"), [*keys, "_salt"]).drop("_salts", "_salt")
+
+
 def narrow_to(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """Drop at the scan the rows that a later join with the one-column table ``wanted`` would drop anyway.
 

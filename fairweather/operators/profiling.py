@@ -4,12 +4,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from fairweather.execution import materialize
+from fairweather.functions import quoted
 from fairweather.operators.joins import union_all
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+STATISTICS = ("mean_value", "std_dev", "min_value", *QUARTILES, "max_value")
 
 _COLUMN = ["table_name", "column_name"]
 
@@ -50,13 +52,52 @@ def describe_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
     return columns.join(_describe_frequencies(frequencies), _COLUMN, "left").fillna({"value_count": 0})
 
 
+def describe_columns(tables: Mapping[str, DataFrame], identifiers: Sequence[str] = ()) -> DataFrame:
+    """One row per column of the named tables, even of an empty one.
+
+    It has the ``value_count``, the figures of ``repeated_values`` unless the column is a floating-point one, and
+    those of ``describe_numeric`` if it holds numbers other than ``identifiers``.
+    """
+
+    def measures(table: DataFrame) -> list[Column]:
+        numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+        return [quoted(name) for name in numeric if name not in identifiers]
+
+    counts = union_all(labelled(_value_tallies(table), table_name=name) for name, table in tables.items())
+    numbers = {name: table.select(*measures(table)) for name, table in tables.items() if measures(table)}
+    if not numbers:
+        return counts.withColumns(dict.fromkeys(STATISTICS, F.lit(None).cast("double")))
+    return counts.join(describe_numeric(numbers).drop("value_count"), _COLUMN, "left")
+
+
+def _value_tallies(table: DataFrame) -> DataFrame:
+    inexact = [field.name for field in table.schema if isinstance(field.dataType, (FloatType, DoubleType))]
+
+    def entry(name: str) -> Column:
+        value = F.when(quoted(name).isNotNull(), "") if name in inexact else quoted(name).cast("string")
+        return F.struct(F.lit(name).alias("column_name"), value.alias("value"))
+
+    values = table.select(F.inline(F.array(*map(entry, table.columns)))).groupBy("column_name", "value").count()
+    is_exact = ~F.col("column_name").isin(inexact)
+    return (
+        values.unionByName(_column_names(table), allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            _total("count").alias("row_count"),
+            F.sum(F.when(F.col("value").isNull(), 0).otherwise(F.col("count"))).alias("value_count"),
+            F.when(is_exact, F.count("value")).alias("distinct_count"),
+            F.when(is_exact, _total("count") - F.count("count")).alias("duplicate_count"),
+        )
+    )
+
+
 def _column_names(table: DataFrame) -> DataFrame:
     return table.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("column_name"))
 
 
 def _frequencies(table: DataFrame) -> DataFrame:
-    numbers = table.select(*[table[name].cast("double") for name in table.columns])
-    values = numbers.unpivot([], table.columns, "column_name", "value").dropna(subset="value")
+    numbers = table.select(*[quoted(name).cast("double") for name in table.columns])
+    values = numbers.unpivot([], None, "column_name", "value").dropna(subset="value")
     return values.groupBy("column_name", "value").agg(F.count("*").alias("frequency"))
 
 

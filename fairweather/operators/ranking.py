@@ -29,8 +29,9 @@ def best_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return top_per_group(rows, keys, order, 1).drop("position")
 
 
-def top_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
-    """The first ``n`` rows of the table, after their ``position`` from 1. Only those rows are numbered."""
+def top_rows(rows: DataFrame, order: Sequence[str] = (), n: int = 30) -> DataFrame:
+    """The first ``n`` rows, or any ``n`` without an order, after their ``position`` from 1. Only they are numbered."""
     ordering = sort_order(order)
-    first = rows.orderBy(*ordering).limit(n)
-    return first.select(F.row_number().over(Window.orderBy(*ordering)).alias("position"), "*")
+    first = (rows.orderBy(*ordering) if ordering else rows).limit(n)
+    position = F.row_number().over(Window.orderBy(*ordering or [F.lit(0)]))
+    return first.select(position.alias("position"), "*")

@@ -9,6 +9,8 @@ from fairweather.functions.tags import tag_set
 from fairweather.operators.profiling import QUARTILES
 from fairweather.schemas import MEASURES
 
+SKETCH_GROUPS = 1000
+
 
 def weather_quartiles(hourly: DataFrame, rank_error: float = 0.005) -> DataFrame:
     """Quartiles per city and measure: values that occur, off in rank by at most ``rank_error`` of their number."""
@@ -46,14 +48,20 @@ def distinct_per_tag(features: DataFrame, precision_bits: int = 14) -> DataFrame
 def frequent_names(places: DataFrame, share: float = 0.001) -> DataFrame:
     """The names on at least ``share`` of the named rows, and none on less than half that share.
 
-    Each task keeps one frequent-items sketch of fixed size, and only the sketches are merged. A count is
-    too high by less than a quarter of the share.
+    Each task keeps one frequent-items sketch of fixed size, and only the sketches are merged: first within
+    ``SKETCH_GROUPS`` groups of tasks, then across them. A count is too high by less than a quarter of the share.
     """
     # A sketch that tracks m items errs by at most 3.5 / m of the rows.
     tracked, reportable = math.ceil(16 / share), math.ceil(2 / share)
-    sketch = places.filter(F.col("name") != "").agg(
+    named = places.filter(F.col("name") != "").withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+    groups = named.groupBy("group").agg(
         F.count("*").alias("named_rows"),
-        F.call_function("approx_top_k", F.col("name"), F.lit(reportable), F.lit(tracked)).alias("items"),
+        F.call_function("approx_top_k_accumulate", F.col("name"), F.lit(tracked)).alias("sketch"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    sketch = groups.agg(
+        F.sum("named_rows").alias("named_rows"),
+        F.call_function("approx_top_k_estimate", merged, F.lit(reportable)).alias("items"),
     )
     items = sketch.select("named_rows", F.inline("items").alias("name", "approx_count"))
     return items.filter(F.col("approx_count") >= 0.75 * share * F.col("named_rows")).drop("named_rows")

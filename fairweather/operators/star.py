@@ -3,13 +3,13 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.functions.dates import date_of
 from fairweather.functions.geo import valid_coordinates
 from fairweather.functions.keys import city_slug
-from fairweather.functions.numbers import weighted_mean
+from fairweather.functions.numbers import weighted_mean, without_noise
 from fairweather.functions.weather import is_pleasant
 from fairweather.operators.catalogue import cities_by_slug, city_centres, named_cities
 from fairweather.operators.joins import lookup_join, union_all
@@ -32,6 +32,27 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return sizes.agg(F.sum("row_count").alias("row_count"), F.count("city").alias("city_count"))
 
 
+def city_totals(tables: Mapping[str, DataFrame], summed: Mapping[str, str]) -> DataFrame:
+    """Per named table and city, the number of ``rows`` and the ``total`` of that table's ``summed`` column."""
+    values = union_all(
+        labelled(table.select("city", F.col(summed[name]).cast("double").alias("value")), table_name=name)
+        for name, table in tables.items()
+    )
+    totals = F.count("*").alias("rows"), without_noise(F.sum("value")).alias("total")
+    return values.groupBy("table_name", "city").agg(*totals)
+
+
+def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two results of ``city_totals`` side by side. A city that one of them lacks has 0 rows and no total there."""
+    both = labelled(before, moment="before").union(labelled(after, moment="after"))
+
+    def value(name: str, moment: str) -> Column:
+        return F.max(F.when(F.col("moment") == moment, F.col(name))).alias(f"{name}_{moment}")
+
+    values = [value(name, moment) for name in ("rows", "total") for moment in ("before", "after")]
+    return both.groupBy("table_name", "city").agg(*values).fillna({"rows_before": 0, "rows_after": 0})
+
+
 def join_coverage(dimension: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
     """Per fact, its rows and cities, and how many of each have the slug of a city in the dimension."""
     slugs = dimension.select(city_slug("city").alias("city"), F.lit(True).alias("joins")).distinct()

@@ -5,19 +5,20 @@ rolled up alone, and one load wins the whole day: the last in the order of file
 backfill ahead of a monthly load.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairweather.functions.dates import calendar_parts, date_of
 from fairweather.functions.numbers import seconds_to_hours, weighted_mean
-from fairweather.operators.joins import broadcast_if_small
+from fairweather.operators.joins import materialize_for_join, salted_join
 from fairweather.operators.ranking import best_per_group
 from fairweather.schemas import DAILY_MEASURES, MEASURES
 
 DAY = ("city", "date")
 HOURS_PER_DAY = 24
+HOURS_PER_SLICE = 10_000
 
 
 def daily_per_load(hourly: DataFrame, *extra: Column, carry: Sequence[str] = ()) -> DataFrame:
@@ -63,11 +64,11 @@ def last_load_wins(days: DataFrame) -> DataFrame:
     return best_per_group(days, DAY, ["-source_file"])
 
 
-def as_silver(days: DataFrame) -> DataFrame:
+def as_silver(days: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Days in the columns of the silver table, which add calendar parts and sunshine in hours."""
     sunshine_hours = seconds_to_hours("daily_sunshine_seconds").alias("daily_sunshine_hours")
     dated = days.withColumns(calendar_parts("date"))
-    return dated.select(*DAY, "month", "month_year", *DAILY_MEASURES, sunshine_hours, "source_file")
+    return dated.select(*DAY, "month", "month_year", *DAILY_MEASURES, sunshine_hours, "source_file", *carry)
 
 
 def silver_days(days_per_load: DataFrame) -> DataFrame:
@@ -81,28 +82,33 @@ def daily_weather(hourly: DataFrame) -> DataFrame:
 
 
 def winning_loads(hourly: DataFrame) -> DataFrame:
-    """The source_file that counts for each city and date."""
+    """The source_file that counts for each city and date, with its ``hour_count``."""
     # Grouping by the file first reduces the hours in a hash table; a maximum of text would sort them all.
-    return last_load_wins(hourly.select("city", date_of("ts").alias("date"), "source_file").distinct())
+    load_days = hourly.groupBy("city", date_of("ts").alias("date"), "source_file")
+    return last_load_wins(load_days.agg(F.count("*").alias("hour_count")))
 
 
 def hours_of(hourly: DataFrame, load_days: DataFrame) -> DataFrame:
-    """The hourly rows of each distinct (city, date, source_file, ...) row of ``load_days``, with its other columns.
+    """The hourly rows of each distinct row of ``load_days``, which is one of ``winning_loads`` with further columns.
 
     The days of a month travel as the bits of one number. That shrinks the lookup up to 31 times, so that the
-    hours need no shuffle until it is very large.
+    hours need no shuffle until it is very large. Where a load's month has over ``HOURS_PER_SLICE`` rows, ``slice``
+    divides them into shares of about that size; elsewhere it is null.
     """
-    load_months = load_days.groupBy(*load_days.drop("date").columns, F.trunc("date", "month").alias("_month")).agg(
-        F.expr("bit_or(shiftleft(1L, day(date)))").alias("_days")
+    months = load_days.groupBy(*load_days.drop("date", "hour_count").columns, F.trunc("date", "month").alias("_month"))
+    load_months, strategy = materialize_for_join(
+        months.agg(F.expr("bit_or(shiftleft(1L, day(date)))").alias("_days"), F.sum("hour_count").alias("_hours"))
     )
-    in_months = hourly.withColumn("_month", F.trunc(date_of("ts"), "month"))
-    candidates = in_months.join(broadcast_if_small(load_months), ["city", "source_file", "_month"])
-    return candidates.filter("bit_get(_days, day(ts)) = 1").drop("_month", "_days")
-
-
-def winning_hours(hourly: DataFrame) -> DataFrame:
-    """The hourly rows of each day's winning load, repeats included."""
-    return hours_of(hourly, winning_loads(hourly))
+    # A scan numbers its rows alike every time, and nothing else tells the copies of one row apart.
+    in_months = hourly.withColumns({"_month": F.trunc(date_of("ts"), "month"), "_row": F.monotonically_increasing_id()})
+    load_month = ["city", "source_file", "_month"]
+    if strategy == "broadcast":
+        candidates = in_months.join(F.broadcast(load_months), load_month)
+    else:
+        candidates = salted_join(in_months, load_months, load_month, matches="_hours", row_id="_row")
+    slices = F.ceil(F.col("_hours") / HOURS_PER_SLICE)
+    sliced = candidates.withColumn("slice", F.when(slices > 1, F.pmod(F.xxhash64("_row"), slices)))
+    return sliced.filter("bit_get(_days, day(ts)) = 1").drop("_month", "_days", "_hours", "_row")
 
 
 def hours_present() -> Column:
@@ -110,21 +116,26 @@ def hours_present() -> Column:
     return F.expr("bit_or(shiftleft(1, hour(ts)))").alias("hours_present")
 
 
-def day_courses(hourly: DataFrame, **readings: Column) -> DataFrame:
-    """Per city and date, the winning load's ``hours_present`` and each reading as an array of 24 hourly means.
+def hourly_totals(hourly: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+    """Per city and date, the winning load's ``hours_present`` and each named SQL aggregate as an array of 24 hours.
 
     Whole days are put together before the shuffle, so it moves one row per day instead of one per hour.
     """
-    hours = hourly.withColumns({"date": date_of("ts"), "hour": F.hour("ts"), **readings})
 
     def course(name: str) -> Column:
-        means = ", ".join(f"avg({name}) FILTER (WHERE hour = {hour})" for hour in range(HOURS_PER_DAY))
-        return F.expr(f"array({means})").alias(name)
+        values = ", ".join(f"{aggregates[name]} FILTER (WHERE hour = {hour})" for hour in range(HOURS_PER_DAY))
+        return F.expr(f"array({values})").alias(name)
 
-    days = hours.groupBy(*DAY, "source_file").agg(hours_present(), *map(course, readings))
+    hours = hourly.withColumns({"date": date_of("ts"), "hour": F.hour("ts")})
+    days = hours.groupBy(*DAY, "source_file").agg(hours_present(), *map(course, aggregates))
     return last_load_wins(days).drop("source_file")
 
 
+def day_courses(hourly: DataFrame, **readings: Column) -> DataFrame:
+    """``hourly_totals`` with the mean of each reading."""
+    return hourly_totals(hourly.withColumns(readings), {name: f"avg({name})" for name in readings})
+
+
 def timed_days_per_load(hourly: DataFrame) -> DataFrame:
     """``daily_per_load`` with ``load_time``, the moment at which the last row of the whole load arrived."""
     days = daily_per_load(hourly, F.max("loaded_at").alias("load_time"))

@@ -1,15 +1,15 @@
 """Raw weather documents: validating, flattening, summarising and assembling them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairweather.execution import evaluate_once
+from fairweather.execution import evaluate_once, materialize
 from fairweather.functions.dates import calendar_parts, date_of, format_minute, parse_minute
 from fairweather.functions.keys import key_file_name
 from fairweather.functions.payloads import json_object, json_text, member_names
-from fairweather.operators.bronze import json_documents
+from fairweather.operators.bronze import file_outcomes, json_documents
 from fairweather.operators.weather_days import daily_per_load, last_load_wins
-from fairweather.schemas import MEASURES, WEATHER_BODY, struct_of
+from fairweather.schemas import DAILY_MEASURES, MEASURES, WEATHER_BODY, struct_of
 
 # The units in which the weather source reports each hourly field.
 HOURLY_UNITS = {"time": "iso8601", "temperature_2m": "°C", "rain": "mm", "uv_index": "", "sunshine_duration": "s"}
@@ -59,16 +59,15 @@ def located_hours(documents: DataFrame) -> DataFrame:
     )
 
 
-def digest(documents: DataFrame) -> DataFrame:
-    """All that silver needs from the documents, so that they are parsed once.
+def digest(documents: DataFrame, **details: Column) -> DataFrame:
+    """All that silver needs from the documents, and any ``details`` of each, so that they are parsed once.
 
     An accepted document gives its days and a rejected one a single row with the ``reason``. The key is in
     ``source_file``. Take the two apart with ``accepted_days`` and ``rejections``.
     """
-    hours = validate(documents).select(
-        "city", F.col("object_key").alias("source_file"), "reason", F.inline_outer(_accepted_hours())
-    )
-    return daily_per_load(hours, carry=["reason"])
+    described = validate(documents).withColumns({"source_file": F.col("object_key"), **details})
+    hours = described.select("city", "source_file", "reason", *details, F.inline_outer(_accepted_hours()))
+    return daily_per_load(hours, carry=["reason", *details])
 
 
 def accepted_days(digested: DataFrame) -> DataFrame:
@@ -81,15 +80,28 @@ def rejections(digested: DataFrame) -> DataFrame:
     return digested.dropna(subset="reason").select(F.col("source_file").alias("object_key"), "city", "reason")
 
 
-def _declared_units(documents: DataFrame) -> DataFrame:
-    content = json_object("body", struct_of(hourly_units=WEATHER_BODY["hourly_units"].dataType))
-    entry = F.explode(content["hourly_units"]).alias("field", "unit")
-    return json_documents(documents).select("object_key", "city", entry)
+def _day_counts(documents: DataFrame, **details: Column) -> DataFrame:
+    """Each ``.json`` document's reason and details, the ``days`` that it holds and the ``silver_days`` that it wins."""
+    digested = materialize(digest(documents, **details).drop(*DAILY_MEASURES))
+    held = digested.groupBy("source_file", "city", "reason", *details).agg(F.count("date").alias("days"))
+    won = last_load_wins(accepted_days(digested)).groupBy("source_file").agg(F.count("*").alias("silver_days"))
+    counted = held.join(won, "source_file", "left").fillna({"silver_days": 0})
+    return counted.withColumnRenamed("source_file", "object_key")
+
+
+def supplies(documents: DataFrame) -> DataFrame:
+    """``file_outcomes`` with the hours that each file holds, the days that it wins in silver and those it loses."""
+    counts = _day_counts(documents, input_rows=F.when(F.col("reason").isNull(), F.size("times").cast("bigint")))
+    lost = (F.col("days") - F.col("silver_days")).alias("superseded_rows")
+    rows = counts.select("object_key", "input_rows", F.col("silver_days").alias("silver_rows"), lost)
+    return file_outcomes(documents, counts).join(rows, "object_key", "left")
 
 
 def units(documents: DataFrame) -> DataFrame:
     """Every distinct (field, unit) that a well-formed document declares. An empty unit is null."""
-    return _declared_units(documents).select("field", F.nullif("unit", F.lit("")).alias("unit")).distinct()
+    content = json_object("body", struct_of(hourly_units=WEATHER_BODY["hourly_units"].dataType))
+    declared = json_documents(documents).select(F.explode(content["hourly_units"]).alias("field", "unit"))
+    return declared.select("field", F.nullif("unit", F.lit("")).alias("unit")).distinct()
 
 
 def unit_conflicts(documents: DataFrame) -> DataFrame:
@@ -98,10 +110,10 @@ def unit_conflicts(documents: DataFrame) -> DataFrame:
     Silver converts nothing, so such days put degrees Fahrenheit, say, into facts that are named Celsius.
     """
     expected = F.create_map(*[F.lit(text) for entry in HOURLY_UNITS.items() for text in entry])
-    declared = _declared_units(documents).withColumn("expected_unit", expected[F.col("field")])
-    winners = last_load_wins(accepted_days(digest(documents)))
-    supplied = winners.groupBy(F.col("source_file").alias("object_key")).agg(F.count("*").alias("silver_days"))
-    return declared.filter("unit != expected_unit").join(supplied, "object_key", "left").fillna({"silver_days": 0})
+    unexpected = F.filter(F.map_entries("hourly_units"), lambda entry: entry["value"] != expected[entry["key"]])
+    conflicts = _day_counts(documents, unexpected=unexpected).select("*", F.inline("unexpected").alias("field", "unit"))
+    expected_unit = expected[F.col("field")].alias("expected_unit")
+    return conflicts.select("object_key", "city", "field", "unit", expected_unit, "silver_days")
 
 
 def summarise(documents: DataFrame) -> DataFrame:
@@ -121,31 +133,39 @@ def summarise(documents: DataFrame) -> DataFrame:
 
 
 def assemble(hours: DataFrame, places: DataFrame) -> DataFrame:
-    """One document per object_key of ``hours``, at its (object_key, latitude, longitude) in ``places``.
+    """The document of each object_key of ``hours``, at its (object_key, latitude, longitude) in ``places``.
 
-    Besides ``body``, a row has the document's ``hours``, ``first_ts`` and ``last_ts``. The hours are sorted
-    and turned into arrays month by month, on many tasks. A document is one value, so its own task has to
-    join these pieces, but it holds no more than it writes.
+    A document comes as consecutive rows, each a numbered ``piece`` of its ``body``: one array's values for one day or,
+    where the hours have a ``slice``, for one hour and slice. Many tasks render these, and the document's own task only
+    sorts them. Its last row has its ``hours``, ``first_ts`` and ``last_ts``.
     """
-    fields = ("time", *MEASURES)
-    months = hours.groupBy("object_key", F.trunc(date_of("ts"), "month").alias("month")).agg(
-        F.sort_array(F.collect_list(F.struct("ts", *MEASURES))).alias("series"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+    start = F.when(F.col("slice").isNull(), date_of("ts").cast("timestamp_ntz")).otherwise(F.col("ts"))
+    stretches = hours.groupBy("object_key", start.alias("start"), "slice").agg(
+        F.sort_array(F.collect_list(F.struct("ts", *MEASURES))).alias("series")
     )
-    times = F.transform("series.ts", lambda ts: format_minute(ts)).alias("time")
-    piece = F.struct("month", times, *[F.col(f"series.{name}").alias(name) for name in MEASURES])
-    documents = months.groupBy("object_key").agg(
-        F.sort_array(F.collect_list(piece)).alias("pieces"),
-        F.sum(F.size("series")).alias("hours"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
+    arrays = [F.transform("series.ts", lambda ts: format_minute(ts)), *[F.col(f"series.{name}") for name in MEASURES]]
+    rendered = stretches.select(
+        "object_key",
+        "start",
+        "slice",
+        F.size("series").alias("hours"),
+        F.array_min("series.ts").alias("first_ts"),
+        F.array_max("series.ts").alias("last_ts"),
+        F.posexplode(F.array(*[F.btrim(json_text(values), F.lit("[]")) for values in arrays])).alias("array", "values"),
     )
-    body = F.struct(
-        "latitude",
-        "longitude",
-        F.struct(*[F.lit(HOURLY_UNITS[name]).alias(name) for name in fields]).alias("hourly_units"),
-        F.struct(*[F.flatten(f"pieces.{name}").alias(name) for name in fields]).alias("hourly"),
+
+    units_member = F.struct(*[F.lit(unit).alias(name) for name, unit in HOURLY_UNITS.items()]).alias("hourly_units")
+    header = F.regexp_replace(json_text(F.struct("latitude", "longitude", units_member)), r"}\z", ',"hourly":{"time":[')
+    openings = F.array(header, *[F.lit(f'],"{name}":[') for name in MEASURES])
+    in_order = Window.partitionBy("object_key").orderBy("array", "start", "slice")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.when(F.lag("array").over(in_order) == F.col("array"), ",").otherwise(openings[F.col("array")])
+    after = F.when(F.lead("array").over(in_order).isNull(), "]}}")
+    return rendered.join(places.select("object_key", "latitude", "longitude"), "object_key", "left").select(
+        "object_key",
+        F.row_number().over(in_order).alias("piece"),
+        F.concat_ws("", before, "values", after).alias("body"),
+        F.sum(F.when(F.col("array") == 0, F.col("hours"))).over(so_far).alias("hours"),
+        F.min("first_ts").over(so_far).alias("first_ts"),
+        F.max("last_ts").over(so_far).alias("last_ts"),
     )
-    located = documents.join(places.select("object_key", "latitude", "longitude"), "object_key", "left")
-    return located.select("object_key", json_text(body).alias("body"), "hours", "first_ts", "last_ts")

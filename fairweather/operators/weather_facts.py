@@ -11,7 +11,7 @@ from fairweather.functions.numbers import weighted_mean, without_noise
 from fairweather.functions.weather import plausible
 from fairweather.operators.geocoding import best_places
 from fairweather.operators.ranking import best_per_group
-from fairweather.operators.weather_days import DAY, add_partial_days, daily_weather, partial_days
+from fairweather.operators.weather_days import DAY, add_partial_days, as_silver, daily_per_load, partial_days
 from fairweather.schemas import FACT_MEASURES, MEASURES
 
 TRAILING_YEARS = 3
@@ -104,13 +104,19 @@ def monthly_anomalies(days: DataFrame, as_of: date) -> DataFrame:
 
 def impossible_value_impact(hourly: DataFrame, as_of: date) -> DataFrame:
     """Each value of the monthly fact that would be different without the impossible readings, in both versions."""
-
-    def values(hours: DataFrame, name: str) -> DataFrame:
-        fact = monthly_fact(daily_weather(hours), as_of)
-        return fact.unpivot(["city", "month_year"], list(FACT_MEASURES), "measure", name)
-
-    possible = hourly.withColumns({measure: plausible(measure) for measure in MEASURES})
-    both = values(hourly, "published_value").join(values(possible, "cleaned_value"), ["city", "month_year", "measure"])
+    raw = F.struct(F.lit(False).alias("cleaned"), *MEASURES)
+    possible = F.struct(F.lit(True).alias("cleaned"), *[plausible(measure).alias(measure) for measure in MEASURES])
+    versions = hourly.select("city", "source_file", "ts", F.inline(F.array(raw, possible)))
+    days = best_per_group(daily_per_load(versions, carry=["cleaned"]), [*DAY, "cleaned"], ["-source_file"])
+    silver = trailing_years(as_silver(days, carry=["cleaned"]), as_of)
+
+    month = ["city", "month_year"]
+    facts = silver.groupBy(*month, "cleaned").agg(*_fact_measures())
+    values = facts.unpivot([*month, "cleaned"], list(FACT_MEASURES), "measure", "value")
+    both = values.groupBy(*month, "measure").agg(
+        F.max(F.when(~F.col("cleaned"), F.col("value"))).alias("published_value"),
+        F.max(F.when(F.col("cleaned"), F.col("value"))).alias("cleaned_value"),
+    )
     published, cleaned = F.col("published_value"), F.col("cleaned_value")
     return both.filter(F.coalesce(without_noise(published - cleaned) != 0, published.isNotNull()))
 

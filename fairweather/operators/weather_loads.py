@@ -9,6 +9,7 @@ from fairweather.functions.dates import date_of, month_number, previous_month
 from fairweather.functions.keys import WEATHER, backfill_label, city_slug, monthly_label, object_key
 from fairweather.operators.joins import lookup_join, narrow_to
 from fairweather.operators.weather_days import hours_of, winning_loads
+from fairweather.operators.weather_quality import missing_ranges
 from fairweather.schemas import MEASURES
 
 HISTORY_START = date(2023, 6, 1)
@@ -25,6 +26,13 @@ def plan_backfill(cities: DataFrame, start: date, end: date) -> DataFrame:
     return _planned(cities.select("city").dropna(), F.lit(True), F.lit(start), F.lit(end)).distinct()
 
 
+def plan_gaps(cities: DataFrame, days: DataFrame, start: date, end: date) -> DataFrame:
+    """A backfill for each run of dates from ``start`` to ``end`` that ``days`` lacks for one of the named cities."""
+    slugs = cities.select(city_slug("city").alias("city")).dropna().distinct()
+    present = slugs.join(narrow_to(days, F.col("city"), slugs), "city", "left").withColumnRenamed("date", "ts")
+    return missing_ranges(present, start, end).withColumn("object_key", object_key(WEATHER, "city", "label"))
+
+
 def plan_previous_month(cities: DataFrame, run_date: date) -> DataFrame:
     """Like ``plan_backfill``, for the last complete month before ``run_date``."""
     return _planned(cities.select("city").dropna(), F.lit(False), *previous_month(F.lit(run_date))).distinct()
@@ -48,21 +56,33 @@ def mark_landed(loads: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def extract_periods(hourly: DataFrame, loads: DataFrame, key: str) -> DataFrame:
-    """(key, city, ts, measures) for every winning hour in each load's period, both end days included.
+    """(key, city, ts, measures, slice) for every winning hour in each load's period, both end days included.
 
-    Periods meet days month by month, so a much requested city does not compare each of its requests
-    with its whole history. The hours join last, by equality alone.
+    The loads are read several times, so costly ones should be materialized. The hours join last, by equality alone.
     """
+    hourly = _within_scope(hourly, loads)
+    days = _in_periods(winning_loads(hourly), loads, key)
+    hours = hours_of(hourly, days.select(key, "city", "date", "source_file", "hour_count"))
+    return hours.select(key, "city", "ts", *MEASURES, "slice")
+
+
+def count_days(loads: DataFrame, days: DataFrame) -> DataFrame:
+    """The loads, one per object_key, with as ``filled_days`` the (city, date) rows that lie in their periods."""
+    held = _in_periods(days, loads, "object_key").groupBy("object_key").agg(F.count("*").alias("filled_days"))
+    return loads.join(held, "object_key", "left").fillna({"filled_days": 0})
+
+
+def _in_periods(days: DataFrame, loads: DataFrame, key: str) -> DataFrame:
+    """Periods meet days month by month, so a much requested city does not compare each request with its history."""
     months = F.sequence(month_number("start_date"), month_number("end_date"))
     wanted = loads.filter("start_date <= end_date").select(
         key, "city", "start_date", "end_date", F.explode(months).alias("month")
     )
-    available = winning_loads(hourly).withColumn("month", month_number("date"))
-    days = wanted.join(available, ["city", "month"]).filter("date BETWEEN start_date AND end_date")
-    return hours_of(hourly, days.select(key, "city", "date", "source_file")).select(key, "city", "ts", *MEASURES)
+    meetings = wanted.join(days.withColumn("month", month_number("date")), ["city", "month"])
+    return meetings.filter("date BETWEEN start_date AND end_date")
 
 
-def within_scope(hourly: DataFrame, loads: DataFrame) -> DataFrame:
-    """Limit the scan of ``hourly`` to the overall period of some materialized loads and, if few, to their cities."""
+def _within_scope(hourly: DataFrame, loads: DataFrame) -> DataFrame:
+    """Limit the scan of ``hourly`` to the overall period of the loads and, if few, to their cities."""
     first, last = loads.agg(F.min("start_date"), F.max("end_date")).first()
     return narrow_to(hourly.filter(date_of("ts").between(first, last)), F.col("city"), loads.select("city"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fairweather.functions.dates import at_hour, date_of, years_before
 from fairweather.functions.numbers import without_noise
 from fairweather.functions.weather import is_dry, plausible
-from fairweather.operators.weather_days import HOURS_PER_DAY, daily_per_load, day_courses, last_load_wins, winning_hours
+from fairweather.operators.weather_days import HOURS_PER_DAY, daily_per_load, day_courses, hourly_totals, last_load_wins
 from fairweather.operators.weather_facts import TRAILING_YEARS
 
 
@@ -52,15 +52,24 @@ def dry_spells(hourly: DataFrame, min_days: int = 3) -> DataFrame:
 
 
 def hour_of_day_profile(hourly: DataFrame, as_of: date, years: int = TRAILING_YEARS) -> DataFrame:
-    """The mean course of a day per city and calendar month, over the trailing years."""
-    hours = winning_hours(hourly.filter(date_of("ts") >= years_before(as_of, years)))
-    return hours.groupBy("city", F.month("ts").alias("month"), F.hour("ts").alias("hour")).agg(
-        F.count("*").alias("row_count"),
-        F.avg("temperature_2m").alias("avg_temperature"),
-        F.avg("uv_index").alias("avg_uv_index"),
-        F.avg("sunshine_duration").alias("avg_sunshine_seconds"),
-        F.avg((F.col("rain") > 0).cast("double")).alias("wet_share"),
-    )
+    """The mean course of a day per city and calendar month, over the trailing years.
+
+    Each load's day becomes one row of hourly sums and counts before the shuffle, and the winning rows are added up.
+    """
+    readings = {
+        "avg_temperature": F.col("temperature_2m"),
+        "avg_uv_index": F.col("uv_index"),
+        "avg_sunshine_seconds": F.col("sunshine_duration"),
+        "wet_share": (F.col("rain") > 0).cast("double"),
+    }
+    totals = {"row_count": "count(*)"}
+    totals |= {f"{total}_{name}": f"{total}({name})" for name in readings for total in ("sum", "count")}
+    recent = hourly.filter(date_of("ts") >= years_before(as_of, years)).withColumns(readings)
+    days = hourly_totals(recent, totals)
+    hours = days.select("city", F.month("date").alias("month"), F.posexplode(F.arrays_zip(*totals)).alias("hour", "of"))
+    means = [F.try_divide(F.sum(f"of.sum_{name}"), F.sum(f"of.count_{name}")).alias(name) for name in readings]
+    by_hour = hours.filter("of.row_count > 0").groupBy("city", "month", "hour")
+    return by_hour.agg(F.sum("of.row_count").alias("row_count"), *means)
 
 
 def fill_short_gaps(hourly: DataFrame, max_hours: int = 6) -> DataFrame:

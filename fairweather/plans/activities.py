@@ -9,17 +9,18 @@ from fairweather.execution import materialize
 from fairweather.functions.geo import valid_coordinates
 from fairweather.functions.keys import ACTIVITIES, city_slug, object_key
 from fairweather.operators import activity_documents, attractions, entity_resolution
-from fairweather.operators.bronze import skipped_files
+from fairweather.operators.bronze import file_outcomes
 from fairweather.operators.catalogue import MOST_POPULOUS, named_cities
 from fairweather.operators.joins import lookup_join
 from fairweather.operators.places import SEARCH_LIMIT, SEARCH_MIN_RATE, SEARCH_RADIUS_M, search_around_cities
 from fairweather.operators.profiling import require_unique
 from fairweather.operators.ranking import best_per_group
-from fairweather.plans.reporting import side_by_side, store_outcomes
+from fairweather.plans.reporting import record_files, side_by_side, store_outcomes
 from fairweather.sources import tables
 from fairweather.sources.warehouse import Report, Warehouse
 
-LOAD_STATUSES = ("no_name", "no_coordinates", "same_slug", "already_landed", "landed")
+LOAD_STATUSES = ("no_name", "no_coordinates", "same_slug", "already_landed", "unstorable", "landed")
+ACTIVITY_FACTS = (tables.ATTRACTIONS, tables.ACTIVITIES_BY_CATEGORY, tables.ACTIVITY_COUNTS)
 
 
 def land(
@@ -39,56 +40,57 @@ def land(
     def fetch(missing: DataFrame) -> DataFrame:
         return activity_documents.assemble(missing, search_around_cities(missing, places, radius_m, min_rate, limit))
 
-    landed = warehouse.activity_documents.land(searches, fetch).select("city_id", "already_landed", "feature_count")
+    landed = warehouse.activity_documents.land(searches, fetch).select("city_id", "outcome", "feature_count")
     status = (
         F.when(F.col("city").isNull(), "no_name")
         .when(~is_located, "no_coordinates")
-        .when(F.col("already_landed").isNull(), "same_slug")
-        .when(F.col("already_landed"), "already_landed")
-        .otherwise("landed")
+        .otherwise(F.coalesce("outcome", F.lit("same_slug")))
     )
     outcomes = cities.join(landed, "city_id", "left").withColumns({"status": status, "city": city_slug("city")})
     return store_outcomes(warehouse, tables.ACTIVITY_LOAD_OUTCOMES, outcomes, LOAD_STATUSES)
 
 
 def build_silver(warehouse: Warehouse) -> Report:
-    """Replace the silver features from all of bronze. An unreadable document stops the job before it writes."""
+    """Replace the silver features and attractions from all of bronze. An unreadable document changes nothing."""
     documents = warehouse.activity_documents.read()
-    features = materialize(activity_documents.flatten_features(documents))
-    return side_by_side(
-        warehouse,
-        partial(warehouse.replace, tables.SKIPPED_ACTIVITY_FILES, skipped_files(documents)),
-        partial(warehouse.replace, tables.SILVER_ACTIVITIES, features),
-    )
+    report = warehouse.replace(tables.SILVER_ACTIVITIES, activity_documents.sourced_features(documents))
+    report |= keep_attractions(warehouse, warehouse.read(tables.SILVER_ACTIVITIES))
+    return report | record_files(warehouse, tables.ACTIVITY_FILES, file_outcomes(documents))
 
 
-def publish_attractions(warehouse: Warehouse, features: DataFrame) -> Report:
-    """Deduplicate silver features and, once they prove unique by city and name, replace the attractions."""
-    kept = materialize(attractions.deduplicate(features))
+def keep_attractions(warehouse: Warehouse, features: DataFrame) -> Report:
+    """Deduplicate silver features, and store what remains as the table that the facts are published from."""
+    return warehouse.replace(tables.KEPT_ATTRACTIONS, attractions.deduplicate(features))
+
+
+def publish_attractions(warehouse: Warehouse) -> Report:
+    """Publish the stored attractions, once they prove unique by city and name."""
+    kept = warehouse.read(tables.KEPT_ATTRACTIONS)
     require_unique(kept, ["city", "name"])
     return warehouse.replace(tables.ATTRACTIONS, kept)
 
 
 def publish_by_category(warehouse: Warehouse) -> Report:
     """List the stored attractions under each of their categories, for filtering."""
-    return warehouse.replace(tables.ACTIVITIES_BY_CATEGORY, attractions.by_category(warehouse.read(tables.ATTRACTIONS)))
+    listed = attractions.by_category(warehouse.read(tables.KEPT_ATTRACTIONS))
+    return warehouse.replace(tables.ACTIVITIES_BY_CATEGORY, listed)
 
 
 def publish_counts(warehouse: Warehouse) -> Report:
     """Count the stored attractions per city and category."""
-    return warehouse.replace(tables.ACTIVITY_COUNTS, attractions.category_counts(warehouse.read(tables.ATTRACTIONS)))
+    counts = attractions.category_counts(warehouse.read(tables.KEPT_ATTRACTIONS))
+    return warehouse.replace(tables.ACTIVITY_COUNTS, counts)
 
 
-def publish_facts(warehouse: Warehouse, features: DataFrame) -> Report:
-    """Replace the attractions, then the two facts that are derived from the stored table."""
-    return publish_attractions(warehouse, features) | side_by_side(
-        warehouse, partial(publish_by_category, warehouse), partial(publish_counts, warehouse)
-    )
+def publish_facts(warehouse: Warehouse) -> Report:
+    """Replace the three activity facts from the stored attractions."""
+    steps = (publish_attractions, publish_by_category, publish_counts)
+    return side_by_side(warehouse, *[partial(step, warehouse) for step in steps])
 
 
 def rebuild(warehouse: Warehouse) -> Report:
     """Reprocess all feature collections into silver and the three facts."""
-    return build_silver(warehouse) | publish_facts(warehouse, warehouse.read(tables.SILVER_ACTIVITIES))
+    return build_silver(warehouse) | publish_facts(warehouse)
 
 
 def publish_for_catalogue(warehouse: Warehouse, catalogue: DataFrame, places: DataFrame) -> Report:

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.execution import materialize
-from fairweather.operators.catalogue import SELECTED_CITIES, apply_revisions, city_dimension, latest_records, top_cities
+from fairweather.operators.catalogue import (
+    SELECTED_CITIES,
+    apply_revisions,
+    city_dimension,
+    complete_cities,
+    latest_records,
+    top_cities,
+)
+from fairweather.operators.versions import city_versions
 from fairweather.sources import tables
 from fairweather.sources.upserts import Upsert, upsert
 from fairweather.sources.warehouse import Report, Warehouse
@@ -25,6 +33,21 @@ def publish_dimension(warehouse: Warehouse) -> Report:
     return warehouse.replace(tables.DIM_CITY, city_dimension(warehouse.read(tables.SILVER_CITIES)))
 
 
+def refresh_dimension(warehouse: Warehouse, city_count: int = SELECTED_CITIES) -> Report:
+    """Select and publish the cities from the stored catalogue or, if there is none, from the bronze records."""
+    if warehouse.has(tables.CATALOGUE):
+        stored = warehouse.read(tables.CATALOGUE).drop("change")
+    else:
+        stored = complete_cities(warehouse.read(tables.BRONZE_CITIES).drop("object_key"))
+    return select_cities(warehouse, stored, city_count) | publish_dimension(warehouse)
+
+
+def store_versions(warehouse: Warehouse, catalogue: DataFrame, deliveries: DataFrame) -> Report:
+    """Store every version of each city with its period of validity, and set the records without an id aside."""
+    records = materialize(deliveries)
+    return _set_aside(warehouse, records) | warehouse.replace(tables.CITY_VERSIONS, city_versions(catalogue, records))
+
+
 def store_catalogue(warehouse: Warehouse, catalogue: DataFrame) -> Report:
     """Store the whole catalogue as the table that later deliveries revise."""
     return warehouse.replace(tables.CATALOGUE, catalogue.withColumn("change", F.lit("inserted")))
@@ -33,7 +56,11 @@ def store_catalogue(warehouse: Warehouse, catalogue: DataFrame) -> Report:
 def revise_catalogue(warehouse: Warehouse, deliveries: DataFrame) -> Upsert:
     """Upsert the records of delivered files by city_id, and set those without an id aside."""
     records = materialize(deliveries)
-    set_aside = warehouse.replace(tables.CITIES_WITHOUT_ID, records.filter(F.col("city_id").isNull()))
+    set_aside = _set_aside(warehouse, records)
     revisions = materialize(latest_records(records))
     revised = upsert(warehouse, tables.CATALOGUE, revisions, apply_revisions, scope=["city_id"])
     return Upsert(revised.touched, set_aside | revised.report)
+
+
+def _set_aside(warehouse: Warehouse, records: DataFrame) -> Report:
+    return warehouse.replace(tables.CITIES_WITHOUT_ID, records.filter(F.col("city_id").isNull()))

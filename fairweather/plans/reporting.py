@@ -12,6 +12,9 @@ from fairweather.sources.warehouse import Report, Warehouse
 
 log = logging.getLogger(__name__)
 
+FILE_STATUSES = ("read", "rejected", "skipped")
+REBUILD_BATCH = -1
+
 
 def side_by_side(warehouse: Warehouse, *steps: Callable[[], Report]) -> Report:
     """Run steps that do not depend on each other at the same time."""
@@ -19,10 +22,20 @@ def side_by_side(warehouse: Warehouse, *steps: Callable[[], Report]) -> Report:
 
 
 def store_outcomes(warehouse: Warehouse, table: Table, outcomes: DataFrame, statuses: Sequence[str]) -> Report:
-    """Store the outcome of every load, and report how many ended with each ``status``."""
+    """Store the outcome of every load or file, and report how many ended with each ``status``."""
+    return _tallied(warehouse.replace, table, outcomes, statuses)
+
+
+def record_files(warehouse: Warehouse, table: Table, outcomes: DataFrame, batch_id: int = REBUILD_BATCH) -> Report:
+    """Note which bronze files silver has taken in. A rebuild starts the record anew, and each batch adds to it."""
+    write = warehouse.replace if batch_id == REBUILD_BATCH else warehouse.replace_partitions
+    return _tallied(write, table, outcomes.withColumn("batch_id", F.lit(batch_id)), FILE_STATUSES)
+
+
+def _tallied(write: Callable, table: Table, outcomes: DataFrame, statuses: Sequence[str]) -> Report:
     observation = Observation()
     tallies = [F.count_if(F.col("status") == status).alias(status) for status in statuses]
-    report = warehouse.replace(table, outcomes.observe(observation, *tallies))
-    counts = {status: observation.get.get(status, 0) for status in statuses}
+    report = write(table, outcomes.observe(observation, *tallies))
+    counts = observation.get if report[table.path] else dict.fromkeys(statuses, 0)
     log.info("%s: %s", table.path, counts)
     return report | {f"{table.path}: {status}": count for status, count in counts.items()}

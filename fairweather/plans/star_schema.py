@@ -39,15 +39,17 @@ def first_run(
     def activities_chain() -> Report:
         return activities.land(warehouse, places) | activities.rebuild(warehouse)
 
-    dimension = partial(cities.publish_dimension, warehouse)
-    return report | side_by_side(warehouse, dimension, weather_chain, activities_chain)
+    def city_chain() -> Report:
+        return cities.store_catalogue(warehouse, catalogue) | cities.publish_dimension(warehouse)
+
+    return report | side_by_side(warehouse, city_chain, weather_chain, activities_chain)
 
 
 def rebuild(warehouse: Warehouse, catalogue: DataFrame, as_of: date, city_count: int = SELECTED_CITIES) -> Report:
     """Reprocess the catalogue and all raw documents into silver and gold. Bronze is only read."""
 
     def city_chain() -> Report:
-        return cities.select_cities(warehouse, catalogue, city_count) | cities.publish_dimension(warehouse)
+        return cities.store_catalogue(warehouse, catalogue) | cities.refresh_dimension(warehouse, city_count)
 
     return side_by_side(
         warehouse, city_chain, partial(weather.rebuild, warehouse, as_of), partial(activities.rebuild, warehouse)

@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.execution import materialize
+from fairweather.functions.keys import key_file_name
 from fairweather.operators import weather_days, weather_documents, weather_facts, weather_loads
-from fairweather.operators.bronze import skipped_files
+from fairweather.operators.bronze import file_outcomes
 from fairweather.operators.geocoding import best_places
 from fairweather.operators.joins import lookup_join
-from fairweather.plans.reporting import side_by_side, store_outcomes
+from fairweather.plans.reporting import record_files, side_by_side, store_outcomes
 from fairweather.sources import tables
 from fairweather.sources.tables import Table
 from fairweather.sources.upserts import Upsert, upsert
 from fairweather.sources.warehouse import Report, Warehouse
 
-LOAD_STATUSES = ("already_landed", "unresolved", "no_data", "landed")
+LOAD_STATUSES = ("already_landed", "unresolved", "no_data", "unstorable", "landed")
 WEATHER_FACTS = (tables.MONTHLY_FACT, tables.SEASONAL_FACT)
 
 _FACT_BUILDERS = {
@@ -37,16 +38,13 @@ def land(warehouse: Warehouse, loads: DataFrame, gazetteer: DataFrame, hourly: D
 
     def fetch(missing: DataFrame) -> DataFrame:
         wanted = missing.filter(is_resolved)
-        hours = weather_loads.extract_periods(weather_loads.within_scope(hourly, wanted), wanted, "object_key")
-        return weather_documents.assemble(hours, wanted)
+        return weather_documents.assemble(weather_loads.extract_periods(hourly, wanted, "object_key"), wanted)
 
     landed = warehouse.weather_documents.land(lookup_join(loads, places, ["city"], "left"), fetch)
-    is_new = F.col("hours").isNotNull()
-    status = F.when(F.col("already_landed"), "already_landed").when(~is_resolved, "unresolved").when(is_new, "landed")
     described = landed.withColumns(
         {
-            "status": status.otherwise("no_data"),
-            "file_name": F.when(is_new, F.format_string("%s_%s.json", "city", "label")),
+            "status": F.coalesce("outcome", F.when(is_resolved, "no_data").otherwise("unresolved")),
+            "file_name": F.when(F.col("outcome") == "landed", key_file_name()),
             "hours": F.zeroifnull("hours"),
         }
     )
@@ -86,12 +84,8 @@ def build_silver(warehouse: Warehouse) -> Report:
     documents = warehouse.weather_documents.read()
     digested = materialize(weather_documents.digest(documents))
     days = weather_days.silver_days(weather_documents.accepted_days(digested))
-    return side_by_side(
-        warehouse,
-        partial(warehouse.replace, tables.SKIPPED_WEATHER_FILES, skipped_files(documents)),
-        partial(warehouse.replace, tables.REJECTED_WEATHER, weather_documents.rejections(digested)),
-        partial(warehouse.replace, tables.SILVER_WEATHER, days),
-    )
+    outcomes = file_outcomes(documents, weather_documents.rejections(digested))
+    return warehouse.replace(tables.SILVER_WEATHER, days) | record_files(warehouse, tables.WEATHER_FILES, outcomes)
 
 
 def build_silver_from_hours(warehouse: Warehouse, hourly: DataFrame) -> Report:
@@ -100,10 +94,14 @@ def build_silver_from_hours(warehouse: Warehouse, hourly: DataFrame) -> Report:
 
 
 def publish_facts(
-    warehouse: Warehouse, as_of: date, facts: Sequence[Table] = WEATHER_FACTS, years: int = weather_facts.TRAILING_YEARS
+    warehouse: Warehouse,
+    as_of: date,
+    facts: Sequence[Table] = WEATHER_FACTS,
+    years: int = weather_facts.TRAILING_YEARS,
+    daily_table: str = tables.SILVER_WEATHER.path,
 ) -> Report:
-    """Replace weather facts from the stored silver days. Only gold is limited to the trailing years."""
-    days = warehouse.read(tables.SILVER_WEATHER, F.col("year") >= as_of.year - years)
+    """Replace weather facts from any of the stored daily tables. Only gold is limited to the trailing years."""
+    days = weather_days.as_silver(warehouse.read(tables.by_path(daily_table), F.col("year") >= as_of.year - years))
     return side_by_side(
         warehouse, *[partial(warehouse.replace, fact, _FACT_BUILDERS[fact.path](days, as_of, years)) for fact in facts]
     )
@@ -119,6 +117,23 @@ def monthly_run(warehouse: Warehouse, gazetteer: DataFrame, hourly: DataFrame, r
     return load_previous_month(warehouse, gazetteer, hourly, run_date) | rebuild(warehouse, run_date)
 
 
+def catch_up(
+    warehouse: Warehouse, gazetteer: DataFrame, hourly: DataFrame, start: date, end: date, as_of: date
+) -> Report:
+    """Land a backfill for each gap of the selected cities in stored silver, rebuild, and report what was filled."""
+
+    def stored_days() -> DataFrame:
+        return warehouse.read(tables.SILVER_WEATHER, F.col("year").between(start.year, end.year)).select("city", "date")
+
+    warehouse.finish_swap(tables.SILVER_WEATHER)
+    report = {} if warehouse.has(tables.SILVER_WEATHER) else build_silver(warehouse)
+    gaps = materialize(weather_loads.plan_gaps(warehouse.read(tables.SILVER_CITIES), stored_days(), start, end))
+    report |= land(warehouse, gaps, gazetteer, hourly, tables.CATCH_UP_OUTCOMES) | rebuild(warehouse, as_of)
+    outcomes = warehouse.read(tables.CATCH_UP_OUTCOMES).select("object_key", "status", "hours")
+    filled = weather_loads.count_days(gaps, stored_days()).join(outcomes, "object_key")
+    return report | warehouse.replace(tables.FILLED_GAPS, filled)
+
+
 def store_latest_days(warehouse: Warehouse, timed_days: DataFrame) -> Report:
     """Replace the table in which the newest load wins each day, from rows of ``timed_days_per_load``."""
     days = weather_days.newest_load_wins(timed_days)
@@ -126,7 +141,7 @@ def store_latest_days(warehouse: Warehouse, timed_days: DataFrame) -> Report:
 
 
 def upsert_latest_days(warehouse: Warehouse, timed_days: DataFrame) -> Upsert:
-    """Merge further loads into that table. Only the quarters that they touch are rewritten, however old."""
+    """Merge further loads into that table. Only the years and buckets that they touch are rewritten."""
     days = materialize(weather_days.newest_load_wins(timed_days))
     return upsert(warehouse, tables.LATEST_DAYS, days, weather_days.merge_newest_days, scope=["city"])
 

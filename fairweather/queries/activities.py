@@ -2,43 +2,48 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairweather.execution import spread
 from fairweather.operators import attractions, overlap, sketches
 from fairweather.operators.ranking import top_rows
 from fairweather.plans import activities
-from fairweather.queries.common import empty_warehouse, read_features
+from fairweather.queries.common import empty_warehouse, read_features, restore
 from fairweather.sources import tables
 from fairweather.sources.csv_files import number_records
 from fairweather.sources.inputs import read_input, read_inputs
+from fairweather.sources.warehouse import Warehouse
 
 
 def activities_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the feature collections to a bronze folder and build the silver features from its files."""
     warehouse = empty_warehouse(spark)
-    warehouse.activity_documents.add(spread(read_input(spark, data_dir, "activity_files"), "object_key"))
+    restore(warehouse.activity_documents, read_input(spark, data_dir, "activity_files"))
     activities.build_silver(warehouse)
-    return warehouse.read(tables.SILVER_ACTIVITIES)
+    return warehouse.read(tables.SILVER_ACTIVITIES).drop("source_file")
+
+
+def _warehouse_with_attractions(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = empty_warehouse(spark)
+    activities.keep_attractions(warehouse, read_features(spark, data_dir))
+    return warehouse
 
 
 def fact_city_attractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the best-rated feature per location and then per name as each city's attractions."""
-    warehouse = empty_warehouse(spark)
-    activities.publish_attractions(warehouse, read_features(spark, data_dir))
+    warehouse = _warehouse_with_attractions(spark, data_dir)
+    activities.publish_attractions(warehouse)
     return warehouse.read(tables.ATTRACTIONS)
 
 
 def fact_city_activities_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the attractions again under each of their top-level categories."""
-    warehouse = empty_warehouse(spark)
-    activities.publish_attractions(warehouse, read_features(spark, data_dir))
+    warehouse = _warehouse_with_attractions(spark, data_dir)
     activities.publish_by_category(warehouse)
     return warehouse.read(tables.ACTIVITIES_BY_CATEGORY)
 
 
 def fact_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all three activity facts, and return the number of attractions per city and category."""
-    warehouse = empty_warehouse(spark)
-    activities.publish_facts(warehouse, read_features(spark, data_dir))
+    warehouse = _warehouse_with_attractions(spark, data_dir)
+    activities.publish_facts(warehouse)
     return warehouse.read(tables.ACTIVITY_COUNTS)
 
 

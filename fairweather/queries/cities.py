@@ -59,6 +59,14 @@ def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_changes(warehouse, tables.CATALOGUE, cities.revise_catalogue(warehouse, records))
 
 
+def city_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version that the catalogue and its deliveries give each city, with the time when it was valid."""
+    warehouse = empty_warehouse(spark)
+    first, files = read_inputs(spark, data_dir, "city_catalogue", "catalogue_files")
+    cities.store_versions(warehouse, first, catalogue.parse_catalogue_files(files))
+    return warehouse.read(tables.CITY_VERSIONS)
+
+
 def city_selection_changes(spark: SparkSession, data_dir: str, n: int = catalogue.SELECTED_CITIES) -> DataFrame:
     """Which cities the later deliveries bring into the selection or push out of it, and so which need a backfill."""
     before, files = read_inputs(spark, data_dir, "city_catalogue", "catalogue_files")

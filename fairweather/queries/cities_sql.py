@@ -53,6 +53,23 @@ UNION ALL
 SELECT *, 'kept' FROM city_catalogue WHERE city_id NOT IN (SELECT city_id FROM changed)
 """
 
+CITY_VERSIONS_SQL = f"""
+WITH states AS (
+    SELECT *, NULL::TIMESTAMP AS valid_from FROM city_catalogue
+    UNION ALL
+    SELECT city_id, {_CITY_VALUES}, landed_at FROM ({CATALOGUE_RECORDS_SQL}) WHERE city_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY city_id, landed_at ORDER BY object_key DESC, record_number DESC) = 1
+),
+openings AS (
+    SELECT * FROM states
+    QUALIFY ({_CITY_VALUES}) IS DISTINCT FROM
+        lag(({_CITY_VALUES})) OVER (PARTITION BY city_id ORDER BY valid_from NULLS FIRST)
+)
+SELECT city_id, (row_number() OVER history)::INTEGER AS version, {_CITY_VALUES}, valid_from,
+    lead(valid_from) OVER history AS valid_to
+FROM openings WINDOW history AS (PARTITION BY city_id ORDER BY valid_from NULLS FIRST)
+"""
+
 _POSITION = "(row_number() OVER (ORDER BY population DESC NULLS LAST, city_id))::INTEGER"
 
 SELECTION_CHANGES_SQL = f"""

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairweather.execution import scratch_folder
+from fairweather.execution import scratch_folder, spread
 from fairweather.operators.activity_documents import flatten_features
 from fairweather.operators.weather_days import daily_weather
 from fairweather.plans.cities import select_cities
+from fairweather.sources.documents import DocumentStore
 from fairweather.sources.inputs import input_path, read_input
 from fairweather.sources.warehouse import Warehouse
 
@@ -32,6 +33,12 @@ def warehouse_with_documents(spark: SparkSession, data_dir: str) -> Warehouse:
     )
 
 
+def restore(store: DocumentStore, documents: DataFrame) -> None:
+    """Put all rows of a document table into a store, or fail."""
+    if refused := store.add(spread(documents, "object_key")).filter("outcome != 'landed'").take(1):
+        raise ValueError(f"Cannot store {refused[0].object_key!r}: {refused[0].outcome}.")
+
+
 def warehouse_with_cities(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse that holds only the selected cities."""
     warehouse = empty_warehouse(spark)

@@ -4,9 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairweather.execution import materialize
 from fairweather.operators import activity_documents, places, weather_documents, weather_loads
-from fairweather.plans import activities, weather
-from fairweather.queries.common import BACKFILL_END, RUN_DATE, warehouse_with_cities, warehouse_with_documents
+from fairweather.plans import activities, cities, weather
+from fairweather.queries.common import (
+    BACKFILL_END,
+    LAST_COMPLETE_DAY,
+    RUN_DATE,
+    warehouse_with_cities,
+    warehouse_with_documents,
+)
 from fairweather.sources import tables
 from fairweather.sources.inputs import read_input, read_inputs
 
@@ -20,7 +27,8 @@ def load_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_requested_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that answer each request."""
     requests, hourly = read_inputs(spark, data_dir, "load_requests", "weather_hourly")
-    return weather_loads.extract_periods(hourly, weather_loads.plan_requests(requests), "request_id")
+    loads = materialize(weather_loads.plan_requests(requests))
+    return weather_loads.extract_periods(hourly, loads, "request_id").drop("slice")
 
 
 def weather_backfill_load(
@@ -46,6 +54,20 @@ def bronze_append_only_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.REQUESTED_LOAD_OUTCOMES).select("object_key", "city", "status", "hours")
 
 
+def weather_catchup_run(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = weather_loads.HISTORY_START,
+    end: date = LAST_COMPLETE_DAY,
+    as_of: date = RUN_DATE,
+) -> DataFrame:
+    """Backfill the days that the selected cities lack, republish, and show how each gap ended."""
+    warehouse = warehouse_with_documents(spark, data_dir)
+    cities.select_cities(warehouse, read_input(spark, data_dir, "city_catalogue"))
+    weather.catch_up(warehouse, *read_inputs(spark, data_dir, "gazetteer", "weather_hourly"), start, end, as_of)
+    return warehouse.read(tables.FILLED_GAPS)
+
+
 def activities_bronze_load(
     spark: SparkSession,
     data_dir: str,
@@ -56,4 +78,4 @@ def activities_bronze_load(
     """Land the nearest rated places of each selected city, and read the documents back feature by feature."""
     warehouse = warehouse_with_cities(spark, data_dir)
     activities.land(warehouse, read_input(spark, data_dir, "poi_places"), radius_m, min_rate, limit)
-    return activity_documents.raw_features(warehouse.activity_documents.read()).drop("feature")
+    return activity_documents.raw_features(warehouse.activity_documents.read()).drop("feature", "source_file")

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairweather.execution import materialize
+from fairweather.execution import concurrently, materialize
 from fairweather.operators import (
     activity_documents,
     bronze,
@@ -20,9 +20,11 @@ from fairweather.operators.joins import union_all
 from fairweather.operators.profiling import labelled
 from fairweather.operators.weather_days import last_load_wins
 from fairweather.operators.weather_loads import HISTORY_START
-from fairweather.queries.common import LAST_COMPLETE_DAY, RUN_DATE, read_features
+from fairweather.plans import activities, audit, weather
+from fairweather.queries.common import LAST_COMPLETE_DAY, RUN_DATE, empty_warehouse, read_features, restore
 from fairweather.schemas import MEASURES
 from fairweather.sources.inputs import read_input, read_inputs
+from fairweather.sources.tables import RECONCILIATION
 
 NUMERIC_COLUMNS = {
     "city_catalogue": ("lat", "lng", "population"),
@@ -94,6 +96,23 @@ def bronze_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.inventory(union_all(read_inputs(spark, data_dir, "weather_files", "activity_files")))
 
 
+def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver from a bronze folder, and account for every file and for the rows that it holds and supplies."""
+    warehouse = empty_warehouse(spark)
+
+    def weather_chain() -> None:
+        restore(warehouse.weather_documents, read_input(spark, data_dir, "weather_files"))
+        weather.build_silver(warehouse)
+
+    def activities_chain() -> None:
+        restore(warehouse.activity_documents, read_input(spark, data_dir, "activity_files"))
+        activities.build_silver(warehouse)
+
+    concurrently(spark, weather_chain, activities_chain)
+    audit.reconcile(warehouse)
+    return warehouse.read(RECONCILIATION).drop("stored_rows", "status")
+
+
 def weather_document_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each well-formed weather document holds."""
     return weather_documents.summarise(read_input(spark, data_dir, "weather_files"))

@@ -9,7 +9,9 @@ from fairweather.queries.weather_sql import (
     DAILY_WEATHER_SQL,
     DECLARED_UNITS_SQL,
     DOCUMENT_DAYS_SQL,
+    DOCUMENT_HOURS_SQL,
     MONTHLY_FACT_SQL,
+    VALIDATED_DOCUMENTS_SQL,
     WEATHER_OBJECTS_SQL,
     days_of,
     fact_of,
@@ -182,3 +184,23 @@ cleaned AS MATERIALIZED ({fact_of(days_of(_POSSIBLE_HOURS), "month_year")})
 SELECT * FROM ({_MEASURE_PAIRS})
 WHERE abs(published_value - cleaned_value) > 1e-9 OR (published_value IS NOT NULL AND cleaned_value IS NULL)
 """
+
+FILE_RECONCILIATION_SQL = f"""
+WITH held AS (
+    SELECT DISTINCT object_key, date, object_key = max(object_key) OVER (PARTITION BY city, date) AS wins
+    FROM ({DOCUMENT_HOURS_SQL})
+),
+read AS (
+    SELECT object_key, reason, if(reason IS NULL, any_value(lengths[1]), 0) AS input_rows,
+        count(*) FILTER (wins) AS silver_rows, count(*) FILTER (NOT wins) AS superseded_rows
+    FROM ({VALIDATED_DOCUMENTS_SQL}) LEFT JOIN held USING (object_key) GROUP BY object_key, reason
+    UNION ALL
+    SELECT object_key, NULL, json_array_length(try_cast(body AS JSON), '$.features')::BIGINT AS features, features, 0
+    FROM activity_files WHERE ends_with(object_key, '.json')
+)
+SELECT object_key, split_part(object_key, '/', 2) AS source, split_part(object_key, '/', 3) AS city,
+    CASE WHEN input_rows IS NULL THEN 'skipped' WHEN reason IS NULL THEN 'read' ELSE 'rejected' END AS outcome, reason,
+    coalesce(input_rows, 0) AS input_rows, coalesce(silver_rows, 0) AS silver_rows,
+    coalesce(superseded_rows, 0) AS superseded_rows
+FROM (FROM weather_files UNION ALL FROM activity_files) LEFT JOIN read USING (object_key)
+"""

@@ -1,16 +1,19 @@
 """Queries that build the whole star schema or join its facts to the cities."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairweather.execution import concurrently, materialize, scratch_folder
+from fairweather.functions.dates import date_of
 from fairweather.operators import attractions, star
-from fairweather.operators.catalogue import named_cities, top_cities
+from fairweather.operators.catalogue import named_cities, parse_catalogue_files, top_cities
 from fairweather.operators.joins import narrow_to, union_all
 from fairweather.operators.profiling import column_profile, labelled
 from fairweather.operators.weather_facts import seasonal_fact
-from fairweather.plans import star_schema
+from fairweather.plans import audit, star_schema
 from fairweather.queries.common import (
     BACKFILL_END,
     RUN_DATE,
@@ -20,8 +23,30 @@ from fairweather.queries.common import (
     warehouse_with_documents,
 )
 from fairweather.schemas import FACT_MEASURES
+from fairweather.sources import tables
 from fairweather.sources.inputs import read_input, read_inputs
-from fairweather.sources.tables import DIM_CITY
+from fairweather.sources.warehouse import Warehouse
+from fairweather.streaming.star_schema import refresh
+
+EARLIER_RUN = date(2026, 10, 5)
+
+# The column of each published table whose sum shows that a refresh changed its values.
+_SUMMED_COLUMNS = {
+    tables.DIM_CITY.name: "population",
+    tables.MONTHLY_FACT.name: "avg_temperature_celsius",
+    tables.SEASONAL_FACT.name: "avg_temperature_celsius",
+    tables.ATTRACTIONS.name: "dist",
+    tables.ACTIVITIES_BY_CATEGORY.name: "dist",
+    tables.ACTIVITY_COUNTS.name: "attraction_count",
+}
+
+# Stored tables by path, under the names of the queries that return them.
+_QUERY_NAMES = {
+    tables.SILVER_CITIES.path: "cities_silver_top50",
+    tables.SILVER_WEATHER.path: "weather_silver",
+    tables.SILVER_ACTIVITIES.path: "activities_silver",
+    **{table.path: table.name for table in tables.STAR_SCHEMA},
+}
 
 
 def star_schema_first_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -43,6 +68,34 @@ def star_schema_rebuild(spark: SparkSession, data_dir: str, as_of: date = RUN_DA
     return star.table_sizes(_rebuilt(spark, data_dir, as_of))
 
 
+def star_schema_refresh(
+    spark: SparkSession, data_dir: str, built_on: date = EARLIER_RUN, as_of: date = RUN_DATE
+) -> DataFrame:
+    """Publish what had landed before one date, refresh with the rest, and compare each table city by city."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), pack_documents=True)
+    stores = {"weather_files": warehouse.weather_documents, "activity_files": warehouse.activity_documents}
+
+    def land(wanted: Column) -> None:
+        steps = [partial(store.add, read_input(spark, data_dir, name).filter(wanted)) for name, store in stores.items()]
+        concurrently(spark, *steps)
+
+    land(date_of("landed_at") < built_on)
+    star_schema.rebuild(warehouse, read_input(spark, data_dir, "city_catalogue"), built_on)
+    before = materialize(star.city_totals(star_schema.published(warehouse), _SUMMED_COLUMNS))
+    land(date_of("landed_at") >= built_on)
+    refresh(warehouse, parse_catalogue_files(read_input(spark, data_dir, "catalogue_files")), as_of)
+    return star.before_and_after(before, star.city_totals(star_schema.published(warehouse), _SUMMED_COLUMNS))
+
+
+def warehouse_profile(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, preview_rows: int = 5) -> DataFrame:
+    """Rebuild the star schema, and describe every column of the stored silver and gold tables."""
+    warehouse = warehouse_with_documents(spark, data_dir)
+    star_schema.rebuild(warehouse, read_input(spark, data_dir, "city_catalogue"), as_of)
+    audit.profile(warehouse, ",".join(_QUERY_NAMES), preview_rows)
+    profiles = warehouse.read(tables.TABLE_PROFILES).filter("column_name != 'source_file'")
+    return profiles.replace(_QUERY_NAMES, subset="table_name")
+
+
 def star_schema_column_profile(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Rebuild the star schema, and count the filled and missing values of every published column."""
     published = _rebuilt(spark, data_dir, as_of)
@@ -52,7 +105,7 @@ def star_schema_column_profile(spark: SparkSession, data_dir: str, as_of: date =
 def star_schema_join_coverage(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Rebuild the star schema, and show how much of each fact a report reaches through the dimension."""
     facts = _rebuilt(spark, data_dir, as_of)
-    return star.join_coverage(facts.pop(DIM_CITY.name), facts)
+    return star.join_coverage(facts.pop(tables.DIM_CITY.name), facts)
 
 
 def city_seasonal_profile(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

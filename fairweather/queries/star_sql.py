@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql.types import StructField
+
 from fairweather.queries.activities_sql import (
     ACTIVITY_COUNTS_SQL,
     ATTRACTIONS_BY_CATEGORY_SQL,
@@ -9,7 +11,7 @@ from fairweather.queries.activities_sql import (
     attractions_of,
     categorised,
 )
-from fairweather.queries.cities_sql import CITY_DIMENSION_SQL
+from fairweather.queries.cities_sql import CITY_DIMENSION_SQL, REVISED_CATALOGUE_SQL
 from fairweather.queries.common_sql import (
     CITIES_BY_SLUG_SQL,
     LOCATED_CITIES_SQL,
@@ -22,16 +24,16 @@ from fairweather.queries.common_sql import (
 )
 from fairweather.queries.loads_sql import BACKFILLED_HOURS_SQL, LANDED_FEATURES_SQL, LAST_MONTH_HOURS_SQL
 from fairweather.queries.weather_sql import DAILY_WEATHER_SQL, SEASONAL_FACT_SQL, SILVER_DAYS_SQL, days_of, fact_of
-from fairweather.sources.tables import DIM_CITY, STAR_SCHEMA
+from fairweather.sources.tables import DIM_CITY, SILVER_ACTIVITIES, SILVER_CITIES, SILVER_WEATHER, STAR_SCHEMA
 
 
-def _over_published(days: str, features: str, parts: Iterable[str]) -> str:
+def _over_published(days: str, features: str, parts: Iterable[str], first_day: str = "2024-01-05") -> str:
     """The union of queries over the six tables that silver days and features give."""
     return f"""
     WITH days AS MATERIALIZED ({days}),
     dim_city AS ({CITY_DIMENSION_SQL}),
-    fact_weather_monthly_by_year AS ({fact_of("FROM days", "month_year")}),
-    fact_weather_l3y_avg AS ({fact_of("FROM days", "month")}),
+    fact_weather_monthly_by_year AS ({fact_of("FROM days", "month_year", first_day)}),
+    fact_weather_l3y_avg AS ({fact_of("FROM days", "month", first_day)}),
     fact_city_attractions AS MATERIALIZED ({attractions_of(features)}),
     fact_city_activities_by_category AS ({categorised("FROM fact_city_attractions")}),
     fact_activity_counts AS (
@@ -54,6 +56,61 @@ SIZES_AFTER_FIRST_RUN_SQL = _over_published(
 
 SIZES_AFTER_REBUILD_SQL = _over_published(SILVER_DAYS_SQL, SILVER_FEATURES_SQL, _SIZES)
 
+_SUMMED = ("population", "avg_temperature_celsius", "avg_temperature_celsius", "dist", "dist", "attraction_count")
+_CITY_TOTALS = [
+    f"SELECT '{table.name}' AS table_name, city, count(*) AS n, sum({summed})::DOUBLE AS total "
+    f"FROM {table.name} GROUP BY city"
+    for table, summed in zip(STAR_SCHEMA, _SUMMED)
+]
+
+TOTALS_AROUND_REFRESH_SQL = f"""
+WITH early_weather AS (FROM weather_files WHERE landed_at < '2026-10-05'),
+early_activities AS (FROM activity_files WHERE landed_at < '2026-10-05'),
+revised AS ({REVISED_CATALOGUE_SQL}),
+earlier AS (
+    WITH weather_files AS (FROM early_weather), activity_files AS (FROM early_activities)
+    FROM ({_over_published(SILVER_DAYS_SQL, SILVER_FEATURES_SQL, _CITY_TOTALS, "2023-10-05")})
+),
+later AS (
+    WITH city_catalogue AS (FROM revised) FROM ({_over_published(SILVER_DAYS_SQL, SILVER_FEATURES_SQL, _CITY_TOTALS)})
+)
+SELECT coalesce(e.table_name, l.table_name) AS table_name, coalesce(e.city, l.city) AS city,
+    coalesce(e.n, 0) AS rows_before, coalesce(l.n, 0) AS rows_after, e.total AS total_before, l.total AS total_after
+FROM earlier AS e FULL JOIN later AS l ON e.table_name = l.table_name AND e.city IS NOT DISTINCT FROM l.city
+"""
+
+
+def _described(table: str, field: StructField) -> str:
+    data_type = field.dataType.simpleString()
+    is_exact = data_type != "double"
+    number = field.name if data_type in ("int", "bigint", "double") and field.name != "city_id" else "NULL"
+    return f"""
+    SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count, count(v) AS value_count,
+        if({is_exact}, count(DISTINCT v), NULL) AS distinct_count,
+        if({is_exact}, count(*) - count(DISTINCT [v]), NULL) AS duplicate_count,
+        avg(n) AS mean_value, stddev_samp(n) AS std_dev, min(n) AS min_value, quantile_cont(n, 0.25) AS p25,
+        quantile_cont(n, 0.5) AS p50, quantile_cont(n, 0.75) AS p75, max(n) AS max_value
+    FROM (SELECT {field.name} AS v, {number}::DOUBLE AS n FROM {table})
+    """
+
+
+_STORED = {
+    "cities_silver_top50": SILVER_CITIES,
+    "weather_silver": SILVER_WEATHER,
+    "activities_silver": SILVER_ACTIVITIES,
+    **{table.name: table for table in STAR_SCHEMA},
+}
+_DESCRIPTIONS = [
+    _described(name, field) for name, table in _STORED.items() for field in table.schema if field.name != "source_file"
+]
+
+STORED_TABLE_PROFILE_SQL = f"""
+WITH cities_silver_top50 AS ({TOP_CITIES_SQL}),
+weather_silver AS MATERIALIZED ({SILVER_DAYS_SQL}),
+activities_silver AS MATERIALIZED ({SILVER_FEATURES_SQL})
+FROM ({_over_published("FROM weather_silver", "FROM activities_silver", _DESCRIPTIONS)})
+"""
+
 PUBLISHED_COLUMN_PROFILE_SQL = _over_published(
     SILVER_DAYS_SQL, SILVER_FEATURES_SQL, (profile_of(table.name, table.schema) for table in STAR_SCHEMA)
 )

@@ -18,14 +18,14 @@ from fairweather.streaming.replay import as_deliveries
 
 def _hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = as_deliveries(spark, input_path(data_dir, "weather_hourly"), schemas.HOURLY)
-    return stream_hours(spark, landing.folder, landing.files_per_batch)
+    return stream_hours(spark, landing.folder, landing.bytes_per_batch)
 
 
 def stream_weather_refresh(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Fold the weather documents into silver as they land, and return both facts stacked."""
     landing = as_deliveries(spark, input_path(data_dir, "weather_files"), schemas.DOCUMENT)
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), weather_archives=[landing.folder])
-    weather.refresh_from_documents(warehouse, as_of, landing.files_per_batch)
+    weather.refresh_from_documents(warehouse, as_of, landing.bytes_per_batch)
     return stack_facts(*map(warehouse.read, WEATHER_FACTS))
 
 
@@ -54,5 +54,5 @@ def stream_attractions_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the deduplicated attractions current as feature collections land."""
     landing = as_deliveries(spark, input_path(data_dir, "activity_files"), schemas.DOCUMENT)
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), activity_archives=[landing.folder])
-    activities.refresh_attractions(warehouse, landing.files_per_batch)
-    return warehouse.read(tables.LIVE_ATTRACTIONS)
+    activities.refresh_attractions(warehouse, landing.bytes_per_batch)
+    return warehouse.read(tables.ATTRACTIONS)

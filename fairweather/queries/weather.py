@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairweather.execution import materialize, spread
+from fairweather.execution import materialize
 from fairweather.functions.dates import date_of
 from fairweather.operators import weather_days, weather_documents, weather_facts
 from fairweather.plans import cities, weather
@@ -13,6 +13,7 @@ from fairweather.queries.common import (
     RUN_DATE,
     empty_warehouse,
     read_days,
+    restore,
     warehouse_with_documents,
 )
 from fairweather.sources import tables
@@ -43,7 +44,7 @@ def weather_hours_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the raw documents to a bronze folder and build the silver days from its files."""
     warehouse = empty_warehouse(spark)
-    warehouse.weather_documents.add(spread(read_input(spark, data_dir, "weather_files"), "object_key"))
+    restore(warehouse.weather_documents, read_input(spark, data_dir, "weather_files"))
     weather.build_silver(warehouse)
     return warehouse.read(tables.SILVER_WEATHER).drop("source_file")
 

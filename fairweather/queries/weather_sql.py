@@ -1,6 +1,6 @@
 """The results of the weather queries in DuckDB's SQL."""
 
-from fairweather.queries.common_sql import DAILY_MEASURE_LIST, MEASURE_LIST
+from fairweather.queries.common_sql import DAILY_MEASURE_LIST, MEASURE_LIST, TOP_CITIES_SQL, WINNING_HOURS_SQL, slug
 from fairweather.queries.loads_sql import LAST_MONTH_HOURS_SQL
 
 
@@ -14,14 +14,14 @@ def days_of(hours: str) -> str:
     """
 
 
-def fact_of(days: str, period: str) -> str:
+def fact_of(days: str, period: str, first_day: str = "2024-01-05") -> str:
     """The weather fact of silver days, by ``month_year`` or by ``month``."""
     return f"""
     SELECT city, {period}, avg(daily_sunshine_hours) AS avg_daily_sunshine_hours,
         avg(daily_avg_temperature) AS avg_temperature_celsius, max(daily_max_temperature) AS max_temperature_celsius,
         min(daily_min_temperature) AS min_temperature_celsius, avg(daily_rain) AS avg_daily_rainfall_mm,
         avg(daily_max_uv) AS avg_peak_uv_index
-    FROM ({days}) WHERE date >= '2024-01-05' GROUP BY city, {period}
+    FROM ({days}) WHERE date >= '{first_day}' GROUP BY city, {period}
     """
 
 
@@ -31,7 +31,7 @@ SELECT object_key, split_part(object_key, '/', 3) AS city,
 FROM weather_files WHERE ends_with(object_key, '.json')
 """
 
-_VALIDATED_DOCUMENTS = f"""
+VALIDATED_DOCUMENTS_SQL = f"""
 SELECT object_key, city,
     content ->> '$.hourly.time[*]' AS times,
     (content -> '$.hourly.temperature_2m')::DOUBLE[] AS temperatures,
@@ -57,7 +57,7 @@ FROM (
 
 WEATHER_UNITS_SQL = f"SELECT DISTINCT field, nullif(unit, '') AS unit FROM ({DECLARED_UNITS_SQL})"
 
-REJECTED_DOCUMENTS_SQL = f"SELECT object_key, city, reason FROM ({_VALIDATED_DOCUMENTS}) WHERE reason IS NOT NULL"
+REJECTED_DOCUMENTS_SQL = f"SELECT object_key, city, reason FROM ({VALIDATED_DOCUMENTS_SQL}) WHERE reason IS NOT NULL"
 
 DOCUMENT_HOURS_SQL = f"""
 SELECT object_key, position, city, ts, ts::DATE AS date, month(ts)::INTEGER AS month,
@@ -66,7 +66,7 @@ FROM (
     SELECT object_key, city, generate_subscripts(times, 1)::INTEGER AS position,
         try_strptime(unnest(times), '%Y-%m-%dT%H:%M') AS ts, unnest(temperatures) AS temperature_2m,
         unnest(rains) AS rain, unnest(uvs) AS uv_index, unnest(sunshines) AS sunshine_duration
-    FROM ({_VALIDATED_DOCUMENTS}) WHERE reason IS NULL
+    FROM ({VALIDATED_DOCUMENTS_SQL}) WHERE reason IS NULL
 )
 WHERE ts IS NOT NULL
 """
@@ -112,3 +112,28 @@ FROM ({LAST_MONTH_HOURS_SQL}) WHERE source_file NOT IN (SELECT object_key FROM w
 """
 
 MONTHLY_FACT_AFTER_LOAD_SQL = fact_of(days_of(_HOURS_AFTER_MONTHLY_LOAD), "month_year")
+
+CAUGHT_UP_GAPS_SQL = f"""
+WITH missing AS (
+    SELECT {slug("city")} AS city,
+        unnest(generate_series(DATE '2023-06-01', DATE '2026-12-31', INTERVAL 1 DAY))::DATE AS date
+    FROM ({TOP_CITIES_SQL}) WHERE city IS NOT NULL
+    EXCEPT SELECT city, date FROM ({SILVER_DAYS_SQL})
+),
+gaps AS (
+    SELECT city, min(date) AS start_date, max(date) AS end_date, count(ts) AS hour_count,
+        count(DISTINCT ts::DATE) AS day_count,
+        'bronze/weather/' || city || '/' || city || '_backfill_' || start_date || '_to_' || end_date || '.json' AS key
+    FROM (SELECT *, date - (row_number() OVER (PARTITION BY city ORDER BY date))::INTEGER AS run FROM missing)
+    LEFT JOIN ({WINNING_HOURS_SQL}) USING (city, date) GROUP BY city, run
+)
+SELECT city, start_date, end_date, key AS object_key, status,
+    if(status = 'landed', hour_count, 0) AS hours, if(status = 'landed', day_count, 0) AS filled_days
+FROM (
+    SELECT *,
+        CASE WHEN key IN (SELECT object_key FROM weather_files) THEN 'already_landed'
+            WHEN city NOT IN (SELECT {slug("name")} FROM gazetteer) THEN 'unresolved'
+            WHEN hour_count = 0 THEN 'no_data' ELSE 'landed' END AS status
+    FROM gaps
+)
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fairweather.execution import materialize
 from fairweather.functions.payloads import CSV_QUOTING
 
 _DIALECT = CSV_QUOTING | {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -16,9 +17,9 @@ _UNUSED_NULL_WORD = "\ufdd0\uffff"
 _ROWS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of part files. Sorted rows stay sorted across the files in name order."""
-    rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path, mode, lineSep="\n", **_DIALECT)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of part files. Sorted rows stay sorted across the files in name order."""
+    rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path, lineSep="\n", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -39,7 +40,9 @@ def number_records(records: DataFrame) -> DataFrame:
     A file is read in order by one task, so its records get consecutive ids. Only one row per file is
     sorted to find where each file starts.
     """
-    marked = records.withColumns({"_file": F.col("_metadata.file_name"), "_id": F.monotonically_increasing_id()})
+    marked = materialize(
+        records.withColumns({"_file": F.col("_metadata.file_name"), "_id": F.monotonically_increasing_id()})
+    )
     files = marked.groupBy("_file").agg(F.count("*").alias("records"), F.max("_id").alias("last_id"))
     # Part numbers outgrow their zero padding from the 100,000th file on.
     part_number = F.regexp_extract("_file", r"\Apart-(\d+)", 1).try_cast("bigint")

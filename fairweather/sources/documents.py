@@ -1,162 +1,116 @@
 """The bronze layer: an append-only store of raw documents."""
 
-import logging
-import re
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from fairweather import schemas
-from fairweather.execution import materialize, materialize_measuring, no_rows, small_file_defaults
+from fairweather.execution import materialize, materialize_counting, materialize_measuring, no_rows
 from fairweather.operators.joins import union_all
 from fairweather.sources import filesystem
+from fairweather.sources.files import LISTING, Folder, reading_cost
 from fairweather.sources.inputs import file_stream
 
-log = logging.getLogger(__name__)
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-# A file or folder name that every file system accepts and that Spark's listing does not hide.
-_PLAIN_NAME = r"(?![_.])[^/\\:\p{Cntrl}]+(?<!\._COPYING_)"
-_LONGEST_PLAIN_KEY = 240
-
 
 class DocumentStore:
     """The raw documents of one source, read as rows of (object_key, landed_at, body).
 
-    A document is either a file at ``{root}/{object_key}`` or a row of a Parquet pack. New documents
-    become files, unless ``pack`` is set, which suits stores of many millions of documents. An empty
-    document, or one whose key makes no usable file name, is always packed, because Spark would not
-    find it again. ``archives`` are further packs that belong to the store but are never written to.
+    A document is either a file at ``{root}/{object_key}``, whoever put it there, or a row of a Parquet pack. New
+    documents become files, unless ``pack`` is set, which suits stores of many millions of documents and file systems
+    that Arrow cannot open. ``archives`` are further packs that belong to the store but are never written to.
 
     One job at a time may write to a store.
     """
 
     def __init__(self, spark: SparkSession, root: str, source: str, archives: Sequence[str] = (), pack: bool = False):
         self._spark = spark
-        self._root = filesystem.qualified(spark, root).rstrip("/")
+        self._folder = Folder(spark, root)
         self._prefix = f"bronze/{source}"
-        self._files = f"{self._root}/{self._prefix}"
-        self._packs = f"{self._root}/bronze/packed/{source}"
+        self._files = f"{root}/{self._prefix}"
+        self._packs = f"{root}/bronze/packed/{source}"
+        self._announcements = f"{root}/state/announced/{source}"
         self._archives = list(archives)
         self._pack = pack
 
     def read(self) -> DataFrame:
-        """Every document, whatever its suffix. A query that does not use ``body`` does not read it."""
-        packs = self._archives + ([self._packs] if filesystem.exists(self._spark, self._packs) else [])
-        parts = [self._spark.read.schema(schemas.DOCUMENT).parquet(pack) for pack in packs]
+        """Every document, whatever its name and size. A query that does not use ``body`` does not read it."""
+        parts = self._packed()
         if filesystem.exists(self._spark, self._files):
-            parts.append(self._with_relative_keys(read_files(self._spark, self._files)))
+            parts.append(self._folder.read(self._prefix))
         return union_all(parts) if parts else no_rows(self._spark, schemas.DOCUMENT)
 
-    def stream(self, files_per_batch: int) -> DataFrame:
-        """The documents as a stream that delivers each file or pack once. Archives must be folders."""
-        filesystem.make_folder(self._spark, self._files)
-        filesystem.make_folder(self._spark, self._packs)
-        files = _scan_files(self._spark, file_stream(self._spark, _BINARY_FILE, files_per_batch), self._files)
+    def stream(self, bytes_per_batch: int, processed: DataFrame) -> DataFrame:
+        """The documents that are there now, as a stream that delivers each once. Archives must be folders.
+
+        Packs are streamed as they are. Files are announced first, in one list of keys per batch, unless they were
+        announced before or are among the ``processed`` keys.
+        """
+        for folder in (self._announcements, self._packs):
+            filesystem.make_folder(self._spark, folder)
+        cost = self._announce(bytes_per_batch, processed) if filesystem.exists(self._spark, self._files) else 0
+        announced = file_stream(self._spark, LISTING, bytes_per_batch=1).parquet(self._announcements)
         packs = [
-            file_stream(self._spark, schemas.DOCUMENT, files_per_batch).parquet(pack)
+            file_stream(self._spark, schemas.DOCUMENT, bytes_per_batch).parquet(pack)
             for pack in (self._packs, *self._archives)
         ]
-        return union_all([self._with_relative_keys(files), *packs])
+        return union_all([self._folder.with_bodies(announced, min(cost, bytes_per_batch)), *packs])
 
     def add(self, documents: DataFrame) -> DataFrame:
-        """Store those of the (object_key, body) rows whose key is new, and return their keys."""
-        known = self.read().select("object_key")
-        return self._store(documents.select("object_key", "body").join(known, "object_key", "left_anti"))
+        """Store those of the (object_key, body) rows whose key is new, and return their keys with an ``outcome``."""
+        new = self._marked(documents.select("object_key", "body")).filter(~F.col("already_landed"))
+        return self._store(new.drop("already_landed"))
 
     def land(self, loads: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Fetch and store the documents that ``loads``, one row per object_key, lack so far.
 
-        ``fetch`` gets the missing loads and returns (object_key, body, ...) for those it can serve. The
-        result is ``loads`` with ``already_landed`` and, where a document was stored, its other columns.
+        ``fetch`` gets the missing loads and returns (object_key, body, ...) for those it can serve. A long body may
+        come as consecutive rows, numbered in ``piece``. The result is ``loads`` with the other columns of each new
+        document, and an ``outcome``: landed, already_landed, unstorable, or null if there was nothing to fetch.
         """
-        known = self.read().select("object_key", F.lit(True).alias("already_landed"))
-        planned = materialize(loads.join(known, "object_key", "left").fillna({"already_landed": False}))
+        planned = materialize(self._marked(loads))
         receipts = self._store(fetch(planned.filter(~F.col("already_landed"))))
-        return planned.join(receipts, "object_key", "left")
-
-    def _with_relative_keys(self, files: DataFrame) -> DataFrame:
-        return files.withColumn("object_key", F.substr("object_key", F.lit(len(self._root) + 2)))
+        outcome = F.when(F.col("already_landed"), "already_landed").otherwise(F.col("outcome"))
+        return planned.join(receipts, "object_key", "left").withColumn("outcome", outcome).drop("already_landed")
 
-    def _store(self, documents: DataFrame) -> DataFrame:
-        if not self._pack and _arrow_can_open(self._root):
-            documents = self._write_files(documents)
-        receipts, left_to_pack = materialize_measuring(documents, F.count("body"))
-        if left_to_pack:
-            rows = receipts.filter(F.col("body").isNotNull()).withColumn("landed_at", _in_utc(F.current_timestamp()))
+    def _packed(self) -> list[DataFrame]:
+        packs = self._archives + ([self._packs] if filesystem.exists(self._spark, self._packs) else [])
+        return [self._spark.read.schema(schemas.DOCUMENT).parquet(pack) for pack in packs]
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        """Add ``already_landed``. Only the rows' own keys are looked up among the files."""
+        is_known = F.lit(False)
+        if packs := self._packed():
+            rows = rows.join(union_all(packs).select("object_key", F.lit(True).alias("_packed")), "object_key", "left")
+            is_known = F.col("_packed").isNotNull()
+        if filesystem.exists(self._spark, self._files):
+            is_known |= self._folder.holds(F.col("object_key"))
+        return rows.withColumn("already_landed", is_known).drop("_packed")
+
+    def _announce(self, bytes_per_batch: int, processed: DataFrame) -> int:
+        known = self._spark.read.schema(LISTING).parquet(self._announcements).select("object_key").union(processed)
+        unknown = self._folder.listing(self._prefix).join(known, "object_key", "left_anti")
+        new, cost = materialize_measuring(unknown, F.sum(reading_cost()))
+        if cost:
+            lists = new.repartition(math.ceil(cost / bytes_per_batch), "object_key")
+            lists.write.mode("append").parquet(self._announcements)
+        return cost or 0
+
+    def _store(self, pieces: DataFrame) -> DataFrame:
+        key = F.col("object_key")
+        failure = F.raise_error(F.concat(F.lit(f"Not a key below {self._prefix}: "), key))
+        pieces = pieces.withColumn("object_key", F.when(key.startswith(f"{self._prefix}/"), key).otherwise(failure))
+        if not self._pack:
+            return materialize(self._folder.write(pieces.drop("piece"), drafts="state/drafts"))
+        documents, count = materialize_counting(_joined(pieces) if "piece" in pieces.columns else pieces)
+        if count:
+            rows = documents.withColumn("landed_at", F.convert_timezone(None, F.lit("UTC"), F.current_timestamp()))
             rows.to(schemas.DOCUMENT).sortWithinPartitions("object_key").write.mode("append").parquet(self._packs)
-        return receipts.drop("body")
-
-    def _write_files(self, documents: DataFrame) -> DataFrame:
-        """The same rows. Computing them writes each document that can be a file, and leaves its ``body`` null."""
-        key, body = F.col("object_key"), F.col("body")
-        fits = key.rlike(rf"\A{self._prefix}(/{_PLAIN_NAME}){{2}}\z") & (F.octet_length(key) <= _LONGEST_PLAIN_KEY)
-        if not filesystem.holds_unicode_names(self._spark, self._root):
-            fits &= F.length(key) == F.octet_length(key)
-        becomes_file = fits & (body != "")
-        routed = documents.withColumns({"file_body": F.when(becomes_file, body), "body": F.when(~becomes_file, body)})
-        return routed.mapInArrow(_file_writer(self._root), routed.drop("file_body").schema)
-
+        return documents.drop("body").withColumn("outcome", F.lit("landed"))
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder as (object_key, landed_at, body), where the key is the whole path."""
-    return _scan_files(spark, spark.read, folder)
 
-
-def _scan_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    with small_file_defaults(spark):
-        files = reader.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        F.col("path").alias("object_key"),
-        _in_utc(F.col("modificationTime")).alias("landed_at"),
-        F.col("content").cast("string").alias("body"),
-    )
-
-
-def _in_utc(instant: Column) -> Column:
-    return F.convert_timezone(None, F.lit("UTC"), instant)
-
-
-def _arrow_uri(root: str) -> str:
-    return re.sub(r"\As3[an]:", "s3:", root).removeprefix("file:")
-
-
-def _arrow_can_open(root: str) -> bool:
-    """Tasks write files through Arrow, which lacks some of the file systems and credentials that Spark has."""
-    try:
-        storage, path = fs.FileSystem.from_uri(_arrow_uri(root))
-        storage.get_file_info(path)
-    except (pa.ArrowException, OSError) as error:
-        log.warning("Documents are packed, because files cannot be written to %s: %s", root, error)
-        return False
-    return True
-
-
-def _file_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function that writes each ``file_body`` under its key, since Spark's writers choose their own names.
-
-    A file appears whole or not at all, and an existing one is left alone, so a task can be retried.
-    """
-    uri = _arrow_uri(root)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for key, body in zip(batch["object_key"].to_pylist(), batch["file_body"]):
-                path = f"{base}/{key}"
-                if body.is_valid and storage.get_file_info(path).type == fs.FileType.NotFound:
-                    folder = path.rpartition("/")[0]
-                    draft = f"{folder}/_{uuid.uuid4().hex}"
-                    storage.create_dir(folder)
-                    with storage.open_output_stream(draft, compression=None) as stream:
-                        stream.write(body.as_buffer())
-                    storage.move(draft, path)
-            yield batch.drop_columns("file_body")
-
-    return write
+def _joined(pieces: DataFrame) -> DataFrame:
+    body = F.concat_ws("", F.sort_array(F.collect_list(F.struct("piece", "body")))["body"])
+    others = [F.max_by(name, "piece").alias(name) for name in pieces.drop("object_key", "piece", "body").columns]
+    return pieces.groupBy("object_key").agg(body.alias("body"), *others)

@@ -1,14 +1,25 @@
 """The few file operations that DataFrames lack, on any file system that Spark is configured for."""
 
+import threading
 from contextlib import closing
 from dataclasses import dataclass
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_first_write_lock = threading.Lock()
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -27,10 +38,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def holds_unicode_names(spark: SparkSession, path: str) -> bool:
-    """False on a local disk under a locale such as ``C``, where Java cannot open a file named ``são_paulo``."""
-    is_local = qualified(spark, path).startswith("file:")
-    return not is_local or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def subfolders(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """The folders so many levels down, each as the text to append to the path."""
+    filesystem, location = _locate(spark, path)
+    if not depth:
+        return [""] if filesystem.exists(location) else []
+    names = [entry.getPath().getName() for entry in filesystem.listStatus(location) if entry.isDirectory()]
+    return [f"/{name}{rest}" for name in names for rest in subfolders(spark, f"{path}/{name}", depth - 1)]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is still free."""
+    (filesystem, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination) or not filesystem.rename(origin, destination):
+        raise OSError(f"Cannot move {source} to {target}.")
 
 
 @dataclass(frozen=True)
@@ -53,6 +81,9 @@ class Marker:
         with closing(filesystem.create(location, True)) as stream:
             stream.write(bytearray(text.encode()))
 
-    def clear(self) -> None:
-        if self.read():
-            self.write("")
+    def write_once(self, text: str) -> str:
+        """Write the text unless there is one already, and return the one that counts."""
+        with _first_write_lock:
+            if not self.read():
+                self.write(text)
+            return self.read()

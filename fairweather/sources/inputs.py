@@ -5,10 +5,10 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from fairweather import schemas
-from fairweather.operators.catalogue import typed_cities
+from fairweather.operators.catalogue import complete_cities, typed_cities
 from fairweather.sources.csv_files import read_text_columns
 
-FILES_PER_BATCH = 10_000
+BYTES_PER_BATCH = 64 * 2**30
 
 INPUT_SCHEMAS = {
     "city_catalogue": schemas.CITY,
@@ -45,22 +45,21 @@ def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
     """The city catalogue from Parquet or, if the path ends in ``.csv``, from one CSV file or a folder of them.
 
-    CSV columns are found by their names, so their order is free and others are ignored. ``id`` may stand for
-    ``city_id``.
+    Columns are found by their names, so their order is free, and further ones are kept. ``id`` may stand for
+    ``city_id``. It and ``admin_name`` may also be missing; see ``complete_cities``.
     """
-    if not path.endswith(".csv"):
-        return read_as("city_catalogue", spark, path).select(*schemas.CITY_COLUMNS)
-    text = read_text_columns(spark, path)
-    if "city_id" not in text.columns:
-        text = text.withColumnRenamed("id", "city_id")
-    return typed_cities(text.select(*schemas.CITY_COLUMNS))
+    is_text = path.endswith(".csv")
+    rows = read_text_columns(spark, path) if is_text else spark.read.parquet(path)
+    if "city_id" not in rows.columns:
+        rows = rows.withColumnRenamed("id", "city_id")
+    return complete_cities(typed_cities(rows) if is_text else rows)
 
 
-def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int) -> DataStreamReader:
-    """A reader of arriving files. A file is new however old its time stamp is, as after a copy that kept it."""
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+def file_stream(spark: SparkSession, schema: StructType, bytes_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files, at least one per batch. A file is new however old its time stamp is."""
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
 
 
-def stream_hours(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_hours(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The Parquet files of hourly weather that arrive in a folder, as a stream."""
-    return file_stream(spark, schemas.HOURLY, files_per_batch).parquet(folder)
+    return file_stream(spark, schemas.HOURLY, bytes_per_batch).parquet(folder)

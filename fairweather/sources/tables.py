@@ -24,8 +24,6 @@ from fairweather.schemas import (
     struct_of,
 )
 
-KEY_BUCKETS = 16
-
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -37,13 +35,23 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """``order`` holds across the files of a table without ``partitioning``, and else within each file."""
+    """Folders divide the rows by ``partitioning`` and, below that, by a hash of the column ``bucket_by``.
+
+    ``order`` holds across the files of a table without folders, and else within each file.
+    """
 
     path: str
     schema: StructType
     csv: bool = False
     order: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
+    bucket_by: str | None = None
+    keeps_extra_columns: bool = False
+
+    @property
+    def levels(self) -> list[str]:
+        """The names of the folder levels."""
+        return ([self.partitioning.column] if self.partitioning else []) + (["bucket"] if self.bucket_by else [])
 
     @property
     def name(self) -> str:
@@ -58,16 +66,16 @@ def _by_year(column: str) -> Partitioning:
     return Partitioning("year", f"year({column})")
 
 
-def _by_quarter(column: str) -> Partitioning:
-    return Partitioning("year_quarter", f"year({column}) * 10 + quarter({column})")
-
-
 def _by_month(column: str) -> Partitioning:
     return Partitioning("year_month", f"year({column}) * 100 + month({column})")
 
 
-def _by_bucket(column: str) -> Partitioning:
-    return Partitioning("bucket", f"pmod(xxhash64({column}), {KEY_BUCKETS})")
+def by_path(path: str) -> Table:
+    """The table that is stored at this path below the root of a warehouse."""
+    known = {table.path: table for table in globals().values() if isinstance(table, Table)}
+    if path not in known:
+        raise ValueError(f"There is no table {path}. Choose from {', '.join(sorted(known))}.")
+    return known[path]
 
 
 _BY_BATCH = Partitioning("batch", "batch_id")
@@ -75,8 +83,14 @@ _BY_BATCH = Partitioning("batch", "batch_id")
 # Cities
 
 BRONZE_CITIES = Table("bronze/cities", struct_of(object_key=STRING, **CITY_COLUMNS))
-CATALOGUE = Table("silver/catalogue", struct_of(**CITY_COLUMNS, change=STRING), partitioning=_by_bucket("city_id"))
-SILVER_CITIES = Table("silver/cities", CITY)
+CATALOGUE = Table(
+    "silver/catalogue", struct_of(**CITY_COLUMNS, change=STRING), bucket_by="city_id", keeps_extra_columns=True
+)
+CITY_VERSIONS = Table(
+    "silver/city_versions",
+    struct_of(**{"city_id": BIGINT, "version": INT} | CITY_COLUMNS, valid_from=TIMESTAMP, valid_to=TIMESTAMP),
+)
+SILVER_CITIES = Table("silver/cities", CITY, keeps_extra_columns=True)
 DIM_CITY = Table(
     "gold/dim_city",
     struct_of(city=STRING, lat=DOUBLE, lon=DOUBLE, country=STRING, country_code=STRING, population=BIGINT),
@@ -99,12 +113,14 @@ SILVER_WEATHER = Table(
     ),
     order=("city", "date"),
     partitioning=_by_year("date"),
+    bucket_by="city",
 )
 LATEST_DAYS = Table(
     "silver/weather_latest_days",
     struct_of(city=STRING, date=DATE, source_file=STRING, **DAILY_MEASURES, load_time=TIMESTAMP, change=STRING),
     order=("city", "date"),
-    partitioning=_by_quarter("date"),
+    partitioning=_by_year("date"),
+    bucket_by="city",
 )
 RUNNING_DAYS = Table(
     "silver/weather_running_days",
@@ -118,9 +134,12 @@ RUNNING_DAYS = Table(
         batch_id=BIGINT,
     ),
     order=("city", "date"),
-    partitioning=_by_quarter("date"),
+    partitioning=_by_year("date"),
+    bucket_by="city",
+)
+LATEST_HOURS = Table(
+    "silver/weather_latest_hours", HOURLY, order=("city", "ts"), partitioning=_by_month("ts"), bucket_by="city"
 )
-LATEST_HOURS = Table("silver/weather_latest_hours", HOURLY, order=("city", "ts"), partitioning=_by_month("ts"))
 MONTHLY_FACT = Table(
     "gold/fact_weather_monthly_by_year", struct_of(city=STRING, month_year=STRING, **FACT_MEASURES), csv=True
 )
@@ -130,11 +149,8 @@ SEASONAL_FACT = Table("gold/fact_weather_l3y_avg", struct_of(city=STRING, month=
 
 _CATEGORY_COLUMNS = dict(name=STRING, kind=STRING, rate=INT, dist=DOUBLE, lat=DOUBLE, lon=DOUBLE)
 
-SILVER_ACTIVITIES = Table("silver/activities", ACTIVITY)
-STREAMED_ACTIVITIES = Table(
-    "silver/activities_by_batch", struct_of(**ACTIVITY_COLUMNS, batch_id=BIGINT), partitioning=_BY_BATCH
-)
-LIVE_ATTRACTIONS = Table("gold/live_city_attractions", ACTIVITY, partitioning=_by_bucket("city"))
+SILVER_ACTIVITIES = Table("silver/activities", struct_of(**ACTIVITY_COLUMNS, source_file=STRING), bucket_by="city")
+KEPT_ATTRACTIONS = Table("silver/attractions", ACTIVITY, bucket_by="city")
 ATTRACTIONS = Table("gold/fact_city_attractions", ACTIVITY, csv=True, order=("city", "-rate", "name"))
 ACTIVITIES_BY_CATEGORY = Table(
     "gold/fact_city_activities_by_category",
@@ -178,7 +194,7 @@ STAR_SCHEMA = (DIM_CITY, MONTHLY_FACT, SEASONAL_FACT, ATTRACTIONS, ACTIVITIES_BY
 
 # What the jobs report about their input
 
-_REJECTED_COLUMNS = dict(object_key=STRING, city=STRING, reason=STRING)
+_PROCESSED_FILE = struct_of(object_key=STRING, city=STRING, status=STRING, reason=STRING, batch_id=BIGINT)
 _WEATHER_LOAD = struct_of(
     object_key=STRING,
     city=STRING,
@@ -196,23 +212,45 @@ CITIES_WITHOUT_ID = Table("reports/cities_without_id", BRONZE_CITIES.schema)
 BACKFILL_OUTCOMES = Table("reports/weather_backfill", _WEATHER_LOAD)
 MONTHLY_LOAD_OUTCOMES = Table("reports/weather_monthly_load", _WEATHER_LOAD)
 REQUESTED_LOAD_OUTCOMES = Table("reports/weather_requested_loads", _WEATHER_LOAD)
+CATCH_UP_OUTCOMES = Table("reports/weather_catch_up_loads", _WEATHER_LOAD)
+FILLED_GAPS = Table(
+    "reports/weather_filled_gaps",
+    struct_of(
+        city=STRING, start_date=DATE, end_date=DATE, object_key=STRING, status=STRING, hours=BIGINT, filled_days=BIGINT
+    ),
+)
 ACTIVITY_LOAD_OUTCOMES = Table(
     "reports/activities_load", struct_of(city_id=BIGINT, city=STRING, status=STRING, feature_count=BIGINT)
 )
-SKIPPED_WEATHER_FILES = Table("reports/skipped_weather_files", struct_of(object_key=STRING))
-SKIPPED_ACTIVITY_FILES = Table("reports/skipped_activity_files", struct_of(object_key=STRING))
-REJECTED_WEATHER = Table("reports/rejected_weather", struct_of(**_REJECTED_COLUMNS))
-STREAM_REJECTED_WEATHER = Table(
-    "reports/rejected_weather_by_batch", struct_of(**_REJECTED_COLUMNS, batch_id=BIGINT), partitioning=_BY_BATCH
+WEATHER_FILES = Table("reports/weather_files", _PROCESSED_FILE, partitioning=_BY_BATCH)
+ACTIVITY_FILES = Table("reports/activity_files", _PROCESSED_FILE, partitioning=_BY_BATCH)
+RECONCILIATION = Table(
+    "reports/reconciliation",
+    struct_of(
+        **dict.fromkeys(("object_key", "source", "city", "outcome", "reason"), STRING),
+        **dict.fromkeys(("input_rows", "silver_rows", "superseded_rows", "stored_rows"), BIGINT),
+        status=STRING,
+    ),
+)
+TABLE_PROFILES = Table(
+    "reports/table_profiles",
+    struct_of(
+        table_name=STRING,
+        column_name=STRING,
+        **dict.fromkeys(("row_count", "value_count", "distinct_count", "duplicate_count"), BIGINT),
+        **dict.fromkeys(("mean_value", "std_dev", "min_value", "p25", "p50", "p75", "max_value"), DOUBLE),
+    ),
+)
+QUARANTINED_WEATHER = Table(
+    "reports/quarantined_weather", struct_of(object_key=STRING, city=STRING, reason=STRING, body=STRING)
 )
-QUARANTINED_WEATHER = Table("reports/quarantined_weather", struct_of(**_REJECTED_COLUMNS, body=STRING))
 LOAD_ARRIVALS = Table(
     "reports/load_arrivals",
     struct_of(load_date=DATE, city=STRING, source_file=STRING, row_count=BIGINT, **_ARRIVAL_COLUMNS, batch_id=BIGINT),
-    partitioning=_by_year("load_date"),
+    partitioning=_by_month("load_date"),
 )
 DAILY_ARRIVALS = Table(
     "reports/daily_arrivals",
     struct_of(load_date=DATE, row_count=BIGINT, load_count=BIGINT, **_ARRIVAL_COLUMNS),
-    partitioning=_by_year("load_date"),
+    partitioning=_by_month("load_date"),
 )

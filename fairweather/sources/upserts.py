@@ -1,8 +1,6 @@
 """Upserts into partitioned Parquet tables, which have no ``MERGE``.
 
-Only the partitions that the new rows fall into are rewritten. Spark swaps them in one by one, so a stop at
-the wrong moment could lose one. They are therefore copied aside first, and an upsert that finds its
-predecessor unfinished puts that copy back before it starts.
+Only the partitions that the new rows fall into are read and written, each once.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,8 +16,6 @@ from fairweather.sources.warehouse import Report, Warehouse
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-_UPSERT = "upsert"
-
 
 @dataclass(frozen=True)
 class Upsert:
@@ -36,32 +32,28 @@ def upsert(warehouse: Warehouse, table: Table, incoming: DataFrame, combine: Com
     rows as they are, and must change nothing when it meets the same incoming rows again. ``incoming`` is read
     twice, so a costly one should be materialized.
     """
-    _undo_unfinished(warehouse, table)
+    warehouse.finish_swap(table)
 
-    partition = F.expr(table.partitioning.expression)
-    scope_hash = F.xxhash64(partition, *scope)
+    folders = warehouse.folders(table)
+    scope_hash = F.xxhash64(*folders.values(), *scope)
     scopes, (partitions, scope_count) = materialize_measuring(
-        incoming.select(partition.alias("_partition"), scope_hash.alias("_scope")).distinct(),
+        incoming.select(F.concat_ws("/", *folders.values()).alias("_partition"), scope_hash.alias("_scope")).distinct(),
         F.struct(F.collect_set("_partition"), F.count("*")),
     )
-    touched = F.col(table.partitioning.column).isin(list(partitions))
+    touched = F.concat_ws("/", *folders).isin(list(partitions))
 
     if not (partitions and warehouse.has(table)):
-        rows = combine(no_rows(warehouse.spark, table.schema), incoming)
+        rows = combine(no_rows(warehouse.spark, warehouse.schema(table)), incoming)
         return Upsert(touched, warehouse.replace_partitions(table, rows))
 
-    affected, unaffected = _set_aside(warehouse, table, touched), None
+    affected, unaffected = warehouse.read(table, touched), None
     if join_strategy(scope_count * BYTES_PER_VALUE) == "broadcast":
         # A small batch then shuffles only the stored rows that it competes with, however large the table is.
         scopes, in_scope = F.broadcast(scopes.select("_scope")), scope_hash == F.col("_scope")
         unaffected = _as_kept(affected.join(scopes, in_scope, "left_anti"))
         affected = affected.join(scopes, in_scope, "left_semi")
 
-    combined = combine(affected, incoming)
-    warehouse.unfinished_write(table).write(_UPSERT)
-    report = warehouse.replace_partitions(table, combined, unaffected)
-    warehouse.unfinished_write(table).clear()
-    return Upsert(touched, report)
+    return Upsert(touched, warehouse.replace_partitions(table, combine(affected, incoming), unaffected))
 
 
 def keep_best(choose: Callable[[DataFrame], DataFrame]) -> Combine:
@@ -76,22 +68,3 @@ def read_changes(warehouse: Warehouse, table: Table, last: Upsert) -> DataFrame:
 
 def _as_kept(rows: DataFrame) -> DataFrame:
     return rows.withColumn("change", F.lit("kept")) if "change" in rows.columns else rows
-
-
-def _copy_path(warehouse: Warehouse, table: Table) -> str:
-    return warehouse.state_path(f"upserts/{table.path}/before")
-
-
-def _read_copy(warehouse: Warehouse, table: Table) -> DataFrame:
-    return warehouse.spark.read.schema(table.schema).parquet(_copy_path(warehouse, table))
-
-
-def _set_aside(warehouse: Warehouse, table: Table, partitions: Column) -> DataFrame:
-    warehouse.read(table, partitions).write.mode("overwrite").parquet(_copy_path(warehouse, table))
-    return _read_copy(warehouse, table)
-
-
-def _undo_unfinished(warehouse: Warehouse, table: Table) -> None:
-    if warehouse.unfinished_write(table).read() == _UPSERT:
-        warehouse.replace_partitions(table, _read_copy(warehouse, table))
-        warehouse.unfinished_write(table).clear()

@@ -1,13 +1,20 @@
-"""A warehouse: one root folder that holds the raw documents and the tables built from them."""
+"""A warehouse: one root folder that holds the raw documents and the tables built from them.
 
+Every write goes to a staging folder, and is swapped in by renaming once it is complete. A table therefore keeps its
+rows if a write fails. What a swap supersedes is kept below ``history``, from where it can be restored.
+"""
+
+import json
 import logging
+import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from fairweather.execution import small_file_defaults
 from fairweather.functions.keys import ACTIVITIES, WEATHER
@@ -23,6 +30,10 @@ log = logging.getLogger(__name__)
 # What a job did: rows written by table path, and loads by outcome.
 Report = dict[str, int]
 
+KEY_BUCKETS = 8
+
+_WHOLE_TABLE, _PARTITIONS, _DONE = "table", "partitions", "done"
+
 
 class IncompleteTableError(RuntimeError):
     """A table may lack rows, so anything built from it would silently lack them too."""
@@ -32,7 +43,8 @@ class IncompleteTableError(RuntimeError):
 class Warehouse:
     """``root`` is any path that Spark can write to. See ``DocumentStore`` for archives and packs.
 
-    One job at a time may write to a table.
+    Tables that take upserts are divided into ``key_buckets``, and an upsert rewrites only those that it touches.
+    The number is fixed with the first such table. One job at a time may write to a table.
     """
 
     spark: SparkSession
@@ -40,6 +52,7 @@ class Warehouse:
     weather_archives: Sequence[str] = ()
     activity_archives: Sequence[str] = ()
     pack_documents: bool = False
+    key_buckets: int | None = None
 
     @cached_property
     def weather_documents(self) -> DocumentStore:
@@ -59,34 +72,43 @@ class Warehouse:
     def marker(self, name: str) -> filesystem.Marker:
         return filesystem.Marker(self.spark, self.state_path(name))
 
-    def unfinished_write(self, table: Table) -> filesystem.Marker:
-        """Names the kind of write from its start to its end, and so shows one that was interrupted."""
-        return self.marker(f"writes/{table.path.replace('/', '.')}")
+    def version(self, table: Table) -> str:
+        """A name that changes with every write to the table; empty before the first."""
+        return self._last_swap(table).read().partition(" ")[2]
 
     def has(self, table: Table) -> bool:
-        """Whether a job has ever begun to write the table."""
-        return filesystem.exists(self.spark, self.path(table)) or bool(self.unfinished_write(table).read())
+        """Whether a job has ever begun to publish the table."""
+        return filesystem.exists(self.spark, self.path(table)) or bool(self.version(table))
+
+    def schema(self, table: Table) -> StructType:
+        """The declared columns and, for a table that keeps further ones, those that it was stored with."""
+        stored = table.keeps_extra_columns and self._schema_file(self.path(table)).read()
+        return StructType.fromJson(json.loads(stored)) if stored else table.schema
+
+    def folders(self, table: Table) -> dict[str, Column]:
+        """For each level of the table's folders, its name and a row's value."""
+        levels = {table.partitioning.column: F.expr(table.partitioning.expression)} if table.partitioning else {}
+        if table.bucket_by:
+            levels["bucket"] = F.pmod(F.xxhash64(table.bucket_by), self._bucket_count)
+        return levels
 
     def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
         """The table by its declared schema, or only the partitions that meet a condition."""
-        if self.unfinished_write(table).read():
+        if self._last_swap(table).read().startswith((_WHOLE_TABLE, _PARTITIONS)):
             raise IncompleteTableError(f"The job that writes {table.path} has not finished. Wait or run it again.")
         if table.csv:
             return read_csv(self.spark, self.path(table), table.schema)
-        if not table.partitioning:
-            return self.spark.read.schema(table.schema).parquet(self.path(table))
-        schema = StructType(list(table.schema)).add(table.partitioning.column, BIGINT)
+        schema = StructType([*self.schema(table), *[StructField(level, BIGINT) for level in table.levels]])
         with small_file_defaults(self.spark):
             rows = self.spark.read.schema(schema).parquet(self.path(table))
-        return (rows if partitions is None else rows.filter(partitions)).drop(table.partitioning.column)
+        return (rows if partitions is None else rows.filter(partitions)).drop(*table.levels)
 
     def replace(self, table: Table, rows: DataFrame) -> Report:
         """Replace the whole table. The write counts its own rows."""
-        arranged = _arranged(table, rows)
-        self.unfinished_write(table).write("replace")
-        report = self._write(table, arranged, "static")
-        self.unfinished_write(table).clear()
-        return report
+        extra = [field for field in rows.schema if table.keeps_extra_columns and field.name not in table.columns]
+        if clashing := {field.name.lower() for field in extra} & set(table.levels):
+            raise ValueError(f"{table.path} needs the name {clashing.pop()} for its folders. Rename that column.")
+        return self._publish(table, self._arranged(table, rows.to(StructType([*table.schema, *extra]))), _WHOLE_TABLE)
 
     def replace_partitions(self, table: Table, rows: DataFrame, carried_over: DataFrame | None = None) -> Report:
         """Replace the partitions that the rows fall into, and keep the others.
@@ -94,31 +116,64 @@ class Warehouse:
         ``carried_over`` are further rows that come straight from these partitions. They are grouped by
         partition already, so they are written without a shuffle.
         """
-        return self._write(table, _arranged(table, rows, carried_over), "dynamic")
+        arranged = self._arranged(table, rows.to(self.schema(table)), carried_over)
+        return self._publish(table, arranged, _PARTITIONS if self.has(table) else _WHOLE_TABLE)
+
+    def finish_swap(self, table: Table) -> None:
+        """Move the last complete write into place, or as much of it as an interrupted job left to do."""
+        extent, _, version = self._last_swap(table).read().partition(" ")
+        if extent not in (_WHOLE_TABLE, _PARTITIONS):
+            return
+        staging, history = self._staging(version), f"{self.root}/history/{table.path}/{version}"
+        for part in filesystem.subfolders(self.spark, staging, len(table.levels) if extent == _PARTITIONS else 0):
+            if filesystem.exists(self.spark, self.path(table) + part):
+                filesystem.move(self.spark, self.path(table) + part, history + part)
+            filesystem.move(self.spark, staging + part, self.path(table) + part)
+        self._last_swap(table).write(f"{_DONE} {version}")
+
+    @cached_property
+    def _bucket_count(self) -> int:
+        fixed = int(self.marker("key_buckets").write_once(str(self.key_buckets or KEY_BUCKETS)))
+        if self.key_buckets not in (None, fixed):
+            raise ValueError(f"The tables of this warehouse have {fixed} key buckets, not {self.key_buckets}.")
+        return fixed
+
+    def _last_swap(self, table: Table) -> filesystem.Marker:
+        """Holds what is being swapped in, or that the swap is done, and the version."""
+        return self.marker(f"swaps/{table.path.replace('/', '.')}")
+
+    def _staging(self, version: str) -> str:
+        return self.state_path(f"staging/{version}")
 
-    def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> Report:
+    def _schema_file(self, folder: str) -> filesystem.Marker:
+        return filesystem.Marker(self.spark, f"{folder}/_schema.json")
+
+    def _publish(self, table: Table, rows: DataFrame, extent: str) -> Report:
+        self.finish_swap(table)
+        version = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex}"
         observation = Observation()
         rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
         with small_file_defaults(rows.sparkSession):
             if table.csv:
-                write_csv(rows, self.path(table), mode="overwrite")
+                write_csv(rows, self._staging(version))
             else:
-                writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-                writer.parquet(self.path(table), partitionBy=table.partitioning and table.partitioning.column)
+                rows.write.parquet(self._staging(version), partitionBy=table.levels)
+        if table.keeps_extra_columns:
+            self._schema_file(self._staging(version)).write(rows.drop(*table.levels).schema.toNullable().json())
+        self._last_swap(table).write(f"{extent} {version}")
+        self.finish_swap(table)
         written = observation.get["rows"]
         log.info("%s: %d rows written", table.path, written)
         return {table.path: written}
 
-
-def _arranged(table: Table, rows: DataFrame, carried_over: DataFrame | None = None) -> DataFrame:
-    """The rows with the table's columns, distributed and sorted as its files should be."""
-    rows, order = rows.to(table.schema), sort_order(table.order)
-    if not table.partitioning:
-        return rows.orderBy(*order) if order else rows
-
-    folder, value = table.partitioning.column, F.expr(table.partitioning.expression)
-    # Rebalancing gives a small partition one file and splits a large one among many writers.
-    rows = rows.withColumn(folder, value).hint("rebalance", folder)
-    if carried_over is not None:
-        rows = rows.unionByName(carried_over.withColumn(folder, value))
-    return rows.sortWithinPartitions(folder, *order)
+    def _arranged(self, table: Table, rows: DataFrame, carried_over: DataFrame | None = None) -> DataFrame:
+        """The rows distributed and sorted as the table's files should be."""
+        order, folders = sort_order(table.order), self.folders(table)
+        if not folders:
+            return rows.orderBy(*order) if order else rows
+
+        # Rebalancing gives a small partition one file and splits a large one among many writers.
+        rows = rows.withColumns(folders).hint("rebalance", *folders)
+        if carried_over is not None:
+            rows = rows.unionByName(carried_over.withColumns(folders))
+        return rows.sortWithinPartitions(*folders, *order)

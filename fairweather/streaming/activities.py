@@ -1,34 +1,50 @@
 """The streaming job that keeps attractions current as feature collections land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fairweather.operators.activity_documents import flatten_features
+from fairweather.execution import materialize
+from fairweather.operators.activity_documents import sourced_features
 from fairweather.operators.attractions import deduplicate
+from fairweather.operators.bronze import file_outcomes
 from fairweather.operators.joins import broadcast_if_small
+from fairweather.plans.activities import ACTIVITY_FACTS, publish_facts
+from fairweather.plans.reporting import record_files, side_by_side
 from fairweather.sources import tables
-from fairweather.sources.inputs import FILES_PER_BATCH
+from fairweather.sources.inputs import BYTES_PER_BATCH
 from fairweather.sources.upserts import upsert
 from fairweather.sources.warehouse import Report, Warehouse
-from fairweather.streaming.batches import drain
+from fairweather.streaming.batches import drain_documents, republish_if_stale
 
 
-def refresh_attractions(warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> Report:
-    """Append the features of new documents to silver and update the attractions of their cities.
+def refresh_attractions(warehouse: Warehouse, bytes_per_batch: int = BYTES_PER_BATCH) -> Report:
+    """Add the features of new documents to silver, update their cities' attractions, and republish the three facts.
 
     A row that lost by name may return when its rival loses a location. The cities of a batch are therefore
     deduplicated anew from all their silver features, not from their stored attractions.
     """
 
-    def renew_cities(stored: DataFrame, new_features: DataFrame) -> DataFrame:
-        cities = broadcast_if_small(new_features.select("city").distinct())
-        features = warehouse.read(tables.STREAMED_ACTIVITIES).drop("batch_id").join(cities, "city", "left_semi")
-        return stored.join(cities, "city", "left_anti").unionByName(deduplicate(features))
+    def once_per_document(stored: DataFrame, features: DataFrame) -> DataFrame:
+        return stored.join(features.select("source_file").distinct(), "source_file", "left_anti").unionByName(features)
 
-    def fold(documents: DataFrame, batch_id: int) -> Report:
-        features = flatten_features(documents).withColumn("batch_id", F.lit(batch_id))
-        report = warehouse.replace_partitions(tables.STREAMED_ACTIVITIES, features)
-        appended = warehouse.read(tables.STREAMED_ACTIVITIES, F.col("batch") == batch_id)
-        return report | upsert(warehouse, tables.LIVE_ATTRACTIONS, appended, renew_cities, scope=["city"]).report
+    def merge(features: DataFrame) -> Report:
+        added = upsert(warehouse, tables.SILVER_ACTIVITIES, features, once_per_document, scope=["source_file"])
+
+        def renew_cities(stored: DataFrame, _: DataFrame) -> DataFrame:
+            cities = broadcast_if_small(features.select("city").distinct())
+            known = warehouse.read(tables.SILVER_ACTIVITIES, added.touched).join(cities, "city", "left_semi")
+            return stored.join(cities, "city", "left_anti").unionByName(deduplicate(known.drop("source_file")))
 
-    return drain(warehouse, "activity_documents", warehouse.activity_documents.stream(files_per_batch), fold)
+        return added.report | upsert(warehouse, tables.KEPT_ATTRACTIONS, features, renew_cities, scope=["city"]).report
+
+    def fold(documents: DataFrame, batch_id: int) -> Report:
+        return side_by_side(
+            warehouse,
+            partial(merge, materialize(sourced_features(documents))),
+            partial(record_files, warehouse, tables.ACTIVITY_FILES, file_outcomes(documents), batch_id),
+        )
+
+    report = drain_documents(warehouse, warehouse.activity_documents, tables.ACTIVITY_FILES, fold, bytes_per_batch)
+    publish = partial(publish_facts, warehouse)
+    return report | republish_if_stale(warehouse, tables.KEPT_ATTRACTIONS, ACTIVITY_FACTS, publish)

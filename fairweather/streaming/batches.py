@@ -5,11 +5,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairweather.execution import small_file_defaults
+from fairweather.execution import no_rows, small_file_defaults
+from fairweather.plans.reporting import REBUILD_BATCH
+from fairweather.sources.documents import DocumentStore
+from fairweather.sources.tables import Table
 from fairweather.sources.warehouse import Report, Warehouse
 
+BatchStep = Callable[[DataFrame, int], Report]
 
-def drain(warehouse: Warehouse, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], Report]) -> Report:
+
+def drain(warehouse: Warehouse, name: str, stream: DataFrame, on_batch: BatchStep) -> Report:
     """Hand every batch that has arrived to ``on_batch``, and add up its reports.
 
     A batch that was interrupted comes again with the same id and rows, so ``on_batch`` must be repeatable.
@@ -26,6 +31,40 @@ def drain(warehouse: Warehouse, name: str, stream: DataFrame, on_batch: Callable
     return totals
 
 
+def drain_documents(
+    warehouse: Warehouse, store: DocumentStore, record: Table, on_batch: BatchStep, bytes_per_batch: int
+) -> Report:
+    """``drain`` the new documents of a store, without those that the last rebuild listed in ``record``."""
+    warehouse.finish_swap(record)
+    was_built = warehouse.has(record)
+    rebuilt = no_rows(warehouse.spark, record.schema)
+    if was_built:
+        rebuilt = warehouse.read(record, F.col("batch") == REBUILD_BATCH)
+
+    def on_new(documents: DataFrame, batch_id: int) -> Report:
+        return on_batch(documents.join(rebuilt, "object_key", "left_anti") if was_built else documents, batch_id)
+
+    return drain(warehouse, record.name, store.stream(bytes_per_batch, rebuilt.select("object_key")), on_new)
+
+
+def republish_if_stale(
+    warehouse: Warehouse, source: Table, facts: Sequence[Table], publish: Callable[[], Report], settings: str = ""
+) -> Report:
+    """Call ``publish``, unless it was last called with these settings and no one has written to the tables since."""
+
+    def state() -> str:
+        return " ".join([settings, *map(warehouse.version, (source, *facts))])
+
+    for table in facts:
+        warehouse.finish_swap(table)
+    published = warehouse.marker(f"published/{source.name}")
+    if not warehouse.has(source) or published.read() == state():
+        return {}
+    report = publish()
+    published.write(state())
+    return report
+
+
 def with_uncounted(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
     """The stored running totals together with those parts of a batch that they do not include yet.
 

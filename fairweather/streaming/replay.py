@@ -7,29 +7,37 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from fairweather.execution import scratch_folder, small_file_defaults
+from fairweather.sources import filesystem
+from fairweather.sources.inputs import BYTES_PER_BATCH
 
-REPLAY_BATCHES = 3
+MIN_BATCHES = 3
 _PIECES_PER_BATCH = 4
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """A folder of Parquet files, and how many of them make a batch."""
+    """A folder of Parquet files, and how many of their bytes make a batch."""
 
     folder: str
-    files_per_batch: int
+    bytes_per_batch: int
 
 
-def as_deliveries(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> Deliveries:
-    """The table's unchanged rows as files for several batches.
+def as_deliveries(
+    spark: SparkSession, path: str, schema: StructType, max_bytes_per_batch: int = BYTES_PER_BATCH
+) -> Deliveries:
+    """The table's unchanged rows as files for several batches, and for more the larger it is.
 
-    A table of many files is streamed where it lies. One of too few is first copied in smaller pieces.
+    A table of many files is streamed where it lies. A stream cannot divide a file, so a table of too few is first
+    copied in smaller pieces.
     """
-    table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < max(batches, 2):
+    table, size = spark.read.schema(schema).parquet(path), filesystem.size(spark, path)
+    batches = max(MIN_BATCHES, math.ceil(size / max_bytes_per_batch))
+    if len(table.inputFiles()) < batches:
         path = scratch_folder(spark, "deliveries")
         rows_per_piece = math.ceil(table.count() / (batches * _PIECES_PER_BATCH))
         with small_file_defaults(spark):
             table.write.option("maxRecordsPerFile", rows_per_piece).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
-    return Deliveries(path, math.ceil(len(table.inputFiles()) / batches))
+        table, size = spark.read.schema(schema).parquet(path), filesystem.size(spark, path)
+    # A batch ends before the file that would overfill it, so it gets room for half a file more than its share.
+    files = len(table.inputFiles())
+    return Deliveries(path, min(math.ceil((math.ceil(files / batches) + 0.5) * size / files), max_bytes_per_batch))

@@ -8,41 +8,38 @@ from pyspark.sql import functions as F
 
 from fairweather.execution import materialize
 from fairweather.operators import weather_days, weather_documents, weather_quality
-from fairweather.plans.reporting import side_by_side
-from fairweather.plans.weather import publish_facts
+from fairweather.operators.bronze import file_outcomes
+from fairweather.plans.reporting import record_files, side_by_side
+from fairweather.plans.weather import WEATHER_FACTS, publish_facts
 from fairweather.sources import tables
-from fairweather.sources.inputs import FILES_PER_BATCH
+from fairweather.sources.inputs import BYTES_PER_BATCH
 from fairweather.sources.upserts import keep_best, upsert
 from fairweather.sources.warehouse import Report, Warehouse
-from fairweather.streaming.batches import drain, with_uncounted
+from fairweather.streaming.batches import drain, drain_documents, republish_if_stale, with_uncounted
 
 
-def refresh_from_documents(warehouse: Warehouse, as_of: date, files_per_batch: int = FILES_PER_BATCH) -> Report:
-    """Fold the documents that landed since the last run into silver, then republish both facts.
+def refresh_from_documents(warehouse: Warehouse, as_of: date, bytes_per_batch: int = BYTES_PER_BATCH) -> Report:
+    """Fold the documents that landed since the last refresh or rebuild into silver, then republish both facts.
 
     The facts are left alone if neither silver nor ``as_of`` has changed since this job published them.
     """
-    published_as_of = warehouse.marker("weather_facts_as_of")
 
     def merge_days(days: DataFrame) -> Report:
         last_load_wins = keep_best(weather_days.last_load_wins)
         return upsert(warehouse, tables.SILVER_WEATHER, days, last_load_wins, scope=["city", "month"]).report
 
     def fold(documents: DataFrame, batch_id: int) -> Report:
-        published_as_of.clear()
         digested = materialize(weather_documents.digest(documents))
-        rejections = weather_documents.rejections(digested).withColumn("batch_id", F.lit(batch_id))
+        outcomes = file_outcomes(documents, weather_documents.rejections(digested))
         return side_by_side(
             warehouse,
-            partial(warehouse.replace_partitions, tables.STREAM_REJECTED_WEATHER, rejections),
+            partial(record_files, warehouse, tables.WEATHER_FILES, outcomes, batch_id),
             partial(merge_days, weather_days.as_silver(weather_documents.accepted_days(digested))),
         )
 
-    report = drain(warehouse, "weather_documents", warehouse.weather_documents.stream(files_per_batch), fold)
-    if warehouse.has(tables.SILVER_WEATHER) and published_as_of.read() != as_of.isoformat():
-        report |= publish_facts(warehouse, as_of)
-        published_as_of.write(as_of.isoformat())
-    return report
+    report = drain_documents(warehouse, warehouse.weather_documents, tables.WEATHER_FILES, fold, bytes_per_batch)
+    publish = partial(publish_facts, warehouse, as_of)
+    return report | republish_if_stale(warehouse, tables.SILVER_WEATHER, WEATHER_FACTS, publish, as_of.isoformat())
 
 
 def maintain_days(warehouse: Warehouse, arriving_hours: DataFrame) -> Report:

@@ -58,6 +58,14 @@ def document(key: str, body: str, landed: str = "2026-01-01") -> dict:
     return dict(object_key=key, landed_at=at(landed), body=body)
 
 
+def put_files(root: str, *documents: dict) -> None:
+    """Write documents below a folder, as some other tool would."""
+    for row in documents:
+        path = Path(root, row["object_key"])
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(row["body"].encode())
+
+
 def weather_body(*hours: tuple, **members) -> str:
     """A document from (time, temperature, rain, uv, sunshine) tuples."""
     series = {name: [row[index] for row in hours] for index, name in enumerate(("time", *MEASURES))}

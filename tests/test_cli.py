@@ -49,6 +49,7 @@ def test_all_jobs_can_follow_each_other_in_one_warehouse(run, odd_tables, tmp_pa
         "places": input_path(odd_tables, "poi_places"),
         "requests": input_path(odd_tables, "load_requests"),
         "start": "2024-01-01",
+        "table_paths": "silver/cities,bronze/weather_units",
         **dict.fromkeys(["end", "backfill_end", "run_date", "as_of"], "2027-01-05"),
     }
     for name, job in cli.JOBS.items():

@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 
+from fairweather.operators import weather_days, weather_documents
 from fairweather.operators.catalogue import parse_catalogue_files
-from fairweather.plans import activities, cities, star_schema, weather
+from fairweather.plans import activities, audit, cities, star_schema, weather
 from fairweather.schemas import CITY, DOCUMENT, GAZETTEER, HOURLY, PLACE
 from fairweather.sources import tables
-from fairweather.sources.inputs import read_inputs
+from fairweather.sources.files import Folder
+from fairweather.sources.inputs import read_catalogue, read_inputs
 from fairweather.sources.upserts import read_changes
 from tests.helpers import Stopped, file_contents, rows_of, stop
 from tests.made_up import (
@@ -22,9 +24,11 @@ from tests.made_up import (
     gazetteer_place,
     hour,
     place,
+    put_files,
     weather_body,
     weather_file,
 )
+from tests.odd_inputs import CSV_HEADER
 
 RUN_DATE = date(2027, 1, 5)
 
@@ -72,7 +76,7 @@ def test_first_run_that_stopped_after_landing_lands_nothing_twice(
 
     report = run()
     assert file_contents(f"{warehouse.root}/bronze") == bronze
-    assert [report[f"reports/weather_backfill: {status}"] for status in weather.LOAD_STATUSES] == [4, 2, 2, 0]
+    assert [report[f"reports/weather_backfill: {status}"] for status in weather.LOAD_STATUSES] == [4, 2, 2, 0, 0]
     assert [report[table.path] for table in tables.STAR_SCHEMA] == [6, 4, 4, 2, 1, 1]
     assert [warehouse.read(table).count() for table in tables.STAR_SCHEMA] == [6, 4, 4, 2, 1, 1]
 
@@ -87,8 +91,10 @@ def test_monthly_run_keeps_a_bad_document_and_reports_it(spark, warehouse, catal
 
     statuses = dict(rows_of(warehouse.read(tables.MONTHLY_LOAD_OUTCOMES), "city", "status"))
     assert statuses == {"bede": "already_landed", "dry": "no_data", "new_arden": "landed", "unknown": "unresolved"}
-    assert rows_of(warehouse.read(tables.REJECTED_WEATHER)) == [(damaged["object_key"], "bede", "bad_json")]
-    assert rows_of(warehouse.read(tables.SKIPPED_WEATHER_FILES)) == [(note["object_key"],)]
+    assert rows_of(warehouse.read(tables.WEATHER_FILES).filter("status != 'read'").drop("batch_id")) == [
+        (damaged["object_key"], "bede", "rejected", "bad_json"),
+        (note["object_key"], "bede", "skipped", None),
+    ]
     assert (report[tables.SILVER_WEATHER.path], report[tables.MONTHLY_FACT.path]) == (2, 1)
 
 
@@ -138,3 +144,107 @@ def test_older_or_repeated_loads_change_no_day(spark, warehouse):
     for loads in (newer, older, newer):
         weather.merge_loads(warehouse, loads)
     assert rows_of(warehouse.read(tables.LATEST_DAYS), "source_file", "daily_rain") == [("a", 1), ("b", 1)]
+    weather.publish_facts(warehouse, date(2021, 1, 1), daily_table=tables.LATEST_DAYS.path)
+    assert rows_of(warehouse.read(tables.MONTHLY_FACT), "month_year", "avg_temperature_celsius") == [("01_2020", 1.5)]
+
+
+def test_every_file_in_bronze_is_read_rejected_or_skipped_whoever_put_it_there(warehouse):
+    body = weather_body(("2026-01-01T00:00", 1, 1, 1, 1))
+    hidden = weather_file("_lead", "2026-01", body), weather_file(".dot", "2026-01", body)
+    put_files(warehouse.root, *hidden, weather_file("ya", "2026-01", ""), document("bronze/weather/ya/_SUCCESS", ""))
+    weather.build_silver(warehouse)
+    assert rows_of(warehouse.read(tables.SILVER_WEATHER), "city") == [(".dot",), ("_lead",)]
+    assert rows_of(warehouse.read(tables.WEATHER_FILES).filter("city = 'ya'"), "status", "reason") == [
+        ("rejected", "bad_json"),
+        ("skipped", None),
+    ]
+
+    put_files(warehouse.root, document("bronze/activities/ya/ya_activities.json", ""))
+    with pytest.raises(Exception, match="Unreadable feature collection"):
+        activities.rebuild(warehouse)
+    assert not any(map(warehouse.has, [tables.SILVER_ACTIVITIES, *activities.ACTIVITY_FACTS]))
+
+
+def test_landing_tells_the_truth_about_each_key_and_lists_no_folder(spark, warehouse, monkeypatch):
+    names = ["Arden", "Biel/Bienne", "..", "L" * 300]
+    cities.select_cities(warehouse, frame(spark, CITY, [city(i, name) for i, name in enumerate(names)]))
+    known = frame(spark, GAZETTEER, [gazetteer_place(i, name) for i, name in enumerate(names)])
+    hours = frame(spark, HOURLY, [hour("2026-12-01", 5, city=name.lower()) for name in names])
+    put_files(warehouse.root, weather_file("arden", "2026-12", ""))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "listing", stop)
+        weather.load_previous_month(warehouse, known, hours, RUN_DATE)
+    assert rows_of(warehouse.read(tables.MONTHLY_LOAD_OUTCOMES), "city", "status", "hours") == [
+        ("..", "landed", 1),
+        ("arden", "already_landed", 0),
+        ("biel/bienne", "landed", 1),
+        ("l" * 300, "unstorable", 0),
+    ]
+    weather.build_silver(warehouse)
+    assert rows_of(warehouse.read(tables.SILVER_WEATHER), "city") == [("..",), ("biel/bienne",)]
+
+
+@pytest.mark.parametrize("pack", [False, True])
+def test_a_long_document_is_landed_in_bounded_pieces(spark, warehouse, catalogue, gazetteer, monkeypatch, pack):
+    lengths, assemble = [], weather_documents.assemble
+
+    def measuring(*arguments):
+        lengths.extend(len(piece.body) for piece in assemble(*arguments).collect())
+        return assemble(*arguments)
+
+    monkeypatch.setattr(weather_documents, "assemble", measuring)
+    monkeypatch.setattr(weather_days, "HOURS_PER_SLICE", 50)
+    times = ["2026-11-30T23:00", "2026-12-01T00:00", *["2026-12-01T01:00"] * 3000, "2026-12-02T00:00"]
+    hours = frame(spark, HOURLY, [hour(time, int(time[8:10]), city="bede") for time in reversed(times)])
+    warehouse.pack_documents = pack
+    cities.select_cities(warehouse, catalogue)
+    weather.backfill(warehouse, gazetteer, hours, date(2026, 1, 1), RUN_DATE)
+
+    landed = json.loads(warehouse.weather_documents.read().first().body)["hourly"]
+    assert (landed["time"], landed["temperature_2m"]) == (times, [int(time[8:10]) for time in times])
+    assert landed["rain"] == [None] * len(times) and max(lengths) < 2000
+    assert rows_of(warehouse.read(tables.BACKFILL_OUTCOMES).filter("city = 'bede'"), "hours") == [(len(times),)]
+
+
+def test_a_catalogue_needs_only_six_columns_and_keeps_further_ones(spark, warehouse, tmp_path):
+    (tmp_path / "cities.csv").write_text("city,lat,lng,country,iso2,population,known.as\nA,1,2,X,NA,5,Ay\nB,,,,,9,\n")
+    cities.store_catalogue(warehouse, read_catalogue(spark, str(tmp_path / "cities.csv")))
+    ((city_id,),) = rows_of(warehouse.read(tables.CATALOGUE).filter("city = 'A'"), "city_id")
+    delivery = document("a.csv", f"{CSV_HEADER}\n{city_id},Arden,,,,,,20\n7,New,,,,,,10\n")
+    cities.revise_catalogue(warehouse, parse_catalogue_files(frame(spark, DOCUMENT, [delivery])))
+    cities.refresh_dimension(warehouse, city_count=2)
+    assert rows_of(warehouse.read(tables.SILVER_CITIES), "city", "`known.as`") == [("Arden", "Ay"), ("New", None)]
+    assert rows_of(warehouse.read(tables.DIM_CITY), "city", "population") == [("Arden", 20), ("New", 10)]
+
+
+def test_catching_up_fills_the_gaps_once(spark, warehouse, gazetteer):
+    def run() -> list[tuple]:
+        hours = frame(spark, HOURLY, [hour(f"2026-12-0{day}", 5, city="bede") for day in (1, 1, 3, 4, 6)])
+        weather.catch_up(warehouse, gazetteer, hours, date(2026, 12, 1), date(2026, 12, 6), RUN_DATE)
+        gaps = rows_of(warehouse.read(tables.FILLED_GAPS).drop("city", "object_key"))
+        return [(start.day, end.day, *rest) for start, end, *rest in gaps]
+
+    cities.select_cities(warehouse, frame(spark, CITY, [city(1, "Bede")]))
+    put_files(warehouse.root, weather_file("bede", "2026-12", weather_body(("2026-12-03T00:00", 9, 0, 0, 0))))
+    assert run() == [(1, 2, "landed", 2, 1), (4, 6, "landed", 2, 2)]
+    bronze = file_contents(f"{warehouse.root}/bronze")
+    assert run() == [(2, 2, "no_data", 0, 0), (5, 5, "no_data", 0, 0)]
+    assert file_contents(f"{warehouse.root}/bronze") == bronze
+    assert rows_of(warehouse.read(tables.MONTHLY_FACT), "avg_temperature_celsius") == [(6,)]
+
+
+def test_reconciliation_finds_the_files_that_silver_does_not_reflect(warehouse):
+    days = [(f"2026-01-0{day}T00:00", 1, 1, 1, 1) for day in (1, 2)]
+    put_files(warehouse.root, weather_file("a", "2026-01", weather_body(*days)), activity_file("a", [{}, {}]))
+    weather.build_silver(warehouse)
+    activities.build_silver(warehouse)
+    assert audit.reconcile(warehouse)["reports/reconciliation: differs"] == 0
+
+    put_files(warehouse.root, weather_file("a", "backfill", weather_body(days[0])))
+    assert audit.reconcile(warehouse)["reports/reconciliation: differs"] == 2
+    assert [row[5:] for row in rows_of(warehouse.read(tables.RECONCILIATION))] == [
+        (2, 2, 0, 2, "agrees"),
+        (2, 1, 1, 2, "differs"),
+        (1, 1, 0, 0, "differs"),
+    ]

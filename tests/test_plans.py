@@ -2,15 +2,19 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairweather import execution
 from fairweather.operators import joins, weather_days, weather_documents, weather_facts
-from fairweather.queries import cities, places, quality, star
+from fairweather.operators.weather_loads import extract_periods
+from fairweather.queries import activities, cities, climate, places, quality, star
+from fairweather.schemas import HOURLY
 from fairweather.sources import tables
 from fairweather.sources.inputs import read_input
 from tests.helpers import assert_same_frames
+from tests.made_up import frame, hour, put_files, weather_file
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -67,17 +71,55 @@ def test_lookup_join_splits_a_hot_key(spark, settings):
     assert "skew=true" in plan_of(joined)
 
 
-def test_lookup_is_broadcast_only_while_it_measures_small(spark, small_tables, monkeypatch):
-    hourly = read_input(spark, small_tables, "weather_hourly")
-    small = weather_days.winning_hours(hourly)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
-    large = weather_days.winning_hours(hourly)
+def test_a_much_requested_load_is_salted_when_the_lookup_is_too_large_to_broadcast(spark, monkeypatch, settings):
+    settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
+    rows = [hour("2026-12-01", 1)] * 3000 + [hour("2026-12-02", 2, city=f"city{n}") for n in range(50)]
+    wanted = [(n, "arden" if n < 10 else f"city{n}", date(2026, 12, 1), date(2026, 12, 2)) for n in range(30)]
+    loads = frame(spark, "request_id int, city string, start_date date, end_date date", wanted)
+
+    small = extract_periods(frame(spark, HOURLY, rows), loads, "request_id")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 200)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 200)
+    large = extract_periods(frame(spark, HOURLY, rows), loads, "request_id")
 
     assert "BroadcastHashJoin" in plan_of(small) and "hashpartitioning" not in plan_of(small)
-    assert "Broadcast" not in plan_of(large)
+    assert "SortMergeJoin" in plan_of(large) and large.count() == 30_020
+    assert large.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 5000
     assert_same_frames(large, small)
 
 
+@pytest.mark.parametrize("query", [climate.hour_of_day_profile, quality.impossible_value_impact])
+def test_hourly_analyses_scan_once_and_shuffle_no_raw_hours(spark, small_tables, query):
+    steps = plan_of(query(spark, small_tables)).lower().splitlines()
+    assert sum("filescan" in step for step in steps) == 1 and not any("join" in step for step in steps)
+    assert all("partial" in below for step, below in zip(steps, steps[1:]) if "exchange" in step)
+
+
+@pytest.mark.parametrize("query", [quality.weather_unit_conflicts, activities.attractions_sorted_export])
+def test_files_that_serve_two_purposes_are_scanned_once(spark, small_tables, monkeypatch, query):
+    frame_type = type(spark.range(0))
+    plans, checkpoint = [], frame_type.checkpoint
+
+    def recording(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    plans.append(plan_of(query(spark, small_tables)))
+    assert sum(plan.count("FileScan") for plan in plans) == 1
+
+
+def test_sketches_are_merged_in_two_levels(spark, small_tables):
+    plan = plan_of(places.approx_frequent_names(spark, small_tables))
+    assert plan.index("Exchange SinglePartition") < plan.index("Exchange hashpartitioning(group")
+
+
+def test_listing_documents_opens_no_file(warehouse):
+    put_files(warehouse.root, weather_file("arden", "2026-01", "{}"))
+    documents = warehouse.weather_documents.read()
+    assert "EvalPython" in plan_of(documents) and "EvalPython" not in plan_of(documents.select("object_key"))
+
+
 def test_narrowing_drops_nothing_when_too_many_values_are_wanted(spark):
     rows = spark.range(5000)
     assert joins.narrow_to(rows, rows.id, spark.range(10)).count() == 10
@@ -95,6 +137,16 @@ def test_jobs_leave_the_settings_of_a_session_as_they_found_them(spark, warehous
     assert spark.conf.getAll == before
 
 
+def test_defaults_last_until_the_last_of_several_steps_ends(spark):
+    before, first, second = spark.conf.getAll, *[execution.small_file_defaults(spark) for _ in range(2)]
+    first.__enter__()
+    with second:
+        during = spark.conf.getAll
+        first.__exit__(None, None, None)
+        assert spark.conf.getAll == during != before
+    assert spark.conf.getAll == before
+
+
 def test_chosen_settings_win_over_the_defaults(spark, settings):
     settings({"spark.sql.files.openCostInBytes": "1m"})
     assert execution.set_defaults(spark, execution.SMALL_FILE_COST) == []

@@ -35,6 +35,7 @@ DEFINITIONS = {
     cities.catalogue_csv_export: cities_sql.WHOLE_CATALOGUE_SQL,
     cities.city_selection_changes: cities_sql.SELECTION_CHANGES_SQL,
     cities.catalogue_upsert: cities_sql.REVISED_CATALOGUE_SQL,
+    cities.city_version_history: cities_sql.CITY_VERSIONS_SQL,
     cities.geocode_cities: cities_sql.GEOCODED_CITIES_SQL,
     cities.unresolved_city_names: cities_sql.UNRESOLVED_NAMES_SQL,
     cities.geocode_fallback_match: cities_sql.FALLBACK_MATCHES_SQL,
@@ -44,6 +45,7 @@ DEFINITIONS = {
     loads.weather_backfill_load: loads_sql.BACKFILLED_HOURS_SQL,
     loads.weather_monthly_load: loads_sql.MONTHLY_LOAD_OUTCOMES_SQL,
     loads.bronze_append_only_landing: loads_sql.REQUESTED_LOAD_OUTCOMES_SQL,
+    loads.weather_catchup_run: weather_sql.CAUGHT_UP_GAPS_SQL,
     loads.activities_bronze_load: loads_sql.LANDED_FEATURES_SQL,
     weather.weather_units_load: weather_sql.WEATHER_UNITS_SQL,
     weather.weather_rejected_documents: weather_sql.REJECTED_DOCUMENTS_SQL,
@@ -85,7 +87,9 @@ DEFINITIONS = {
     places.tag_hierarchy_counts: places_sql.HIERARCHY_COUNTS_SQL,
     star.star_schema_first_run: star_sql.SIZES_AFTER_FIRST_RUN_SQL,
     star.star_schema_rebuild: star_sql.SIZES_AFTER_REBUILD_SQL,
+    star.star_schema_refresh: star_sql.TOTALS_AROUND_REFRESH_SQL,
     star.star_schema_column_profile: star_sql.PUBLISHED_COLUMN_PROFILE_SQL,
+    star.warehouse_profile: star_sql.STORED_TABLE_PROFILE_SQL,
     star.star_schema_join_coverage: star_sql.JOIN_COVERAGE_SQL,
     star.city_seasonal_profile: star_sql.CITY_SEASONAL_PROFILE_SQL,
     star.country_climate_rollup: star_sql.COUNTRY_CLIMATE_SQL,
@@ -99,6 +103,7 @@ DEFINITIONS = {
     quality.distinct_column_values: quality_sql.DISTINCT_VALUES_SQL,
     quality.key_uniqueness: quality_sql.KEY_UNIQUENESS_SQL,
     quality.bronze_file_inventory: quality_sql.FILE_INVENTORY_SQL,
+    quality.bronze_silver_reconciliation: quality_sql.FILE_RECONCILIATION_SQL,
     quality.weather_document_summary: quality_sql.WEATHER_DOCUMENT_SUMMARY_SQL,
     quality.activity_document_summary: quality_sql.ACTIVITY_DOCUMENT_SUMMARY_SQL,
     quality.load_time_coverage: quality_sql.TIME_COVERAGE_SQL,

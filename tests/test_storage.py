@@ -8,15 +8,18 @@ import pytest
 
 from fairweather.operators import joins
 from fairweather.operators.ranking import best_per_group
-from fairweather.schemas import DOCUMENT, DOUBLE, INT, STRING, struct_of
+from fairweather.operators.weather_days import daily_weather, last_load_wins
+from fairweather.schemas import DOCUMENT, DOUBLE, HOURLY, INT, STRING, struct_of
+from fairweather.sources import filesystem
 from fairweather.sources.csv_files import number_records
 from fairweather.sources.documents import DocumentStore
+from fairweather.sources.files import Folder
 from fairweather.sources.inputs import read_catalogue
-from fairweather.sources.tables import Partitioning, Table
+from fairweather.sources.tables import SILVER_WEATHER, Partitioning, Table
 from fairweather.sources.upserts import keep_best, upsert
 from fairweather.sources.warehouse import IncompleteTableError, Warehouse
-from tests.helpers import Stopped, file_contents, rows_of
-from tests.made_up import document, frame
+from tests.helpers import Stopped, file_contents, rows_of, stop
+from tests.made_up import document, frame, hour
 
 EXPORT = Table("export", struct_of(text=STRING, id=INT, number=DOUBLE), csv=True, order=("-id",))
 VERSIONS = Table("versions", struct_of(id=INT, version=INT), partitioning=Partitioning("tens", "id DIV 10"))
@@ -44,19 +47,37 @@ def test_catalogue_csv_is_read_by_column_name(spark, tmp_path):
     text = 'city,extra,lat,lng,country,iso2,admin_name,population,id\r\n"A, ""B""",x,n/a,2,"",NA," \n",123.0,7\r\n'
     (tmp_path / "cities.csv").write_bytes(text.encode())
     cities = read_catalogue(spark, str(tmp_path / "cities.csv"))
-    assert rows_of(cities) == [(7, 'A, "B"', None, 2, None, "NA", " \n", 123)]
+    assert rows_of(cities) == [(7, 'A, "B"', None, 2, None, "NA", " \n", 123, "x")]
 
 
 @pytest.mark.parametrize("pack", [False, True])
 def test_documents_come_back_under_any_key_and_are_never_replaced(spark, tmp_path, pack):
-    slugs = ["plain", "são", "xi'an+1 b", "_a", ".a", "..", "a:b", "a/b", "100%20[x]*{y}", "k=v", "l" * 300, "a\nb"]
+    slugs = ["plain", "são", "xi'an+1 b", "_a", ".a", "a:b", "a\\b", "100%20[x]*{y}", "k=v", "l" * 240, "a\nb"]
     bodies = {f"bronze/weather/{slug}/{slug}.json": f"°\r\n{slug}" for slug in slugs} | {"bronze/weather/a/a.json": ""}
     store = DocumentStore(spark, str(tmp_path / "a store"), "weather", pack=pack)
 
-    assert store.add(frame(spark, DOCUMENT, [document(*entry) for entry in bodies.items()])).count() == len(bodies)
+    added = store.add(frame(spark, DOCUMENT, [document(*entry) for entry in bodies.items()]))
+    assert rows_of(added) == [(key, "landed") for key in sorted(bodies)]
     assert store.add(frame(spark, DOCUMENT, [document(key, "other") for key in bodies])).count() == 0
     assert rows_of(store.read(), "object_key", "body") == sorted(bodies.items())
-    assert (tmp_path / "a store/bronze/weather/plain/plain.json").exists() != pack
+    assert {(tmp_path / "a store" / key).exists() for key in bodies} == {not pack}
+    assert (tmp_path / "a store/bronze/packed").exists() == pack
+
+
+def test_a_key_that_is_no_file_name_is_reported_and_not_stored(spark, warehouse):
+    keys = [f"bronze/weather/{slug}/a.json" for slug in ("..", "", "l" * 300, "a\0b")]
+    added = warehouse.weather_documents.add(frame(spark, DOCUMENT, [document(key, "{}") for key in keys]))
+    assert rows_of(added) == [(key, "unstorable") for key in sorted(keys)] and not file_contents(warehouse.root)
+
+
+def test_a_file_counts_as_landed_only_if_it_holds_the_body(spark, tmp_path):
+    for name, text in {"same": "ab", "empty": "", "longer": "abc"}.items():
+        (tmp_path / name).write_text(text)
+    rows = [(name, piece) for name in ("same", "empty", "longer", "new") for piece in "ab"]
+    pieces = frame(spark, "object_key string, body string", rows).coalesce(1)
+    outcomes = dict(rows_of(Folder(spark, str(tmp_path)).write(pieces, "drafts")))
+    assert outcomes == {"same": "landed", "empty": "already_landed", "longer": "already_landed", "new": "landed"}
+    assert [(tmp_path / name).read_text() for name in ("empty", "new")] == ["", "ab"]
 
 
 @pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_BYTES, 0])
@@ -73,19 +94,33 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse, m
     assert file_contents(f"{warehouse.path(VERSIONS)}/tens=0") == untouched
 
 
-def test_upsert_that_lost_a_partition_midway_is_repaired_by_the_next(spark, warehouse, monkeypatch):
+def test_backfilling_one_city_rewrites_only_its_bucket_and_copies_nothing(spark, tmp_path):
+    def days(first: int, last: int):
+        hours = [hour(f"{year}-06-01", city=f"city{n}") for n in range(first, last) for year in (2025, 2026)]
+        return daily_weather(frame(spark, HOURLY, hours))
+
+    warehouse = Warehouse(spark, str(tmp_path), key_buckets=20)
+    warehouse.replace(SILVER_WEATHER, days(0, 400))
+    before = file_contents(warehouse.root)
+    merged = upsert(warehouse, SILVER_WEATHER, days(400, 401), keep_best(last_load_wins), ["city"])
+
+    written = [path for path in file_contents(warehouse.root).keys() - before if path.suffix == ".parquet"]
+    live = [path for path in written if "history" not in path.parts]
+    assert len({path.parent for path in live}) == 2 and len({path.parent.name for path in written}) == 1
+    assert merged.report[SILVER_WEATHER.path] < 80 and warehouse.read(SILVER_WEATHER).count() == 802
+    with pytest.raises(ValueError, match="20 key buckets"):
+        Warehouse(spark, str(tmp_path), key_buckets=7).replace(SILVER_WEATHER, days(0, 1))
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2, 4])
+def test_upsert_that_stopped_while_swapping_is_completed_by_the_next(spark, warehouse, monkeypatch, moves):
     warehouse.replace(VERSIONS, frame(spark, VERSIONS.schema, [(1, 1), (2, 1), (11, 1), (12, 1)]))
     incoming = frame(spark, VERSIONS.schema, [(1, 2), (11, 2), (21, 2)])
-    write = Warehouse.replace_partitions
-
-    def lose_rows_and_stop(self, table, rows, carried_over=None):
-        write(self, table, rows.filter("id > 10"))
-        raise Stopped
+    steps = iter([filesystem.move] * moves + [stop])
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Warehouse, "replace_partitions", lose_rows_and_stop)
+        patch.setattr(filesystem, "move", lambda *arguments: next(steps)(*arguments))
         upsert(warehouse, VERSIONS, incoming, NEWEST, ["id"])
-    assert (12,) not in rows_of(spark.read.parquet(warehouse.path(VERSIONS)), "id")
     with pytest.raises(IncompleteTableError):
         warehouse.read(VERSIONS)
 
@@ -93,13 +128,16 @@ def test_upsert_that_lost_a_partition_midway_is_repaired_by_the_next(spark, ware
     assert rows_of(warehouse.read(VERSIONS)) == [(1, 2), (2, 1), (11, 2), (12, 1), (21, 2)]
 
 
-def test_nothing_builds_on_a_table_whose_replacement_failed(spark, warehouse):
-    rows = frame(spark, VERSIONS.schema, [(1, 1)])
-    warehouse.replace(VERSIONS, rows)
+def test_published_table_keeps_its_rows_until_the_new_ones_are_complete(spark, warehouse):
+    def as_others_read_it(folder: str) -> list[str]:
+        files = Path(folder).rglob("*.csv")
+        return [record["text"] for file in files for record in csv.DictReader(file.read_text().splitlines())]
+
+    warehouse.replace(EXPORT, frame(spark, EXPORT.schema, [("old", 1, 1.0)]))
     with pytest.raises(Exception, match="stopped"):
-        warehouse.replace(VERSIONS, spark.range(1).selectExpr("id", "int(raise_error('stopped')) AS version"))
+        warehouse.replace(EXPORT, spark.range(1).selectExpr("string(raise_error('stopped')) AS text", "1 AS id"))
+    assert as_others_read_it(warehouse.path(EXPORT)) == ["old"] and warehouse.read(EXPORT).count() == 1
 
-    with pytest.raises(IncompleteTableError):
-        upsert(warehouse, VERSIONS, rows, NEWEST, ["id"])
-    warehouse.replace(VERSIONS, rows)
-    assert rows_of(warehouse.read(VERSIONS)) == [(1, 1)]
+    warehouse.replace(EXPORT, frame(spark, EXPORT.schema, [("new", 1, 1.0)]))
+    assert as_others_read_it(warehouse.path(EXPORT)) == ["new"]
+    assert as_others_read_it(f"{warehouse.root}/history") == ["old"]

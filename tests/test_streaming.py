@@ -10,17 +10,32 @@ from pyspark.errors import StreamingQueryException
 
 from fairweather.operators.activity_documents import flatten_features
 from fairweather.operators.attractions import deduplicate
+from fairweather.operators.catalogue import parse_catalogue_files
+from fairweather.plans import star_schema
 from fairweather.plans import weather as batch_weather
 from fairweather.queries import streams_sql
-from fairweather.schemas import DOCUMENT, HOURLY
+from fairweather.schemas import CITY, DOCUMENT, HOURLY
 from fairweather.sources import tables
 from fairweather.sources.inputs import stream_hours
 from fairweather.sources.warehouse import Warehouse
 from fairweather.streaming import activities, weather
+from fairweather.streaming.batches import drain
 from fairweather.streaming.replay import as_deliveries
+from fairweather.streaming.star_schema import refresh
 from tests.helpers import Stopped, assert_matches_sql, assert_same_frames, file_contents, rows_of
-from tests.made_up import activity_file, as_arrow, feature, frame, weather_body, weather_file
-from tests.odd_inputs import odd_inputs
+from tests.made_up import (
+    activity_file,
+    as_arrow,
+    city,
+    document,
+    feature,
+    frame,
+    hour,
+    put_files,
+    weather_body,
+    weather_file,
+)
+from tests.odd_inputs import CSV_HEADER, odd_inputs
 
 AS_OF = date(2027, 1, 5)
 
@@ -33,7 +48,6 @@ def stopping_after_writing(table):
     def write_and_stop(self, target, *rows):
         report = write(self, target, *rows)
         if target == table:
-            self.unfinished_write(table).clear()
             raise Stopped
         return report
 
@@ -84,7 +98,7 @@ def test_weather_refresh_equals_a_rebuild_and_rests_without_new_files(spark, war
     weather.refresh_from_documents(warehouse, AS_OF)
 
     assert rows_of(warehouse.read(tables.MONTHLY_FACT), "city", "avg_temperature_celsius") == [("xi'an+1 [b]%", 5)]
-    assert rows_of(warehouse.read(tables.STREAM_REJECTED_WEATHER), "reason") == [("bad_json",)]
+    assert rows_of(warehouse.read(tables.WEATHER_FILES).filter("status != 'read'"), "reason") == [("bad_json",)]
 
     streamed, gold = facts(), file_contents(f"{warehouse.root}/gold")
     assert weather.refresh_from_documents(warehouse, AS_OF) == {"batches": 0}
@@ -97,14 +111,14 @@ def test_attraction_returns_when_its_rival_by_name_loses_its_location(spark, war
     def land_and_refresh(page: str, *features: dict) -> list:
         warehouse.activity_documents.add(frame(spark, DOCUMENT, [activity_file("arden", list(features), page)]))
         activities.refresh_attractions(warehouse)
-        return rows_of(warehouse.read(tables.LIVE_ATTRACTIONS), "id")
+        return rows_of(warehouse.read(tables.ATTRACTIONS), "id")
 
     forts = feature("best_fort", "Fort", 5, 1, 10, 10), feature("other_fort", "Fort", 3, 1, 20, 20)
     assert land_and_refresh("", *forts) == [("best_fort",)]
-    with stopping_after_writing(tables.STREAMED_ACTIVITIES):
+    with stopping_after_writing(tables.SILVER_ACTIVITIES):
         land_and_refresh("_2", feature("tower", "Tower", 7, 1, 10, 10))
     assert land_and_refresh("_3") == [("other_fort",), ("tower",)]
-    assert warehouse.read(tables.STREAMED_ACTIVITIES).count() == 3
+    assert warehouse.read(tables.SILVER_ACTIVITIES).count() == 3
 
 
 @pytest.mark.parametrize("files", [1, 7])
@@ -114,6 +128,40 @@ def test_replay_takes_several_batches_and_copies_only_a_table_of_too_few_files(s
 
     landing = as_deliveries(spark, path, DOCUMENT)
     warehouse.activity_archives = [landing.folder]
-    assert activities.refresh_attractions(warehouse, landing.files_per_batch)["batches"] == 3
+    assert activities.refresh_attractions(warehouse, landing.bytes_per_batch)["batches"] == 3
     assert (landing.folder == path) == (files > 1)
-    assert_same_frames(warehouse.read(tables.LIVE_ATTRACTIONS), deduplicate(flatten_features(documents)))
+    assert_same_frames(warehouse.read(tables.ATTRACTIONS), deduplicate(flatten_features(documents)))
+
+
+def test_replay_takes_more_batches_rather_than_larger_ones(spark, warehouse, tmp_path):
+    frame(spark, HOURLY, [hour("2026-01-01")] * 5).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "table"))
+    sizes = [file.stat().st_size for file in (tmp_path / "table").glob("*.parquet")]
+    landing = as_deliveries(spark, str(tmp_path / "table"), HOURLY, max_bytes_per_batch=max(sizes) + 200)
+    hours = stream_hours(spark, landing.folder, landing.bytes_per_batch)
+    assert drain(warehouse, "count", hours, lambda batch, _: {"rows": batch.count()}) == {"batches": 5, "rows": 5}
+
+
+def test_refresh_after_a_rebuild_reads_only_new_documents_and_equals_another_rebuild(spark, warehouse):
+    def published() -> list:
+        return [rows_of(rows) for rows in star_schema.published(warehouse).values()]
+
+    days = [weather_body((f"{day}T00:00", 1, 0, 0, 0)) for day in ("2023-12-01", "2026-12-01")]
+    fort, tower = feature("N1", "Fort", 3, 1, 10, 10, "historic"), feature("N2", "Tower", 7, 1, 10, 10, "other")
+    first = weather_file("old", "a", days[0]), activity_file("a", [fort]), activity_file("b", [fort])
+    put_files(warehouse.root, *first)
+    star_schema.rebuild(warehouse, frame(spark, CITY, [city(1, "Arden", 5)]), date(2026, 10, 5))
+
+    put_files(warehouse.root, weather_file("_new", "a", days[1]), activity_file("a", [tower], "_2"))
+    put_files(warehouse.root, *[row | {"body": "would fail if it were read again"} for row in first])
+    deliveries = parse_catalogue_files(frame(spark, DOCUMENT, [document("a.csv", f"{CSV_HEADER}\n1,Bede,,,,,,9\n")]))
+    report = refresh(warehouse, deliveries, AS_OF)
+    assert (report[tables.WEATHER_FILES.path], report[tables.ACTIVITY_FILES.path]) == (1, 1)
+    assert rows_of(warehouse.read(tables.DIM_CITY), "city") == [("Bede",)]
+    assert rows_of(warehouse.read(tables.MONTHLY_FACT), "city") == [("_new",)]
+    assert rows_of(warehouse.read(tables.ACTIVITY_COUNTS)) == [("a", "other", 1), ("b", "historic", 1)]
+
+    refreshed = published()
+    assert refresh(warehouse, deliveries, AS_OF)["batches"] == 0 and published() == refreshed
+    put_files(warehouse.root, *first)
+    star_schema.rebuild(warehouse, warehouse.read(tables.CATALOGUE), AS_OF)
+    assert published() == refreshed
