@@ -21,7 +21,7 @@ from fairweather.operators.joins import broadcast_if_small
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE = 768
 
 # ASCII letters, and all bytes of other characters.
 _IS_LETTER = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in range(256)])
