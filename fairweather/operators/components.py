@@ -48,7 +48,8 @@ def connected_components(
             contracted.groupBy("node").agg(F.collect_set("root").alias("roots")), F.sum(F.size("roots") - 1)
         )
         passes.append(roots.select("node", F.array_min("roots").alias("component")))
-        edges = roots.select(F.array_min("roots").alias("src"), F.explode("roots").alias("dst")).filter("src != dst")
+        ties = roots.select(F.array_min("roots").alias("src"), F.explode("roots").alias("dst"))
+        edges = ties.filter("src != dst").distinct()
 
     components = passes.pop()
     while passes:
