@@ -5,7 +5,7 @@ of each tree. A node picks on average ``1 / threshold`` positions of the MinHash
 to one child per picked token. Two documents at the threshold therefore expect to share one node on every level, while
 less similar ones soon part. Small nodes are compared exhaustively, and every link is confirmed on the full sets.
 
-A crowd of near copies never parts. Where such a crowd fills most of a large node, it is linked through one pivot,
+A crowd of near copies never parts. Where such a crowd fills most of a large node, it is linked through a few pivots,
 compared with the node's other documents, and taken out of the tree. The pairs within it are never formed.
 """
 
@@ -27,6 +27,7 @@ from fairweather.operators.components import connected_components, with_componen
 from fairweather.operators.joins import broadcast_if_small, lookup_join, union_all
 
 LEVELS_PER_SHUFFLE = 3
+PIVOTS = 3
 
 # The chance that a pair at the threshold shares too few tokens to be compared in full.
 SIGNATURE_MISS = 1e-5
@@ -117,16 +118,17 @@ def _links(sets: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     """(src, dst) edges that connect the distinct sets as all their links would."""
     members = sets.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(search.trees))))
     links, leaves, meetings = [], [], []
-    for shuffle in range(search.shuffles):
-        draw = F.xxhash64(F.lit(shuffle), "doc_id")
+    for seed in range(search.shuffles):
         is_large = F.col("size") > search.leaf_size
-        placed, any_large = materialize_measuring(_shared_nodes(_branch(members, search), draw), F.bool_or(is_large))
+        placed, any_large = materialize_measuring(_shared_nodes(_branch(members, search), seed), F.bool_or(is_large))
         leaves.append(placed.filter(~is_large))
         if not any_large:
             break
         large = placed.filter(is_large)
-        links.append(materialize(_confirm(_around_pivots(large, search, draw), texts, search, draw)))
-        crowds = materialize(_with_crowds(large, links[-1]))
+        links.append(_confirm(_around_pivots(large, search, seed), texts, search))
+        known = materialize(connected_components(union_all(links), by_smallest=True))
+        links = [known.select(F.col("component").alias("src"), F.col("node").alias("dst"))]
+        crowds = materialize(_with_crowds(large, known))
         meetings.append(crowds.dropna(subset="crowd").select("crowd", "doc_id", "resident"))
         remaining = crowds.filter("NOT resident").select("node", "doc_id")
         members = remaining.join(sets, "doc_id")
@@ -134,10 +136,16 @@ def _links(sets: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
         both_sides = F.explode(F.array(F.lit(True), F.lit(False))).alias("resident")
         meetings.append(remaining.select(F.col("node").alias("crowd"), "doc_id", both_sides))
 
-    compared = _distinct_leaves(union_all(leaves)).withColumn("side", F.col("doc_id"))
+    compared = _distinct_leaves(union_all(leaves))
     if links:
-        compared = _with_side(compared, union_all(links)).unionByName(_block_pairs(union_all(meetings), search))
-    return union_all([*links, _confirm(_candidates(compared, sets, search), texts, search, F.col("doc_id"))])
+        compared = _with_side(compared, known).unionByName(_block_pairs(union_all(meetings), search))
+    else:
+        compared = compared.withColumn("side", F.col("doc_id"))
+    return union_all([*links, _confirm(_candidates(compared, sets, search), texts, search)])
+
+
+def _draw(document: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), document)
 
 
 def _branch(members: DataFrame, search: Search) -> DataFrame:
@@ -151,28 +159,32 @@ def _branch(members: DataFrame, search: Search) -> DataFrame:
     return members.select("node", "doc_id")
 
 
-def _shared_nodes(members: DataFrame, draw: Column) -> DataFrame:
+def _shared_nodes(members: DataFrame, seed: int) -> DataFrame:
     """The members that are not alone, with their node's ``size`` and ``pivot``, the one with the lowest draw."""
-    nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min_by("doc_id", draw).alias("pivot"))
+    pivot = F.min_by("doc_id", _draw("doc_id", seed))
+    nodes = members.groupBy("node").agg(F.count("*").alias("size"), pivot.alias("pivot"))
     return lookup_join(members, nodes.filter("size > 1"), ["node"])
 
 
-def _around_pivots(members: DataFrame, search: Search, draw: Column) -> DataFrame:
-    """Groups of about a leaf's size, in which each document is once, together with the pivot that it met most often."""
-    chosen = members.groupBy("doc_id").agg(F.mode("pivot", True).alias("pivot"), F.max("size").alias("size"))
-    group = F.xxhash64("pivot", F.pmod(draw, F.ceil(F.col("size") / search.leaf_size)))
-    return chosen.select(group.alias("group"), F.explode(F.array("pivot", "doc_id")).alias("doc_id"))
+def _around_pivots(members: DataFrame, search: Search, seed: int) -> DataFrame:
+    """Groups of about a leaf's size, in which each document is once, with the lowest-drawn pivots that it met.
+
+    The groups of a crowd share these pivots, so they become one component even if some pivot is an outsider.
+    """
+    by_draw = F.sort_array(F.collect_set(F.struct(_draw("pivot", seed), "pivot")))["pivot"]
+    chosen = members.groupBy("doc_id").agg(F.slice(by_draw, 1, PIVOTS).alias("pivots"), F.max("size").alias("size"))
+    group = F.xxhash64(F.col("pivots")[0], F.pmod(_draw("doc_id", seed), F.ceil(F.col("size") / search.leaf_size)))
+    return chosen.select(group.alias("group"), F.explode(F.array_append("pivots", F.col("doc_id"))).alias("doc_id"))
 
 
-def _with_side(members: DataFrame, links: DataFrame) -> DataFrame:
+def _with_side(members: DataFrame, components: DataFrame) -> DataFrame:
     """Documents with the same ``side`` are known to be connected."""
-    known = links.groupBy(F.col("dst").alias("doc_id")).agg(F.min("src").alias("side"))
-    return members.drop("side").join(known, "doc_id", "left").withColumn("side", F.coalesce("side", "doc_id"))
+    return with_component(members, "doc_id", components).withColumnRenamed("component", "side")
 
 
-def _with_crowds(members: DataFrame, links: DataFrame) -> DataFrame:
+def _with_crowds(members: DataFrame, components: DataFrame) -> DataFrame:
     """Add the connected ``crowd`` that fills over half of the node, and whether the member is its ``resident``."""
-    members = _with_side(members, links)
+    members = _with_side(members, components)
     majorities = members.groupBy("node", "size", "side").count().filter("2 * count > size")
     hosted = lookup_join(members, majorities.select("node", F.col("side").alias("crowd")), ["node"], "left")
     return hosted.select("node", "doc_id", "crowd", F.col("side").eqNullSafe(F.col("crowd")).alias("resident"))
@@ -226,7 +238,7 @@ def _candidates(compared: DataFrame, sets: DataFrame, search: Search) -> DataFra
     return found.select(F.xxhash64("scope", "first").alias("group"), "doc_id")
 
 
-def _confirm(groups: DataFrame, texts: DataFrame, search: Search, order: Column) -> DataFrame:
+def _confirm(groups: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     """Compare the full sets within each group, and link each document to the first that it is connected with."""
     width, threshold = search.shingle_words, Fraction(search.threshold).limit_denominator(10**6)
 
@@ -235,4 +247,4 @@ def _confirm(groups: DataFrame, texts: DataFrame, search: Search, order: Column)
         return first[first != doc_id], doc_id[first != doc_id]
 
     fetched = texts.join(broadcast_if_small(groups.distinct()), "doc_id")
-    return map_groups(fetched.filter(F.col("text").cast("string").rlike(r"\S")), order, links, ["src", "dst"])
+    return map_groups(fetched.filter(F.col("text").cast("string").rlike(r"\S")), "doc_id", links, ["src", "dst"])
