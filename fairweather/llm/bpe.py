@@ -24,8 +24,8 @@ from fairweather.llm.frames import spare_name
 from fairweather.llm.tasks import ArrayFunction, map_values
 
 # Each distinct word is encoded once per this much text.
-BYTES_AT_ONCE = 10 * 2**20
-CACHED_ANSWERS = 2**17
+BYTES_AT_ONCE = 3 * 2**20
+CACHED_ANSWERS = 2**16
 
 # Words up to this length are solved side by side, one position at a time. Longer ones are too few for that to pay.
 _SHORT_WORD = 64
