@@ -200,7 +200,7 @@ class _Decoder:
         self.joins_bytes = vocabulary.joins_bytes
         self.pieces = pa.array(vocabulary.names, pa.string())
         if self.joins_bytes:
-            byte_of = _byte_symbols()
+            byte_of = byte_symbols()
 
             def spelled(name: str) -> bytes:
                 return bytes(map(byte_of.get, name)) if byte_of.keys() >= set(name) else name.encode()
