@@ -53,15 +53,17 @@ def frequent_names(places: DataFrame, share: float = 0.001) -> DataFrame:
     """
     # A sketch that tracks m items errs by at most 3.5 / m of the rows.
     tracked, reportable = math.ceil(16 / share), math.ceil(2 / share)
-    named = places.filter(F.col("name") != "").withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
-    groups = named.groupBy("group").agg(
-        F.count("*").alias("named_rows"),
+    names = places.filter(F.col("name") != "").select("name", (F.spark_partition_id() % SKETCH_GROUPS).alias("group"))
+    # Spark fails on a task that has no sketch to combine, so there is one such task, and always a sketch.
+    blank = places.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(0))
+    groups = names.union(blank).groupBy("group").agg(
+        F.count_if(F.col("name") != "").alias("named_rows"),
         F.call_function("approx_top_k_accumulate", F.col("name"), F.lit(tracked)).alias("sketch"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    sketch = groups.agg(
+    sketch = groups.repartition(1).agg(
         F.sum("named_rows").alias("named_rows"),
         F.call_function("approx_top_k_estimate", merged, F.lit(reportable)).alias("items"),
     )
-    items = sketch.select("named_rows", F.inline("items").alias("name", "approx_count"))
+    items = sketch.select("named_rows", F.inline("items").alias("name", "approx_count")).filter(F.col("name") != "")
     return items.filter(F.col("approx_count") >= 0.75 * share * F.col("named_rows")).drop("named_rows")

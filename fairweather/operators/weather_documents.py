@@ -139,6 +139,8 @@ def assemble(hours: DataFrame, places: DataFrame) -> DataFrame:
     where the hours have a ``slice``, for one hour and slice. Many tasks render these, and the document's own task only
     sorts them. Its last row has its ``hours``, ``first_ts`` and ``last_ts``.
     """
+    if "slice" not in hours.columns:
+        hours = hours.withColumn("slice", F.lit(None).cast("bigint"))
     start = F.when(F.col("slice").isNull(), date_of("ts").cast("timestamp_ntz")).otherwise(F.col("ts"))
     stretches = hours.groupBy("object_key", start.alias("start"), "slice").agg(
         F.sort_array(F.collect_list(F.struct("ts", *MEASURES))).alias("series")

@@ -69,13 +69,13 @@ def test_assembled_document_holds_every_hour_in_order_with_nulls_in_place(spark)
     hours = [hour("2025-01-01", 0.1), hour("2024-03-31T01:00", None, 1e-7), hour("2024-02-29T23:00", -4, 0, 2, 60)]
     keyed = frame(spark, HOURLY, hours * 2).withColumnRenamed("city", "object_key").repartition(3)
     places = frame(spark, "object_key string, latitude double, longitude double", [("arden", 1.0, 2.0)])
-    (assembled,) = weather_documents.assemble(keyed, places).collect()
+    pieces = weather_documents.assemble(keyed, places).collect()
 
-    series = json.loads(assembled.body)["hourly"]
+    series = json.loads("".join(piece.body for piece in pieces))["hourly"]
     in_order = sorted(hours * 2, key=lambda row: row["ts"])
     assert [at(time) for time in series.pop("time")] == [row["ts"] for row in in_order]
     assert series == {name: [row[name] for row in in_order] for name in MEASURES}
-    assert assembled[2:] == (6, in_order[0]["ts"], in_order[-1]["ts"])
+    assert pieces[-1][3:] == (6, in_order[0]["ts"], in_order[-1]["ts"])
 
 
 def test_seasonal_fact_weighs_days_and_includes_the_first_day_of_the_window(spark):
