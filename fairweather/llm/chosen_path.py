@@ -18,13 +18,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.execution import materialize, materialize_measuring
+from fairweather.execution import materialize, materialize_measuring, no_rows
 from fairweather.llm.columns import text_or_empty, uniform
 from fairweather.llm.frames import attach, spare_name
 from fairweather.llm.shingles import SIGNATURE_LENGTH, agreements, first_similar, shingle_set, sketch
 from fairweather.llm.tasks import first_linked, map_groups
 from fairweather.operators.components import connected_components, with_component
 from fairweather.operators.joins import broadcast_if_small, lookup_join, union_all
+from fairweather.schemas import BIGINT, struct_of
 
 LEVELS_PER_SHUFFLE = 3
 PIVOTS = 3
@@ -51,6 +52,8 @@ class Search:
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 - SIGNATURE_MISS):
             raise ValueError("The threshold and the recall must lie between 0 and 1.")
+        if min(self.shingle_words, self.leaf_size, self.max_depth) < 1:
+            raise ValueError("Shingles, leaves and trees cannot be empty.")
 
     @property
     def shuffles(self) -> int:
@@ -117,31 +120,30 @@ def drop_near_duplicates(documents: DataFrame, search: Search = Search()) -> Dat
 def _links(sets: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     """(src, dst) edges that connect the distinct sets as all their links would."""
     members = sets.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(search.trees))))
-    links, leaves, meetings = [], [], []
+    is_large = F.col("size") > search.leaf_size
+    # The components found among the members of large nodes, and the documents that met each crowd there.
+    known, meetings = no_rows(sets.sparkSession, struct_of(node=BIGINT, component=BIGINT)), []
+    leaves = []
     for seed in range(search.shuffles):
-        is_large = F.col("size") > search.leaf_size
         placed, any_large = materialize_measuring(_shared_nodes(_branch(members, search), seed), F.bool_or(is_large))
         leaves.append(placed.filter(~is_large))
         if not any_large:
             break
-        large = placed.filter(is_large)
-        links.append(_confirm(_around_pivots(large, search, seed), texts, search))
-        known = materialize(connected_components(union_all(links), by_smallest=True))
-        links = [known.select(F.col("component").alias("src"), F.col("node").alias("dst"))]
-        crowds = materialize(_with_crowds(large, known))
+        pivot_links = _confirm(_around_pivots(placed.filter(is_large), search, seed), texts, search)
+        known = materialize(connected_components(pivot_links.union(known), by_smallest=True))
+        crowds = materialize(_with_crowds(placed.filter(is_large), known))
         meetings.append(crowds.dropna(subset="crowd").select("crowd", "doc_id", "resident"))
         remaining = crowds.filter("NOT resident").select("node", "doc_id")
         members = remaining.join(sets, "doc_id")
     else:
+        # In the nodes that are still large, everyone faces everyone.
         both_sides = F.explode(F.array(F.lit(True), F.lit(False))).alias("resident")
         meetings.append(remaining.select(F.col("node").alias("crowd"), "doc_id", both_sides))
 
-    compared = _distinct_leaves(union_all(leaves))
-    if links:
-        compared = _with_side(compared, known).unionByName(_block_pairs(union_all(meetings), search))
-    else:
-        compared = compared.withColumn("side", F.col("doc_id"))
-    return union_all([*links, _confirm(_candidates(compared, sets, search), texts, search)])
+    compared = _with_side(_distinct_leaves(union_all(leaves)), known)
+    if meetings:
+        compared = compared.unionByName(_block_pairs(union_all(meetings), search))
+    return _confirm(_candidates(compared, sets, search), texts, search).union(known)
 
 
 def _draw(document: str, seed: int) -> Column:

@@ -64,6 +64,7 @@ class Ranges:
         sample = drawn.withColumn("weight", F.greatest("weight", step)).repartition("range")
 
         is_heavy = F.sum("weight").over(Window.partitionBy("range", "place.key")) > whole_keys_up_to
+        # A key that an earlier splitter divides is heavy, however little of it lies in this range.
         for end in (F.get(self._splitter_array(), F.col("range") - side) for side in (0, 1)):
             is_heavy |= end["tie"].isNotNull() & end["key"].eqNullSafe(F.col("place.key"))
         place = F.struct("place.key", F.when(is_heavy, F.col("place.tie")).alias("tie"))
