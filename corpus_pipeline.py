@@ -1,16 +1,19 @@
 """From raw documents to a tokenised training mix.
 
-Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the shared folder and read again, so a
-lost executor repeats the work of one stage at most. All stages but the last return the columns that they were given,
-extra ones included, and each returns no rows for no rows.
+Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet, by default to the shared folder, and read
+again, so a lost executor repeats the work of one stage at most. All stages but the last return the columns that they
+were given, extra ones included. Each reads whole texts, however long, and returns no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairweather.execution import scratch_folder, spread
 from fairweather.llm import bpe, chosen_path, mixing, secret_scan, toxicity
 from fairweather.llm.queries import MIX, SECRET_SCAN, TOKENIZER, read_table, toxicity_grammar
+from fairweather.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +58,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and return what the last one stored."""
-    folder = scratch_folder(spark, "corpus")
+    folder = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder, which gets one table per stage")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()
