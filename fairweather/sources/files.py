@@ -90,7 +90,7 @@ class Folder:
                 yield pa.array(pending, pa.binary())
 
         dealt = listed.repartition(max(cores(self._spark), math.ceil(cost / BYTES_PER_TASK)), "object_key")
-        body = F.arrow_udf(bodies, "binary").asNondeterministic()("object_key")
+        body = F.arrow_udf(bodies, "binary")("object_key")
         return dealt.select("object_key", "landed_at", body.cast("string").alias("body"))
 
     def holds(self, key: Column) -> Column:

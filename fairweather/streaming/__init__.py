@@ -2,5 +2,6 @@
 
 A backfill may arrive years late, so no watermark could ever close a day. The jobs therefore keep no state
 in the stream: each batch is reduced on its own and merged into a stored table. A job processes what has
-arrived and then ends, and its checkpoint lets the next run go on from there.
+arrived and then ends, and its checkpoint lets the next run go on from there. The jobs over documents share
+their tables with the batch rebuild, so either may follow the other.
 """

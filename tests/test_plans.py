@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fairweather import execution
 from fairweather.operators import joins, weather_days, weather_documents, weather_facts
+from fairweather.operators.bronze import json_documents
 from fairweather.operators.weather_loads import extract_periods
 from fairweather.queries import activities, cities, climate, places, quality, star
 from fairweather.schemas import HOURLY
@@ -114,10 +115,12 @@ def test_sketches_are_merged_in_two_levels(spark, small_tables):
     assert plan.index("Exchange SinglePartition") < plan.index("Exchange hashpartitioning(group")
 
 
-def test_listing_documents_opens_no_file(warehouse):
+def test_files_that_are_only_listed_or_skipped_are_not_opened(warehouse):
     put_files(warehouse.root, weather_file("arden", "2026-01", "{}"))
     documents = warehouse.weather_documents.read()
     assert "EvalPython" in plan_of(documents) and "EvalPython" not in plan_of(documents.select("object_key"))
+    parsed = plan_of(json_documents(documents))
+    assert parsed.index("EvalPython") < parsed.index("EndsWith")
 
 
 def test_narrowing_drops_nothing_when_too_many_values_are_wanted(spark):

@@ -78,6 +78,9 @@ def test_components_of_a_long_chain_and_a_hub_spread_over_many_tasks(spark):
     components = connected_components(frame(spark, "src bigint, dst bigint", edges), edges_per_task=300)
     assert groups_of(rows_of(components)) == linked_sets(itertools.chain(*edges), edges)
 
+    named = connected_components(frame(spark, "src bigint, dst bigint", edges), edges_per_task=300, by_smallest=True)
+    assert dict(rows_of(named)) == {node: min(group) for group in groups_of(rows_of(components)) for node in group}
+
 
 @pytest.mark.parametrize(("max_edits", "names_per_block"), [(1, 12), (2, 12), (3, 12), (3, 1000)])
 def test_similar_names_equal_brute_force(spark, max_edits, names_per_block):
