@@ -6,6 +6,7 @@ normalises text and cuts it into words, since the file's rules depend on its Uni
 """
 
 import json
+import re
 from collections.abc import Mapping
 from pathlib import Path
 from types import SimpleNamespace
@@ -91,7 +92,7 @@ def _refuse_unsupported(description: dict, vocabulary: Vocabulary) -> None:
         model["type"] != "BPE"
         or any(model.get(option) for option in options)
         or any(token[flag] for token in description["added_tokens"] for flag in flags)
-        or any(name.split() != [name] for name in vocabulary.special)
+        or any(name.isalpha() or re.search(r"[\s,.]", name) for name in vocabulary.special)
         or "ByteLevel" not in json.dumps(description["pre_tokenizer"])
         or (vocabulary.joins_bytes and description["decoder"]["type"] != "ByteLevel")
         or words_of(vocabulary, "".join(chunks)) != [word for chunk in chunks for word in words_of(vocabulary, chunk)]
