@@ -27,7 +27,7 @@ def root_kinds(kinds: DataFrame) -> tuple[str, ...]:
     """The kinds without a parent. The hierarchy does not grow with the places."""
     roots = kinds.filter(F.col("parent_kind").isNull()).collect()
     if not roots:
-        raise ValueError("The hierarchy has no top-level kind.")
+        raise ValueError("The hierarchy has no top-level kinds.")
     return tuple(sorted(row.kind for row in roots))
 
 
