@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -30,6 +31,7 @@ from fairweather.llm.tasks import ArrayFunction, map_values
 THRESHOLD = 0.5
 
 MIN_TOXIC_USES = 3
+MIN_ODDS_RATIO = 2.0
 MIN_LOG_LIKELIHOOD = 5.0
 MIN_CLAUSE_WEIGHT = 0.02
 NEW_TERM_PRICE = 1.0
@@ -117,7 +119,8 @@ def _suspect_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> l
     toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
     share = (toxic + toxic_share) / (F.col("uses") + 1)
     evidence = toxic * F.log(share / toxic_share) + clean * F.log((1 - share) / (1 - toxic_share))
-    favoured = terms.filter((toxic >= MIN_TOXIC_USES) & (share > toxic_share) & (evidence > MIN_LOG_LIKELIHOOD))
+    is_telling = share / (1 - share) >= MIN_ODDS_RATIO * toxic_share / (1 - toxic_share)
+    favoured = terms.filter((toxic >= MIN_TOXIC_USES) & is_telling & (evidence > MIN_LOG_LIKELIHOOD))
     uses = dict(favoured.orderBy(evidence.desc(), "term").select("term", "uses").take(max_terms))
 
     def needless_stems(term: str) -> list[str]:
@@ -131,26 +134,28 @@ def _suspect_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> l
 def _fit_weights(prior: Grammar, uses: pa.Table, examples: int, toxic_examples: int) -> Grammar:
     """Expectation-maximisation. A toxic label is credited to the example's matches in proportion to their weights.
 
-    Each weight becomes its credit per use, with its prior value counted as one more use. A new term pays a price instead,
-    and so fades unless it explains labels that nothing else does.
+    Each weight becomes its credit per use, with its prior value counted as one more use. A new term pays a price
+    instead, and so fades unless it explains labels that nothing else does.
     """
     terms = list(prior.strengths)
-    numbers = {name: number for number, name in enumerate(terms)}
-    term = np.array([numbers[name] for name in uses["term"].to_pylist()], np.intp)
+    term = pc.index_in(uses["term"], pa.array(terms)).to_numpy()
     _, first_use, example = np.unique(uses["example"].to_numpy(), return_index=True, return_inverse=True)
     is_toxic, count = uses["toxic"].to_numpy()[first_use], uses["count"].to_numpy()
-    has_tag = {tag: uses[tag].to_numpy() for tag in prior.tag_weights}
+    # The tags of a clause are the bits of one number, its pattern.
+    patterns = np.arange(2 ** len(prior.tag_weights))
+    has_tag = {tag: patterns >> bit & 1 == 1 for bit, tag in enumerate(prior.tag_weights)}
+    pattern = sum(uses[tag].to_numpy().astype(np.intp) << bit for bit, tag in enumerate(prior.tag_weights))
 
     prior_strength = np.array(list(prior.strengths.values()))
     prior_credit = np.where(prior_strength > 0, prior_strength, -NEW_TERM_PRICE)
     strength, tag_weights, background = np.maximum(prior_strength, 0.1), dict(prior.tag_weights), prior.background
 
-    def exposure(without: str | None = None) -> np.ndarray:
+    def pattern_weights(without: str | None = None) -> np.ndarray:
         factors = [np.where(has_tag[tag], weight, 1.0) for tag, weight in tag_weights.items() if tag != without]
-        return count * np.prod(factors, axis=0)
+        return np.prod(factors, axis=0)
 
     for _ in range(FIT_PASSES):
-        exposed = exposure()
+        exposed = count * pattern_weights()[pattern]
         weight = exposed * strength[term]
         per_weight = is_toxic / -np.expm1(-background - np.bincount(example, weight))
         credit = weight * per_weight[example]
@@ -158,9 +163,10 @@ def _fit_weights(prior: Grammar, uses: pa.Table, examples: int, toxic_examples:
         background = (background * (per_weight.sum() + unmatched) + prior.background) / (examples + 1)
         term_credit, term_uses = (np.bincount(term, values, len(terms)) for values in (credit, exposed))
         strength = np.maximum(term_credit + prior_credit, 0) / (term_uses + 1)
+        earned, offered = (np.bincount(pattern, values, len(patterns)) for values in (credit, count * strength[term]))
         for tag, tagged in has_tag.items():
-            others = exposure(without=tag) * strength[term]
-            tag_weights[tag] = float((credit[tagged].sum() + prior.tag_weights[tag]) / (others[tagged].sum() + 1))
+            tag_uses = offered[tagged] @ pattern_weights(without=tag)[tagged]
+            tag_weights[tag] = float((earned[tagged].sum() + prior.tag_weights[tag]) / (tag_uses + 1))
 
     stays = (prior_strength > 0) | (strength * tag_weights["insult"] >= MIN_CLAUSE_WEIGHT)
     return Grammar({terms[at]: float(strength[at]) for at in np.flatnonzero(stays)}, tag_weights, float(background))
