@@ -1,39 +1,44 @@
 """Running NumPy and Arrow code inside tasks, on pieces of bounded size."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 * 2**20
+from fairweather.execution import set_defaults
+
+BATCH_BYTES = 3 * 2**20
 GROUPS_PER_BATCH = 500
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
 
-def _slices(values: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
-    if len(values) <= 1 or values.nbytes <= max_bytes:
+def _send_small_batches() -> None:
+    """Unless the session says otherwise. By default, both Java and Python hold 64 MB per task several times over."""
+    set_defaults(SparkSession.active(), {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
+def _slices(values: pa.Array) -> Iterator[pa.Array]:
+    if len(values) <= 1 or values.nbytes <= 1.5 * BATCH_BYTES:
         yield values
     else:
-        rows = math.ceil(len(values) / math.ceil(values.nbytes / max_bytes))
-        for start in range(0, len(values), rows):
-            yield from _slices(values[start : start + rows], max_bytes)
+        yield from _slices(values[: len(values) // 2])
+        yield from _slices(values[len(values) // 2 :])
 
 
-def map_values(
-    column: Column, prepare: Callable[[], ArrayFunction], returns: str, max_bytes: int = SLICE_BYTES
-) -> Column:
-    """One result per value. ``prepare`` runs once per task, and its function gets ``max_bytes`` or one value."""
+def map_values(column: Column, prepare: Callable[[], ArrayFunction], returns: str) -> Column:
+    """One result per value. ``prepare`` runs once per task, and its function gets a few megabytes at a time."""
+    _send_small_batches()
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
-            yield from map(function, _slices(batch, max_bytes))
+            yield from map(function, _slices(batch))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(compute, returns)(column)
 
@@ -46,6 +51,7 @@ def map_groups(
     It gets the other columns by name, as NumPy arrays in the given order, and returns one integer array for each
     name in ``returns``. Unlike ``applyInArrow``, this sends many small groups to Python in one batch.
     """
+    _send_small_batches()
     arguments = [name for name in rows.columns if name != "group"]
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
