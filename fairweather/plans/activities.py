@@ -1,5 +1,6 @@
 """The activities jobs: search around cities, flatten the results and publish the attraction facts."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -50,12 +51,16 @@ def land(
     return store_outcomes(warehouse, tables.ACTIVITY_LOAD_OUTCOMES, outcomes, LOAD_STATUSES)
 
 
-def build_silver(warehouse: Warehouse) -> Report:
-    """Replace the silver features and attractions from all of bronze. An unreadable document changes nothing."""
+def build_silver(warehouse: Warehouse, *next_steps: Callable[[], Report]) -> Report:
+    """Replace the silver features and attractions from all of bronze. An unreadable document changes nothing.
+
+    A refresh trusts the report of the files, so it is written last, alongside any further steps.
+    """
     documents = warehouse.activity_documents.read()
     report = warehouse.replace(tables.SILVER_ACTIVITIES, activity_documents.sourced_features(documents))
     report |= keep_attractions(warehouse, warehouse.read(tables.SILVER_ACTIVITIES))
-    return report | record_files(warehouse, tables.ACTIVITY_FILES, file_outcomes(documents))
+    record = partial(record_files, warehouse, tables.ACTIVITY_FILES, file_outcomes(documents))
+    return report | side_by_side(warehouse, record, *next_steps)
 
 
 def keep_attractions(warehouse: Warehouse, features: DataFrame) -> Report:
@@ -90,7 +95,7 @@ def publish_facts(warehouse: Warehouse) -> Report:
 
 def rebuild(warehouse: Warehouse) -> Report:
     """Reprocess all feature collections into silver and the three facts."""
-    return build_silver(warehouse) | publish_facts(warehouse)
+    return build_silver(warehouse, partial(publish_facts, warehouse))
 
 
 def publish_for_catalogue(warehouse: Warehouse, catalogue: DataFrame, places: DataFrame) -> Report:

@@ -1,6 +1,6 @@
 """The weather jobs: land raw documents, reduce them to silver days and publish the two facts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -79,13 +79,17 @@ def quarantine(warehouse: Warehouse) -> Report:
     return warehouse.replace(tables.QUARANTINED_WEATHER, weather_documents.rejected(warehouse.weather_documents.read()))
 
 
-def build_silver(warehouse: Warehouse) -> Report:
-    """Replace the silver days from all of bronze, and report the files that were skipped or rejected."""
+def build_silver(warehouse: Warehouse, *next_steps: Callable[[], Report]) -> Report:
+    """Replace the silver days from all of bronze, and report the files that were skipped or rejected.
+
+    A refresh trusts that report, so it is written after the days, alongside any further steps.
+    """
     documents = warehouse.weather_documents.read()
     digested = materialize(weather_documents.digest(documents))
     days = weather_days.silver_days(weather_documents.accepted_days(digested))
     outcomes = file_outcomes(documents, weather_documents.rejections(digested))
-    return warehouse.replace(tables.SILVER_WEATHER, days) | record_files(warehouse, tables.WEATHER_FILES, outcomes)
+    record = partial(record_files, warehouse, tables.WEATHER_FILES, outcomes)
+    return warehouse.replace(tables.SILVER_WEATHER, days) | side_by_side(warehouse, record, *next_steps)
 
 
 def build_silver_from_hours(warehouse: Warehouse, hourly: DataFrame) -> Report:
@@ -109,7 +113,7 @@ def publish_facts(
 
 def rebuild(warehouse: Warehouse, as_of: date) -> Report:
     """Reprocess all weather documents into silver and both facts."""
-    return build_silver(warehouse) | publish_facts(warehouse, as_of)
+    return build_silver(warehouse, partial(publish_facts, warehouse, as_of))
 
 
 def monthly_run(warehouse: Warehouse, gazetteer: DataFrame, hourly: DataFrame, run_date: date) -> Report:
