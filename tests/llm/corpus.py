@@ -53,6 +53,9 @@ def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in rows.collect()}
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def runs_python(rows: DataFrame) -> bool:
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return any(word in plan for word in ("Python", "Arrow", "Pandas"))
+    return any(word in plan_of(rows) for word in ("Python", "Arrow", "Pandas"))

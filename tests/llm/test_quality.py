@@ -4,7 +4,8 @@ from collections import Counter, defaultdict
 
 from fairweather.llm import queries
 from fairweather.llm.quality import STATISTICS, Limits, apply_rules
-from tests.llm.corpus import ODD_ROWS, by_id, documents, odd_documents, prose, runs_python
+from fairweather.operators import joins
+from tests.llm.corpus import ODD_ROWS, by_id, documents, odd_documents, plan_of, prose, runs_python
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -65,6 +66,14 @@ def test_frequent_lines_go_only_on_their_host_and_deplete_thin_documents(spark):
     assert all(judged[n].kept and judged[n].clean_text == judged[n].text for n in range(6, 16))
 
 
+def test_verdicts_are_the_same_when_too_many_to_broadcast(spark, small_tables, monkeypatch):
+    corpus, limits = queries.read_table(spark, small_tables, "documents"), Limits(max_line_documents=1)
+    broadcast = by_id(apply_rules(corpus, limits=limits))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    shuffled = apply_rules(corpus, limits=limits)
+    assert "Broadcast" not in plan_of(shuffled) and by_id(shuffled) == broadcast
+
+
 def test_odd_rows(spark):
     rows = apply_rules(odd_documents(spark)).collect()
     assert Counter(row[:5] for row in rows) == Counter(ODD_ROWS)
