@@ -1,10 +1,14 @@
-"""Adding results to a caller's rows, whatever other columns those have."""
+"""Joining a caller's rows with results, whatever other columns those have and however wide they are."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.execution import materialize_measuring
-from fairweather.operators.joins import join_strategy
+from fairweather.operators.joins import join_strategy, materialize_for_join
+
+# A sieve has at most this many pages of 4 KB, or 32 MB in all.
+SIEVE_PAGES = 8192
+_PAGE_BITS = 2**15
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -18,9 +22,34 @@ def spare_name(rows: DataFrame, name: str) -> str:
 def attach(rows: DataFrame, key: Column, facts: DataFrame, name: str) -> DataFrame:
     """Add column ``name``: the value that the (key, value) table ``facts`` has for the row's key, or null.
 
-    The facts are broadcast only if they measure small, which spares wide rows their shuffle.
+    The facts are broadcast only if they measure small, which spares wide rows their shuffle. The key is computed
+    before the join, so that the columns it is made of are shuffled only for a caller who reads them afterwards.
     """
     facts, size = materialize_measuring(facts, F.sum(F.octet_length(F.to_json(F.struct("*")))))
     fact_key, fact = spare_name(rows, "fact_key"), spare_name(rows, "fact")
     facts = facts.toDF(fact_key, fact).hint(join_strategy(size or 0))
-    return rows.join(facts, key == F.col(fact_key), "left").withColumn(name, F.col(fact)).drop(fact_key, fact)
+    joined = rows.withColumn(fact_key, key).join(facts, fact_key, "left")
+    return joined.withColumn(name, F.col(fact)).drop(fact_key, fact)
+
+
+def fetch(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Inner join of wide rows with a table of plain columns that asks for some of them.
+
+    A table that measures too large to broadcast is joined by a shuffle, but only with the rows that pass a sieve of
+    its keys. Of the unwanted rows, 4% pass with ten million keys, a third with a hundred million, and all in the end.
+    """
+    wanted, strategy = materialize_for_join(wanted)
+    candidates = rows if strategy == "broadcast" else sift(rows, wanted, key)
+    return candidates.join(wanted.hint(strategy), key)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str, pages: int = SIEVE_PAGES) -> DataFrame:
+    """All rows whose key is wanted, and those whose hash sets the same bit of a broadcast bitmap of fixed size."""
+    page, bits = spare_name(rows, "page"), spare_name(rows, "bits")
+    position = F.pmod(F.xxhash64(key), F.lit(pages * _PAGE_BITS))
+    page_number, bit = F.floor(position / _PAGE_BITS), position % _PAGE_BITS
+    marks = wanted.select(page_number.alias(page), bit.alias(bits)).distinct().repartition(page)
+    sieve = marks.groupBy(page).agg(F.bitmap_construct_agg(bits).alias(bits))
+    byte = F.conv(F.hex(F.substring(bits, (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    is_marked = (page_number == F.col(page)) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return rows.join(F.broadcast(sieve), is_marked, "left_semi")

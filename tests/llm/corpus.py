@@ -1,6 +1,7 @@
 """Small made-up corpora."""
 
 import random
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators give to their results or use while they work.
 CLASHING = """
     key fact fact_key location location_range share row size shard slot kept statistics removal n_words secrets edit
-    trip token_ids score clauses pooled component group node entry _key_hash
+    trip token_ids score clauses pooled component group node entry _key_hash page bits
 """.split()
 
 
@@ -57,5 +58,10 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    explained = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", explained))))
+
+
 def runs_python(rows: DataFrame) -> bool:
     return any(word in plan_of(rows) for word in ("Python", "Arrow", "Pandas"))

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from fairweather.llm import queries
 from fairweather.llm.quality import STATISTICS, Limits, apply_rules
 from fairweather.operators import joins
-from tests.llm.corpus import ODD_ROWS, by_id, documents, odd_documents, plan_of, prose, runs_python
+from tests.llm.corpus import ODD_ROWS, by_id, documents, odd_documents, plan_of, prose, runs_python, shuffled_columns
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -72,6 +72,7 @@ def test_verdicts_are_the_same_when_too_many_to_broadcast(spark, small_tables, m
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     shuffled = apply_rules(corpus, limits=limits)
     assert "Broadcast" not in plan_of(shuffled) and by_id(shuffled) == broadcast
+    assert shuffled_columns(shuffled.select("doc_id", "kept")) & {"doc_id", "text"} == {"doc_id"}
 
 
 def test_odd_rows(spark):
