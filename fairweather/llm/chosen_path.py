@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.execution import materialize, materialize_measuring, no_rows
-from fairweather.llm.columns import text_or_empty, uniform
-from fairweather.llm.frames import attach, spare_name
+from fairweather.llm.columns import row_key, text_or_empty, uniform
+from fairweather.llm.frames import attach, fetch, spare_name
 from fairweather.llm.shingles import SIGNATURE_LENGTH, agreements, first_similar, shingle_set, sketch
 from fairweather.llm.tasks import first_linked, map_groups
 from fairweather.operators.components import connected_components, with_component
-from fairweather.operators.joins import broadcast_if_small, lookup_join, union_all
+from fairweather.operators.joins import lookup_join, union_all
 from fairweather.schemas import BIGINT, struct_of
 
 LEVELS_PER_SHUFFLE = 3
@@ -87,13 +87,33 @@ def near_duplicates(documents: DataFrame, search: Search = Search()) -> DataFram
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     A component is named by the smallest id that links reach, and that document is kept. Texts of any length are read
-    whole. One that is null or has no words links with nothing. Rows with the same id are one document with the links
-    of all of them. A row without an id is not compared: it is kept, with a null component. Other columns are ignored,
-    and no rows give no rows.
+    whole. One that is null or has no words links with nothing. Rows with the same id share their links, but one whose
+    set a smaller id has too follows that id. A row without an id is not compared: it is kept, with a null component.
+    Other columns are ignored, and no rows give no rows.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    described = texts.select("doc_id", sketch(F.col("text"), search.shingle_words).alias("sketch"))
-    sketched = materialize(described.select("doc_id", "sketch.*"))
+    return _classes(documents, search).drop("key")
+
+
+def drop_near_duplicates(documents: DataFrame, search: Search = Search()) -> DataFrame:
+    """The rows that ``near_duplicates`` keeps, with all their columns. Of rows equal in id and text, one stays."""
+    by_key = _classes(documents, search).groupBy("key", "kept").count().filter("NOT kept OR count > 1")
+    verdicts, keeps_repeats = materialize_measuring(by_key, F.bool_or("kept"))
+    name = spare_name(documents, "kept")
+    marked = attach(documents, _key(), verdicts.filter("NOT kept").select("key", "kept"), name)
+    kept = marked.filter(F.isnull(name)).drop(name)
+    return kept.dropDuplicates(["doc_id", "text"]) if keeps_repeats else kept
+
+
+def _key() -> Column:
+    return row_key("doc_id", "text")
+
+
+def _classes(documents: DataFrame, search: Search) -> DataFrame:
+    """The result of ``near_duplicates``, with the ``key`` of each row."""
+    doc_id, text = F.col("doc_id").cast("long"), text_or_empty().cast("binary")
+    texts = documents.select(doc_id, text.alias("text"))
+    described = documents.select(_key().alias("key"), doc_id, sketch(text, search.shingle_words).alias("sketch"))
+    sketched = materialize(described.select("key", "doc_id", "sketch.*"))
     is_compared = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     alike = [F.any_value(name).alias(name) for name in ("n_shingles", "signature")]
     sets = materialize(sketched.filter(is_compared).groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *alike))
@@ -101,20 +121,8 @@ def near_duplicates(documents: DataFrame, search: Search = Search()) -> DataFram
     components = connected_components(_links(sets, texts, search), by_smallest=True)
     classes = with_component(sets.select("fingerprint", "doc_id"), "doc_id", components).drop("doc_id")
     component = F.when(is_compared, F.col("component")).otherwise(F.col("doc_id"))
-    return lookup_join(sketched, classes, ["fingerprint"], "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
-
-
-def drop_near_duplicates(documents: DataFrame, search: Search = Search()) -> DataFrame:
-    """The documents that ``near_duplicates`` keeps, with all their columns. Of rows equal in id and text, one stays."""
-    classes = near_duplicates(documents, search)
-    by_id = classes.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    verdicts, most_rows = materialize_measuring(by_id, F.max("rows"))
-    name = spare_name(documents, "kept")
-    marked = attach(documents, F.col("doc_id"), verdicts.filter("NOT kept").select("doc_id", "kept"), name)
-    kept = marked.filter(F.isnull(name)).drop(name)
-    return kept.dropDuplicates(["doc_id", "text"]) if (most_rows or 0) > 1 else kept
+    verdict = component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+    return lookup_join(sketched, classes, ["fingerprint"], "left").select("key", "doc_id", "n_shingles", *verdict)
 
 
 def _links(sets: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
@@ -123,15 +131,18 @@ def _links(sets: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     is_large = F.col("size") > search.leaf_size
     # The components found among the members of large nodes, and the documents that met each crowd there.
     known, meetings = no_rows(sets.sparkSession, struct_of(node=BIGINT, component=BIGINT)), []
-    leaves = []
+    leaves, crowded_texts = [], texts
     for seed in range(search.shuffles):
         placed, any_large = materialize_measuring(_shared_nodes(_branch(members, search), seed), F.bool_or(is_large))
         leaves.append(placed.filter(~is_large))
         if not any_large:
             break
-        pivot_links = _confirm(_around_pivots(placed.filter(is_large), search, seed), texts, search)
+        crowded = placed.filter(is_large)
+        # Large nodes only lose members, so each level takes its texts from the level above and not from the corpus.
+        crowded_texts = materialize(fetch(crowded_texts, crowded.select("doc_id").distinct(), "doc_id"))
+        pivot_links = _confirm(_around_pivots(crowded, search, seed), crowded_texts, search)
         known = materialize(connected_components(pivot_links.union(known), by_smallest=True))
-        crowds = materialize(_with_crowds(placed.filter(is_large), known))
+        crowds = materialize(_with_crowds(crowded, known))
         meetings.append(crowds.dropna(subset="crowd").select("crowd", "doc_id", "resident"))
         remaining = crowds.filter("NOT resident").select("node", "doc_id")
         members = remaining.join(sets, "doc_id")
@@ -248,5 +259,5 @@ def _confirm(groups: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
         first = doc_id[first_similar([shingle_set(content, width) for content in text], threshold)]
         return first[first != doc_id], doc_id[first != doc_id]
 
-    fetched = texts.join(broadcast_if_small(groups.distinct()), "doc_id")
+    fetched = fetch(texts, groups.distinct(), "doc_id")
     return map_groups(fetched.filter(F.col("text").cast("string").rlike(r"\S")), "doc_id", links, ["src", "dst"])

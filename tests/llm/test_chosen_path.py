@@ -6,6 +6,7 @@ import pytest
 
 from fairweather.llm import chosen_path, queries
 from fairweather.llm.chosen_path import Search, drop_near_duplicates, near_duplicates
+from fairweather.operators import joins
 from tests.helpers import linked_sets, rows_of
 from tests.llm.corpus import documents, odd_documents, prose
 
@@ -72,6 +73,27 @@ def test_work_on_a_crowd_grows_with_its_size_and_not_with_its_pairs(spark, monke
     assert max(group_sizes) < 200 and sum(group_sizes) < 10 * 2000
 
 
+def test_the_corpus_is_fetched_twice_however_deep_its_nodes_stay_large(spark, monkeypatch):
+    sources, fetch = [], chosen_path.fetch
+
+    def recording(rows, *arguments):
+        sources.append(rows)
+        return fetch(rows, *arguments)
+
+    monkeypatch.setattr(chosen_path, "fetch", recording)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    texts = [f"{prose(2, 100)} {prose(100 + seed, 10 + seed % 20)}" for seed in range(90)]
+    search = Search(shingle_words=2, recall=0.9999, leaf_size=10, max_depth=6)
+    assert rows_of(near_duplicates(documents(spark, texts), search)) == brute_force(dict(enumerate(texts)), 2)
+    assert len(sources) == 5 and sum(rows is sources[0] for rows in sources) == 2
+
+
+def test_a_copy_goes_even_if_another_text_has_its_id(spark):
+    rows = [(3, prose(1, 50)), (7, prose(1, 50)), (7, prose(2, 50)), (9, prose(2, 50))]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert rows_of(kept) == [rows[0], rows[2]]
+
+
 def test_deeper_trees_and_higher_recall_take_more_trees():
     assert Search(max_depth=3).trees < Search().trees < Search(recall=0.9999).trees
     assert Search(threshold=1).trees == 1
