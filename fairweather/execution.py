@@ -1,5 +1,6 @@
 """Small helpers that control how a plan runs: shared scratch space, checkpoints and parallelism."""
 
+import math
 import tempfile
 import threading
 import uuid
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MIN_ROWS_PER_TASK = 20_000
 SMALL_FILE_COST = {"spark.sql.files.openCostInBytes": "256k"}
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -74,6 +76,19 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measuring(rows, F.count(F.lit(1)))
 
 
+def compact(stored: DataFrame, row_count: int) -> DataFrame:
+    """Read a materialized table in no more tasks than its rows or the cores call for.
+
+    A small table otherwise keeps all partitions of the shuffle that made it, and each reader starts a task for each.
+    """
+    return stored.coalesce(max(cores(stored.sparkSession), math.ceil(row_count / MIN_ROWS_PER_TASK)))
+
+
+def materialize_compact(rows: DataFrame) -> DataFrame:
+    """Materialize narrow ``rows`` that may turn out to be few, and ``compact`` them."""
+    return compact(*materialize_counting(rows))
+
+
 def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column that later filters read instead of recomputing.
 

@@ -18,13 +18,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.execution import materialize, materialize_measuring, no_rows
+from fairweather.execution import compact, materialize, materialize_compact, materialize_measuring, no_rows
 from fairweather.llm.columns import row_key, text_or_empty, uniform
 from fairweather.llm.frames import attach, fetch, spare_name
 from fairweather.llm.shingles import SIGNATURE_LENGTH, agreements, first_similar, shingle_set, sketch
 from fairweather.llm.tasks import first_linked, map_groups
 from fairweather.operators.components import connected_components, with_component
-from fairweather.operators.joins import lookup_join, union_all
+from fairweather.operators.joins import broadcast_if_small, lookup_join, union_all
 from fairweather.schemas import BIGINT, struct_of
 
 LEVELS_PER_SHUFFLE = 3
@@ -116,7 +116,8 @@ def _classes(documents: DataFrame, search: Search) -> DataFrame:
     sketched = materialize(described.select("key", "doc_id", "sketch.*"))
     is_compared = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     alike = [F.any_value(name).alias(name) for name in ("n_shingles", "signature")]
-    sets = materialize(sketched.filter(is_compared).groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *alike))
+    copies = sketched.filter(is_compared).groupBy("fingerprint")
+    sets = materialize_compact(copies.agg(F.min("doc_id").alias("doc_id"), *alike))
 
     components = connected_components(_links(sets, texts, search), by_smallest=True)
     classes = with_component(sets.select("fingerprint", "doc_id"), "doc_id", components).drop("doc_id")
@@ -133,28 +134,32 @@ def _links(sets: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     known, meetings = no_rows(sets.sparkSession, struct_of(node=BIGINT, component=BIGINT)), []
     leaves, crowded_texts = [], texts
     for seed in range(search.shuffles):
-        placed, any_large = materialize_measuring(_shared_nodes(_branch(members, search), seed), F.bool_or(is_large))
+        placed, (row_count, any_large) = materialize_measuring(
+            _shared_nodes(_branch(members, search), seed), F.struct(F.count("*"), F.bool_or(is_large))
+        )
+        placed = compact(placed, row_count)
         leaves.append(placed.filter(~is_large))
         if not any_large:
             break
-        crowded = placed.filter(is_large)
+        crowded = materialize_compact(_by_document(placed.filter(is_large), seed))
         # Large nodes only lose members, so each level takes its texts from the level above and not from the corpus.
-        crowded_texts = materialize(fetch(crowded_texts, crowded.select("doc_id").distinct(), "doc_id"))
+        crowded_texts = materialize(fetch(crowded_texts, crowded.select("doc_id"), "doc_id"))
         pivot_links = _confirm(_around_pivots(crowded, search, seed), crowded_texts, search)
-        known = materialize(connected_components(pivot_links.union(known), by_smallest=True))
-        crowds = materialize(_with_crowds(crowded, known))
+        known = materialize_compact(connected_components(pivot_links.union(known), by_smallest=True))
+        crowds = materialize_compact(_with_crowds(crowded, known))
         meetings.append(crowds.dropna(subset="crowd").select("crowd", "doc_id", "resident"))
         remaining = crowds.filter("NOT resident").select("node", "doc_id")
-        members = remaining.join(sets, "doc_id")
+        descending = remaining.groupBy("doc_id").agg(F.collect_list("node").alias("nodes")).join(sets, "doc_id")
+        members = materialize_compact(descending).withColumn("node", F.explode("nodes"))
     else:
         # In the nodes that are still large, everyone faces everyone.
         both_sides = F.explode(F.array(F.lit(True), F.lit(False))).alias("resident")
         meetings.append(remaining.select(F.col("node").alias("crowd"), "doc_id", both_sides))
 
-    compared = _with_side(_distinct_leaves(union_all(leaves)), known)
+    compared = _distinct_leaves(union_all(leaves))
     if meetings:
         compared = compared.unionByName(_block_pairs(union_all(meetings), search))
-    return _confirm(_candidates(compared, sets, search), texts, search).union(known)
+    return _confirm(_candidates(compared, _with_side(sets, known), search), texts, search).union(known)
 
 
 def _draw(document: str, seed: int) -> Column:
@@ -179,39 +184,50 @@ def _shared_nodes(members: DataFrame, seed: int) -> DataFrame:
     return lookup_join(members, nodes.filter("size > 1"), ["node"])
 
 
-def _around_pivots(members: DataFrame, search: Search, seed: int) -> DataFrame:
+def _by_document(members: DataFrame, seed: int) -> DataFrame:
+    """One row per document, however many trees hold it: its ``nodes``, their greatest ``size`` and a few ``pivots``."""
+    by_draw = F.sort_array(F.collect_set(F.struct(_draw("pivot", seed), "pivot")))["pivot"]
+    return members.groupBy("doc_id").agg(
+        F.collect_list(F.struct("node", "size")).alias("nodes"),
+        F.max("size").alias("size"),
+        F.slice(by_draw, 1, PIVOTS).alias("pivots"),
+    )
+
+
+def _around_pivots(crowded: DataFrame, search: Search, seed: int) -> DataFrame:
     """Groups of about a leaf's size, in which each document is once, with the lowest-drawn pivots that it met.
 
     The groups of a crowd share these pivots, so they become one component even if some pivot is an outsider.
     """
-    by_draw = F.sort_array(F.collect_set(F.struct(_draw("pivot", seed), "pivot")))["pivot"]
-    chosen = members.groupBy("doc_id").agg(F.slice(by_draw, 1, PIVOTS).alias("pivots"), F.max("size").alias("size"))
     group = F.xxhash64(F.col("pivots")[0], F.pmod(_draw("doc_id", seed), F.ceil(F.col("size") / search.leaf_size)))
-    return chosen.select(group.alias("group"), F.explode(F.array_append("pivots", F.col("doc_id"))).alias("doc_id"))
+    return crowded.select(group.alias("group"), F.explode(F.array_append("pivots", F.col("doc_id"))).alias("doc_id"))
 
 
-def _with_side(members: DataFrame, components: DataFrame) -> DataFrame:
+def _with_side(documents: DataFrame, components: DataFrame) -> DataFrame:
     """Documents with the same ``side`` are known to be connected."""
-    return with_component(members, "doc_id", components).withColumnRenamed("component", "side")
+    sided = documents.join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+    return sided.withColumn("side", F.coalesce("component", "doc_id")).drop("component")
 
 
-def _with_crowds(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Add the connected ``crowd`` that fills over half of the node, and whether the member is its ``resident``."""
-    members = _with_side(members, components)
+def _with_crowds(crowded: DataFrame, components: DataFrame) -> DataFrame:
+    """Per node and member, the connected ``crowd`` that fills over half of the node, and whether it is ``resident``."""
+    members = materialize_compact(_with_side(crowded, components)).select("doc_id", "side", F.inline("nodes"))
     majorities = members.groupBy("node", "size", "side").count().filter("2 * count > size")
-    hosted = lookup_join(members, majorities.select("node", F.col("side").alias("crowd")), ["node"], "left")
+    hosts = broadcast_if_small(majorities.select("node", F.col("side").alias("crowd")))
+    hosted = lookup_join(members, hosts, ["node"], "left")
     return hosted.select("node", "doc_id", "crowd", F.col("side").eqNullSafe(F.col("crowd")).alias("resident"))
 
 
 def _distinct_leaves(members: DataFrame) -> DataFrame:
     """The members of the leaves. Many trees end in the same few documents, which are compared once."""
     leaves = members.groupBy("node").agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).select("ids").distinct()
-    return leaves.select(F.xxhash64("ids").alias("group"), F.lit(0).alias("scope"), F.explode("ids").alias("doc_id"))
+    rows = leaves.select(F.xxhash64("ids").alias("group"), F.lit(0).alias("scope"), F.explode("ids").alias("doc_id"))
+    return rows.withColumn("resident", F.lit(None).cast("boolean"))
 
 
 def _block_pairs(meetings: DataFrame, search: Search) -> DataFrame:
     """Groups of about a leaf's size, in which every resident of a crowd faces each of its visitors once."""
-    meetings = meetings.distinct()
+    meetings = materialize_compact(meetings.distinct())
     resident = F.col("resident")
     blocks = meetings.groupBy("crowd").agg(
         F.ceil(2 * F.count_if(resident) / search.leaf_size).alias("resident_blocks"),
@@ -223,12 +239,12 @@ def _block_pairs(meetings: DataFrame, search: Search) -> DataFrame:
         return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), F.col(among) - 1)))
 
     paired = (
-        lookup_join(meetings, blocks.filter("visitor_blocks > 0"), ["crowd"])
+        lookup_join(meetings, broadcast_if_small(blocks.filter("visitor_blocks > 0")), ["crowd"])
         .withColumn("resident_block", block(resident, "resident_blocks"))
         .withColumn("visitor_block", block(~resident, "visitor_blocks"))
     )
     group = F.xxhash64("crowd", "resident_block", "visitor_block")
-    return paired.select(group.alias("group"), group.alias("scope"), "doc_id", resident.cast("long").alias("side"))
+    return paired.select(group.alias("group"), group.alias("scope"), "doc_id", "resident")
 
 
 def _candidates(compared: DataFrame, sets: DataFrame, search: Search) -> DataFrame:
@@ -246,7 +262,9 @@ def _candidates(compared: DataFrame, sets: DataFrame, search: Search) -> DataFra
         first = first_linked(np.arange(len(doc_id)), *np.nonzero(possible))
         return scope[involved], doc_id[first[involved]], doc_id[involved]
 
-    signed = compared.join(sets.drop("fingerprint"), "doc_id")
+    # In a pair of blocks, the two sides are the residents and the visitors.
+    side = F.coalesce(F.col("resident").cast("long"), "side")
+    signed = compared.join(sets.drop("fingerprint"), "doc_id").withColumn("side", side).drop("resident")
     found = map_groups(signed, "doc_id", clusters, ["scope", "first", "doc_id"])
     return found.select(F.xxhash64("scope", "first").alias("group"), "doc_id")
 

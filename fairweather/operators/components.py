@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.execution import materialize_counting, materialize_measuring
+from fairweather.execution import compact, materialize_counting, materialize_measuring
 from fairweather.operators.joins import lookup_join
 from fairweather.schemas import struct_of
 
@@ -35,7 +35,7 @@ def connected_components(
     if not edge_count:
         return edges.toDF("node", "component")
 
-    passes = []
+    edges, passes = compact(edges, edge_count), []
     while edge_count:
         both_ways = edges.union(edges.select("dst", "src"))
         slices = both_ways.repartitionByRange(math.ceil(edge_count / edges_per_task), "src", "dst")
@@ -44,9 +44,11 @@ def connected_components(
         drawn = slices.withColumns(draws)
         contracted = drawn.mapInArrow(_slice_contractor(), struct_of(node=node_type, root=node_type))
         # A node has at most one root per slice.
-        roots, edge_count = materialize_measuring(
-            contracted.groupBy("node").agg(F.collect_set("root").alias("roots")), F.sum(F.size("roots") - 1)
+        roots, (node_count, edge_count) = materialize_measuring(
+            contracted.groupBy("node").agg(F.collect_set("root").alias("roots")),
+            F.struct(F.count("*"), F.sum(F.size("roots") - 1)),
         )
+        roots = compact(roots, node_count)
         passes.append(roots.select("node", F.array_min("roots").alias("component")))
         ties = roots.select(F.array_min("roots").alias("src"), F.explode("roots").alias("dst"))
         edges = ties.filter("src != dst").distinct()

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from fairweather.execution import cores
 from fairweather.llm import chosen_path, queries
 from fairweather.llm.chosen_path import Search, drop_near_duplicates, near_duplicates
 from fairweather.operators import joins
@@ -73,6 +74,20 @@ def test_work_on_a_crowd_grows_with_its_size_and_not_with_its_pairs(spark, monke
     assert max(group_sizes) < 200 and sum(group_sizes) < 10 * 2000
 
 
+def test_a_crowd_is_looked_up_by_document_and_in_few_tasks(spark, monkeypatch, settings):
+    settings({"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lookups, with_side = [], chosen_path._with_side
+
+    def recording(rows, components):
+        lookups.append((rows.count(), rows.rdd.getNumPartitions()))
+        return with_side(rows, components)
+
+    monkeypatch.setattr(chosen_path, "_with_side", recording)
+    crowd = documents(spark, [edited(prose(1, 200), 1, seed) for seed in range(300)])
+    assert rows_of(near_duplicates(crowd, Search(leaf_size=100)).filter("kept"), "doc_id") == [(0,)]
+    assert lookups and all(count <= 300 and tasks <= cores(spark) for count, tasks in lookups)
+
+
 def test_the_corpus_is_fetched_twice_however_deep_its_nodes_stay_large(spark, monkeypatch):
     sources, fetch = [], chosen_path.fetch
 
