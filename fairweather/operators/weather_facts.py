@@ -11,7 +11,7 @@ from fairweather.functions.numbers import weighted_mean, without_noise
 from fairweather.functions.weather import plausible
 from fairweather.operators.geocoding import best_places
 from fairweather.operators.ranking import best_per_group
-from fairweather.operators.weather_days import DAY, add_partial_days, as_silver, daily_per_load, partial_days
+from fairweather.operators.weather_days import DAY, as_silver, daily_per_load, partial_days
 from fairweather.schemas import FACT_MEASURES, MEASURES
 
 TRAILING_YEARS = 3
@@ -124,8 +124,8 @@ def impossible_value_impact(hourly: DataFrame, as_of: date) -> DataFrame:
 def seasonal_history(hourly: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """The seasonal temperature and rain that a run on each date would have published from the rows loaded by then.
 
-    The hours are read once. They are reduced to partial days by the first run that sees them, and only
-    these are repeated for the later runs.
+    The hours are read once, and reduced to the versions of each day. A version is repeated for the runs that
+    publish it only on its way into the monthly totals, so no task holds or sorts a row per day and run.
     """
     runs = sorted(set(run_dates))
     first_run = F.coalesce(*[F.when(date_of("loaded_at") <= run, run) for run in runs])
@@ -137,14 +137,26 @@ def seasonal_history(hourly: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     contenders = best_per_group(partial_days(seen, carry=["first_run"]), [*DAY, "first_run"], ["-source_file"])
     parts = contenders.withColumn("month", F.month("date")).repartition("city", "month")
 
+    # Each part makes a version of its day, which lasts until more of its load arrives or a load that sorts later.
+    day = ("city", "month", "date")
+    load_so_far = Window.partitionBy(*day, "source_file").orderBy("first_run")
+    successors = Window.partitionBy(*day).orderBy("source_file", "first_run").rowsBetween(1, Window.unboundedFollowing)
+    versions = parts.withColumns(
+        {
+            "temperature": weighted_mean("daily_avg_temperature", "temperature_count", over=load_so_far),
+            "rain": F.sum("daily_rain").over(load_so_far),
+            "replaced_on": F.min("first_run").over(successors),
+        }
+    )
+
     run_date = F.col("run_date")
-    visible = parts.withColumn("run_date", F.explode(F.lit(runs))).filter(
-        (run_date >= F.col("first_run")) & (F.col("date") >= years_before(run_date, TRAILING_YEARS))
+    days = versions.withColumn("run_date", F.explode(F.lit(runs))).filter(
+        (run_date >= F.col("first_run"))
+        & (F.isnull("replaced_on") | (run_date < F.col("replaced_on")))
+        & (F.col("date") >= years_before(run_date, TRAILING_YEARS))
     )
-    per_load = add_partial_days(visible, carry=["month", "run_date"])
-    days = best_per_group(per_load, [*DAY, "month", "run_date"], ["-source_file"])
     return days.groupBy("run_date", "city", "month").agg(
         F.count("*").alias("day_count"),
-        F.avg("daily_avg_temperature").alias("avg_temperature_celsius"),
-        F.avg("daily_rain").alias("avg_daily_rainfall_mm"),
+        F.avg("temperature").alias("avg_temperature_celsius"),
+        F.avg("rain").alias("avg_daily_rainfall_mm"),
     )

@@ -37,6 +37,12 @@ def test_hours_are_scanned_once_and_reduced_before_every_shuffle(spark, small_ta
     assert all("partial" in below for step, below in zip(steps, steps[1:]) if "exchange" in step)
 
 
+def test_days_repeated_for_past_runs_go_straight_into_the_monthly_totals(spark, small_tables):
+    after_repeating, found, _ = plan_of(climate.seasonal_fact_history(spark, small_tables)).partition("Generate")
+    assert found and after_repeating.count("HashAggregate") == 2
+    assert not any(step in after_repeating for step in ("Sort", "Window", "Exchange"))
+
+
 def test_filters_do_not_parse_a_document_again(spark, small_tables):
     documents = read_input(spark, small_tables, "weather_files")
     validated, rejected = plan_of(weather_documents.validate(documents)), plan_of(weather_documents.rejected(documents))

@@ -105,6 +105,20 @@ def test_past_run_sees_only_what_had_been_loaded(spark):
     assert rows_of(history, "run_date", "avg_temperature_celsius") == list(zip(runs[1:], (10, 15, 40)))
 
 
+def test_late_rows_count_for_past_runs_only_while_their_load_wins(spark):
+    hours = [
+        hour("2026-06-01T00:00", 10, rain=1, file="a", loaded="2026-07-01"),
+        hour("2026-06-01T00:00", None, file="b", loaded="2026-08-01"),
+        hour("2026-06-01T01:00", 99, rain=9, file="a", loaded="2026-09-01"),
+        *[hour("2026-06-01T01:00", 20, rain=2, file="b", loaded="2026-10-01")] * 2,
+        hour("2026-06-01T02:00", 50, rain=3, file="b", loaded="2026-11-01"),
+    ]
+    runs = [date(2026, month, 5) for month in range(7, 13)]
+    history = weather_facts.seasonal_history(frame(spark, HOURLY, hours), runs)
+    figures = [(10, 1), (None, 0), (None, 0), (20, 4), (30, 7), (30, 7)]
+    assert rows_of(history) == [(run, "arden", 6, 1, *published) for run, published in zip(runs, figures)]
+
+
 def test_requests_get_both_end_days_of_the_winning_loads(spark):
     requests = [
         (1, "Arden", "backfill", AS_OF, date(2024, 1, 31), date(2024, 2, 1)),
