@@ -4,19 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.execution import materialize_measuring
-from fairweather.operators.joins import join_strategy, materialize_for_join
-
-# A sieve has at most this many pages of 4 KB, or 32 MB in all.
-SIEVE_PAGES = 8192
-_PAGE_BITS = 2**15
-
-
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that no column of ``rows`` has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
+from fairweather.operators.joins import join_strategy, materialize_for_join, sift, spare_name
 
 
 def attach(rows: DataFrame, key: Column, facts: DataFrame, name: str) -> DataFrame:
@@ -41,15 +29,3 @@ def fetch(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     wanted, strategy = materialize_for_join(wanted)
     candidates = rows if strategy == "broadcast" else sift(rows, wanted, key)
     return candidates.join(wanted.hint(strategy), key)
-
-
-def sift(rows: DataFrame, wanted: DataFrame, key: str, pages: int = SIEVE_PAGES) -> DataFrame:
-    """All rows whose key is wanted, and those whose hash sets the same bit of a broadcast bitmap of fixed size."""
-    page, bits = spare_name(rows, "page"), spare_name(rows, "bits")
-    position = F.pmod(F.xxhash64(key), F.lit(pages * _PAGE_BITS))
-    page_number, bit = F.floor(position / _PAGE_BITS), position % _PAGE_BITS
-    marks = wanted.select(page_number.alias(page), bit.alias(bits)).distinct().repartition(page)
-    sieve = marks.groupBy(page).agg(F.bitmap_construct_agg(bits).alias(bits))
-    byte = F.conv(F.hex(F.substring(bits, (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
-    is_marked = (page_number == F.col(page)) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
-    return rows.join(F.broadcast(sieve), is_marked, "left_semi")

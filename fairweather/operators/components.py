@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.execution import compact, materialize_counting, materialize_measuring
-from fairweather.operators.joins import lookup_join
+from fairweather.operators.joins import lookup_join, sparse_join
 from fairweather.schemas import struct_of
 
 EDGES_PER_TASK = 500_000
@@ -65,6 +65,12 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
+def with_sparse_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
+    """``with_component`` for rows that are cheap to read twice. Most rows of nodes without edges are not shuffled."""
+    labelled = sparse_join(rows, components.withColumnRenamed("node", node), node)
+    return labelled.withColumn("component", F.coalesce("component", node))
+
+
 def _slice_contractor() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task function that maps each node of a slice to the connected node with the lowest draw."""
 

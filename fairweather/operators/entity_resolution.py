@@ -21,10 +21,10 @@ from fairweather.execution import materialize
 from fairweather.functions import geo
 from fairweather.functions.names import FILLER_WORDS, all_words, without_fillers
 from fairweather.functions.tags import CATEGORIES, tag_set
-from fairweather.operators.components import connected_components, with_component
-from fairweather.operators.joins import lookup_join
+from fairweather.operators.components import connected_components, with_sparse_component
+from fairweather.operators.joins import likely_matches, lookup_join
 from fairweather.operators.landmarks import best_rated
-from fairweather.operators.nearest import nearest
+from fairweather.operators.nearest import likely_in_reach, nearest
 from fairweather.operators.proximity import linked_groups
 from fairweather.operators.spelling import similar_names
 
@@ -52,17 +52,17 @@ def resolve_landmarks(places: DataFrame, evidence: Evidence = Evidence()) -> Dat
 
     misspellings = materialize(_misspellings(named, evidence.link_m))
     is_slight = F.col("edit_share") <= evidence.edit_share
-    aliases = misspellings.filter(is_slight).drop("edit_share").union(_shortenings(named)).distinct()
+    aliases = misspellings.filter(is_slight).drop("edit_share").union(_shortenings(named))
     named = materialize(linked_groups(named.drop("words"), evidence.link_m, _also_known_as(aliases)))
 
     hosts = _named_hosts(points.filter(~is_named), named, evidence)
-    others = points.filter(~(is_located & is_named)).drop("words").join(hosts, "xid", "left")
+    others = materialize(points.filter(~(is_located & is_named)).drop("words").join(hosts, "xid", "left"))
     group = F.coalesce("component", F.concat(F.lit("alone:"), "xid"))
-    grouped = materialize(named.unionByName(others).withColumn("group", group))
+    grouped = named.unionByName(others).withColumn("group", group)
 
     short = misspellings.filter(~is_slight & (F.col("edit_share") <= evidence.close_edit_share))
     merged = connected_components(_close_links(grouped.filter(is_located), short, evidence))
-    return with_component(grouped.drop("component", "label"), "group", merged).drop("group")
+    return with_sparse_component(grouped.drop("component", "label"), "group", merged).drop("group")
 
 
 def merge_landmarks(members: DataFrame) -> DataFrame:
@@ -98,7 +98,13 @@ def _label(words: Column) -> Column:
 
 
 def _also_known_as(aliases: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: rows.withColumn("related", F.col("label")).unionByName(lookup_join(rows, aliases, ["label"]))
+    aliases = materialize(aliases.distinct())
+
+    def with_related(rows: DataFrame) -> DataFrame:
+        bearers = likely_matches(rows, F.col("label"), aliases.select("label"))
+        return rows.withColumn("related", F.col("label")).unionByName(lookup_join(bearers, aliases, ["label"]))
+
+    return with_related
 
 
 def _misspellings(points: DataFrame, link_m: float) -> DataFrame:
@@ -114,7 +120,8 @@ def _misspellings(points: DataFrame, link_m: float) -> DataFrame:
     # "Pier 12" and "Pier 13" differ in one character, but neither is misspelt.
     pairs = materialize(similar_names(names, names, 1, link_m)).filter(digits("name") == digits("similar_name"))
 
-    usage = names.groupBy("name").agg(F.struct(F.count("*"), "name"))
+    paired = likely_matches(names, F.col("name"), pairs.select(F.explode(F.array("name", "similar_name"))))
+    usage = paired.groupBy("name").agg(F.struct(F.count("*"), "name"))
     for side in ("name", "similar_name"):
         pairs = lookup_join(pairs, usage.toDF(side, f"{side}_usage"), [side])
     labels = [_label(F.split(side, " ")) for side in ("name", "similar_name")]
@@ -123,14 +130,15 @@ def _misspellings(points: DataFrame, link_m: float) -> DataFrame:
 
 
 def _shortenings(points: DataFrame) -> DataFrame:
-    """(label, related) for every way to drop a name's last words.
+    """(label, related) for the ways to drop a name's last words, without most that leave the label of no point.
 
     No name is cut at a filler word, or a plain "Church" would tie every "Church of ..." around it together.
     """
     cuts = points.select("label", "words", F.posexplode("words").alias("kept", "first_dropped"))
     last_kept = F.get("words", F.col("kept") - 1)
     allowed = cuts.filter(~last_kept.isin(*FILLER_WORDS) & ~F.col("first_dropped").isin(*FILLER_WORDS))
-    return allowed.select("label", _label(F.slice("words", 1, F.col("kept"))).alias("related"))
+    shortened = allowed.select("label", _label(F.slice("words", 1, F.col("kept"))).alias("related"))
+    return likely_matches(shortened, F.col("related"), points.select("label"))
 
 
 def _by_specific_tag(points: DataFrame, evidence: Evidence, *columns: Column | str) -> DataFrame:
@@ -142,6 +150,7 @@ def _named_hosts(unnamed: DataFrame, named: DataFrame, evidence: Evidence) -> Da
     """(xid, component) of the nearest close named place with which an unnamed one shares a specific tag."""
     guests = materialize(_by_specific_tag(unnamed, evidence, "xid"))
     hosts = _by_specific_tag(named, evidence, F.col("xid").alias("host"), "component")
+    hosts = likely_in_reach(hosts, guests, evidence.close_m, on=["tag"])
     found = nearest(guests, hosts, origin_key=["xid"], target_key="host", radius_m=evidence.close_m, on=["tag"])
     return found.select("xid", "component")
 
@@ -153,7 +162,8 @@ def _close_links(points: DataFrame, misspellings: DataFrame, evidence: Evidence)
         return F.concat_ws(",", "tag", label).alias(label)
 
     misspelt = misspellings.select(F.explode(F.array("label", "related")).alias("label"))
-    doubtful = lookup_join(points, misspelt, ["label"], "left_semi").unionByName(points.filter("component IS NULL"))
+    bearers = lookup_join(likely_matches(points, F.col("label"), misspelt), misspelt, ["label"], "left_semi")
+    doubtful = bearers.unionByName(points.filter("component IS NULL"))
     tagged = materialize(_by_specific_tag(doubtful, evidence, "group", "label"))
     spellings = lookup_join(tagged.select("label", "tag").distinct(), misspellings, ["label"])
     aliases = _also_known_as(spellings.select(under_tag("label"), under_tag("related")))

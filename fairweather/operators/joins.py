@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.execution import materialize_measuring
+from fairweather.execution import materialize_counting, materialize_measuring
 
 MAX_FILTER_VALUES = 1000
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -15,6 +15,19 @@ ROWS_PER_SALT = 500_000
 # What a value takes up in a broadcast table, apart from its text.
 BYTES_PER_VALUE = 16
 
+# A sieve has at most this many pages of 4 KB, or 32 MB in all.
+SIEVE_PAGES = 8192
+_PAGE_BITS = 2**15
+_KEYS_PER_PAGE = 1024
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows per key to a lookup that has few.
@@ -74,6 +87,41 @@ def narrow_to(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     return rows.filter(key.isin(values)) if len(values) <= MAX_FILTER_VALUES else rows
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: str, pages: int = SIEVE_PAGES, how: str = "left_semi") -> DataFrame:
+    """All rows whose key is wanted, and those whose hash sets the same bit of a broadcast bitmap of fixed size.
+
+    With ``how="left_anti"``, all other rows.
+    """
+    page, bits = spare_name(rows, "page"), spare_name(rows, "bits")
+    position = F.pmod(F.xxhash64(key), F.lit(pages * _PAGE_BITS))
+    page_number, bit = F.floor(position / _PAGE_BITS), position % _PAGE_BITS
+    marks = wanted.select(page_number.alias(page), bit.alias(bits)).distinct().repartition(page)
+    sieve = marks.groupBy(page).agg(F.bitmap_construct_agg(bits).alias(bits))
+    byte = F.conv(F.hex(F.substring(bits, (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    is_marked = (page_number == F.col(page)) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return rows.join(F.broadcast(sieve), is_marked, how)
+
+
+def likely_matches(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is in the one-column table ``wanted``, and a few others, found without shuffling the rows.
+
+    ``wanted`` is read twice, so a costly one should be materialized. Its column must have the type of the key.
+    """
+    name = spare_name(rows, "key")
+    return sift(rows.withColumn(name, key), wanted.toDF(name), name, _pages_for(wanted.count())).drop(name)
+
+
+def sparse_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup_join`` that shuffles only the rows that are likely to match. The rows are read twice."""
+    lookup, count = materialize_counting(lookup)
+    likely, others = (sift(rows, lookup, key, _pages_for(count), how) for how in ("left_semi", "left_anti"))
+    return lookup_join(likely, lookup, [key], "left").unionByName(others, allowMissingColumns=True)
+
+
+def _pages_for(key_count: int) -> int:
+    return min(key_count // _KEYS_PER_PAGE + 1, SIEVE_PAGES)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name, repeats included."""
     return reduce(DataFrame.unionByName, parts)

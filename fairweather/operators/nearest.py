@@ -19,6 +19,7 @@ from fairweather.operators.joins import (
     BYTES_PER_VALUE,
     broadcast_if_small,
     join_strategy,
+    likely_matches,
     materialize_for_join,
     narrow_to,
     union_all,
@@ -96,6 +97,14 @@ def near_any(targets: DataFrame, origins: DataFrame, radius_m: float) -> DataFra
     return narrow_to(_placed(targets), geo.cube_of(side_m), cubes).drop(*geo.AXES)
 
 
+def likely_in_reach(targets: DataFrame, origins: DataFrame, radius_m: float, on: Sequence[str] = ()) -> DataFrame:
+    """``near_any`` for any number of materialized origins, with which a target must agree in the ``on`` columns."""
+    reach_m, side_m = _grid_for(radius_m)
+    visits = _placed(origins).withColumn("_cube", F.explode(geo.cubes_within(reach_m, side_m)))
+    sites = visits.select(F.xxhash64(*on, "_cube"))
+    return likely_matches(_placed(targets), F.xxhash64(*on, geo.cube_of(side_m)), sites).drop(*geo.AXES)
+
+
 def _grid_for(radius_m: float) -> tuple[float, float]:
     reach_m = geo.chord_m(radius_m) + geo.SLACK_M
     return reach_m, min(2 * reach_m, geo.EARTH_RADIUS_M + 1)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from fairweather.execution import materialize, materialize_measuring
 from fairweather.functions import geo
-from fairweather.operators.components import connected_components, with_component
-from fairweather.operators.joins import lookup_join
+from fairweather.operators.components import connected_components, with_sparse_component
+from fairweather.operators.joins import likely_matches, lookup_join
 from fairweather.operators.nearest import nearest
 
 # Points look for nodes in blocks of this many cubes a side. A power of two keeps both grids aligned.
@@ -32,13 +32,13 @@ def linked_groups(
 
     Two points are linked if they are at most ``radius_m`` apart and the label of one is related to that
     of the other. ``related_labels`` repeats each row it gets once per ``related`` label, which must
-    include the row's own.
+    include the row's own. The points and their labels are read several times, so costly ones should be materialized.
     """
     side_m = (geo.chord_m(radius_m) - geo.SLACK_M) / math.sqrt(3)
     node = F.concat_ws(":", *geo.cube_index(side_m), "label")
-    placed = materialize(points.withColumns(geo.position()).withColumn("node", node))
+    placed = points.withColumns(geo.position()).withColumn("node", node)
     links = _links(placed.select("node", "label", "lat", "lon", *geo.AXES), radius_m, side_m, related_labels)
-    return with_component(placed.drop(*geo.AXES), "node", connected_components(links)).drop("node")
+    return with_sparse_component(placed.drop(*geo.AXES), "node", connected_components(links)).drop("node")
 
 
 def mark_isolated(points: DataFrame, radius_m: float, kind: Column, width_in_radii: int) -> DataFrame:
@@ -62,11 +62,18 @@ def _links(
 ) -> DataFrame:
     """The (src, dst) pairs of nodes that hold a linked pair of points."""
     reach_m, block_m = geo.chord_m(radius_m) + geo.SLACK_M, side_m * _CUBES_PER_BLOCK
-    nodes = points.groupBy(
+    probes = related_labels(points).withColumn("block", F.explode(geo.cubes_within(reach_m, block_m)))
+
+    # A site is a label in a block. Most are visited only by the one point that lies there, which can stay behind.
+    site, own_site = F.xxhash64("related", "block"), F.xxhash64("label", geo.cube_of(block_m))
+    is_shared = (F.count("*") > 1) & F.bool_or(site == own_site)
+    shared = materialize(probes.groupBy(site.alias("site")).agg(is_shared.alias("shared")).filter("shared"))
+    probes = likely_matches(probes, site, shared.select("site"))
+    residents = likely_matches(points, own_site, shared.select("site"))
+    nodes = residents.groupBy(
         F.col("node").alias("dst"), F.col("label").alias("related"), geo.cube_of(block_m).alias("block")
     ).agg(*geo.bounding_box(), F.first("lat").alias("sample_lat"), F.first("lon").alias("sample_lon"))
 
-    probes = related_labels(points).withColumn("block", F.explode(geo.cubes_within(reach_m, block_m)))
     # Nodes with one label find each other from both sides, and one side is enough.
     once = (F.col("label") != F.col("related")) | (F.col("node") < F.col("dst"))
     meetings = lookup_join(probes, nodes.hint("merge"), ["related", "block"])
@@ -81,10 +88,12 @@ def _links(
         return links
 
     # The point reaches the node's box but not its sample point: the node's nearest point decides.
-    doubtful = lookup_join(approaches.filter(~F.col("proven")), links, ["src", "dst"], "left_anti").distinct()
+    doubtful = lookup_join(approaches.filter(~F.col("proven")), links, ["src", "dst"], "left_anti")
+    doubtful = materialize(doubtful.distinct())
+    approached = likely_matches(points, F.col("node"), doubtful.select("dst"))
     settled = nearest(
-        materialize(doubtful).withColumn("spot", F.array("lat", "lon")),
-        points.select(F.col("node").alias("dst"), "lat", "lon"),
+        doubtful.withColumn("spot", F.array("lat", "lon")),
+        approached.select(F.col("node").alias("dst"), "lat", "lon"),
         origin_key=["src", "dst", "spot"],
         target_key="dst",
         radius_m=radius_m,

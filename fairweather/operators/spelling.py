@@ -3,23 +3,28 @@
 Names meet in the blocks of a grid, and most blocks hold only a few. In a crowded block, names meet only if
 they share several of their rarest pairs of adjacent letters. An edit destroys at most two such pairs, so close
 spellings always do, while a stem that many names share, such as "Parish Church of", is too common to bring
-any together (after Xiao, Wang and Lin, "Ed-Join", 2008).
+any together (after Xiao, Wang and Lin, "Ed-Join", 2008). This takes dozens of rows per name, so they are made
+and matched inside the task that holds the block. They are shuffled only for a block that is too large for one task.
 """
 
 import itertools
 import json
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairweather.execution import materialize, materialize_counting, spread
+from fairweather.execution import cores, materialize, materialize_counting, spread
 from fairweather.functions import geo
 from fairweather.functions.names import letter_pairs
-from fairweather.operators.joins import lookup_join
+from fairweather.operators.joins import BYTES_PER_VALUE, join_strategy, lookup_join
 
 NAMES_PER_BLOCK = 100
 
+# Crowded blocks are dealt out to tasks of about this many names. One above the second size is shared among tasks.
+NAMES_PER_TASK = 25_000
+MAX_WHOLE_BLOCK = 100_000
+
 _BLOCK_WIDTH_IN_RADII = 8
 
 # Asking for more shared pairs brings fewer names together, but gives each name more ways to share them.
@@ -38,15 +43,13 @@ def similar_names(
     reach_m = geo.chord_m(radius_m) + geo.SLACK_M
     block_m = reach_m * _BLOCK_WIDTH_IN_RADII
     sought = _in_blocks(left, F.explode(geo.cubes_within(reach_m, block_m)))
-    offered = materialize(_in_blocks(right, geo.cube_of(block_m)))
+    offered = materialize(_in_blocks(right, geo.cube_of(block_m)).distinct())
 
-    sizes = offered.groupBy("block").count()
-    crowded, crowded_count = materialize_counting(sizes.filter(F.col("count") > names_per_block).select("block"))
+    crowded, crowded_count = _blocks_over(offered, names_per_block)
     if crowded_count:
         both = sought.withColumn("is_sought", F.lit(True)).union(offered.withColumn("is_sought", F.lit(False)))
-        signed = _with_signatures(materialize(lookup_join(both, crowded, ["block"], "left_semi")), max_edits)
-        in_crowded = _meet(signed.filter("is_sought"), signed.filter("NOT is_sought"), "signature")
-        meetings = _meet(sought, lookup_join(offered, crowded, ["block"], "left_anti"), "block").union(in_crowded)
+        in_crowded = _meet_in_crowds(both.join(crowded, "block", "left_semi").distinct(), max_edits)
+        meetings = _meet(sought, offered.join(crowded, "block", "left_anti"), "block").union(in_crowded)
     else:
         meetings = _meet(sought, offered, "block")
 
@@ -55,7 +58,13 @@ def similar_names(
 
 
 def _in_blocks(names: DataFrame, block: Column) -> DataFrame:
-    return names.withColumns(geo.position()).select("name", block.alias("block")).distinct()
+    return names.withColumns(geo.position()).select("name", block.alias("block"))
+
+
+def _blocks_over(names: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """The blocks with more than ``size`` names, with the join hint that their number allows, and that number."""
+    blocks, count = materialize_counting(names.groupBy("block").count().filter(F.col("count") > size).select("block"))
+    return blocks.hint(join_strategy(count * BYTES_PER_VALUE)), count
 
 
 def _meet(sought: DataFrame, offered: DataFrame, key: str) -> DataFrame:
@@ -64,24 +73,57 @@ def _meet(sought: DataFrame, offered: DataFrame, key: str) -> DataFrame:
     return sought.join(others, key).filter("name != similar_name").select("name", "similar_name")
 
 
+def _meet_in_crowds(names: DataFrame, max_edits: int) -> DataFrame:
+    names, name_count = materialize_counting(names)
+    huge, huge_count = _blocks_over(names, MAX_WHOLE_BLOCK)
+    tasks = max(cores(names.sparkSession), math.ceil(name_count / NAMES_PER_TASK))
+    meetings = _meet_within_tasks(names.join(huge, "block", "left_anti").repartition(tasks, "block"), max_edits)
+    if not huge_count:
+        return meetings
+    return meetings.union(_meet_across_tasks(names.join(huge, "block", "left_semi"), max_edits))
+
+
+def _meet_within_tasks(names: DataFrame, max_edits: int) -> DataFrame:
+    """Every key includes the block, so names that are partitioned by it need no further shuffle."""
+    pairs = names.withColumn("pair", F.explode(letter_pairs("name")))
+    counted = pairs.withColumn("count", F.count("*").over(Window.partitionBy("block", "pair")))
+    signed = _with_signatures(_rarest_pairs(counted, max_edits), max_edits)
+    offered = F.collect_list(F.when(~F.col("is_sought"), F.col("name"))).over(Window.partitionBy("block", "signature"))
+    met = signed.withColumn("offered", offered).filter("is_sought")
+    return met.select("name", F.explode("offered").alias("similar_name")).filter("name != similar_name")
+
+
+def _meet_across_tasks(names: DataFrame, max_edits: int) -> DataFrame:
+    pairs = names.withColumn("pair", F.explode(letter_pairs("name")))
+    counted = lookup_join(pairs, pairs.groupBy("block", "pair").count().hint("merge"), ["block", "pair"])
+    signed = _with_signatures(spread(materialize(_rarest_pairs(counted, max_edits))), max_edits)
+    return _meet(signed.filter("is_sought"), signed.filter("NOT is_sought"), "signature")
+
+
+def _lost_and_shared(max_edits: int) -> tuple[int, int]:
+    """How many letter pairs the edits can destroy, and how many make up a signature."""
+    lost = 2 * max_edits
+    affordable = [n for n in range(1, _MOST_SHARED_PAIRS + 1) if math.comb(lost + n, n) <= _MOST_SIGNATURES]
+    return lost, max(affordable, default=1)
+
+
+def _rarest_pairs(counted: DataFrame, max_edits: int) -> DataFrame:
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "pair")))["pair"]
+    rarest = F.slice(by_rarity, 1, sum(_lost_and_shared(max_edits)))
+    return counted.groupBy("block", "name", "is_sought").agg(rarest.alias("rarest"))
+
+
 def _with_signatures(names: DataFrame, max_edits: int) -> DataFrame:
     """Repeat each row per ``signature``. Two names of a block within ``max_edits`` have one in common.
 
     With the pairs of both in the same order, the first ``shared`` that they have in common are preceded on
     either side by at most ``lost`` others.
     """
-    lost = 2 * max_edits
-    affordable = [n for n in range(1, _MOST_SHARED_PAIRS + 1) if math.comb(lost + n, n) <= _MOST_SIGNATURES]
-    shared = max(affordable, default=1)
-
-    pairs = names.withColumn("pair", F.explode(letter_pairs("name")))
-    counted = lookup_join(pairs, pairs.groupBy("block", "pair").count().hint("merge"), ["block", "pair"])
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "pair")))["pair"]
-    rarest = materialize(counted.groupBy(*names.columns).agg(F.slice(by_rarity, 1, lost + shared).alias("rarest")))
+    lost, shared = _lost_and_shared(max_edits)
 
     def signature(choice: Column) -> Column:
         return F.xxhash64("block", *[F.get("rarest", choice[i]) for i in range(shared)])
 
     choices = json.dumps(list(itertools.combinations(range(lost + shared), shared)))
     signatures = F.transform(F.from_json(F.lit(choices), "array<array<int>>"), signature)
-    return spread(rarest).withColumn("signature", F.explode(F.array_distinct(signatures)))
+    return names.withColumn("signature", F.explode(F.array_distinct(signatures)))

@@ -12,7 +12,7 @@ from fairweather.functions.keys import ACTIVITIES, city_slug, object_key
 from fairweather.operators import activity_documents, attractions, entity_resolution
 from fairweather.operators.bronze import file_outcomes
 from fairweather.operators.catalogue import MOST_POPULOUS, named_cities
-from fairweather.operators.joins import lookup_join
+from fairweather.operators.joins import sparse_join
 from fairweather.operators.places import SEARCH_LIMIT, SEARCH_MIN_RATE, SEARCH_RADIUS_M, search_around_cities
 from fairweather.operators.profiling import require_unique
 from fairweather.operators.ranking import best_per_group
@@ -113,9 +113,11 @@ def publish_for_catalogue(warehouse: Warehouse, catalogue: DataFrame, places: Da
 def publish_landmarks(warehouse: Warehouse, places: DataFrame) -> Report:
     """Replace the merged landmark records, and the table that leads from each map object to its landmark."""
     members = materialize(entity_resolution.resolve_landmarks(places))
-    ids = members.groupBy("component").agg(F.min("xid").alias("landmark_id"))
+    ids = members.groupBy("component").agg(F.min("xid").alias("landmark_id"), F.count("*").alias("objects"))
+    objects = sparse_join(members, ids.filter("objects > 1"), "component")
+    objects = objects.withColumn("landmark_id", F.coalesce("landmark_id", "xid"))
     return side_by_side(
         warehouse,
         partial(warehouse.replace, tables.LANDMARKS, entity_resolution.merge_landmarks(members)),
-        partial(warehouse.replace, tables.LANDMARK_OBJECTS, lookup_join(members, ids, ["component"])),
+        partial(warehouse.replace, tables.LANDMARK_OBJECTS, objects),
     )

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from fairweather.operators import components, entity_resolution, joins, proximity, spelling
 from fairweather.operators.entity_resolution import resolve_landmarks
 from fairweather.plans.activities import publish_landmarks
 from fairweather.queries.places import landmark_entity_resolution
@@ -84,6 +85,42 @@ def test_distant_places_do_not_decide_whether_two_objects_merge(spark):
     assert {"a", "b"} in groups and len(groups) == 101
 
 
+def test_places_with_no_match_nearby_stay_out_of_the_joins(spark, monkeypatch):
+    sizes = []
+
+    def recording(join):
+        def record(left, right, *arguments, **options):
+            sizes.extend([left.count(), right.count()])
+            return join(left, right, *arguments, **options)
+
+        return record
+
+    for module in (components, entity_resolution, joins, proximity):
+        monkeypatch.setattr(module, "lookup_join", recording(module.lookup_join))
+    monkeypatch.setattr(entity_resolution, "nearest", recording(entity_resolution.nearest))
+
+    names = ["Arden Tower", "Ardn Tower", "Arden Tower East Wing", None]
+    tower = [place(f"tower{i}", 5, 5 + i * TEN_METRES, name, kinds="tower") for i, name in enumerate(names)]
+    lonely = [place(f"far{i}", 10 + i / 20, 10, f"Beacon {i} Tower", kinds="tower") for i in range(500)]
+    groups = groups_of(rows_of(resolve_landmarks(frame(spark, PLACE, tower + lonely)), "xid", "component"))
+    assert {row["xid"] for row in tower} in groups and len(groups) == 501
+    assert max(sizes) < 50
+
+
+def test_letter_pairs_are_shuffled_only_for_blocks_too_large_for_a_task(spark, monkeypatch):
+    rng = random.Random(2)
+    stems = ["".join(rng.choices("abcdefghijklmnop", k=12)) for _ in range(60)]
+    rows = [(name, 40.0 if i < 15 else 50.0, 8.0) for i, stem in enumerate(stems) for name in (stem, stem[1:])]
+    names = frame(spark, "name string, lat double, lon double", rows)
+    expected = sorted((*pair, 1) for stem in stems for pair in itertools.permutations((stem, stem[1:])))
+
+    for max_whole_block, shuffled in ((1000, False), (100, True), (0, True)):
+        monkeypatch.setattr(spelling, "MAX_WHOLE_BLOCK", max_whole_block)
+        found = spelling.similar_names(names, names, 1, 50, names_per_block=10)
+        assert ("hashpartitioning(signature" in found._jdf.queryExecution().executedPlan().toString()) == shuffled
+        assert rows_of(found) == expected
+
+
 @pytest.mark.parametrize("inputs", ["odd_tables", "empty_tables"])
 def test_every_object_is_in_exactly_one_landmark(spark, request, inputs):
     data_dir = request.getfixturevalue(inputs)
