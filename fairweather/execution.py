@@ -6,7 +6,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from typing import Any, TypeVar
 
@@ -22,6 +22,13 @@ MIN_ROWS_PER_TASK = 20_000
 SMALL_FILE_COST = {"spark.sql.files.openCostInBytes": "256k"}
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# In a sort, rows can take up tens of times their size in Parquet, and ten times their size in a shuffle.
+SORTING_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 3 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 * 2**20,
+}
+_SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
+
 _checkpoint_lock = threading.Lock()
 _defaults_lock = threading.Lock()
 
@@ -143,6 +150,39 @@ def small_file_defaults(spark: SparkSession) -> Iterator[None]:
                     spark.conf.unset(name)
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, scans and shuffles are divided finely enough for a task to sort its rows in memory.
+
+    Spark sizes tasks by compressed bytes, which suits tasks that only pass their rows on. Sizes that the session has
+    set lower stay. A scan cannot divide a Parquet row group.
+    """
+    as_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    lower = {name: size for name, size in SORTING_TASK_BYTES.items() if size < as_bytes(spark.conf.get(name))}
+    return _overriding(spark, lower)
+
+
+def shuffles_as_wide_as(spark: SparkSession, scan: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, shuffles have at least as many partitions as the scan, so they grow with its data."""
+    tasks = scan.rdd.getNumPartitions()
+    is_wider = tasks > int(spark.conf.get(_SHUFFLE_TASKS_SETTING))
+    return _overriding(spark, {_SHUFFLE_TASKS_SETTING: tasks} if is_wider else {})
+
+
+@contextmanager
+def _overriding(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer recognises as empty."""
     return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.execution import materialize
+from fairweather.execution import materialize, shuffles_as_wide_as, small_tasks
 from fairweather.operators import weather_days, weather_documents, weather_quality
 from fairweather.operators.bronze import file_outcomes
 from fairweather.plans.reporting import record_files, side_by_side
@@ -60,13 +60,18 @@ def maintain_days(warehouse: Warehouse, arriving_hours: DataFrame) -> Report:
 
 
 def maintain_latest_hours(warehouse: Warehouse, arriving_hours: DataFrame) -> Report:
-    """Keep the latest revision of each city and hour from a stream of hours."""
+    """Keep the latest revision of each city and hour from a stream of hours.
+
+    Nothing reduces the hours to days here, and a task sorts all that it reads, arriving or stored. So tasks are small.
+    """
 
     def fold(hours: DataFrame, _batch_id: int) -> Report:
         latest = keep_best(weather_days.latest_hours)
-        return upsert(warehouse, tables.LATEST_HOURS, hours, latest, scope=["city"]).report
+        with shuffles_as_wide_as(warehouse.spark, hours):
+            return upsert(warehouse, tables.LATEST_HOURS, hours, latest, scope=["city"]).report
 
-    return drain(warehouse, "latest_hours", arriving_hours, fold)
+    with small_tasks(warehouse.spark):
+        return drain(warehouse, "latest_hours", arriving_hours, fold)
 
 
 def monitor_loads(warehouse: Warehouse, arriving_hours: DataFrame) -> Report:

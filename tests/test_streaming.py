@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fairweather import execution
 from fairweather.operators.activity_documents import flatten_features
 from fairweather.operators.attractions import deduplicate
 from fairweather.operators.catalogue import parse_catalogue_files
@@ -81,6 +82,46 @@ def test_shuffled_hours_count_once_despite_a_repeated_batch(spark, warehouse, tm
     assert_matches_sql(warehouse.read(table).drop("temperature_count", "batch_id"), sql, odd_tables)
 
 
+def test_latest_hours_are_sorted_in_more_tasks_as_they_grow(spark, warehouse, tmp_path, monkeypatch, settings):
+    settings({"spark.sql.files.minPartitionNum": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setitem(execution.SORTING_TASK_BYTES, "spark.sql.files.maxPartitionBytes", 2**16)
+    warehouse.key_buckets = 1
+    tasks, write = [], Warehouse.replace_partitions
+
+    def counting_tasks(self, table, *parts):
+        tasks.extend(part.rdd.getNumPartitions() for part in parts if part is not None)
+        return write(self, table, *parts)
+
+    monkeypatch.setattr(Warehouse, "replace_partitions", counting_tasks)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ("arden", "bede"):
+        for month in range(1, 7):
+            pq.write_table(as_arrow(HOURLY, [hour(f"2026-0{month}-01", city=name)]), landing / f"{name}{month}.parquet")
+        weather.maintain_latest_hours(warehouse, stream_hours(spark, str(landing)))
+
+    # Each batch is ranked, and the second carries the rows of the first over.
+    assert tasks == [6, 6, 6] and warehouse.read(tables.LATEST_HOURS).count() == 12
+
+
+def test_latest_hours_keep_odd_rows_and_restore_the_settings_even_after_a_stop(spark, warehouse, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.shuffle.partitions": "1"})
+    before, revised = spark.conf.getAll, hour("2026-01-01", loaded="2027-02-01")
+    nameless, timeless = revised | {"city": None}, revised | {"ts": None}
+    deliveries = [[], [revised, revised, nameless], [hour("2026-01-01", 5), nameless, timeless]]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for number, rows in enumerate(deliveries):
+        pq.write_table(as_arrow(HOURLY, rows), landing / f"{number}.parquet")
+
+    with stopping_after_writing(tables.LATEST_HOURS):
+        weather.maintain_latest_hours(warehouse, stream_hours(spark, str(landing)))
+    assert spark.conf.getAll == before
+    weather.maintain_latest_hours(warehouse, stream_hours(spark, str(landing)))
+    assert spark.conf.getAll == before
+    assert_same_frames(warehouse.read(tables.LATEST_HOURS), frame(spark, HOURLY, [revised, nameless, timeless]))
+
+
 def test_weather_refresh_equals_a_rebuild_and_rests_without_new_files(spark, warehouse):
     def land(label: str, body: str) -> None:
         warehouse.weather_documents.add(frame(spark, DOCUMENT, [weather_file("xi'an+1 [b]%", label, body)]))
