Assemble documents in bounded tasks in bronze_append_only_landing

Symptom: A scan task of bronze_append_only_landing holds every requested hour of its split, so larger splits and overlapping requests make it spill.
Evidence: Collecting hours into days falls back to sorting them all, each with its long object key. On 14.4 million hours such a task held 285 MB of execution memory, and the hours were then shuffled twice.
Fix: Hours carry a load number and are dealt to tasks of about 400,000 before they are collected, so the task count follows the data and one shuffle is enough. If a document is too long for one task, hours are dealt by day and slice instead.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1209 -> 1277 s, shuffle 5.41 -> 4.46 GB, spill 0.14 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5705 -> 4724 s, shuffle 32.47 -> 26.68 GB, spill 15.83 -> 10.51 GB, read 5.55 -> 5.55 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 873 -> 1040 MB; with hot keys, at 1 GB of input CPU 1127 -> 1084 s, shuffle 5.31 -> 4.47 GB, spill 0.01 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -5,11 +5,13 @@ rolled up alone, and one load wins the whole day: the last in the order of file
 backfill ahead of a monthly load.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairweather.execution import cores
 from fairweather.functions.dates import calendar_parts, date_of
 from fairweather.functions.numbers import seconds_to_hours, weighted_mean
 from fairweather.operators.joins import materialize_for_join, salted_join
@@ -19,6 +21,7 @@ from fairweather.schemas import DAILY_MEASURES, MEASURES
 DAY = ("city", "date")
 HOURS_PER_DAY = 24
 HOURS_PER_SLICE = 10_000
+HOURS_PER_TASK = 400_000
 
 
 def daily_per_load(hourly: DataFrame, *extra: Column, carry: Sequence[str] = ()) -> DataFrame:
@@ -88,12 +91,14 @@ def winning_loads(hourly: DataFrame) -> DataFrame:
     return last_load_wins(load_days.agg(F.count("*").alias("hour_count")))
 
 
-def hours_of(hourly: DataFrame, load_days: DataFrame) -> DataFrame:
+def hours_of(hourly: DataFrame, load_days: DataFrame, deal_by: str | None = None) -> DataFrame:
     """The hourly rows of each distinct row of ``load_days``, which is one of ``winning_loads`` with further columns.
 
     The days of a month travel as the bits of one number. That shrinks the lookup up to 31 times, so that the
     hours need no shuffle until it is very large. Where a load's month has over ``HOURS_PER_SLICE`` rows, ``slice``
     divides them into shares of about that size; elsewhere it is null.
+
+    With ``deal_by``, one of the further columns, the rows are shuffled by it to tasks of about ``HOURS_PER_TASK``.
     """
     months = load_days.groupBy(*load_days.drop("date", "hour_count").columns, F.trunc("date", "month").alias("_month"))
     load_months, strategy = materialize_for_join(
@@ -108,7 +113,17 @@ def hours_of(hourly: DataFrame, load_days: DataFrame) -> DataFrame:
         candidates = salted_join(in_months, load_months, load_month, matches="_hours", row_id="_row")
     slices = F.ceil(F.col("_hours") / HOURS_PER_SLICE)
     sliced = candidates.withColumn("slice", F.when(slices > 1, F.pmod(F.xxhash64("_row"), slices)))
-    return sliced.filter("bit_get(_days, day(ts)) = 1").drop("_month", "_days", "_hours", "_row")
+    hours = sliced.filter("bit_get(_days, day(ts)) = 1").drop("_month", "_days", "_hours", "_row")
+    return _dealt(hours, load_months, deal_by) if deal_by else hours
+
+
+def _dealt(hours: DataFrame, load_months: DataFrame, key: str) -> DataFrame:
+    """The hours of a key stay together, unless some key has too many for one task. Then days and slices do."""
+    sizes = load_months.groupBy(key).agg(F.sum("_hours").alias("hours"))
+    total, largest = sizes.agg(F.sum("hours"), F.max("hours")).fillna(0).first()
+    tasks = max(cores(hours.sparkSession), math.ceil(total / HOURS_PER_TASK))
+    together = [key] if largest <= HOURS_PER_TASK else [key, date_of("ts"), "slice"]
+    return hours.repartition(tasks, *together)
 
 
 def hours_present() -> Column:

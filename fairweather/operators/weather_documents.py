@@ -132,22 +132,23 @@ def summarise(documents: DataFrame) -> DataFrame:
     )
 
 
-def assemble(hours: DataFrame, places: DataFrame) -> DataFrame:
-    """The document of each object_key of ``hours``, at its (object_key, latitude, longitude) in ``places``.
+def assemble(hours: DataFrame, places: DataFrame, key: str = "object_key") -> DataFrame:
+    """The document of each ``key`` of ``hours``, with the object_key, latitude and longitude that it has in ``places``.
 
     A document comes as consecutive rows, each a numbered ``piece`` of its ``body``: one array's values for one day or,
-    where the hours have a ``slice``, for one hour and slice. Many tasks render these, and the document's own task only
+    where the hours have a ``slice``, for one hour and slice. Many tasks can render these, and the document's own task
     sorts them. Its last row has its ``hours``, ``first_ts`` and ``last_ts``.
     """
     if "slice" not in hours.columns:
         hours = hours.withColumn("slice", F.lit(None).cast("bigint"))
     start = F.when(F.col("slice").isNull(), date_of("ts").cast("timestamp_ntz")).otherwise(F.col("ts"))
-    stretches = hours.groupBy("object_key", start.alias("start"), "slice").agg(
+    # The date divides no group further. It spares hours that were dealt by day a second shuffle.
+    stretches = hours.groupBy(key, date_of("ts"), start.alias("start"), "slice").agg(
         F.sort_array(F.collect_list(F.struct("ts", *MEASURES))).alias("series")
     )
     arrays = [F.transform("series.ts", lambda ts: format_minute(ts)), *[F.col(f"series.{name}") for name in MEASURES]]
     rendered = stretches.select(
-        "object_key",
+        key,
         "start",
         "slice",
         F.size("series").alias("hours"),
@@ -159,11 +160,12 @@ def assemble(hours: DataFrame, places: DataFrame) -> DataFrame:
     units_member = F.struct(*[F.lit(unit).alias(name) for name, unit in HOURLY_UNITS.items()]).alias("hourly_units")
     header = F.regexp_replace(json_text(F.struct("latitude", "longitude", units_member)), r"}\z", ',"hourly":{"time":[')
     openings = F.array(header, *[F.lit(f'],"{name}":[') for name in MEASURES])
-    in_order = Window.partitionBy("object_key").orderBy("array", "start", "slice")
+    in_order = Window.partitionBy(key).orderBy("array", "start", "slice")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.when(F.lag("array").over(in_order) == F.col("array"), ",").otherwise(openings[F.col("array")])
     after = F.when(F.lead("array").over(in_order).isNull(), "]}}")
-    return rendered.join(places.select("object_key", "latitude", "longitude"), "object_key", "left").select(
+    located = places.select(*dict.fromkeys([key, "object_key", "latitude", "longitude"]))
+    return rendered.join(located, key, "left").select(
         "object_key",
         F.row_number().over(in_order).alias("piece"),
         F.concat_ws("", before, "values", after).alias("body"),

@@ -55,14 +55,15 @@ def mark_landed(loads: DataFrame, documents: DataFrame) -> DataFrame:
     return marked.select(*loads.columns, "already_landed")
 
 
-def extract_periods(hourly: DataFrame, loads: DataFrame, key: str) -> DataFrame:
+def extract_periods(hourly: DataFrame, loads: DataFrame, key: str, dealt: bool = False) -> DataFrame:
     """(key, city, ts, measures, slice) for every winning hour in each load's period, both end days included.
 
     The loads are read several times, so costly ones should be materialized. The hours join last, by equality alone.
+    If ``dealt``, they are then shuffled by load to as many tasks as their number calls for.
     """
     hourly = _within_scope(hourly, loads)
     days = _in_periods(winning_loads(hourly), loads, key)
-    hours = hours_of(hourly, days.select(key, "city", "date", "source_file", "hour_count"))
+    hours = hours_of(hourly, days.select(key, "city", "date", "source_file", "hour_count"), key if dealt else None)
     return hours.select(key, "city", "ts", *MEASURES, "slice")
 
 

@@ -37,8 +37,10 @@ def land(warehouse: Warehouse, loads: DataFrame, gazetteer: DataFrame, hourly: D
     is_resolved = F.col("latitude").isNotNull()
 
     def fetch(missing: DataFrame) -> DataFrame:
-        wanted = missing.filter(is_resolved)
-        return weather_documents.assemble(weather_loads.extract_periods(hourly, wanted, "object_key"), wanted)
+        # Assembling sorts all hours of a task. So they are dealt out first, and carry a number instead of the long key.
+        wanted = materialize(missing.filter(is_resolved).withColumn("load_id", F.monotonically_increasing_id()))
+        hours = weather_loads.extract_periods(hourly, wanted, "load_id", dealt=True)
+        return weather_documents.assemble(hours, wanted, "load_id")
 
     landed = warehouse.weather_documents.land(lookup_join(loads, places, ["city"], "left"), fetch)
     described = landed.withColumns(

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a job holds up on large and skewed data."""
 
+import json
 from datetime import date
 
 import pytest
@@ -10,12 +11,13 @@ from fairweather import execution
 from fairweather.operators import joins, weather_days, weather_documents, weather_facts
 from fairweather.operators.bronze import json_documents
 from fairweather.operators.weather_loads import extract_periods
+from fairweather.plans import weather
 from fairweather.queries import activities, cities, climate, places, quality, star
-from fairweather.schemas import HOURLY
+from fairweather.schemas import GAZETTEER, HOURLY, LOAD_REQUEST
 from fairweather.sources import tables
 from fairweather.sources.inputs import read_input
 from tests.helpers import assert_same_frames
-from tests.made_up import frame, hour, put_files, weather_file
+from tests.made_up import frame, gazetteer_place, hour, put_files, weather_file
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -95,6 +97,34 @@ def test_a_much_requested_load_is_salted_when_the_lookup_is_too_large_to_broadca
     assert_same_frames(large, small)
 
 
+@pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (1500, 2)], ids=["even", "one long document"])
+def test_hours_are_assembled_in_tasks_of_bounded_size(spark, warehouse, monkeypatch, settings, copies, shuffles):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(weather_days, "HOURS_PER_TASK", 100)
+    monkeypatch.setattr(weather_days, "HOURS_PER_SLICE", 20)
+    seen, assemble = {}, weather_documents.assemble
+
+    def recording(hours, *arguments):
+        seen.update(hours=hours, pieces=assemble(hours, *arguments))
+        return seen["pieces"]
+
+    monkeypatch.setattr(weather_documents, "assemble", recording)
+    names, days = [f"city{n}" for n in range(100)], list(range(10, 30))
+    rows = [hour(f"2026-12-{day}", day, city=name) for name in names for day in reversed(days)]
+    rows += [hour("2026-12-01", city="city0")] * copies
+    requests = [(n % 7, name, "monthly", date(2027, 1, 5)) for n, name in enumerate([*names, *names, "dry", None])]
+    gazetteer = frame(spark, GAZETTEER, [gazetteer_place(n, name) for n, name in enumerate([*names, "dry"])])
+    weather.serve_requests(warehouse, frame(spark, LOAD_REQUEST, requests), gazetteer, frame(spark, HOURLY, rows))
+
+    sizes = seen["hours"].groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 300 and "object_key" not in seen["hours"].columns
+    # One further shuffle brings in the places.
+    assert plan_of(seen["pieces"]).count("Exchange hashpartitioning") == shuffles + 1
+    landed = warehouse.weather_documents.read().collect()
+    temperatures = {row.object_key.split("/")[2]: json.loads(row.body)["hourly"]["temperature_2m"] for row in landed}
+    assert temperatures == dict.fromkeys(names, days) | {"city0": [None] * copies + days}
+
+
 @pytest.mark.parametrize("query", [climate.hour_of_day_profile, quality.impossible_value_impact])
 def test_hourly_analyses_scan_once_and_shuffle_no_raw_hours(spark, small_tables, query):
     steps = plan_of(query(spark, small_tables)).lower().splitlines()
