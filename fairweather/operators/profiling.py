@@ -1,10 +1,11 @@
 """Exact profiles of any table. Each returns a DataFrame, so it can be stored, compared and alerted on."""
 
-from collections.abc import Mapping, Sequence
+import itertools
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
 from fairweather.execution import materialize
 from fairweather.functions import quoted
@@ -15,6 +16,8 @@ STATISTICS = ("mean_value", "std_dev", "min_value", *QUARTILES, "max_value")
 
 _COLUMN = ["table_name", "column_name"]
 
+_FieldColumn = Callable[[StructField], Column]
+
 
 class DuplicateKeyError(ValueError):
     """A table has several rows for a key that should identify one."""
@@ -45,68 +48,98 @@ def column_profile(table: DataFrame) -> DataFrame:
     return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def describe_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact, interpolated quartiles of all columns of the named tables."""
-    columns = union_all(labelled(_column_names(table), table_name=name) for name, table in tables.items())
-    frequencies = union_all(labelled(_frequencies(table), table_name=name) for name, table in tables.items())
-    return columns.join(_describe_frequencies(frequencies), _COLUMN, "left").fillna({"value_count": 0})
+def describe_numeric(tables: Mapping[str, DataFrame], frequencies: DataFrame | None = None) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact, interpolated quartiles of all columns of the named tables.
+
+    ``describe_columns`` passes the ``frequencies`` that it has counted, so that the tables are not read again.
+    """
+    if frequencies is None:
+        frequencies = _frequencies(tables, value=_as_number)
+    numbers = frequencies.dropna(subset="value").select("column_id", "value", "frequency")
+    described = _column_names(tables).join(_describe_frequencies(numbers), "column_id", "left")
+    return described.select(*_COLUMN, "value_count", *STATISTICS).fillna({"value_count": 0})
 
 
 def describe_columns(tables: Mapping[str, DataFrame], identifiers: Sequence[str] = ()) -> DataFrame:
-    """One row per column of the named tables, even of an empty one.
+    """One row per column of the named tables, even of an empty one. Each table is read once.
 
     It has the ``value_count``, the figures of ``repeated_values`` unless the column is a floating-point one, and
     those of ``describe_numeric`` if it holds numbers other than ``identifiers``.
     """
 
-    def measures(table: DataFrame) -> list[Column]:
-        numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
-        return [quoted(name) for name in numeric if name not in identifiers]
-
-    counts = union_all(labelled(_value_tallies(table), table_name=name) for name, table in tables.items())
-    numbers = {name: table.select(*measures(table)) for name, table in tables.items() if measures(table)}
-    if not numbers:
-        return counts.withColumns(dict.fromkeys(STATISTICS, F.lit(None).cast("double")))
-    return counts.join(describe_numeric(numbers).drop("value_count"), _COLUMN, "left")
-
-
-def _value_tallies(table: DataFrame) -> DataFrame:
-    inexact = [field.name for field in table.schema if isinstance(field.dataType, (FloatType, DoubleType))]
-
-    def entry(name: str) -> Column:
-        value = F.when(quoted(name).isNotNull(), "") if name in inexact else quoted(name).cast("string")
-        return F.struct(F.lit(name).alias("column_name"), value.alias("value"))
-
-    values = table.select(F.inline(F.array(*map(entry, table.columns)))).groupBy("column_name", "value").count()
-    is_exact = ~F.col("column_name").isin(inexact)
-    return (
-        values.unionByName(_column_names(table), allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            _total("count").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), 0).otherwise(F.col("count"))).alias("value_count"),
-            F.when(is_exact, F.count("value")).alias("distinct_count"),
-            F.when(is_exact, _total("count") - F.count("count")).alias("duplicate_count"),
-        )
+    def as_measure(field: StructField) -> Column:
+        is_measure = isinstance(field.dataType, NumericType) and field.name not in identifiers
+        return _as_number(field) if is_measure else F.lit(None).cast("double")
+
+    def as_text(field: StructField) -> Column:
+        column = quoted(field.name)
+        return column.cast("string") if _is_exact(field) else F.when(column.isNotNull(), "")
+
+    counted = _frequencies(tables, value=as_measure, text=as_text)
+    frequencies = materialize(counted.withColumn("is_filled", F.col("text").isNotNull()).drop("text"))
+    statistics = describe_numeric(tables, frequencies).drop("value_count")
+    return _value_tallies(tables, frequencies).join(statistics, _COLUMN, "left")
+
+
+def _as_number(field: StructField) -> Column:
+    return quoted(field.name).cast("double")
+
+
+def _is_exact(field: StructField) -> bool:
+    return not isinstance(field.dataType, (FloatType, DoubleType))
+
+
+def _numbered_fields(tables: Mapping[str, DataFrame]) -> dict[str, dict[int, StructField]]:
+    """Each table's fields by a ``column_id`` that runs through all tables. Values carry it instead of two names."""
+    ids = itertools.count()
+    return {name: {next(ids): field for field in table.schema} for name, table in tables.items()}
+
+
+def _row_per_field(rows: DataFrame, fields: Mapping[int, StructField], **columns: _FieldColumn) -> DataFrame:
+    """Turn each row into one per field, with the field's ``column_id`` and what ``columns`` make of the field."""
+    entries = [
+        F.struct(F.lit(column_id).alias("column_id"), *[make(field).alias(name) for name, make in columns.items()])
+        for column_id, field in fields.items()
+    ]
+    return rows.select(F.inline(F.array(*entries)))
+
+
+def _column_names(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The table_name, column_name and ``is_exact`` of each column_id."""
+    details = dict(column_name=lambda field: F.lit(field.name), is_exact=lambda field: F.lit(_is_exact(field)))
+    one_row = next(iter(tables.values())).sparkSession.range(1, numPartitions=1)
+    return union_all(
+        labelled(_row_per_field(one_row, fields, **details), table_name=name)
+        for name, fields in _numbered_fields(tables).items()
     )
 
 
-def _column_names(table: DataFrame) -> DataFrame:
-    return table.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("column_name"))
+def _frequencies(tables: Mapping[str, DataFrame], **forms: _FieldColumn) -> DataFrame:
+    """The ``frequency`` of each value of each column_id, null included. A value is given in all the named forms."""
+    return union_all(
+        _row_per_field(tables[name], fields, **forms).groupBy("column_id", *forms).agg(F.count("*").alias("frequency"))
+        for name, fields in _numbered_fields(tables).items()
+    )
 
 
-def _frequencies(table: DataFrame) -> DataFrame:
-    numbers = table.select(*[quoted(name).cast("double") for name in table.columns])
-    values = numbers.unpivot([], None, "column_name", "value").dropna(subset="value")
-    return values.groupBy("column_name", "value").agg(F.count("*").alias("frequency"))
+def _value_tallies(tables: Mapping[str, DataFrame], frequencies: DataFrame) -> DataFrame:
+    tallies = frequencies.groupBy("column_id").agg(
+        _total("frequency").alias("row_count"),
+        F.sum(F.when(F.col("is_filled"), F.col("frequency"))).alias("value_count"),
+        F.count_if("is_filled").alias("distinct_count"),
+        (_total("frequency") - F.count("*")).alias("duplicate_count"),
+    )
+    columns = _column_names(tables).join(tallies, "column_id", "left").fillna(0)
+    exact = [F.when(F.col("is_exact"), F.col(name)).alias(name) for name in ("distinct_count", "duplicate_count")]
+    return columns.select(*_COLUMN, "row_count", "value_count", *exact)
 
 
 def _describe_frequencies(frequencies: DataFrame) -> DataFrame:
     """Spark's ``percentile`` gathers all distinct values in one task. Here each task ranks one range of them."""
     value, frequency = F.col("value"), F.col("frequency")
-    ranged = materialize(frequencies.repartitionByRange(*_COLUMN, "value").withColumn("range", F.spark_partition_id()))
+    ranged = materialize(frequencies.repartitionByRange("column_id", value).withColumn("range", F.spark_partition_id()))
 
-    column, value_range = Window.partitionBy(*_COLUMN), [*_COLUMN, "range"]
+    column, value_range = Window.partitionBy("column_id"), ["column_id", "range"]
     ranges = ranged.groupBy(*value_range).agg(F.sum(frequency).alias("size"), F.sum(value * frequency).alias("sum"))
     ranges = ranges.select(
         *value_range,
@@ -124,7 +157,7 @@ def _describe_frequencies(frequencies: DataFrame) -> DataFrame:
         below, above = (F.min(F.when(F.col("values_up_to") > rank, value)) for rank in (F.floor(place), F.ceil(place)))
         return below + (above - below) * (place - F.floor(place))
 
-    return ranked.groupBy(*_COLUMN, "value_count").agg(
+    return ranked.groupBy("column_id", "value_count").agg(
         F.first("mean_value").alias("mean_value"),
         F.sqrt(F.try_divide(F.sum(frequency * F.pow(value - F.col("mean_value"), 2)), count - 1)).alias("std_dev"),
         F.min(value).alias("min_value"),

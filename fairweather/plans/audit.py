@@ -2,6 +2,7 @@
 
 import logging
 
+from fairweather.execution import small_tasks
 from fairweather.operators import activity_documents, profiling, weather_documents
 from fairweather.operators.bronze import reconciled
 from fairweather.operators.ranking import top_rows
@@ -26,6 +27,9 @@ def profile(warehouse: Warehouse, table_paths: str, preview_rows: int = 5) -> Re
     """Describe every column of some stored tables, such as ``silver/cities,gold/dim_city``, and show a few rows."""
     stored = {path: warehouse.read(tables.by_path(path)) for path in table_paths.split(",")}
     for path, rows in stored.items():
-        for row in top_rows(rows, n=preview_rows).collect():
+        # One task stops as soon as it has enough rows. Otherwise a task would open every file of the table.
+        for row in top_rows(rows.coalesce(1), n=preview_rows).collect():
             log.info("%s: %s", path, row.asDict())
-    return warehouse.replace(tables.TABLE_PROFILES, profiling.describe_columns(stored, identifiers=["city_id"]))
+    # A task counts the values of all columns at once, so it should not be given many files.
+    with small_tasks(warehouse.spark):
+        return warehouse.replace(tables.TABLE_PROFILES, profiling.describe_columns(stored, identifiers=["city_id"]))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairweather.operators import profiling, sketches
+from fairweather.plans import audit
 from fairweather.queries import activities, climate, places
 from fairweather.queries.activities_sql import SILVER_FEATURES_SQL
 from fairweather.queries.common_sql import MEASURE_LIST, distinct_tags
@@ -40,6 +41,41 @@ def test_quartiles_are_exact_when_the_values_span_many_tasks(spark, settings):
     assert one == (1, 4, None, 4, 4, 4, 4, 4)
 
 
+def test_columns_are_described_despite_nulls_nan_repeats_and_empty_tables(spark):
+    large, nan = 2**53, float("nan")
+    rows = [(1, "a", large, 1.0), (1, "A", large + 1, nan), (None, "", None, 3.0), (None, None, None, None)]
+    table = frame(spark, "id int, text string, `large.number` bigint, value double", rows)
+    described = profiling.describe_columns({"odd": table, "empty": table.limit(0)}, identifiers=["id"])
+
+    no_statistics = [None] * 7
+    assert rows_of(described) == [
+        ("empty", "id", 0, 0, 0, 0, *no_statistics),
+        ("empty", "large.number", 0, 0, 0, 0, *no_statistics),
+        ("empty", "text", 0, 0, 0, 0, *no_statistics),
+        ("empty", "value", 0, 0, None, None, *no_statistics),
+        ("odd", "id", 4, 2, 1, 2, *no_statistics),
+        ("odd", "large.number", 4, 2, 2, 1, large, 0, *[large] * 5),
+        ("odd", "text", 4, 3, 3, 0, *no_statistics),
+        ("odd", "value", 4, 3, None, None, 2, pytest.approx(2**0.5), 1, 1.5, 2, 2.5, 3),
+    ]
+    only_text = profiling.describe_columns({"odd": table.select("text")})
+    assert rows_of(only_text) == [("odd", "text", 4, 3, 3, 0, *no_statistics)]
+
+
+def test_a_profile_reads_a_table_once_and_its_preview_one_part(spark, warehouse, monkeypatch, caplog):
+    parts_read = spark.sparkContext.accumulator(0)
+
+    def counting(rows):
+        parts_read.add(1)
+        return rows
+
+    parts = spark.sparkContext.parallelize([(f"city{n}", n) for n in range(40)], 20).mapPartitions(counting)
+    monkeypatch.setattr(warehouse, "read", lambda _: parts.toDF("city string, population bigint"))
+    with caplog.at_level("INFO", audit.log.name):
+        audit.profile(warehouse, "gold/dim_city", preview_rows=1)
+    assert 20 <= parts_read.value <= 21 and caplog.text.count("gold/dim_city") == 1
+
+
 def test_null_counts_as_one_value(spark):
     table = frame(spark, "name string", [("a",), ("b",), ("b",), ("B",), (None,), (None,)])
     assert rows_of(profiling.repeated_values(table, "name")) == [(6, 3, 2)]
